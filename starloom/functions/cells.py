@@ -1,101 +1,80 @@
 """A document as an array of cells, one for each field at any depth outside arrays.
 
-A cell holds the dotted ``path`` of its field, the path of the enclosing object as ``parent`` (null at the top), the
-field's own ``name`` and its tagged ``value``. An object's cell has the value ``{}``; its fields are cells of their
-own. Cells with the same parent stand in document order.
+A cell's ``key`` is the dotted path of its field and its ``value`` is tagged. An object has a cell that only marks it
+as one; its fields are cells of their own, which stand after it and in document order.
 """
 
 from __future__ import annotations
 
 from starloom.functions import json_text
 from starloom.functions.expressions import let, repeat
-from starloom.functions.json_text import is_array, is_number, is_object, is_string, json_string, tagged_string
+from starloom.functions.json_text import is_object
 
-CELLS_TYPE = "array<struct<parent: string, name: string, path: string, value: string>>"
-NO_CELLS = f"CAST(array() AS {CELLS_TYPE})"
+NO_CELLS = "CAST(array() AS array<struct<key: string, value: string>>)"
 
 
-def _cell(parent: str, name: str, value: str) -> str:
-    return f"struct({parent} AS parent, {name} AS name, concat_ws('.', {parent}, {name}) AS path, {value} AS value)"
+def name_of(path: str) -> str:
+    return f"substring_index({path}, '.', -1)"
 
 
-def _with_value(cell: str, value: str) -> str:
-    return f"struct({cell}.parent AS parent, {cell}.name AS name, {cell}.path AS path, {value} AS value)"
+def parent_of(path: str) -> str:
+    """The path of the enclosing object; null at the top of the document."""
+    return f"if(contains({path}, '.'), substring({path}, 1, length({path}) - length({name_of(path)}) - 1), NULL)"
 
 
-def _with_descendants(cells: str, depth_bound: str) -> str:
-    """Open the objects among ``cells`` level by level."""
-    children = f"transform({json_text.members('owner.value')}, m -> {_cell('owner.path', 'm.name', 'm.value')})"
-    closed = _with_value("cell", "'{}'")
-    step = f"""struct(
-        concat(walk.done, transform(walk.level, cell -> if({is_object("cell.value")}, {closed}, cell))) AS done,
-        flatten(transform(filter(walk.level, cell -> {is_object("cell.value")}), owner -> {children})) AS level)"""
-    start = f"struct({NO_CELLS} AS done, CAST({cells} AS {CELLS_TYPE}) AS level)"
-    return repeat("walk", start, step, until="size(walk.level) = 0", at_most=f"{depth_bound} + 1") + ".done"
+def is_inside(path: str, outer_path: str) -> str:
+    return f"startswith({path}, concat({outer_path}, '.'))"
 
 
-def data_fields(tagged_document: str) -> str:
-    """The members of a document or patch, without the document's id."""
-    return f"filter({json_text.members(tagged_document)}, m -> substring_index(m.name, '.', 1) != '_id')"
+def _with_parents(entries: str) -> str:
+    """The entries of an object, each dotted name preceded by an object for each of its parents."""
+    prefix = "substring_index(field.key, '.', level)"
+    cell = f"struct({prefix} AS key, if({prefix} = field.key, field.value, '{{}}') AS value)"
+    chains = f"transform(entries, field -> transform(sequence(1, size(split(field.key, '[.]'))), level -> {cell}))"
+    has_dots = "contains(array_join(entries.key, ''), '.')"
+    return let("entries", entries, f"if({has_dots}, flatten({chains}), entries)")
 
 
-def _addressed_cells(dotted_name: str, value: str) -> str:
-    """The cell that a dotted name sets, after one object cell for each of its parents."""
-    parent = "if(level = 0, NULL, array_join(slice(names, 1, level), '.'))"
-    own_value = f"if(level = size(names) - 1, {value}, '{{}}')"
-    chain = f"transform(names, (name, level) -> {_cell(parent, 'name', own_value)})"
-    nested = let("names", f"split({dotted_name}, '[.]')", chain)
-    return f"if(contains({dotted_name}, '.'), {nested}, array({_cell('CAST(NULL AS string)', dotted_name, value)}))"
-
-
-def cells_of(fields: str) -> str:
-    """All cells that an array of ``name`` and ``value`` structs sets. A path can occur more than once."""
-    top = f"flatten(transform(fields, field -> {_addressed_cells('field.name', 'field.value')}))"
-    depth = f"aggregate(fields, 0, (most, field) -> greatest(most, {json_text.nesting_bound('field.value')}))"
-    return let("fields", fields, _with_descendants(top, depth))
+def cells_of(entries: str) -> str:
+    """All cells that the entries of an object set, opened level by level. Dotted names can repeat a parent's cell."""
+    inner = "struct(concat(owner.key, '.', inner.key) AS key, inner.value AS value)"
+    content = _with_parents(f"map_entries({json_text.members('owner.value')})")
+    opened = f"transform(walk.objects, owner -> transform({content}, inner -> {inner}))"
+    objects = f"filter(found, cell -> {is_object('cell.value')})"
+    descent = repeat(
+        "walk",
+        "struct(found AS cells, outermost AS objects)",
+        let("found", f"flatten({opened})", f"struct(concat(walk.cells, found) AS cells, {objects} AS objects)"),
+        until="size(walk.objects) = 0",
+        at_most=json_text.nesting_bound("array_join(outermost.value, '')"),
+    )
+    return let("found", _with_parents(entries), let("outermost", objects, f"if(size(outermost) > 0, {descent}.cells, found)"))
 
 
 def overlay(cells: str) -> str:
     """One cell per path, in the place of its first occurrence and with the value of its last."""
     last = "element_at(layers, -CAST(array_position(backwards, path) AS int))"
-    merged = let("backwards", "reverse(layers.path)", f"transform(paths, path -> {last})")
-    unique = let("paths", "array_distinct(layers.path)", f"if(size(paths) = size(layers), layers, {merged})")
+    merged = let("backwards", "reverse(layers.key)", f"transform(paths, path -> {last})")
+    unique = let("paths", "array_distinct(layers.key)", f"if(size(paths) = size(layers), layers, {merged})")
     return let("layers", cells, unique)
 
 
-def document_cells(tagged_document: str) -> str:
-    """The cells of one document or patch."""
-    return overlay(cells_of(data_fields(tagged_document)))
-
-
-def children(cells: str, parent: str) -> str:
-    return f"filter({cells}, child -> child.parent <=> {parent})"
-
-
 def column_text(cells: str, cell: str) -> str:
     """What a table stores for a cell: its text, or for an object its link, the text of its first leaf."""
     leaf = repeat(
         "link",
         cell,
-        f"get({children(cells, 'link.path')}, 0)",
+        f"get(filter({cells}, inner -> {is_inside('inner.key', 'link.key')}), 0)",
         until=f"link.value IS NULL OR NOT {is_object('link.value')}",
-        at_most=f"if({is_object(f'{cell}.value')}, size({cells}), 0)",
+        at_most=f"size({cells})",
     )
-    return let("stored", f"{leaf}.value", json_text.plain_text("stored"))
-
-
-def object_json(cells: str, name: str = "name") -> str:
-    """Tagged JSON for an object whose fields are ``cells``, named by their ``name`` or by their ``path``."""
-    value = f"""CASE WHEN {is_string("m.value")} OR {is_number("m.value")} THEN {json_string("m.value")}
-                     ELSE coalesce(m.value, 'null') END"""
-    member = f"concat({json_string(tagged_string(f'm.{name}'))}, ':', {value})"
-    return f"concat('{{', array_join(transform({cells}, m -> {member}), ','), '}}')"
+    return let("stored", f"if({is_object(f'{cell}.value')}, {leaf}, {cell}).value", json_text.plain_text("stored"))
 
 
 def to_json(cells: str, is_outermost: str) -> str:
     """Cells as a JSON object with one field, named by its path, for each ``cell`` that ``is_outermost``."""
-    inside_out = f"reverse(array_sort(filter({cells}, cell -> {is_object('cell.value')}).path))"
-    filled = _with_value("cell", object_json(children("built", "owner")))
-    fill = f"transform(built, cell -> if(cell.path = owner, {filled}, cell))"
+    inside_out = f"reverse(sort_array(filter({cells}, cell -> {is_object('cell.value')}).key))"
+    content = json_text.object_json(f"filter(built, inner -> {parent_of('inner.key')} = owner)", name_of("entry.key"))
+    fill = f"transform(built, cell -> if(cell.key = owner, struct(owner AS key, {content} AS value), cell))"
     complete = f"aggregate({inside_out}, {cells}, (built, owner) -> {fill})"
-    return json_text.untag(object_json(f"filter({complete}, cell -> {is_outermost})", "path"))
+    return json_text.untag(json_text.object_json(f"filter({complete}, cell -> {is_outermost})"))

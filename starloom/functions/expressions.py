@@ -33,7 +33,7 @@ def constant(value: Any, data_type: str) -> str:
 
 def let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` bound to ``value``, which is evaluated once however often it is used."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    return f"aggregate(array(), {value}, ({name}, unused) -> {name}, {name} -> {body})"
 
 
 def repeat(name: str, start: str, step: str, *, until: str, at_most: str) -> str:

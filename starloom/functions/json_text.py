@@ -1,71 +1,80 @@
 """Reading JSON without losing field order, value types or the spelling of numbers.
 
 ``from_json`` with string values keeps field order, but it cannot tell ``12`` from ``"12"`` and it rewrites ``1.50``
-as ``1.5``. So documents are *tagged* before they are opened: every string gets a leading apostrophe and every
+as ``1.5``. So documents are *tagged* before they are opened: every string value gets a leading apostrophe and every
 number becomes a string with a trailing one. A tagged value then shows its type in its first character:
 
-=========  ================  ======================
-JSON       tagged value      ``plain_text``
-=========  ================  ======================
-``"12"``   ``'12``           ``12``
-``1.50``   ``1.50'``         ``1.50``
-``true``   ``true``          ``true``
-``[1, 2]`` ``["1'","2'"]``   ``[1,2]``
-``{...}``  ``{...}``         the object as JSON
-=========  ================  ======================
+==========  ===============  ==================
+JSON        tagged value     ``plain_text``
+==========  ===============  ==================
+``"12"``    ``'12``          ``12``
+``1.50``    ``1.50'``        ``1.50``
+``true``    ``true``         ``true``
+``[1, 2]``  ``["1'","2'"]``  ``[1,2]``
+``{...}``   ``{...}``        the object as JSON
+==========  ===============  ==================
 """
 
 from __future__ import annotations
 
 from starloom.functions.expressions import let, literal, repeat
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_SCALAR = literal(rf'"({_STRING_BODY})"|(-?\d[\d.eE+-]*+)')
-_TAG = literal('"$2\'$1"')
-_TAGGED_SCALAR = literal(rf""""(?:([^"']++)'"|'({_STRING_BODY})("))""")
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_NO_SCALAR = r'[^"0-9-]*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
+# From the end of the last match: punctuation and field names, then one string or number. Matching stops at the first
+# token that is not JSON, so tagging never makes an invalid text valid.
+_NEXT_SCALAR = literal(rf'\G({_NO_SCALAR}(?:"{_STRING_BODY}"\s*+:{_NO_SCALAR})*+)(?:"({_STRING_BODY})"|({_NUMBER}))')
+_TAGGED = literal('$1"$3\'$2"')
+_TAGGED_TOKEN = literal(rf"""("{_STRING_BODY}":)|"([^"']++)'"|"'({_STRING_BODY})(")""")
 _ESCAPE_OR_TEXT = literal(r"\\uD[89AB]..\\uD[C-F]..|\\.|[^\\]++")
 _SURROGATE_ESCAPE = literal(r"\uD")
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
-_ID_TYPES = literal(r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$")
 
 
-def parse_object(text: str, fields: str) -> str:
-    """The struct of ``fields`` in ``text``; null unless all of the text is exactly one valid JSON object.
+def parse_object(text: str, struct_fields: str | None = None) -> str:
+    """``text`` as a map of strings, or as a struct of the given fields; null unless it is exactly one JSON object.
 
     Spark ignores whatever follows a complete value, so the text is parsed with an end mark that must come next.
+    An error in a text that is valid JSON after all is a field of another type, which is read as null.
     """
-    framed = f"""concat('{{"items":[', {text}, ',{{"end of text":1}}]}}')"""
-    schema = f"items array<struct<{fields}, `end of text`: string>>, error string"
-    valid = "parsed.error IS NULL AND size(parsed.items) = 2 AND get(parsed.items, 1).`end of text` IS NOT NULL"
-    return let("parsed", f"from_json({framed}, '{schema}', {_STRICT})", f"if({valid}, parsed.items[0], NULL)")
-
-
-def document_header(text: str) -> str:
-    """A struct holding the document's ``_id``; null if the text is no valid JSON object."""
-    return parse_object(text, "_id: variant")
-
-
-def document_id(header: str) -> str:
-    """The id in a ``document_header``: an object's ``$oid``, a string's content or an integer's digits."""
-    scalar = f"if(schema_of_variant(id) RLIKE {_ID_TYPES}, try_variant_get(id, '$', 'string'), NULL)"
-    return let("id", f"{header}._id", f"""coalesce(try_variant_get(id, '$["$oid"]', 'string'), {scalar})""")
+    item = f"struct<{struct_fields}, `end of text`: string>" if struct_fields else "map<string, string>"
+    framed = f"""concat('{{"items":[', {text}, ',{{"end of text":""}}]}}')"""
+    valid = """size(parsed.items) = 2 AND get(parsed.items, 1)['end of text'] IS NOT NULL
+               AND (parsed.error IS NULL OR try_parse_json(parsed.error) IS NOT NULL)"""
+    parsed = f"from_json({framed}, 'items array<{item}>, error string', {_STRICT})"
+    return let("parsed", parsed, f"if({valid}, parsed.items[0], NULL)")
 
 
 def tag(json_text: str) -> str:
-    """Valid JSON text in tagged form."""
-    return f"regexp_replace({json_text}, {_SCALAR}, {_TAG})"
+    """A JSON object in tagged form."""
+    return f"regexp_replace({json_text}, {_NEXT_SCALAR}, {_TAGGED})"
 
 
 def untag(value: str) -> str:
     """A tagged array or object as ordinary JSON, with characters beyond the basic plane unescaped."""
     decoded = f"""if(startswith(part, {_SURROGATE_ESCAPE}), get_json_object(concat('"', part, '"'), '$'), part)"""
-    unescaped = f"array_join(transform(regexp_extract_all(json, {_ESCAPE_OR_TEXT}, 0), part -> {decoded}), '')"
-    plain = f"regexp_replace({value}, {_TAGGED_SCALAR}, '$1$3$2$3')"
-    return let("json", plain, f"if(contains(json, {_SURROGATE_ESCAPE}), {unescaped}, json)")
+    plain = f"regexp_replace({value}, {_TAGGED_TOKEN}, '$1$2$4$3$4')"
+    return f"array_join(transform(regexp_extract_all({plain}, {_ESCAPE_OR_TEXT}, 0), part -> {decoded}), '')"
+
+
+def document_fields(json_text: str) -> str:
+    """A document's tagged values by field name, in document order; null if the text is no valid JSON object."""
+    return parse_object(tag(json_text))
+
+
+def document_id(value: str) -> str:
+    """The id in a tagged ``_id``: an object's ``$oid``, a string's content or an integer's digits."""
+    usual_start = '{"$oid":"\''
+    is_usual = literal(r"""\A\{"\$oid":"'\w++"\}\z""")
+    is_integer = literal(r"\A-?\d++'\z")
+    return f"""CASE WHEN {value} RLIKE {is_usual} THEN substring_index(substring({value}, {len(usual_start) + 1}), '"', 1)
+                    WHEN {is_string(value)} THEN substring({value}, 2)
+                    WHEN {value} RLIKE {is_integer} THEN substring_index({value}, '\\'', 1)
+                    ELSE {let("oid", f"get_json_object({value}, '$.$oid')", scalar_text("oid"))} END"""
 
 
 def tagged_string(text: str) -> str:
-    """Text as a tagged string, which is also the form that field names take."""
     return f"concat('\\'', {text})"
 
 
@@ -90,39 +99,45 @@ def is_number(value: str) -> str:
     return f"(endswith({value}, '\\'') AND NOT {is_string(value)})"
 
 
-def member_map(tagged_object: str) -> str:
-    """An object's tagged values by tagged name."""
-    return f"from_json({tagged_object}, 'map<string, string>')"
-
-
 def members(tagged_object: str) -> str:
-    """An object's fields in document order, as structs of plain ``name`` and tagged ``value``."""
-    member = "struct(substring(entry.key, 2) AS name, entry.value AS value)"
-    return f"transform(map_entries({member_map(tagged_object)}), entry -> {member})"
+    """An object's tagged values by name, in document order."""
+    return f"from_json({tagged_object}, 'map<string, string>')"
 
 
 def elements(tagged_array: str) -> str:
     return f"from_json({tagged_array}, 'array<string>')"
 
 
+def object_json(entries: str, name: str = "entry.key") -> str:
+    """A tagged object from structs of ``key`` and tagged ``value``; ``name`` gives the field name of each ``entry``."""
+    needs_quotes = f"{is_string('entry.value')} OR {is_number('entry.value')}"
+    value = f"if({needs_quotes}, {json_string('entry.value')}, coalesce(entry.value, 'null'))"
+    fields = f"transform({entries}, entry -> concat({json_string(name)}, ':', {value}))"
+    return f"concat('{{', array_join({fields}, ','), '}}')"
+
+
+def scalar_text(value: str) -> str:
+    """A tagged string, number or boolean without its tag."""
+    return f"if({is_string(value)}, substring({value}, 2), substring_index({value}, '\\'', 1))"
+
+
 def plain_text(value: str) -> str:
     """A tagged value as text: strings unquoted, numbers as written, everything else as compact JSON."""
-    return f"""CASE WHEN {is_string(value)} THEN substring({value}, 2)
-                    WHEN {is_array(value)} OR {is_object(value)} THEN {untag(value)}
-                    ELSE substring_index({value}, '\\'', 1) END"""
+    return f"if({is_array(value)} OR {is_object(value)}, {untag(value)}, {scalar_text(value)})"
 
 
 def first_leaf(value: str) -> str:
     """The value itself, or for an object its first field's value, recursively; null for an empty object."""
-    return repeat(
+    descent = repeat(
         "leaf",
         value,
-        f"get(map_values({member_map('leaf')}), 0)",
+        f"get(map_values({members('leaf')}), 0)",
         until=f"leaf IS NULL OR NOT {is_object('leaf')}",
         at_most=nesting_bound(value),
     )
+    return f"if({is_object(value)}, {descent}, {value})"
 
 
-def nesting_bound(value: str) -> str:
-    """No less than the number of objects that lie inside one another in a tagged value."""
-    return f"if({is_object(value)}, octet_length({value}) - octet_length(replace({value}, '{{')), 0)"
+def nesting_bound(json_text: str) -> str:
+    """No less than the number of objects that lie inside one another in the text."""
+    return f"regexp_count({json_text}, '[{{]')"

@@ -68,4 +68,5 @@ def epoch_micros(time: str) -> str:
 
 
 def micros_between(start: str, end: str) -> str:
-    return f"timestampdiff(MICROSECOND, {start}, {end})"
+    """The distance between two times without zone. ``timestampdiff`` would apply the session's daylight saving."""
+    return f"CAST(CAST({end} - {start} AS decimal(19, 6)) * 1000000 AS bigint)"

@@ -9,7 +9,7 @@ from starloom.functions.json_text import json_string
 from starloom.functions.values import epoch_micros
 from starloom.operators.changes.decoding import DOCUMENT_ID
 from starloom.operators.changes.replay import assemble_documents, field_writes, latest_writes, nested_touches
-from starloom.operators.frames import compute_once, named
+from starloom.operators.frames import compute_once, named, with_columns
 from starloom.runtime import materialize
 
 _LAST_MESSAGE = ["msg_offset", "partition_id", "topic", "msg_time", "source_time"]
@@ -21,16 +21,21 @@ def compact_changes(changes: DataFrame) -> DataFrame:
     The result is itself a change log, which every job can read. Each message takes the place of the document's last
     one and also carries its ``net_kind``, the number of ``changes`` it stands for and its top-level ``fields``.
     """
-    changes = materialize(changes.select(*DOCUMENT_ID, *_LAST_MESSAGE, "kind", "after_doc", "patch_doc"))
+    changes = materialize(changes.select(*DOCUMENT_ID, *_LAST_MESSAGE, "kind", "fields"))
     latest = latest_writes(field_writes(changes))
     totals = changes.groupBy(*DOCUMENT_ID).agg(
         *named(changes="count(*)", last=f"max(struct({', '.join(_LAST_MESSAGE)}))")
     )
-    documents = assemble_documents(latest, nested_touches(changes)).join(totals, DOCUMENT_ID)
+    # A document with nothing but empty patches has no writes.
+    documents = with_columns(
+        totals.join(assemble_documents(latest, nested_touches(changes)), DOCUMENT_ID, "left"),
+        net_kind="coalesce(net_kind, 'patch')",
+        cells=f"coalesce(cells, {cells.NO_CELLS})",
+    )
 
     # A net patch names the patched paths themselves, so that it leaves the rest of a stored object alone.
-    is_named = """if(net_kind = 'upsert', cell.parent IS NULL, array_contains(targets, cell.path)
-                     AND NOT exists(targets, target -> startswith(cell.path, concat(target, '.'))))"""
+    is_named = f"""if(net_kind = 'upsert', NOT contains(cell.key, '.'), array_contains(targets, cell.key)
+                      AND NOT exists(targets, target -> {cells.is_inside("cell.key", "target")}))"""
     rendered = compute_once(documents, content=cells.to_json("cells", is_named), id=json_string("doc_id"))
     payload = f"""struct(
         if(net_kind = 'delete', 'd', 'u') AS op,
@@ -39,7 +44,7 @@ def compact_changes(changes: DataFrame) -> DataFrame:
         if(net_kind = 'patch', struct(content AS updatedFields), NULL) AS updateDescription,
         struct(collection,
                {epoch_micros("last.source_time")} div 1000 AS ts_ms) AS source)"""
-    names = f"array_join(sort_array({cells.children('cells', 'NULL')}.name), ',')"
+    names = "array_join(sort_array(filter(cells.key, path -> NOT contains(path, '.'))), ',')"
     return rendered.selectExpr(
         "to_json(struct(struct(id) AS payload)) AS msg_key",
         f"to_json(struct({payload} AS payload)) AS msg_value",

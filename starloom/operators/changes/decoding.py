@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.expressions import literal
-from starloom.functions.json_text import document_header, document_id, parse_object, tag
+from starloom.functions.expressions import let, literal
+from starloom.functions.json_text import document_fields, document_id, parse_object
 from starloom.functions.values import from_epoch_millis
 from starloom.operators.frames import compute_once, with_columns
 
@@ -18,10 +18,11 @@ DOCUMENT_ID = ["collection", "doc_id"]
 POSITION = "struct(msg_offset, partition_id, topic)"
 # The position of rows that were stored before the log began.
 BEFORE_LOG = "struct(-9223372036854775808L AS msg_offset, -1 AS partition_id, '' AS topic)"
-# What an upsert or a patch says, in tagged form; null for other messages.
-CONTENT = tag(r"trim(' \t\r\n' FROM CASE kind WHEN 'upsert' THEN after_doc WHEN 'patch' THEN patch_doc END)")
 
-_PAYLOAD = "payload: struct<op: string, before: string, after: string, updateDescription: string, source: string>"
+_PAYLOAD = (
+    "payload: struct<op: string, before: string, after: string, updateDescription: struct<updatedFields: string>, "
+    "source: struct<collection: string, ts_ms: string>>"
+)
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -53,33 +54,42 @@ def unwrap_envelope(messages: DataFrame) -> DataFrame:
 
 def decode_change(envelopes: DataFrame) -> DataFrame:
     """Replace ``payload`` by the operation, collection, source time and the three document texts."""
-    opened = compute_once(
-        envelopes,
-        origin="from_json(payload.source, 'collection string, ts_ms string')",
-        updated_fields="from_json(payload.updateDescription, 'updatedFields string').updatedFields",
-    )
     return with_columns(
-        opened,
-        op="nullif(payload.op, '')",
-        collection="nullif(origin.collection, '')",
-        source_time=from_epoch_millis("try_cast(origin.ts_ms AS bigint)"),
-        before_doc="nullif(payload.before, '')",
-        after_doc="nullif(payload.after, '')",
-        patch_doc="nullif(updated_fields, '')",
+        envelopes,
+        op=_unless_empty("payload.op"),
+        collection=_unless_empty("payload.source.collection"),
+        source_time=from_epoch_millis("try_cast(payload.source.ts_ms AS bigint)"),
+        before_doc=_unless_empty("payload.before"),
+        after_doc=_unless_empty("payload.after"),
+        patch_doc=_unless_empty("payload.updateDescription.updatedFields"),
         has_payload="payload IS NOT NULL",
-    ).drop("payload", "origin", "updated_fields")
+    ).drop("payload")
+
+
+def _unless_empty(text: str) -> str:
+    return f"if({text} = '', NULL, {text})"
 
 
 def split_document_id(changes: DataFrame) -> DataFrame:
-    """Add ``doc_id``, from the new document, else the old one, else the message key, and ``readable``."""
-    headers = compute_once(changes, after=document_header("after_doc"), before=document_header("before_doc"))
-    key = document_header("""concat('{"_id":', get_json_object(msg_key, '$.payload.id'), '}')""")
+    """Add ``doc_id``, the ``fields`` that the change sets, and whether all its documents are ``readable``.
+
+    The id is that of the new document, else of the old one, else of the message key. ``fields`` maps names to tagged
+    values, without the id; it is that of the new document, else of the patch.
+    """
+    parsed = compute_once(
+        changes, content=document_fields("coalesce(after_doc, patch_doc)"), before=document_fields("before_doc")
+    )
+    key = document_fields("""concat('{"_id":', get_json_object(msg_key, '$.payload.id'), '}')""")
+    holder = f"CASE place WHEN 1 THEN if(after_doc IS NULL, NULL, content) WHEN 2 THEN before ELSE {key} END"
+    next_id = let("id", f"({holder})['_id']", f"if(id IS NULL, NULL, {document_id('id')})")
     return compute_once(
-        headers,
-        doc_id=f"coalesce({document_id('after')}, {document_id('before')}, {document_id(key)})",
-        readable=f"""(after_doc IS NULL OR after IS NOT NULL) AND (before_doc IS NULL OR before IS NOT NULL)
-                     AND (patch_doc IS NULL OR {document_header("patch_doc")} IS NOT NULL)""",
-    ).drop("after", "before")
+        parsed,
+        doc_id=f"aggregate(array(1, 2, 3), CAST(NULL AS string), (found, place) -> coalesce(found, {next_id}))",
+        fields="map_filter(content, (name, value) -> name != '_id' AND NOT startswith(name, '_id.'))",
+        readable=f"""(coalesce(after_doc, patch_doc) IS NULL OR content IS NOT NULL)
+                     AND (before_doc IS NULL OR before IS NOT NULL)
+                     AND (after_doc IS NULL OR patch_doc IS NULL OR {parse_object("patch_doc")} IS NOT NULL)""",
+    ).drop("content", "before")
 
 
 def classify_change(changes: DataFrame) -> DataFrame:

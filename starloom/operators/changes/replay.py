@@ -13,59 +13,61 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starloom.functions import cells, json_text
-from starloom.functions.expressions import let, literal, quoted
+from starloom.functions.expressions import literal, quoted
 from starloom.model import TableSchema
-from starloom.operators.changes.decoding import BEFORE_LOG, CONTENT, DOCUMENT_ID, POSITION
+from starloom.operators.changes.decoding import BEFORE_LOG, DOCUMENT_ID, POSITION
 from starloom.operators.frames import compute_once, named
 from starloom.operators.skew import lookup
 
+IS_DOTTED_PATCH = "kind = 'patch' AND contains(array_join(map_keys(fields), ''), '.')"
+
 
 def field_writes(changes: DataFrame) -> DataFrame:
-    """The writes of accepted changes: ``target``, tagged ``value`` (null for a delete) and ``position``."""
-    writes = f"""if(kind = 'patch', {cells.data_fields(CONTENT)},
-                    array(struct(CAST(NULL AS string) AS name, {CONTENT} AS value)))"""
-    return changes.selectExpr(
-        *DOCUMENT_ID, f"{POSITION} AS message", f"posexplode({writes}) AS (place, write)"
-    ).selectExpr(*DOCUMENT_ID, "write.name AS target", "struct(message, place) AS position", "write.value AS value")
+    """The writes of accepted changes: ``target``, ``position`` and the ``fields`` written, which a delete lacks."""
+    targets = "posexplode(if(kind = 'patch', map_keys(fields), array(NULL))) AS (place, target)"
+    return changes.selectExpr(*DOCUMENT_ID, f"{POSITION} AS message", "kind", "fields", targets).selectExpr(
+        *DOCUMENT_ID,
+        "target",
+        "struct(message, place) AS position",
+        "CASE kind WHEN 'upsert' THEN fields WHEN 'patch' THEN map(target, map_values(fields)[place]) END AS fields",
+    )
 
 
 def stored_writes(rows: DataFrame, schema: TableSchema) -> DataFrame:
     """The rows of a landing table as upserts that precede the whole log."""
     fields = ", ".join(
-        json_text.tagged_string(text)
+        f"{literal(schema.field_of(column))}, {json_text.tagged_string(f'CAST({quoted(column)} AS string)')}"
         for column in schema.columns
-        for text in (literal(schema.field_of(column)), f"CAST({quoted(column)} AS string)")
     )
     return rows.selectExpr(
         f"{literal(schema.name)} AS collection",
         "doc_id",
         "CAST(NULL AS string) AS target",
         f"struct({BEFORE_LOG} AS message, 0 AS place) AS position",
-        f"to_json(map({fields})) AS value",
+        f"map({fields}) AS fields",
     )
 
 
 def latest_writes(writes: DataFrame) -> DataFrame:
     """The latest write of each target. Its result can be combined with further writes and reduced again."""
-    latest = writes.groupBy(*DOCUMENT_ID, "target").agg(*named(latest="max(struct(position, value))"))
-    return latest.selectExpr(*DOCUMENT_ID, "target", "latest.*")
+    return writes.groupBy(*DOCUMENT_ID, "target").agg(*named(position="max(position)", fields="max_by(fields, position)"))
 
 
 def nested_touches(changes: DataFrame) -> DataFrame:
     """When each dotted name was written. The first such write decides the field's place in its object."""
-    return field_writes(changes.where("kind = 'patch'")).where("contains(target, '.')").drop("value")
+    return field_writes(changes.where(IS_DOTTED_PATCH)).where("contains(target, '.')").drop("fields")
 
 
 def _place_holders(latest: DataFrame, touches: DataFrame) -> DataFrame:
     """For each dotted name, a valueless write at its first touch after each replacement of one of its parents."""
     marks = latest.groupBy(*DOCUMENT_ID).agg(*named(marks="collect_list(struct(target, position))"))
     patched = marks.where("exists(marks, mark -> contains(mark.target, '.'))")
-    replacements = """size(filter(marks, mark -> mark.position < position
-                                  AND (mark.target IS NULL OR startswith(target, concat(mark.target, '.')))))"""
+    replaces_parent = f"mark.target IS NULL OR {cells.is_inside('target', 'mark.target')}"
+    replacements = f"size(filter(marks, mark -> mark.position < position AND ({replaces_parent})))"
     return (
         lookup(touches, patched, DOCUMENT_ID, "inner")
         .groupBy(*DOCUMENT_ID, "target", *named(replacements=replacements))
-        .agg(*named(position="min(position)"))
+        .agg(*named(position="min(position)", fields="map(target, CAST(NULL AS string))"))
         .drop("replacements")
     )
 
@@ -77,28 +79,19 @@ def assemble_documents(latest: DataFrame, touches: DataFrame | None = None) -> D
     Without ``touches`` the values are the same, but fields added by dotted patches may stand in another order.
     """
     if touches is not None:
-        latest = latest.unionByName(_place_holders(latest, touches), allowMissingColumns=True)
+        latest = latest.unionByName(_place_holders(latest, touches))
     histories = latest.groupBy(*DOCUMENT_ID).agg(
-        *named(history="sort_array(collect_list(struct(position, target, value)))")
+        *named(history="sort_array(collect_list(struct(position, target, map_entries(fields) AS fields)))")
     )
     start = "greatest(1, CAST(array_position(transform(history, write -> write.target IS NULL), true) AS int))"
     current = compute_once(histories, writes=f"slice(history, {start}, size(history))")
 
     net_kind = """CASE WHEN writes[0].target IS NOT NULL THEN 'patch'
-                       WHEN writes[0].value IS NULL THEN 'delete' ELSE 'upsert' END"""
-    written = cells.cells_of(
-        f"""if(write.target IS NULL, {cells.data_fields("write.value")},
-               array(struct(write.target AS name, write.value AS value)))"""
-    )
-    outlived = "cell.parent IS NOT NULL AND exists(later, target -> startswith(cell.path, concat(target, '.')))"
-    surviving = let("later", "slice(writes, n + 2, size(writes)).target", f"filter({written}, cell -> NOT ({outlived}))")
+                       WHEN writes[0].fields IS NULL THEN 'delete' ELSE 'upsert' END"""
+    is_replaced = f"exists(slice(writes, n + 2, size(writes)), later -> {cells.is_inside('cell.key', 'later.target')})"
+    surviving = f"filter({cells.cells_of('write.fields')}, cell -> NOT (contains(cell.key, '.') AND {is_replaced}))"
     content = cells.overlay(f"flatten(transform(writes, (write, n) -> {surviving}))")
-    return compute_once(
-        current,
-        net_kind=net_kind,
-        targets="array_compact(writes.target)",
-        cells=f"if({net_kind} = 'delete', {cells.NO_CELLS}, {content})",
-    ).drop("history", "writes")
+    return compute_once(current, net_kind=net_kind, targets="writes.target", cells=content).drop("history", "writes")
 
 
 def apply_changes(changes: DataFrame, keep_field_order: bool = False) -> DataFrame:
@@ -116,7 +109,7 @@ def leaf_values(documents: DataFrame, keep: Sequence[str] = tuple(DOCUMENT_ID))
     """One row per value in ``cells`` that is neither null nor an object, as a number or as text."""
     is_number, text = json_text.is_number("value"), json_text.plain_text("value")
     return (
-        documents.selectExpr(*keep, "inline(cells)")
+        documents.selectExpr(*keep, "inline(cells) AS (path, value)")
         .where(f"NOT {json_text.is_object('value')}")
         .selectExpr(
             *keep,

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame
 
 from starloom.functions import json_text
 from starloom.functions.expressions import constant, let, literal, quoted
-from starloom.functions.json_text import tagged_string
 from starloom.functions.values import convert
 from starloom.model import TableSchema
 from starloom.operators.changes.decoding import (
-    CONTENT,
     DOCUMENT_ID,
     MESSAGE_ID,
     POSITION,
@@ -24,10 +22,14 @@ from starloom.operators.frames import compute_once, named, with_columns
 _VALUE_COLUMNS = {"long_value": "bigint", "double_value": "double", "time_value": "timestamp_ntz", "text_value": "string"}
 
 
-def _declared_fields(schemas: Sequence[TableSchema]) -> str:
-    """The ``field`` and ``type`` of every column that is declared for the row's collection."""
+def _declared_fields(schemas: Sequence[TableSchema], except_type: str | None = None) -> str:
+    """The ``field`` and ``type`` of every column that is declared for the row's collection, sorted by field."""
     fields = {
-        schema.name: [{"field": schema.field_of(column), "type": kind} for column, kind in schema.types.items()]
+        schema.name: [
+            {"field": schema.field_of(column), "type": schema.types[column]}
+            for column in sorted(schema.columns, key=schema.field_of)
+            if schema.types[column] != except_type
+        ]
         for schema in schemas
     }
     return constant(fields, "map<string, array<struct<field: string, type: string>>>") + "[collection]"
@@ -36,13 +38,13 @@ def _declared_fields(schemas: Sequence[TableSchema]) -> str:
 def _is_misfit(text: str, column_type: str, schemas: Sequence[TableSchema]) -> str:
     types = sorted({kind for schema in schemas for kind in schema.types.values()})
     fails = " ".join(f"WHEN '{kind}' THEN {convert(text, kind)} IS NULL" for kind in types)
-    return f"({column_type} != 'string' AND {text} IS NOT NULL AND CASE {column_type} {fails} END)"
+    return f"({text} IS NOT NULL AND CASE {column_type} {fails} END)"
 
 
-def top_level_texts(tagged_document: str) -> str:
-    """The text of each top-level value by tagged name. An object stands for its first leaf."""
+def top_level_texts(fields: str) -> str:
+    """The text of each of the tagged ``fields``. An object stands for its first leaf."""
     text = let("scalar", json_text.first_leaf("value"), json_text.plain_text("scalar"))
-    return f"transform_values({json_text.member_map(tagged_document)}, (name, value) -> {text})"
+    return f"transform_values({fields}, (name, value) -> {text})"
 
 
 def check_declared_types(changes: DataFrame, schemas: Sequence[TableSchema]) -> DataFrame:
@@ -50,13 +52,12 @@ def check_declared_types(changes: DataFrame, schemas: Sequence[TableSchema]) ->
 
     Adds ``bad_fields``, the names of those values, and ``texts``, the change's ``top_level_texts``.
     """
-    is_declared = in_collections([schema.name for schema in schemas])
-    opened = compute_once(changes, texts=f"if({is_declared}, {top_level_texts(CONTENT)}, NULL)")
-    is_misfit = _is_misfit(f"texts[{tagged_string('declared.field')}]", "declared.type", schemas)
-    misfits = f"filter({_declared_fields(schemas)}, declared -> {is_misfit}).field"
+    opened = compute_once(changes, texts=top_level_texts("if(kind IN ('upsert', 'patch'), fields, NULL)"))
+    is_misfit = let("text", "texts[declared.field]", _is_misfit("text", "declared.type", schemas))
+    misfits = f"filter({_declared_fields(schemas, except_type='string')}, declared -> {is_misfit}).field"
     return with_columns(
-        compute_once(opened, misfits=f"array_join(sort_array({misfits}), ',')"),
-        bad_fields="nullif(misfits, '')",
+        compute_once(opened, misfits=f"array_join({misfits}, ',')"),
+        bad_fields="if(misfits != '', misfits, NULL)",
         kind="if(misfits != '', 'reject', kind)",
         reason="if(misfits != '', 'bad_type', reason)",
     ).drop("misfits")
@@ -74,7 +75,7 @@ def declared_values(upserts: DataFrame, schemas: Sequence[TableSchema]) -> DataF
     fields = check_declared_types(upserts, schemas).selectExpr(
         *MESSAGE_ID, *DOCUMENT_ID, "texts", f"inline({_declared_fields(schemas)})"
     )
-    return with_columns(fields, text=f"texts[{tagged_string('field')}]").selectExpr(
+    return with_columns(fields, text="texts[field]").selectExpr(
         *MESSAGE_ID,
         "field",
         *DOCUMENT_ID,
@@ -91,7 +92,7 @@ def usable_changes(messages: DataFrame, schemas: Sequence[TableSchema]) -> DataF
 
 def typed_value(schema: TableSchema, column: str) -> str:
     """The value that a checked change gives to a declared column."""
-    return convert(f"texts[{tagged_string(literal(schema.field_of(column)))}]", schema.types[column])
+    return convert(f"texts[{literal(schema.field_of(column))}]", schema.types[column])
 
 
 def apply_declared_schema(upserts: DataFrame, schema: TableSchema) -> DataFrame:
@@ -99,13 +100,13 @@ def apply_declared_schema(upserts: DataFrame, schema: TableSchema) -> DataFrame:
 
     Fields that the schema does not declare are kept in ``undeclared``, nested objects as JSON.
     """
-    known = constant(["_id", *map(schema.field_of, schema.columns)], "array<string>")
-    others = f"filter({json_text.members(CONTENT)}, m -> NOT array_contains({known}, m.name))"
+    known = constant(list(map(schema.field_of, schema.columns)), "array<string>")
+    others = f"map_filter(fields, (name, value) -> NOT array_contains({known}, name))"
     return check_declared_types(upserts.where(in_collections([schema.name])), [schema]).selectExpr(
         *MESSAGE_ID,
         "doc_id",
         *(f"{typed_value(schema, column)} AS {quoted(column)}" for column in schema.columns),
-        f"transform({others}, m -> struct(m.name AS field, {json_text.plain_text('m.value')} AS value)) AS undeclared",
+        f"transform_values({others}, (name, value) -> {json_text.plain_text('value')}) AS undeclared",
         "bad_fields",
     )
 
@@ -120,7 +121,7 @@ def row_changes(
     """
 
     def setting(column: str) -> str:
-        is_set = f"kind != 'patch' OR map_contains_key(texts, {tagged_string(literal(schema.field_of(column)))})"
+        is_set = f"kind != 'patch' OR map_contains_key(texts, {literal(schema.field_of(column))})"
         return f"if({is_set}, struct({typed_value(schema, column)} AS value), NULL) AS {quoted(column)}"
 
     return usable.where(in_collections([schema.name])).selectExpr(

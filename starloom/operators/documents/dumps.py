@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.functions import cells, json_text
+from starloom.functions import json_text
 from starloom.functions.expressions import constant, quoted
 from starloom.model import TableSchema
 from starloom.operators.changes.typed import top_level_texts, typed_value
@@ -16,10 +16,9 @@ from starloom.operators.skew import lookup
 
 def _open(files: DataFrame, collections: Sequence[str]) -> DataFrame:
     """Add the file's top-level ``members`` and the ``lists`` of the wanted collections; both null if unreadable."""
-    readable = f"{json_text.parse_object('content', '_id: string')} IS NOT NULL"
-    opened = compute_once(files, members=f"if({readable}, {json_text.members(json_text.tag('content'))}, NULL)")
-    wanted = f"array_contains({constant(collections, 'array<string>')}, m.name) AND {json_text.is_array('m.value')}"
-    entries = f"struct(m.name AS collection, {json_text.elements('m.value')} AS entries)"
+    opened = compute_once(files, members=f"map_entries({json_text.document_fields('content')})")
+    wanted = f"array_contains({constant(collections, 'array<string>')}, m.key) AND {json_text.is_array('m.value')}"
+    entries = f"struct(m.key AS collection, {json_text.elements('m.value')} AS entries)"
     return compute_once(opened, lists=f"transform(filter(members, m -> {wanted}), m -> {entries})")
 
 
@@ -40,14 +39,15 @@ def dump_rows(entries: DataFrame, schema: TableSchema) -> DataFrame:
 
     Besides the declared columns, ``document`` keeps all fields but the old id, so nothing undeclared or misfit is lost.
     """
-    documents = compute_once(entries.where("status = 'document'"), texts=top_level_texts("entry"))
-    fields = f"filter({json_text.members('entry')}, field -> field.name != '_id')"
+    fields = f"map_filter({json_text.members('entry')}, (name, value) -> name != '_id')"
+    documents = compute_once(entries.where("status = 'document'"), fields=fields)
+    documents = compute_once(documents, texts=top_level_texts("fields"))
     return documents.selectExpr(
         "left(sha2(to_json(array(file_name, collection, CAST(doc_index AS string))), 256), 32) AS doc_id",
         *(f"{typed_value(schema, column)} AS {quoted(column)}" for column in schema.columns),
         "file_name",
         "doc_index",
-        f"{json_text.untag(cells.object_json(fields))} AS document",
+        f"{json_text.untag(json_text.object_json('map_entries(fields)'))} AS document",
     )
 
 
@@ -67,7 +67,7 @@ def audit_dumps(files: DataFrame, collections: Sequence[str]) -> DataFrame:
         "CAST(documents AS bigint) AS documents",
         "CAST(entries - documents AS bigint) AS bad_entries",
         f"array_join(sort_array(array_except({listed}, lists.collection)), ',') AS missing",
-        f"array_join(sort_array(array_except(members.name, {listed})), ',') AS unlisted",
+        f"array_join(sort_array(array_except(members.key, {listed})), ',') AS unlisted",
     )
     originals = hashed.groupBy("digest").agg(*named(original="min(file_name)"))
     compared = lookup(audited, originals, ["digest"]).selectExpr("*", "nullif(original, file_name) AS copy_of")

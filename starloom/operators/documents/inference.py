@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starloom.functions import json_text
-from starloom.functions.cells import document_cells
+from starloom.functions.cells import cells_of, name_of, overlay, parent_of
+from starloom.functions.expressions import let
 from starloom.functions.values import common_type, kind_of
-from starloom.operators.changes.decoding import CONTENT
 from starloom.operators.frames import named, with_columns
 
-FIELD = ["collection", "parent", "name", "path"]
+FIELD = ["collection", "path"]
+IS_TOP_LEVEL = "NOT contains(path, '.')"
 
 _KINDS = ["boolean", "double", "long", "object", "string", "timestamp"]
 _SKETCH_SIZE_LOG2 = 14
@@ -20,7 +21,9 @@ _SKETCH_SIZE_LOG2 = 14
 
 def observed_cells(changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per upsert or patch and field that it names, at any depth, with the ``value`` and its ``kind``."""
-    cells = changes.where("kind != 'delete'").selectExpr("collection", *keep, f"inline({document_cells(CONTENT)})")
+    # Only dotted names can repeat a cell, and they come with more cells than fields.
+    distinct = let("cells", cells_of("map_entries(fields)"), f"if(size(cells) = size(fields), cells, {overlay('cells')})")
+    cells = changes.where("kind != 'delete'").selectExpr("collection", *keep, f"inline({distinct}) AS (path, value)")
     return with_columns(cells, kind=kind_of("value"))
 
 
@@ -33,7 +36,7 @@ def _kinds_seen(over: str = "") -> str:
 def infer_schema(cells: DataFrame, **statistics: str) -> DataFrame:
     """One row per field with the ``kinds`` seen, the ``data_type`` that holds them all and any further aggregates."""
     fields = cells.groupBy(*FIELD).agg(*named(kinds=_kinds_seen(), **statistics))
-    return with_columns(fields, data_type=common_type("kinds"))
+    return with_columns(fields, data_type=common_type("kinds"), parent=parent_of("path"), name=name_of("path"))
 
 
 def widen_schema(known: DataFrame, cells: DataFrame) -> DataFrame:

@@ -9,20 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.cells import children, column_text
+from starloom.functions.cells import column_text, name_of, parent_of
+from starloom.functions.expressions import let
 from starloom.operators.changes.decoding import DOCUMENT_ID
 from starloom.operators.documents.naming import child_table_names
 from starloom.operators.frames import named
 from starloom.operators.skew import lookup
 
 _TOP = "array(CAST(NULL AS string))"
-_NESTED = "array_distinct(array_compact(cells.parent))"
+_NESTED = "array_distinct(array_compact(flat.parent))"
 
 
 def _flat_rows(documents: DataFrame, paths: str) -> DataFrame:
-    texts = f"transform({children('cells', 'owner')}, cell -> struct(cell.name, {column_text('cells', 'cell')}))"
-    rows = f"transform({paths}, owner -> struct(owner AS path, map_from_entries({texts}) AS texts))"
-    return documents.selectExpr(*DOCUMENT_ID, f"inline({rows})")
+    cell = f"""struct({parent_of("cell.key")} AS parent, {name_of("cell.key")} AS name,
+                      {column_text("cells", "cell")} AS text)"""
+    texts = let("own", "filter(flat, cell -> cell.parent <=> owner)", "map_from_arrays(own.name, own.text)")
+    rows = f"transform({paths}, owner -> struct(owner AS path, {texts} AS texts))"
+    return documents.selectExpr(*DOCUMENT_ID, f"inline({let('flat', f'transform(cells, cell -> {cell})', rows)})")
 
 
 def link_parent_to_child(documents: DataFrame) -> DataFrame:

@@ -81,9 +81,11 @@ def assign_dimensions(overlapping: DataFrame, reachable: DataFrame, small_star_c
     candidates = overlapping.where("table_role = 'dimension'").join(reachable, [*STAR, "source_table"])
     # Fewer than n tables are taken before the n-th table of a star chooses, so it never needs a later choice.
     ranked = with_columns(candidates, preference=preference).where("preference <= target_ord")
-    small, large = split_by_size(materialize(ranked.select(*STAR, *_CHOICE)), STAR, small_star_choices)
-    chosen = _choose_in_rows(small)
-    return chosen if large is None else chosen.unionByName(_choose_by_joins(large))
+    choices, most = measure(ranked.select(*STAR, *_CHOICE), choices="coalesce(max(target_ord) * bigint(max(preference)), 0)")
+    if most["choices"] <= small_star_choices:
+        return _choose_in_rows(choices)
+    small, large = split_by_size(choices, STAR, small_star_choices)
+    return union_all([_choose_in_rows(small), *([] if large is None else [_choose_by_joins(large)])])
 
 
 def _choose_in_rows(choices: DataFrame) -> DataFrame:

@@ -11,8 +11,13 @@ from starloom.functions.expressions import listed, quoted
 from starloom.operators.frames import named, with_columns
 
 
+def reshuffled(key: str) -> str:
+    """The same value, in a form by which Spark does not know the rows to be partitioned. See ``lookup`` for why."""
+    return f"element_at(array({key}), 1)"
+
+
 def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return with_columns(rows, **{key: f"element_at(array({quoted(key)}), 1)" for key in keys})
+    return with_columns(rows, **{key: reshuffled(quoted(key)) for key in keys})
 
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

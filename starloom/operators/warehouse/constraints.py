@@ -6,22 +6,27 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.expressions import literal, quoted
-from starloom.model import Dimension, Star
+from starloom.functions.expressions import constant, literal, quoted
+from starloom.model import Star
 from starloom.operators.frames import named, union_all
 
 
-def _too_long(rows: DataFrame, dimension: Dimension) -> DataFrame:
-    cells = ", ".join(
-        f"struct({literal(name)} AS column_name, length({quoted(name)}) AS text_length, {limit} AS length_limit)"
-        for name, limit in dimension.schema.length_limits.items()
+def _too_long(tables: Mapping[str, DataFrame], star: Star) -> DataFrame:
+    limits, measured = [], []
+    for dimension in star.all_dimensions:
+        declared = dimension.schema.length_limits
+        lengths = ", ".join(f"length({quoted(name)})" for name in declared)
+        key = f"CAST({quoted(dimension.surrogate_key)} AS bigint) AS row_key"
+        measured.append(tables[dimension.name].selectExpr(key, f"{len(limits)} AS first", f"array({lengths}) AS lengths"))
+        limits += [{"table_name": dimension.name, "column_name": c, "length_limit": n} for c, n in declared.items()]
+    about = constant(limits, "array<struct<table_name: string, column_name: string, length_limit: int>>")
+    return (
+        union_all(measured)
+        .selectExpr("row_key", "first", "posexplode(lengths) AS (place, text_length)")
+        .selectExpr("row_key", "text_length", f"{about}[first + place] AS about")
+        .where("text_length > about.length_limit")
+        .selectExpr("'too_long' AS rule", "row_key", "text_length", "about.*")
     )
-    return rows.selectExpr(
-        f"{literal(dimension.name)} AS table_name",
-        "'too_long' AS rule",
-        f"CAST({quoted(dimension.surrogate_key)} AS bigint) AS row_key",
-        f"inline(array({cells}))",
-    ).where("text_length > length_limit")
 
 
 def _broken_keys(tables: Mapping[str, DataFrame], star: Star) -> DataFrame:
@@ -50,6 +55,4 @@ def _broken_keys(tables: Mapping[str, DataFrame], star: Star) -> DataFrame:
 
 def check_constraints(tables: Mapping[str, DataFrame], star: Star) -> DataFrame:
     """One row per null or repeated surrogate key, fact key without a dimension row, and text over its length."""
-    lengths = [_too_long(tables[d.name], d) for d in star.all_dimensions if d.schema.length_limits]
-    keys = _broken_keys(tables, star).selectExpr("*", "CAST(NULL AS int) AS text_length", "CAST(NULL AS int) AS length_limit")
-    return union_all([keys, *lengths])
+    return _broken_keys(tables, star).unionByName(_too_long(tables, star), allowMissingColumns=True)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from starloom.functions.expressions import constant, literal, quoted
 from starloom.model import Dimension
 from starloom.operators.frames import named, with_columns
-from starloom.operators.skew import lookup
-from starloom.runtime import materialize
+from starloom.operators.skew import reshuffled
+from starloom.runtime import measure
 
 # monotonically_increasing_id() holds the partition above this many bits of row number.
 _ROW_BITS = 33
@@ -25,10 +25,11 @@ def assign_surrogate_keys(rows: DataFrame, key: str, order: Sequence[str], first
     count per partition is collected.
     """
     ordered = rows.orderBy(*(F.expr(quoted(column)).asc_nulls_last() for column in order))
-    placed = materialize(ordered.selectExpr("*", "monotonically_increasing_id() AS `row-place`"))
     partition = f"CAST(shiftright(`row-place`, {_ROW_BITS}) AS int)"
-    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
-    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=first))
+    placed = ordered.selectExpr("*", "monotonically_increasing_id() AS `row-place`")
+    placed, partitions = measure(placed, last=f"coalesce(max({partition}), 0)")
+    sizes = dict(placed.groupBy(F.expr(partition)).count().collect()) if partitions["last"] else {}
+    starts = list(accumulate((sizes.get(number, 0) for number in range(partitions["last"])), initial=first))
     number = f"{constant(starts, 'array<bigint>')}[{partition}] + (`row-place` & {2**_ROW_BITS - 1})"
     return placed.selectExpr(f"{number} AS {quoted(key)}", *map(quoted, rows.columns))
 
@@ -37,15 +38,14 @@ def lookup_surrogate_keys(
     extract: DataFrame, dimensions: Sequence[Dimension], stored: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Add each dimension's fact key: the lowest surrogate key of the row's natural key, or null. No row is multiplied."""
-    for dimension in dimensions:
-        natural = f"try_cast({quoted(dimension.extract_column)} AS {dimension.schema.types[dimension.natural_key]})"
-        lowest = (
-            stored[dimension.name]
-            .groupBy(*named(natural_key=quoted(dimension.natural_key)))
-            .agg(*named(**{dimension.fact_key: f"min({quoted(dimension.surrogate_key)})"}))
-        )
-        extract = lookup(with_columns(extract, natural_key=natural), lowest, ["natural_key"]).drop("natural_key")
-    return extract
+    helpers = [f"key-of-{dimension.name}" for dimension in dimensions]
+    for dimension, helper in zip(dimensions, map(quoted, helpers)):
+        natural = quoted(dimension.natural_key)
+        lowest = stored[dimension.name].groupBy(natural).agg(*named(lowest=f"min({quoted(dimension.surrogate_key)})"))
+        keys = lowest.selectExpr(f"{reshuffled(natural)} AS {helper}", f"lowest AS {quoted(dimension.fact_key)}")
+        wanted = f"try_cast({quoted(dimension.extract_column)} AS {dimension.schema.types[dimension.natural_key]})"
+        extract = extract.join(keys, F.expr(f"{wanted} = {helper}"), "left")
+    return extract.drop(*helpers)
 
 
 def validate_fact_keys(keyed: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:

@@ -7,40 +7,34 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from starloom.functions.expressions import literal, quoted
+from starloom.functions.money import total
 from starloom.model import Star
 from starloom.operators.frames import metadata_frame, named, union_all
 
 
 def summarize_star(tables: Mapping[str, DataFrame], mapping: DataFrame, star: Star) -> DataFrame:
     """Per table its sources and rows, and per dimension its natural keys and how the facts use its surrogate keys."""
-    fact, dimensions = tables[star.fact.name], star.all_dimensions
-    rows = union_all(
-        [fact.selectExpr(f"{literal(star.fact.name)} AS table_name", "CAST(NULL AS string) AS key")]
-        + [
-            tables[d.name].selectExpr(f"{literal(d.name)} AS table_name", f"CAST({quoted(d.natural_key)} AS string) AS key")
+    fact, dimensions = literal(star.fact.name), star.all_dimensions
+    uses = ", ".join(f"{literal(d.name)}, CAST({quoted(d.fact_key)} AS bigint), 0" for d in dimensions)
+    names = [{"table_name": name} for name in [star.fact.name, *(dimension.name for dimension in dimensions)]]
+    parts = [
+        tables[star.fact.name].selectExpr(f"stack({len(dimensions) + 1}, {uses}, {fact}, NULL, 1) AS (table_name, used, rows)"),
+        *(
+            tables[d.name].selectExpr(f"{literal(d.name)} AS table_name", f"string({quoted(d.natural_key)}) AS key", "1 AS rows")
             for d in dimensions
-        ]
-    )
-    sizes = rows.groupBy("table_name").agg(*named(row_count="count(*)", natural_keys="count(DISTINCT key)"))
-    keys = ", ".join(f"{literal(d.name)}, CAST({quoted(d.fact_key)} AS bigint)" for d in dimensions)
-    usage = (
-        fact.selectExpr(f"stack({len(dimensions)}, {keys}) AS (table_name, key)")
-        .groupBy("table_name")
-        .agg(*named(used_keys="count(DISTINCT key)", fact_key_sum="sum(key)"))
-    )
+        ),
+        metadata_frame(mapping.sparkSession, names, "table_name string"),
+    ]
+    keys = union_all(parts, allow_missing=True).groupBy("table_name", "key", "used")
+    totals = {"natural_keys": "count(key)", "used_keys": "count(used)", "fact_key_sum": total("used_sum")}
+    of_dimensions = {name: f"if(table_name = {fact}, NULL, {value})" for name, value in totals.items()}
     sources = mapping.groupBy(*named(table_name="target_table")).agg(
         *named(sources="listagg(source_table, ',') WITHIN GROUP (ORDER BY role, source_table)")
     )
-    names = [{"table_name": name} for name in [star.fact.name, *(dimension.name for dimension in dimensions)]]
-    summary = metadata_frame(fact.sparkSession, names, "table_name string")
-    for part in (sources, sizes, usage):
-        summary = summary.join(part, "table_name", "left")
-    return summary.selectExpr(
-        "table_name",
-        "sources",
-        "coalesce(row_count, 0) AS row_count",
-        *(
-            f"if(table_name = {literal(star.fact.name)}, NULL, coalesce({name}, 0)) AS {name}"
-            for name in ("natural_keys", "used_keys", "fact_key_sum")
-        ),
+    return (
+        keys.agg(*named(rows="sum(rows)", used_sum="sum(used)"))
+        .groupBy("table_name")
+        .agg(*named(row_count=total("rows"), **of_dimensions))
+        .join(sources, "table_name", "left")
+        .select("table_name", "sources", "row_count", *totals)
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -42,10 +42,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and evaluate whole-table ``aggregates`` in the same pass."""
+def _observed(rows: DataFrame, aggregates: Mapping[str, str]) -> tuple[DataFrame, Observation]:
     observation = Observation()
-    observed = rows.observe(observation, *(F.expr(f"{value} AS {name}") for name, value in aggregates.items()))
+    return rows.observe(observation, *(F.expr(f"{value} AS {name}") for name, value in aggregates.items())), observation
+
+
+def measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``rows`` and evaluate whole-table ``aggregates`` in the same pass."""
+    observed, observation = _observed(rows, aggregates)
     return materialize(observed), observation.get
 
 
@@ -78,6 +82,10 @@ class Staging:
     def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``rows`` and read them back; a filter on ``partition_by`` then reads only its own files."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        clustered = rows.hint("rebalance", partition_by) if partition_by else rows
-        clustered.write.parquet(path, partitionBy=partition_by)
+        rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
+
+    def measure(self, rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Keep ``rows`` and evaluate whole-table ``aggregates`` in the same pass."""
+        observed, observation = _observed(rows, aggregates)
+        return self.keep(observed), observation.get

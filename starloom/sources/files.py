@@ -22,6 +22,9 @@ class FileSystem:
         """The bytes stored at or under ``path``."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()
 
+    def names_in(self, folder: str) -> list[str]:
+        return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:

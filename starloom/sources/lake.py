@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 from urllib.parse import quote
 
@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.expressions import constant, literal
 from starloom.operators.documents.layout import LandingTable
-from starloom.runtime import Staging
+from starloom.operators.frames import no_rows
+from starloom.runtime import Staging, concurrently
+from starloom.sources.files import FileSystem
 from starloom.sources.tables import Table
 
 _MAX_FOLDER_NAME = 200
@@ -61,7 +63,7 @@ class Lake:
         wanted = {column.name: column for column in layout.struct}
         return any(wanted.get(column.name) != column for column in table.schema)
 
-    def write_actions(
+    def write(
         self,
         flat_rows: DataFrame,
         layouts: Sequence[LandingTable],
@@ -70,8 +72,8 @@ class Lake:
         complete: Collection[str],
         touched: DataFrame | None = None,
         tag: str | None = None,
-    ) -> list[Callable[[], None]]:
-        """One action per table that stores its flat rows. The rows are computed once and split by table.
+    ) -> None:
+        """Store flat rows in their tables. They are computed once and split by table, so each write reads only its own.
 
         Tables of ``complete`` collections are replaced. In the others, the rows take the place of everything that
         is stored for the ``touched`` documents, so deleted documents and objects leave nothing behind.
@@ -90,4 +92,16 @@ class Lake:
                 covered = touched.where(f"collection = {literal(layout.collection)}")
                 self.ensure(layout).merge(rows, ["doc_id"], covered, tag)
 
-        return [partial(write, number, layout) for number, layout in enumerate(layouts)]
+        # Done first, because nothing shows any more that a table has moved once its parent has been rewritten.
+        for collection in complete:
+            self._empty_abandoned_tables(collection, layouts)
+        concurrently(self.spark, [partial(write, number, layout) for number, layout in enumerate(layouts)])
+
+    def _empty_abandoned_tables(self, collection: str, layouts: Sequence[LandingTable]) -> None:
+        """A new field can take the name of an older one, whose child table then moves to another name."""
+        folder, files = f"{self.path}/{folder_name(collection)}", FileSystem(self.spark, self.path)
+        wanted = {folder_name(layout.name) for layout in layouts if layout.collection == collection}
+        for name in set(files.names_in(folder) if files.exists(folder) else ()) - wanted:
+            table = Table(self.spark, f"{folder}/{name}")
+            if table.exists:
+                table.replace(no_rows(self.spark, table.schema[:1]))

@@ -75,7 +75,7 @@ class _CommittedFolders:
         return f"{self.path}/_commits/{version:010d}.json"
 
     def _new_write_id(self) -> str:
-        return f"{self._version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        return f"{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
 
     def _publish(self, schema: T.StructType, writes: list[dict[str, Any]], tag: str | None = None) -> None:
         commit = {"schema": schema.jsonValue(), "writes": writes, "tag": tag}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.model import TableSchema
 from starloom.operators.changes.decoding import DOCUMENT_ID, MESSAGE_ID, in_collections, read_changes
 from starloom.operators.changes.replay import (
+    IS_DOTTED_PATCH,
     assemble_documents,
     field_writes,
     latest_writes,
@@ -76,34 +78,35 @@ class Ingestion(StreamJob):
 
     def cells(self) -> DataFrame:
         """Every non-null cell of every stored table."""
-        tables = [(layout, self.lake.stored(layout).read()) for layout in self._stored_layouts()]
+        layouts = plan_tables(self.lake.fields.read(), self.schemas)
+        tables = [(layout, self.lake.stored(layout).read()) for layout in layouts]
         nothing = declared_table(TableSchema("", {}))
         return stored_cells(tables or [(nothing, no_rows(self.spark, nothing.struct))])
 
     def process(self, messages: DataFrame, tag: str, staging: Staging) -> None:
-        changes = staging.keep(self._checked_changes(messages))
-        accepted = changes.where("reason IS NULL")
-        touched = accepted.select(*DOCUMENT_ID).distinct()
-        (fields, layouts), active, *_ = concurrently(
-            self.spark,
-            [
-                lambda: self._evolve(accepted, staging),
-                lambda: {row.collection for row in accepted.select("collection").distinct().collect()},
-                lambda: self._remember(field_writes(accepted), touched, tag),
-                lambda: self._touches.append(nested_touches(accepted).hint("rebalance"), tag),
-                lambda: self.quarantine.merge(quarantine_changes(changes), MESSAGE_ID, tag=tag),
-            ],
+        changes, batch = staging.measure(
+            self._checked_changes(messages),
+            collections="to_json(collect_set(if(reason IS NULL, collection, NULL)))",
+            has_dotted_patches=f"bool_or({IS_DOTTED_PATCH})",
         )
-
-        rebuilt = sorted({layout.collection for layout in layouts if self.lake.needs_rewrite(layout)})
-        latest = self._writes.last_written()
+        accepted = changes.where("reason IS NULL")
+        steps = [
+            lambda: self._evolve(accepted, tag),
+            lambda: self._remember(accepted, tag),
+            lambda: self.quarantine.merge(quarantine_changes(changes), MESSAGE_ID, tag=tag),
+        ]
+        if batch["has_dotted_patches"]:
+            steps.append(lambda: self._touches.append(nested_touches(accepted).hint("rebalance"), tag))
+        layouts, touched, *_ = concurrently(self.spark, steps)
+
+        latest, rebuilt = touched, sorted({layout.collection for layout in layouts if self.lake.needs_rewrite(layout)})
         if rebuilt:
-            self._empty_renamed_tables(layouts)
-            latest = latest.where(f"NOT {in_collections(rebuilt)}").unionByName(self._whole_collections(rebuilt))
-        rows = split_documents(assemble_documents(latest, self._touches.read()).where("net_kind = 'upsert'"))
-        changed = [layout for layout in layouts if layout.collection in {*active, *rebuilt}]
-        actions = self.lake.write_actions(rows, changed, staging, complete=rebuilt, touched=touched, tag=tag)
-        concurrently(self.spark, [*actions, lambda: self.lake.fields.replace(fields, tag)])
+            latest = touched.where(f"NOT {in_collections(rebuilt)}").unionByName(self._whole_collections(rebuilt))
+        documents = assemble_documents(latest, self._touches.read() if self._touches.exists else None)
+        active = {*json.loads(batch["collections"]), *rebuilt}
+        changed = [layout for layout in layouts if layout.collection in active]
+        rows = split_documents(documents.where("net_kind = 'upsert'"))
+        self.lake.write(rows, changed, staging, complete=rebuilt, touched=touched, tag=tag)
 
     def _checked_changes(self, messages: DataFrame) -> DataFrame:
         wanted = f"collection IS NULL OR {in_collections(self.collections)}" if self.collections else None
@@ -111,15 +114,15 @@ class Ingestion(StreamJob):
         if self.schemas:
             changes = check_declared_types(changes, self.schemas)
         raw_of_rejects = {column: f"if(reason IS NULL, NULL, {column})" for column in ("msg_key", "msg_value")}
-        return with_columns(changes, **raw_of_rejects).drop("texts", "before_doc", "op", "source_time", "msg_time")
+        return with_columns(changes, **raw_of_rejects).drop(
+            "texts", "before_doc", "after_doc", "patch_doc", "op", "source_time", "msg_time"
+        )
 
-    def _evolve(self, accepted: DataFrame, staging: Staging) -> tuple[DataFrame, list[LandingTable]]:
+    def _evolve(self, accepted: DataFrame, tag: str) -> list[LandingTable]:
+        """Extend the name map by the batch's fields, and return the tables that it now calls for."""
         cells, known = observed_cells(accepted), self.lake.fields
-        fields = staging.keep(sanitize_fields(widen_schema(known.read(), cells) if known.exists else infer_schema(cells)))
-        return fields, plan_tables(fields, self.schemas)
-
-    def _stored_layouts(self) -> list[LandingTable]:
-        return plan_tables(self.lake.fields.read(), self.schemas) if self.lake.fields.exists else []
+        fields = sanitize_fields(widen_schema(known.read(), cells) if known.exists else infer_schema(cells))
+        return plan_tables(known.replace(fields, tag).read(), self.schemas)
 
     def _earlier_writes(self) -> list[DataFrame]:
         """The state, and the declared tables' rows for documents that the stream has not replaced yet."""
@@ -127,21 +130,17 @@ class Ingestion(StreamJob):
         filled = [schema for schema in self.schemas if not self.lake.table(schema.name).is_empty]
         return earlier + [stored_writes(self.lake.table(schema.name).read(), schema) for schema in filled]
 
-    def _remember(self, writes: DataFrame, touched: DataFrame, tag: str) -> None:
+    def _remember(self, accepted: DataFrame, tag: str) -> DataFrame:
+        """Fold the batch into the state, and return all latest writes of the documents that it touches."""
+        writes = field_writes(accepted)
         if earlier := self._earlier_writes():
+            touched = accepted.select(*DOCUMENT_ID).distinct()
             writes = writes.unionByName(union_all(earlier).join(touched, DOCUMENT_ID, "left_semi"))
-        self._writes.merge(latest_writes(writes), DOCUMENT_ID, tag=tag)
+        return self._writes.merge(latest_writes(writes), DOCUMENT_ID, tag=tag).last_written()
 
     def _whole_collections(self, collections: Sequence[str]) -> DataFrame:
         return latest_writes(union_all(self._earlier_writes()).where(in_collections(collections)))
 
-    def _empty_renamed_tables(self, layouts: Sequence[LandingTable]) -> None:
-        """A new field can take the name of an older one, whose child table then moves to another name."""
-        wanted = {(layout.collection, layout.name) for layout in layouts}
-        for layout in self._stored_layouts():
-            if (layout.collection, layout.name) not in wanted:
-                self.lake.stored(layout).replace(no_rows(self.spark, layout.struct[:1]))
-
 
 def ingest_stream(
     spark: SparkSession, source: MessageSource, topics: Sequence[str] | None, destination: str, every: str | None = None
