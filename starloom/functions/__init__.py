@@ -1,4 +1,5 @@
-"""Row-level building blocks, all made of Spark's built-in functions.
+"""Row-level building blocks.
 
-Each helper takes SQL expressions and returns one, for use in ``selectExpr``, ``where`` or ``expr``.
+``expressions``, ``values`` and ``money`` take and return Spark SQL expressions, for use in ``selectExpr``, ``where``
+or ``expr``. ``documents`` has the column functions that open JSON of unknown shape.
 """

@@ -1,4 +1,4 @@
-"""Quoting, constants and the two control structures that the nested-data expressions need."""
+"""Names and constants as they are written in Spark SQL expressions."""
 
 from __future__ import annotations
 
@@ -29,16 +29,3 @@ def date_literal(day: date | None) -> str:
 def constant(value: Any, data_type: str) -> str:
     """A list or dict as a constant of an array, map or struct type."""
     return f"from_json({literal(json.dumps(value))}, {literal(data_type)})"
-
-
-def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is evaluated once however often it is used."""
-    return f"aggregate(array(), {value}, ({name}, unused) -> {name}, {name} -> {body})"
-
-
-def repeat(name: str, start: str, step: str, *, until: str, at_most: str) -> str:
-    """Replace ``name`` by ``step``, beginning with ``start``, until a condition on it holds.
-
-    ``at_most`` must be an upper bound on the number of steps that the row can need.
-    """
-    return f"aggregate(array_repeat(0, {at_most}), {start}, ({name}, turn) -> if({until}, {name}, {step}))"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from starloom.functions.expressions import literal
-from starloom.functions.json_text import is_array, is_number, is_object, is_string
 
 _INTEGER = r"-?(?:0|[1-9]\d*+)"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -39,15 +38,12 @@ def convert(text: str, column_type: str) -> str:
     return f"if({text} RLIKE {spelling}, try_cast({text} AS {column_type}), NULL)"
 
 
-def kind_of(value: str) -> str:
-    """Whether a tagged value is a boolean, long, double, timestamp, string or object. Arrays count as strings."""
-    as_time = convert(f"substring({value}, 2)", "timestamp_ntz")
-    as_long = convert(f"substring_index({value}, '\\'', 1)", "bigint")
-    return f"""CASE WHEN {is_string(value)} THEN if({as_time} IS NULL, 'string', 'timestamp')
-                    WHEN {is_number(value)} THEN if({as_long} IS NULL, 'double', 'long')
-                    WHEN {is_object(value)} THEN 'object'
-                    WHEN {is_array(value)} THEN 'string'
-                    WHEN {value} IS NOT NULL THEN 'boolean' END"""
+def kind_of(json_type: str, text: str) -> str:
+    """Whether a value is a boolean, long, double, timestamp, string or object. Arrays count as strings."""
+    return f"""CASE {json_type} WHEN 'string' THEN if({convert(text, "timestamp_ntz")} IS NULL, 'string', 'timestamp')
+                                WHEN 'number' THEN if({convert(text, "bigint")} IS NULL, 'double', 'long')
+                                WHEN 'array' THEN 'string'
+                                ELSE {json_type} END"""
 
 
 def common_type(sorted_kinds: str) -> str:

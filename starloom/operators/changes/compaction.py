@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starloom.functions import cells
-from starloom.functions.json_text import json_string
 from starloom.functions.values import epoch_micros
-from starloom.operators.changes.decoding import DOCUMENT_ID
+from starloom.operators.changes.decoding import DOCUMENT_ID, LOG_ORDER
 from starloom.operators.changes.replay import assemble_documents, field_writes, latest_writes, nested_touches
-from starloom.operators.frames import compute_once, named, with_columns
+from starloom.operators.frames import named
 from starloom.runtime import materialize
 
-_LAST_MESSAGE = ["msg_offset", "partition_id", "topic", "msg_time", "source_time"]
+_MESSAGE = [*LOG_ORDER, "msg_time", "source_time"]
 
 
 def compact_changes(changes: DataFrame) -> DataFrame:
@@ -21,32 +19,21 @@ def compact_changes(changes: DataFrame) -> DataFrame:
     The result is itself a change log, which every job can read. Each message takes the place of the document's last
     one and also carries its ``net_kind``, the number of ``changes`` it stands for and its top-level ``fields``.
     """
-    changes = materialize(changes.select(*DOCUMENT_ID, *_LAST_MESSAGE, "kind", "fields"))
-    latest = latest_writes(field_writes(changes))
-    totals = changes.groupBy(*DOCUMENT_ID).agg(
-        *named(changes="count(*)", last=f"max(struct({', '.join(_LAST_MESSAGE)}))")
+    changes = materialize(changes.select(*DOCUMENT_ID, *_MESSAGE, "kind", "content"))
+    totals = changes.groupBy("doc_id", "collection").agg(
+        *named(changes="count(*)", last=f"max(struct({', '.join(_MESSAGE)}))")
     )
+    contents = assemble_documents(latest_writes(field_writes(changes)), nested_touches(changes))
     # A document with nothing but empty patches has no writes.
-    documents = with_columns(
-        totals.join(assemble_documents(latest, nested_touches(changes)), DOCUMENT_ID, "left"),
-        net_kind="coalesce(net_kind, 'patch')",
-        cells=f"coalesce(cells, {cells.NO_CELLS})",
-    )
-
-    # A net patch names the patched paths themselves, so that it leaves the rest of a stored object alone.
-    is_named = f"""if(net_kind = 'upsert', NOT contains(cell.key, '.'), array_contains(targets, cell.key)
-                      AND NOT exists(targets, target -> {cells.is_inside("cell.key", "target")}))"""
-    rendered = compute_once(documents, content=cells.to_json("cells", is_named), id=json_string("doc_id"))
-    payload = f"""struct(
-        if(net_kind = 'delete', 'd', 'u') AS op,
-        if(net_kind = 'upsert',
-           concat('{{"_id":', id, if(content = '{{}}', '', ','), substring(content, 2)), NULL) AS after,
-        if(net_kind = 'patch', struct(content AS updatedFields), NULL) AS updateDescription,
-        struct(collection,
-               {epoch_micros("last.source_time")} div 1000 AS ts_ms) AS source)"""
-    names = "array_join(sort_array(filter(cells.key, path -> NOT contains(path, '.'))), ',')"
-    return rendered.selectExpr(
-        "to_json(struct(struct(id) AS payload)) AS msg_key",
+    documents = totals.join(contents, ["doc_id", "collection"], "left").fillna({"net_kind": "patch", "content": "{}"})
+
+    payload = f"""struct(if(net_kind = 'delete', 'd', 'u') AS op,
+                         if(net_kind = 'upsert', content, NULL) AS after,
+                         if(net_kind = 'patch', struct(content AS updatedFields), NULL) AS updateDescription,
+                         struct(collection, {epoch_micros("last.source_time")} div 1000 AS ts_ms) AS source)"""
+    names = "array_except(transform(json_object_keys(content), name -> substring_index(name, '.', 1)), array('_id'))"
+    return documents.selectExpr(
+        "to_json(struct(struct(to_json(CAST(doc_id AS variant)) AS id) AS payload)) AS msg_key",
         f"to_json(struct({payload} AS payload)) AS msg_value",
         "last.topic",
         "last.partition_id",
@@ -55,5 +42,5 @@ def compact_changes(changes: DataFrame) -> DataFrame:
         *DOCUMENT_ID,
         "net_kind",
         "changes",
-        f"if(net_kind = 'delete', NULL, {names}) AS fields",
+        f"if(net_kind = 'delete', NULL, array_join(sort_array({names}), ',')) AS fields",
     )

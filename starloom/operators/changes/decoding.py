@@ -6,94 +6,112 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.expressions import let, literal
-from starloom.functions.json_text import document_fields, document_id, parse_object
+from starloom.functions.expressions import literal
 from starloom.functions.values import from_epoch_millis
 from starloom.operators.frames import compute_once, with_columns
 
 MESSAGE_ID = ["topic", "partition_id", "msg_offset"]
 DOCUMENT_ID = ["collection", "doc_id"]
 
-# Log order.
-POSITION = "struct(msg_offset, partition_id, topic)"
+LOG_ORDER = ["msg_offset", "partition_id", "topic"]
+POSITION = f"struct({', '.join(LOG_ORDER)})"
 # The position of rows that were stored before the log began.
 BEFORE_LOG = "struct(-9223372036854775808L AS msg_offset, -1 AS partition_id, '' AS topic)"
 
-_PAYLOAD = (
-    "payload: struct<op: string, before: string, after: string, updateDescription: struct<updatedFields: string>, "
-    "source: struct<collection: string, ts_ms: string>>"
-)
+_ENVELOPE = """payload: struct<op: string, before: string, after: string,
+                               updateDescription: struct<updatedFields: string>,
+                               source: struct<collection: string, ts_ms: bigint>>"""
+# The variant types of strings and of integers, including those beyond 64 bits.
+_PLAIN_ID_TYPES = literal(r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$")
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
+def distinct_messages(rows: DataFrame) -> DataFrame:
     """One row per message. Replays do not need this, as they take the latest of equal changes anyway."""
-    return messages.dropDuplicates(MESSAGE_ID)
+    return rows.dropDuplicates(LOG_ORDER)
 
 
-def mentioning(messages: DataFrame, collections: Sequence[str]) -> DataFrame:
+def mentioning(messages: DataFrame, collections: Sequence[str], or_none: bool = False) -> DataFrame:
     """Skip, without parsing them, messages that cannot belong to any of the collections.
 
-    A message of a collection spells its name either plainly or with a Unicode escape.
+    A message of a collection spells its name either plainly or with a Unicode escape. ``or_none`` also keeps the
+    messages that do not plainly name another collection, which is where the malformed ones without an owner are.
     """
     if not all(name.isidentifier() for name in collections):
         return messages
     spellings = [*(f'"{name}"' for name in collections), "\\u"]
-    return messages.where(" OR ".join(f"contains(msg_value, {literal(text)})" for text in spellings))
+    conditions = [f"contains(msg_value, {literal(text)})" for text in spellings]
+    if or_none:
+        conditions.append("""msg_value NOT RLIKE '"collection": ?"[^"]+"'""")
+    return messages.where(" OR ".join(conditions))
 
 
 def in_collections(collections: Sequence[str]) -> str:
     return f"collection IN ({', '.join(map(literal, collections))})"
 
 
+def _parse_objects(rows: DataFrame, fields: str, **texts: str) -> DataFrame:
+    """Add each text as a struct of ``fields``, null unless the text is exactly one JSON object.
+
+    Spark ignores whatever follows a complete value, so each text is parsed with an end mark that must come next.
+    """
+    item = f"struct<{fields}, `end of text`: boolean>"
+    framed = {
+        name: f"""try_cast(try_parse_json(concat('[', {text}, ',{{"end of text":true}}]')) AS array<{item}>)"""
+        for name, text in texts.items()
+    }
+    checked = {name: f"if(size({name}) = 2 AND get({name}, 1).`end of text`, {name}[0], NULL)" for name in texts}
+    return with_columns(compute_once(rows, **framed), **checked)
+
+
 def unwrap_envelope(messages: DataFrame) -> DataFrame:
     """Drop tombstones and add each message's ``payload``, null if the message is malformed or has none."""
-    return compute_once(
-        messages.where("msg_value IS NOT NULL"), payload=f"{parse_object('msg_value', _PAYLOAD)}.payload"
-    )
+    parsed = _parse_objects(messages.where("msg_value IS NOT NULL"), _ENVELOPE, payload="msg_value")
+    return with_columns(parsed, payload="payload.payload")
 
 
 def decode_change(envelopes: DataFrame) -> DataFrame:
     """Replace ``payload`` by the operation, collection, source time and the three document texts."""
-    return with_columns(
+
+    def unless_empty(text: str) -> str:
+        return f"if({text} = '', NULL, {text})"
+
+    return compute_once(
         envelopes,
-        op=_unless_empty("payload.op"),
-        collection=_unless_empty("payload.source.collection"),
-        source_time=from_epoch_millis("try_cast(payload.source.ts_ms AS bigint)"),
-        before_doc=_unless_empty("payload.before"),
-        after_doc=_unless_empty("payload.after"),
-        patch_doc=_unless_empty("payload.updateDescription.updatedFields"),
+        op=unless_empty("payload.op"),
+        collection=unless_empty("payload.source.collection"),
+        source_time=from_epoch_millis("payload.source.ts_ms"),
+        before_doc=unless_empty("payload.before"),
+        after_doc=unless_empty("payload.after"),
+        patch_doc=unless_empty("payload.updateDescription.updatedFields"),
         has_payload="payload IS NOT NULL",
     ).drop("payload")
 
 
-def _unless_empty(text: str) -> str:
-    return f"if({text} = '', NULL, {text})"
+def _id_in(value: str) -> str:
+    """The id in a variant: an object's ``$oid``, a string's content or an integer's digits."""
+    plain = f"if(schema_of_variant({value}) RLIKE {_PLAIN_ID_TYPES}, CAST({value} AS string), NULL)"
+    return f"coalesce(try_variant_get({value}, '$.$oid', 'string'), {plain})"
 
 
 def split_document_id(changes: DataFrame) -> DataFrame:
-    """Add ``doc_id``, the ``fields`` that the change sets, and whether all its documents are ``readable``.
+    """Add ``doc_id`` and whether all the change's documents are ``readable``.
 
-    The id is that of the new document, else of the old one, else of the message key. ``fields`` maps names to tagged
-    values, without the id; it is that of the new document, else of the patch.
+    The id is that of the new document, else of the old one, else of the message key.
     """
-    parsed = compute_once(
-        changes, content=document_fields("coalesce(after_doc, patch_doc)"), before=document_fields("before_doc")
-    )
-    key = document_fields("""concat('{"_id":', get_json_object(msg_key, '$.payload.id'), '}')""")
-    holder = f"CASE place WHEN 1 THEN if(after_doc IS NULL, NULL, content) WHEN 2 THEN before ELSE {key} END"
-    next_id = let("id", f"({holder})['_id']", f"if(id IS NULL, NULL, {document_id('id')})")
+    parts = {"after": "after_doc", "before": "before_doc", "patch": "patch_doc"}
+    holders = ["after._id", "before._id", "try_parse_json(get_json_object(msg_key, '$.payload.id'))"]
     return compute_once(
-        parsed,
-        doc_id=f"aggregate(array(1, 2, 3), CAST(NULL AS string), (found, place) -> coalesce(found, {next_id}))",
-        fields="map_filter(content, (name, value) -> name != '_id' AND NOT startswith(name, '_id.'))",
-        readable=f"""(coalesce(after_doc, patch_doc) IS NULL OR content IS NOT NULL)
-                     AND (before_doc IS NULL OR before IS NOT NULL)
-                     AND (after_doc IS NULL OR patch_doc IS NULL OR {parse_object("patch_doc")} IS NOT NULL)""",
-    ).drop("content", "before")
+        _parse_objects(changes, "_id: variant", **parts),
+        doc_id=f"coalesce({', '.join(map(_id_in, holders))})",
+        readable=" AND ".join(f"({text} IS NULL OR {parsed} IS NOT NULL)" for parsed, text in parts.items()),
+    ).drop(*parts)
 
 
 def classify_change(changes: DataFrame) -> DataFrame:
-    """Add ``kind`` (upsert, patch, delete or reject) and, for rejects, the first ``reason`` that applies."""
+    """Add ``kind`` (upsert, patch, delete or reject) and, for rejects, the first ``reason`` that applies.
+
+    ``content`` is the JSON object that an upsert or patch writes.
+    """
     intent = """CASE WHEN after_doc IS NOT NULL THEN if(op IN ('c', 'r', 'u'), 'upsert', NULL)
                      WHEN op = 'u' AND patch_doc IS NOT NULL THEN 'patch'
                      WHEN op = 'd' THEN 'delete' END"""
@@ -102,8 +120,11 @@ def classify_change(changes: DataFrame) -> DataFrame:
                       WHEN NOT readable THEN 'bad_document'
                       WHEN {intent} IS NULL THEN 'unsupported'
                       WHEN doc_id IS NULL THEN 'no_key' END"""
-    labelled = with_columns(changes, kind=f"if({reason} IS NULL, {intent}, 'reject')", reason=reason)
-    return labelled.drop("has_payload", "readable")
+    return with_columns(
+        with_columns(changes, reason=reason),
+        kind=f"if(reason IS NULL, {intent}, 'reject')",
+        content="if(reason IS NULL AND op != 'd', coalesce(after_doc, patch_doc), NULL)",
+    ).drop("has_payload", "readable")
 
 
 def read_changes(messages: DataFrame, where: str | None = None) -> DataFrame:

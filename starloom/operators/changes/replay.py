@@ -11,110 +11,113 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starloom.functions import cells, json_text
+from starloom.functions.documents import document_cells, merged_content, top_level_fields
 from starloom.functions.expressions import literal, quoted
 from starloom.model import TableSchema
 from starloom.operators.changes.decoding import BEFORE_LOG, DOCUMENT_ID, POSITION
-from starloom.operators.frames import compute_once, named
+from starloom.operators.frames import named, with_columns
 from starloom.operators.skew import lookup
 
-IS_DOTTED_PATCH = "kind = 'patch' AND contains(array_join(map_keys(fields), ''), '.')"
+IS_DOTTED_PATCH = "kind = 'patch' AND contains(array_join(json_object_keys(content), ''), '.')"
+
+# These aggregates sort by their keys, which is quickest with the most varied key first.
+_BY_DOCUMENT = ["doc_id", "collection"]
 
 
 def field_writes(changes: DataFrame) -> DataFrame:
-    """The writes of accepted changes: ``target``, ``position`` and the ``fields`` written, which a delete lacks."""
-    targets = "posexplode(if(kind = 'patch', map_keys(fields), array(NULL))) AS (place, target)"
-    return changes.selectExpr(*DOCUMENT_ID, f"{POSITION} AS message", "kind", "fields", targets).selectExpr(
-        *DOCUMENT_ID,
-        "target",
-        "struct(message, place) AS position",
-        "CASE kind WHEN 'upsert' THEN fields WHEN 'patch' THEN map(target, map_values(fields)[place]) END AS fields",
+    """The writes of accepted changes: ``target``, ``position`` and the JSON ``value`` written, which a delete lacks."""
+    split = changes.withColumn("patched", top_level_fields(F.expr("if(kind = 'patch', content, NULL)")))
+    writes = "coalesce(patched, array(struct(NULL AS target, content AS value)))"
+    return split.selectExpr("*", f"posexplode({writes}) AS (place, write)").selectExpr(
+        *DOCUMENT_ID, "write.target", f"struct({POSITION} AS message, place) AS position", "write.value"
     )
 
 
 def stored_writes(rows: DataFrame, schema: TableSchema) -> DataFrame:
     """The rows of a landing table as upserts that precede the whole log."""
-    fields = ", ".join(
-        f"{literal(schema.field_of(column))}, {json_text.tagged_string(f'CAST({quoted(column)} AS string)')}"
-        for column in schema.columns
-    )
+    fields = (f"{literal(schema.field_of(column))}, CAST({quoted(column)} AS string)" for column in schema.columns)
     return rows.selectExpr(
         f"{literal(schema.name)} AS collection",
         "doc_id",
         "CAST(NULL AS string) AS target",
         f"struct({BEFORE_LOG} AS message, 0 AS place) AS position",
-        f"map({fields}) AS fields",
+        f"to_json(named_struct({', '.join(fields)})) AS value",
     )
 
 
 def latest_writes(writes: DataFrame) -> DataFrame:
     """The latest write of each target. Its result can be combined with further writes and reduced again."""
-    return writes.groupBy(*DOCUMENT_ID, "target").agg(*named(position="max(position)", fields="max_by(fields, position)"))
+    latest = writes.groupBy(*_BY_DOCUMENT, "target").agg(*named(latest="max(struct(position, value))"))
+    return latest.selectExpr(*DOCUMENT_ID, "target", "latest.*")
 
 
 def nested_touches(changes: DataFrame) -> DataFrame:
     """When each dotted name was written. The first such write decides the field's place in its object."""
-    return field_writes(changes.where(IS_DOTTED_PATCH)).where("contains(target, '.')").drop("fields")
+    names = changes.where("kind = 'patch'").selectExpr("*", "posexplode(json_object_keys(content)) AS (place, target)")
+    # Counted down from the patch's first write, so that a touch always precedes the write that it belongs to.
+    position = f"struct({POSITION} AS message, place - 2147483647 AS place) AS position"
+    return names.where("contains(target, '.') AND NOT startswith(target, '_id.')").selectExpr(
+        *DOCUMENT_ID, "target", position
+    )
 
 
 def _place_holders(latest: DataFrame, touches: DataFrame) -> DataFrame:
     """For each dotted name, a valueless write at its first touch after each replacement of one of its parents."""
-    marks = latest.groupBy(*DOCUMENT_ID).agg(*named(marks="collect_list(struct(target, position))"))
+    marks = latest.groupBy(*_BY_DOCUMENT).agg(*named(marks="collect_list(struct(target, position))"))
     patched = marks.where("exists(marks, mark -> contains(mark.target, '.'))")
-    replaces_parent = f"mark.target IS NULL OR {cells.is_inside('target', 'mark.target')}"
+    replaces_parent = "mark.target IS NULL OR startswith(target, concat(mark.target, '.'))"
     replacements = f"size(filter(marks, mark -> mark.position < position AND ({replaces_parent})))"
     return (
-        lookup(touches, patched, DOCUMENT_ID, "inner")
-        .groupBy(*DOCUMENT_ID, "target", *named(replacements=replacements))
-        .agg(*named(position="min(position)", fields="map(target, CAST(NULL AS string))"))
+        lookup(touches, patched, _BY_DOCUMENT, "inner")
+        .groupBy(*_BY_DOCUMENT, "target", *named(replacements=replacements))
+        .agg(*named(position="min(position)", value="CAST(NULL AS string)"))
         .drop("replacements")
     )
 
 
 def assemble_documents(latest: DataFrame, touches: DataFrame | None = None) -> DataFrame:
-    """One row per document with its ``net_kind``, its ``cells`` and the ``targets`` written since its last upsert.
+    """One row per document with its ``net_kind`` and its JSON ``content``.
 
-    ``net_kind`` is 'upsert' for a live document, 'delete' for a removed one and 'patch' if there were only patches.
-    Without ``touches`` the values are the same, but fields added by dotted patches may stand in another order.
+    ``net_kind`` is 'upsert' for a live document, 'delete' for a removed one and 'patch' if there were only patches,
+    which ``content`` then joins into one. Without ``touches`` the values are the same, but fields added by dotted
+    patches may stand in another order.
     """
     if touches is not None:
         latest = latest.unionByName(_place_holders(latest, touches))
-    histories = latest.groupBy(*DOCUMENT_ID).agg(
-        *named(history="sort_array(collect_list(struct(position, target, map_entries(fields) AS fields)))")
+    histories = latest.groupBy(*_BY_DOCUMENT).agg(
+        *named(
+            writes="sort_array(collect_list(struct(position, target, value)))",
+            start="max(position) FILTER (WHERE target IS NULL)",
+            net_kind="coalesce(max(if(value IS NULL, 'delete', 'upsert')) FILTER (WHERE target IS NULL), 'patch')",
+        )
     )
-    start = "greatest(1, CAST(array_position(transform(history, write -> write.target IS NULL), true) AS int))"
-    current = compute_once(histories, writes=f"slice(history, {start}, size(history))")
-
-    net_kind = """CASE WHEN writes[0].target IS NOT NULL THEN 'patch'
-                       WHEN writes[0].fields IS NULL THEN 'delete' ELSE 'upsert' END"""
-    is_replaced = f"exists(slice(writes, n + 2, size(writes)), later -> {cells.is_inside('cell.key', 'later.target')})"
-    surviving = f"filter({cells.cells_of('write.fields')}, cell -> NOT (contains(cell.key, '.') AND {is_replaced}))"
-    content = cells.overlay(f"flatten(transform(writes, (write, n) -> {surviving}))")
-    return compute_once(current, net_kind=net_kind, targets="writes.target", cells=content).drop("history", "writes")
+    current = with_columns(histories, writes="filter(writes, write -> start IS NULL OR write.position >= start)")
+    return current.select(*DOCUMENT_ID, "net_kind", merged_content("writes.target", "writes.value").alias("content"))
 
 
 def apply_changes(changes: DataFrame, keep_field_order: bool = False) -> DataFrame:
-    """The documents that survive the accepted changes, starting from none: ``collection``, ``doc_id``, ``cells``.
+    """The documents that survive the accepted changes, starting from none: ``collection``, ``doc_id``, ``content``.
 
     Field order decides the links of nested objects. Keeping it exact takes a second look at the patches, so
     ``changes`` should then be materialized.
     """
     touches = nested_touches(changes) if keep_field_order else None
     documents = assemble_documents(latest_writes(field_writes(changes)), touches)
-    return documents.where("net_kind = 'upsert'").select(*DOCUMENT_ID, "cells")
+    return documents.where("net_kind = 'upsert'").drop("net_kind")
 
 
 def leaf_values(documents: DataFrame, keep: Sequence[str] = tuple(DOCUMENT_ID)) -> DataFrame:
-    """One row per value in ``cells`` that is neither null nor an object, as a number or as text."""
-    is_number, text = json_text.is_number("value"), json_text.plain_text("value")
+    """One row per value in ``content`` that is neither null nor an object, as a number or as text."""
     return (
-        documents.selectExpr(*keep, "inline(cells) AS (path, value)")
-        .where(f"NOT {json_text.is_object('value')}")
+        documents.withColumn("content", document_cells("content"))
+        .selectExpr(*keep, "explode(content) AS (path, cell)")
+        .where("cell.json_type != 'object'")
         .selectExpr(
             *keep,
             "path",
-            f"if({is_number}, NULL, {text}) AS text_value",
-            f"if({is_number}, CAST({text} AS double), NULL) AS number_value",
+            "if(cell.json_type = 'number', NULL, cell.text) AS text_value",
+            "if(cell.json_type = 'number', CAST(cell.text AS double), NULL) AS number_value",
         )
     )

@@ -6,20 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.functions import json_text
-from starloom.functions.expressions import constant, let, literal, quoted
+from starloom.functions.documents import document_cells, top_level_fields
+from starloom.functions.expressions import constant, literal, quoted
 from starloom.functions.values import convert
 from starloom.model import TableSchema
-from starloom.operators.changes.decoding import (
-    DOCUMENT_ID,
-    MESSAGE_ID,
-    POSITION,
-    accepted_changes,
-    in_collections,
-)
+from starloom.operators.changes.decoding import DOCUMENT_ID, MESSAGE_ID, POSITION, accepted_changes, in_collections
 from starloom.operators.frames import compute_once, named, with_columns
 
-_VALUE_COLUMNS = {"long_value": "bigint", "double_value": "double", "time_value": "timestamp_ntz", "text_value": "string"}
+_VALUE_COLUMNS = {
+    "long_value": "bigint",
+    "double_value": "double",
+    "time_value": "timestamp_ntz",
+    "text_value": "string",
+}
 
 
 def _declared_fields(schemas: Sequence[TableSchema], except_type: str | None = None) -> str:
@@ -41,22 +40,15 @@ def _is_misfit(text: str, column_type: str, schemas: Sequence[TableSchema]) -> s
     return f"({text} IS NOT NULL AND CASE {column_type} {fails} END)"
 
 
-def top_level_texts(fields: str) -> str:
-    """The text of each of the tagged ``fields``. An object stands for its first leaf."""
-    text = let("scalar", json_text.first_leaf("value"), json_text.plain_text("scalar"))
-    return f"transform_values({fields}, (name, value) -> {text})"
-
-
 def check_declared_types(changes: DataFrame, schemas: Sequence[TableSchema]) -> DataFrame:
     """Reject, as 'bad_type', every upsert or patch with a value that does not fit its declared column.
 
-    Adds ``bad_fields``, the names of those values, and ``texts``, the change's ``top_level_texts``.
+    Adds ``bad_fields``, the names of those values, and ``cells``, the change's ``document_cells``.
     """
-    opened = compute_once(changes, texts=top_level_texts("if(kind IN ('upsert', 'patch'), fields, NULL)"))
-    is_misfit = let("text", "texts[declared.field]", _is_misfit("text", "declared.type", schemas))
+    is_misfit = _is_misfit("cells[declared.field].text", "declared.type", schemas)
     misfits = f"filter({_declared_fields(schemas, except_type='string')}, declared -> {is_misfit}).field"
     return with_columns(
-        compute_once(opened, misfits=f"array_join({misfits}, ',')"),
+        compute_once(changes.withColumn("cells", document_cells("content")), misfits=f"array_join({misfits}, ',')"),
         bad_fields="if(misfits != '', misfits, NULL)",
         kind="if(misfits != '', 'reject', kind)",
         reason="if(misfits != '', 'bad_type', reason)",
@@ -72,10 +64,9 @@ def quarantine_changes(checked: DataFrame) -> DataFrame:
 
 def declared_values(upserts: DataFrame, schemas: Sequence[TableSchema]) -> DataFrame:
     """One row per upsert and declared field: whether its value ``fits``, and the value in its type's column."""
-    fields = check_declared_types(upserts, schemas).selectExpr(
-        *MESSAGE_ID, *DOCUMENT_ID, "texts", f"inline({_declared_fields(schemas)})"
-    )
-    return with_columns(fields, text="texts[field]").selectExpr(
+    opened = upserts.withColumn("cells", document_cells("content"))
+    fields = opened.selectExpr(*MESSAGE_ID, *DOCUMENT_ID, "cells", f"inline({_declared_fields(schemas)})")
+    return with_columns(fields, text="cells[field].text").selectExpr(
         *MESSAGE_ID,
         "field",
         *DOCUMENT_ID,
@@ -92,21 +83,21 @@ def usable_changes(messages: DataFrame, schemas: Sequence[TableSchema]) -> DataF
 
 def typed_value(schema: TableSchema, column: str) -> str:
     """The value that a checked change gives to a declared column."""
-    return convert(f"texts[{literal(schema.field_of(column))}]", schema.types[column])
+    return convert(f"cells[{literal(schema.field_of(column))}].text", schema.types[column])
 
 
 def apply_declared_schema(upserts: DataFrame, schema: TableSchema) -> DataFrame:
     """One collection's upserts as typed rows. Misfits are null and named in ``bad_fields``.
 
-    Fields that the schema does not declare are kept in ``undeclared``, nested objects as JSON.
+    Fields that the schema does not declare are kept in ``undeclared``, each as JSON.
     """
     known = constant(list(map(schema.field_of, schema.columns)), "array<string>")
-    others = f"map_filter(fields, (name, value) -> NOT array_contains({known}, name))"
-    return check_declared_types(upserts.where(in_collections([schema.name])), [schema]).selectExpr(
+    checked = check_declared_types(upserts.where(in_collections([schema.name])), [schema])
+    return checked.withColumn("fields", top_level_fields("content")).selectExpr(
         *MESSAGE_ID,
         "doc_id",
         *(f"{typed_value(schema, column)} AS {quoted(column)}" for column in schema.columns),
-        f"transform_values({others}, (name, value) -> {json_text.plain_text('value')}) AS undeclared",
+        f"map_filter(map_from_entries(fields), (name, value) -> NOT array_contains({known}, name)) AS undeclared",
         "bad_fields",
     )
 
@@ -121,7 +112,7 @@ def row_changes(
     """
 
     def setting(column: str) -> str:
-        is_set = f"kind != 'patch' OR map_contains_key(texts, {literal(schema.field_of(column))})"
+        is_set = f"kind != 'patch' OR map_contains_key(cells, {literal(schema.field_of(column))})"
         return f"if({is_set}, struct({typed_value(schema, column)} AS value), NULL) AS {quoted(column)}"
 
     return usable.where(in_collections([schema.name])).selectExpr(

@@ -6,32 +6,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.functions import json_text
+from starloom.functions.documents import document_cells, dump_members
 from starloom.functions.expressions import constant, quoted
 from starloom.model import TableSchema
-from starloom.operators.changes.typed import top_level_texts, typed_value
-from starloom.operators.frames import compute_once, named
+from starloom.operators.changes.typed import typed_value
+from starloom.operators.frames import named, with_columns
 from starloom.operators.skew import lookup
 
 
 def _open(files: DataFrame, collections: Sequence[str]) -> DataFrame:
     """Add the file's top-level ``members`` and the ``lists`` of the wanted collections; both null if unreadable."""
-    opened = compute_once(files, members=f"map_entries({json_text.document_fields('content')})")
-    wanted = f"array_contains({constant(collections, 'array<string>')}, m.key) AND {json_text.is_array('m.value')}"
-    entries = f"struct(m.key AS collection, {json_text.elements('m.value')} AS entries)"
-    return compute_once(opened, lists=f"transform(filter(members, m -> {wanted}), m -> {entries})")
+    is_wanted = f"member.entries IS NOT NULL AND array_contains({constant(collections, 'array<string>')}, member.name)"
+    opened = files.withColumn("members", dump_members("content"))
+    return with_columns(opened, lists=f"filter(members, member -> {is_wanted})")
 
 
 def dump_entries(files: DataFrame, collections: Sequence[str]) -> DataFrame:
-    """One row per list entry with its ``doc_index`` and tagged ``entry``, and at least one row per file.
+    """One row per list entry with its ``doc_index`` and its ``document``, and at least one row per file.
 
     ``status`` is 'document', 'not_an_object', 'unreadable_file', or 'empty' for a list or file without entries.
     """
-    lists = _open(files, collections).selectExpr("file_name", "lists IS NULL AS unreadable", "inline_outer(lists)")
-    entries = lists.selectExpr("file_name", "unreadable", "collection", "posexplode_outer(entries) AS (doc_index, entry)")
-    status = f"""CASE WHEN unreadable THEN 'unreadable_file' WHEN doc_index IS NULL THEN 'empty'
-                      WHEN {json_text.is_object("entry")} THEN 'document' ELSE 'not_an_object' END"""
-    return entries.selectExpr("file_name", "collection", "doc_index", "entry", f"{status} AS status")
+    status = """CASE WHEN unreadable THEN 'unreadable_file' WHEN doc_index IS NULL THEN 'empty'
+                     WHEN document IS NULL THEN 'not_an_object' ELSE 'document' END"""
+    return (
+        _open(files, collections)
+        .selectExpr("file_name", "lists IS NULL AS unreadable", "inline_outer(lists) AS (collection, entries)")
+        .selectExpr("file_name", "unreadable", "collection", "posexplode_outer(entries) AS (doc_index, document)")
+        .selectExpr("file_name", "collection", "doc_index", "document", f"{status} AS status")
+    )
 
 
 def dump_rows(entries: DataFrame, schema: TableSchema) -> DataFrame:
@@ -39,15 +41,13 @@ def dump_rows(entries: DataFrame, schema: TableSchema) -> DataFrame:
 
     Besides the declared columns, ``document`` keeps all fields but the old id, so nothing undeclared or misfit is lost.
     """
-    fields = f"map_filter({json_text.members('entry')}, (name, value) -> name != '_id')"
-    documents = compute_once(entries.where("status = 'document'"), fields=fields)
-    documents = compute_once(documents, texts=top_level_texts("fields"))
+    documents = entries.where("status = 'document'").withColumn("cells", document_cells("document"))
     return documents.selectExpr(
         "left(sha2(to_json(array(file_name, collection, CAST(doc_index AS string))), 256), 32) AS doc_id",
         *(f"{typed_value(schema, column)} AS {quoted(column)}" for column in schema.columns),
         "file_name",
         "doc_index",
-        f"{json_text.untag(json_text.object_json('map_entries(fields)'))} AS document",
+        "document",
     )
 
 
@@ -55,19 +55,14 @@ def audit_dumps(files: DataFrame, collections: Sequence[str]) -> DataFrame:
     """One row per file: whether it is readable, what it holds and lacks, and which earlier file it is a copy of."""
     listed = constant(collections, "array<string>")
     hashed = files.selectExpr("file_name", "content", "sha2(content, 256) AS digest")
-    counted = compute_once(
-        _open(hashed, collections),
-        entries="array_size(flatten(lists.entries))",
-        documents=f"array_size(filter(flatten(lists.entries), entry -> {json_text.is_object('entry')}))",
-    )
-    audited = counted.selectExpr(
+    audited = with_columns(_open(hashed, collections), entries="flatten(lists.entries)").selectExpr(
         "file_name",
         "digest",
         "members IS NOT NULL AS readable",
-        "CAST(documents AS bigint) AS documents",
-        "CAST(entries - documents AS bigint) AS bad_entries",
-        f"array_join(sort_array(array_except({listed}, lists.collection)), ',') AS missing",
-        f"array_join(sort_array(array_except(members.key, {listed})), ',') AS unlisted",
+        "CAST(array_size(array_compact(entries)) AS bigint) AS documents",
+        "CAST(array_size(filter(entries, entry -> entry IS NULL)) AS bigint) AS bad_entries",
+        f"array_join(sort_array(array_except({listed}, lists.name)), ',') AS missing",
+        f"array_join(sort_array(array_except(members.name, {listed})), ',') AS unlisted",
     )
     originals = hashed.groupBy("digest").agg(*named(original="min(file_name)"))
     compared = lookup(audited, originals, ["digest"]).selectExpr("*", "nullif(original, file_name) AS copy_of")

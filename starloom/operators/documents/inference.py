@@ -6,9 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.functions import json_text
-from starloom.functions.cells import cells_of, name_of, overlay, parent_of
-from starloom.functions.expressions import let
+from starloom.functions.documents import document_cells
 from starloom.functions.values import common_type, kind_of
 from starloom.operators.frames import named, with_columns
 
@@ -20,11 +18,10 @@ _SKETCH_SIZE_LOG2 = 14
 
 
 def observed_cells(changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per upsert or patch and field that it names, at any depth, with the ``value`` and its ``kind``."""
-    # Only dotted names can repeat a cell, and they come with more cells than fields.
-    distinct = let("cells", cells_of("map_entries(fields)"), f"if(size(cells) = size(fields), cells, {overlay('cells')})")
-    cells = changes.where("kind != 'delete'").selectExpr("collection", *keep, f"inline({distinct}) AS (path, value)")
-    return with_columns(cells, kind=kind_of("value"))
+    """One row per upsert or patch and field that it names, at any depth: its ``json_type``, ``text`` and ``kind``."""
+    opened = changes.where("kind != 'delete'").withColumn("cells", document_cells("content"))
+    cells = opened.selectExpr("collection", *keep, "explode(cells) AS (path, cell)")
+    return cells.selectExpr(*FIELD, *keep, "cell.*", f"{kind_of('cell.json_type', 'cell.text')} AS kind")
 
 
 def _kinds_seen(over: str = "") -> str:
@@ -36,7 +33,9 @@ def _kinds_seen(over: str = "") -> str:
 def infer_schema(cells: DataFrame, **statistics: str) -> DataFrame:
     """One row per field with the ``kinds`` seen, the ``data_type`` that holds them all and any further aggregates."""
     fields = cells.groupBy(*FIELD).agg(*named(kinds=_kinds_seen(), **statistics))
-    return with_columns(fields, data_type=common_type("kinds"), parent=parent_of("path"), name=name_of("path"))
+    name = "substring_index(path, '.', -1)"
+    parent = f"if({IS_TOP_LEVEL}, NULL, left(path, length(path) - length({name}) - 1))"
+    return with_columns(fields, data_type=common_type("kinds"), parent=parent, name=name)
 
 
 def widen_schema(known: DataFrame, cells: DataFrame) -> DataFrame:
@@ -61,20 +60,17 @@ def schema_drift(cells: DataFrame) -> DataFrame:
         with_columns(arrivals, kinds=_kinds_seen(so_far)),
         new_type=f"if(size(kinds) = 0, 'unknown', {common_type('kinds')})",
     )
-    return typed.selectExpr("collection", "path", "change_date", f"lag(new_type) {so_far} AS old_type", "new_type").where(
-        "NOT old_type <=> new_type"
-    )
+    changes = typed.selectExpr(*FIELD, "change_date", f"lag(new_type) {so_far} AS old_type", "new_type")
+    return changes.where("NOT old_type <=> new_type")
 
 
 def field_cardinality(cells: DataFrame) -> DataFrame:
     """The number of scalar values of each field, and a HyperLogLog estimate of how many are distinct."""
-    number = json_text.plain_text("value")
-    exact = f"try_cast({number} AS decimal(38, 18))"
-    is_exact = f"CAST({exact} AS double) = CAST({number} AS double)"
-    by_value = f"if({is_exact}, CAST({exact} AS string), CAST(CAST({number} AS double) AS string))"
-    sketch = f"hll_sketch_agg(if({json_text.is_number('value')}, {by_value}, value), {_SKETCH_SIZE_LOG2})"
+    exact, rounded = "try_cast(text AS decimal(38, 18))", "CAST(text AS double)"
+    number = f"if(CAST({exact} AS double) = {rounded}, CAST({exact} AS string), CAST({rounded} AS string))"
+    sketch = f"hll_sketch_agg(concat(json_type, if(json_type = 'number', {number}, text)), {_SKETCH_SIZE_LOG2})"
     return (
-        cells.where(f"NOT {json_text.is_object('value')}")
-        .groupBy("collection", "path")
+        cells.where("json_type != 'object'")
+        .groupBy(*FIELD)
         .agg(*named(value_count="count(*)", distinct_estimate=f"least(hll_sketch_estimate({sketch}), count(*))"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.expressions import literal, repeat
+from starloom.functions.expressions import literal
 from starloom.operators.frames import named, with_columns
 
 # What becomes an underscore: anything but letters, numbers and underscores, and the gap before a leading digit.
@@ -30,8 +30,9 @@ def sanitize_fields(fields: DataFrame) -> DataFrame:
         taken=f"collect_list(if(suffix IS NULL, lower(cleaned), NULL)) OVER ({family})",
         queue=f"collect_list(concat(lower(cleaned), suffix)) OVER ({family} ORDER BY lower(cleaned))",
     )
-    free = repeat("try", "wanted", "concat(try, suffix)", until="NOT array_contains(used, try)", at_most="size(used)")
-    granted = f"element_at(aggregate(queue, taken, (used, wanted) -> concat(used, array({free}))), -1)"
+    tries = "transform(sequence(0, size(used)), n -> concat(wanted, repeat(suffix, n)))"
+    claim = f"concat(used, slice(array_except({tries}, used), 1, 1))"
+    granted = f"element_at(aggregate(queue, CAST(taken AS array<string>), (used, wanted) -> {claim}), -1)"
     suffixed = f"concat(cleaned, substring({granted}, length(lower(cleaned)) + 1))"
     return with_columns(rivals, column_name=f"if(suffix IS NULL, cleaned, {suffixed})").drop(
         "cleaned", "suffix", "taken", "queue"
@@ -46,9 +47,9 @@ def child_table_names(named_fields: DataFrame) -> DataFrame:
         with_columns(steps, step="substring_index(path, '.', level)")
         .join(objects.selectExpr("collection", "path AS step", "column_name"), ["collection", "step"])
         .groupBy("collection", "path")
-        .agg(*named(names="array_prepend(sort_array(collect_list(struct(level, column_name))).column_name, collection)"))
+        .agg(*named(names="sort_array(collect_list(struct(level, column_name))).column_name"))
     )
-    return chains.selectExpr(
+    return with_columns(chains, names="array_prepend(names, collection)").selectExpr(
         "collection",
         "path",
         "array_join(names, '_') AS table_name",

@@ -9,38 +9,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.cells import column_text, name_of, parent_of
-from starloom.functions.expressions import let
+from starloom.functions.documents import flat_objects
 from starloom.operators.changes.decoding import DOCUMENT_ID
 from starloom.operators.documents.naming import child_table_names
 from starloom.operators.frames import named
 from starloom.operators.skew import lookup
 
-_TOP = "array(CAST(NULL AS string))"
-_NESTED = "array_distinct(array_compact(flat.parent))"
 
-
-def _flat_rows(documents: DataFrame, paths: str) -> DataFrame:
-    cell = f"""struct({parent_of("cell.key")} AS parent, {name_of("cell.key")} AS name,
-                      {column_text("cells", "cell")} AS text)"""
-    texts = let("own", "filter(flat, cell -> cell.parent <=> owner)", "map_from_arrays(own.name, own.text)")
-    rows = f"transform({paths}, owner -> struct(owner AS path, {texts} AS texts))"
-    return documents.selectExpr(*DOCUMENT_ID, f"inline({let('flat', f'transform(cells, cell -> {cell})', rows)})")
+def split_documents(documents: DataFrame) -> DataFrame:
+    """Parent and child rows in one pass."""
+    return documents.withColumn("content", flat_objects("content")).selectExpr(*DOCUMENT_ID, "inline(content)")
 
 
 def link_parent_to_child(documents: DataFrame) -> DataFrame:
     """One flat row per document, with links in place of its objects."""
-    return _flat_rows(documents, _TOP)
+    return split_documents(documents).where("path IS NULL")
 
 
 def extract_child_rows(documents: DataFrame) -> DataFrame:
     """One flat row per non-empty nested object, at any depth."""
-    return _flat_rows(documents, _NESTED)
-
-
-def split_documents(documents: DataFrame) -> DataFrame:
-    """Parent and child rows in one pass."""
-    return _flat_rows(documents, f"concat({_TOP}, {_NESTED})")
+    return split_documents(documents).where("path IS NOT NULL")
 
 
 def discover_child_tables(named_fields: DataFrame) -> DataFrame:

@@ -1,8 +1 @@
-"""Graph operators for foreign keys, reporting lines and duplicate records.
-
-Edges have the columns ``source`` and ``target``. Where a table holds many independent graphs, told apart by ``group``
-columns, each graph's size is checked first. A small graph is gathered into one row and solved there with array
-functions, so any number of them take a single stage. Larger graphs are solved by iterated joins. Both are exact.
-"""
-
-SMALL_GRAPH_EDGES = 1500
+"""Graph operators for foreign keys, reporting lines and duplicate records."""

@@ -1,4 +1,4 @@
-"""Connected components."""
+"""Connected components of undirected graphs, whose edges are listed in both directions."""
 
 from __future__ import annotations
 
@@ -6,68 +6,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.expressions import let, listed, repeat
+from starloom.functions.arrow import batched
 from starloom.operators.frames import named
-from starloom.operators.graphs import SMALL_GRAPH_EDGES
-from starloom.operators.graphs.paths import both_ways
-from starloom.operators.skew import split_by_size
-from starloom.runtime import materialize, measure
+from starloom.operators.graphs.base import Graphs, adjacency, breadth_first
+from starloom.runtime import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Every ``node`` that has an edge, labelled with some node of its ``component``. ``edges`` is read twice.
+def connected_components(graphs: Graphs, seed: int = 0) -> DataFrame:
+    """Every ``node`` that has an edge, labelled with some node of its ``component``.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): each node joins the neighbour with the
-    lowest hash, and the graph of those groups is contracted again. The number of passes is logarithmic even for long
-    chains, and a node with many edges only ever meets them in an aggregate or in a join that can be split.
+    Large graphs are shrunk by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): each node joins the
+    neighbour with the lowest hash, and the graph of those groups is solved in turn. The number of passes is logarithmic
+    even for long chains, and a node with many edges only meets them in an aggregate or in a join that can be split.
     """
-    contractions: list[DataFrame] = []
-    remaining = {"edges": 1}
-    while remaining["edges"]:
-        draws = (f"struct(xxhash64({end}, {len(contractions)}) AS draw, {end} AS node)" for end in ("source", "target"))
-        labels = materialize(
-            both_ways(edges).groupBy(*named(node="source")).agg(*named(component=f"min(least({', '.join(draws)})).node"))
-        )
-        contractions.append(labels)
-        for end in ("source", "target"):
-            edges = edges.join(labels.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
-        contracted = edges.where("source != target").selectExpr(
-            "least(source, target) AS source", "greatest(source, target) AS target"
-        )
-        edges, remaining = measure(contracted.distinct(), edges="count(*)")
-
-    labels = contractions.pop()
-    for earlier in reversed(contractions):
-        later = labels.toDF("component", "final")
-        labels = earlier.join(later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
-    return labels
-
-
-def grouped_components(edges: DataFrame, group: Sequence[str], small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """``connected_components`` of many graphs at once; ``edges`` lists each edge in both directions."""
-    small, large = split_by_size(edges, group, small_graph_edges)
-    labels = _components_in_rows(small, group)
-    if large is None:
+    group = graphs.group
+    labels = graphs.small.withColumn("labels", _components("sources", "targets")).selectExpr(*group, "inline(labels)")
+    if graphs.large is None:
         return labels
-    ends = (f"struct({listed(group)}, {end} AS node) AS {end}" for end in ("source", "target"))
-    large_labels = connected_components(materialize(large.selectExpr(*ends)))
-    return labels.unionByName(large_labels.selectExpr("node.*", "component.node AS component"))
-
 
-def _components_in_rows(edges: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Flood from the frontier; when it is empty, start a new component at any node that still has edges."""
-    graphs = edges.groupBy(*group).agg(*named(edges="collect_set(struct(source, target))"))
-    advance = """struct(
-        concat(flood.labels, transform(wet, node -> struct(node AS node, origin AS component))) AS labels,
-        array_except(filter(flood.edges, edge -> array_contains(wet, edge.source)).target, wet) AS frontier,
-        filter(flood.edges, edge -> NOT arrays_overlap(wet, array(edge.source, edge.target))) AS edges)"""
-    is_new = "size(flood.frontier) = 0"
-    step = let(
-        "origin",
-        f"if({is_new}, flood.edges[0].source, element_at(flood.labels, -1).component)",
-        let("wet", f"if({is_new}, array(origin), flood.frontier)", advance),
-    )
-    start = """struct(CAST(array() AS array<struct<node: string, component: string>>) AS labels,
-                      CAST(array() AS array<string>) AS frontier, edges)"""
-    flood = repeat("flood", start, step, until=f"{is_new} AND size(flood.edges) = 0", at_most="size(edges)")
-    return graphs.selectExpr(*group, f"inline({flood}.labels)")
+    edges = graphs.large
+    draws = ", ".join(f"struct(xxhash64({end}, {seed}) AS draw, {end} AS node)" for end in ("source", "target"))
+    picks = materialize(edges.groupBy(*group, *named(node="source")).agg(*named(pick=f"min(least({draws})).node")))
+    for end in ("source", "target"):
+        edges = edges.join(picks.withColumnRenamed("node", end), [*group, end]).drop(end).withColumnRenamed("pick", end)
+    contracted = Graphs(materialize(edges.where("source != target").distinct()), group, graphs.small_graph_edges)
+    merged = connected_components(contracted, seed + 1).withColumnRenamed("node", "pick")
+    expanded = picks.join(merged, [*group, "pick"], "left")
+    return labels.unionByName(expanded.selectExpr(*group, "node", "coalesce(component, pick) AS component"))
+
+
+@batched("array<struct<node: string, component: string>>")
+def _components(sources: Sequence[str], targets: Sequence[str]) -> list[tuple[str, str]]:
+    neighbours, labels = adjacency(sources, targets), {}
+    for node in sources:
+        if node not in labels:
+            labels.update(dict.fromkeys(breadth_first(neighbours, node), node))
+    return list(labels.items())

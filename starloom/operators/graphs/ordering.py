@@ -2,50 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.expressions import let, repeat
-from starloom.operators.frames import compute_once, named, union_all
-from starloom.operators.graphs import SMALL_GRAPH_EDGES
-from starloom.operators.graphs.paths import both_ways
-from starloom.operators.skew import split_by_size
+from starloom.functions.arrow import batched
+from starloom.operators.frames import named, union_all
+from starloom.operators.graphs.base import Graphs, adjacency, both_ways
 from starloom.runtime import materialize, measure
 
 
-def dependency_levels(edges: DataFrame, group: Sequence[str], small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def dependency_levels(graphs: Graphs) -> DataFrame:
     """For every ``node`` that has an edge, its ``level`` and whether it is ``in_cycle``. There must be no self-loops.
 
     The level is the length of the longest chain of dependencies, and null if a chain runs into a cycle.
     """
-    small, large = split_by_size(edges, group, small_graph_edges)
-    levels = _levels_in_rows(small, group)
-    return levels if large is None else levels.unionByName(_levels_by_joins(large, list(group)))
-
-
-def _levels_in_rows(edges: DataFrame, group: Sequence[str]) -> DataFrame:
-    graphs = edges.groupBy(*group).agg(*named(edges="collect_set(struct(source, target))"))
-    start = """struct(CAST(array() AS array<array<string>>) AS levels,
-                      array_except(edges.target, edges.source) AS ready, edges AS unmet)"""
-    step = let(
-        "unmet",
-        "filter(peel.unmet, edge -> NOT array_contains(peel.ready, edge.target))",
-        """struct(concat(peel.levels, array(peel.ready)) AS levels,
-                  array_except(peel.unmet.source, unmet.source) AS ready, unmet AS unmet)""",
-    )
-    peeled = compute_once(graphs, peeled=repeat("peel", start, step, until="size(peel.ready) = 0", at_most="size(edges) + 1"))
-
-    # Warshall's closure over the nodes that never became ready: row n lists all that node n depends on.
-    blocked = compute_once(peeled, blocked="array_distinct(peeled.unmet.source)")
-    direct = "transform(blocked, node -> filter(peeled.unmet, edge -> edge.source = node).target)"
-    onward = "closure[array_position(blocked, via) - 1]"
-    widened = f"transform(closure, row -> if(array_contains(row, via), array_union(row, {onward}), row))"
-    closure = f"aggregate(blocked, {direct}, (closure, via) -> {widened})"
-    ordered = "transform(nodes, node -> struct(node AS node, level AS level, false AS in_cycle))"
-    stuck = "struct(blocked[n] AS node, CAST(NULL AS int) AS level, array_contains(row, blocked[n]) AS in_cycle)"
-    nodes = f"concat(flatten(transform(peeled.levels, (nodes, level) -> {ordered})), transform({closure}, (row, n) -> {stuck}))"
-    return blocked.selectExpr(*group, f"inline({nodes})")
+    solved = graphs.small.withColumn("levels", _levels("sources", "targets"))
+    levels = solved.selectExpr(*graphs.group, "inline(levels)")
+    return levels if graphs.large is None else levels.unionByName(_levels_by_joins(graphs.large, graphs.group))
+
+
+def _depth_first(successors: defaultdict[str, list[str]], roots: Iterable[str]) -> Iterator[list[str]]:
+    """For each root that is still unvisited, the nodes first visited from it, each after its successors."""
+    seen = set()
+    for root in roots:
+        stack, finished = [] if root in seen else [(root, iter(successors[root]))], []
+        while stack:
+            node, onward = stack[-1]
+            seen.add(node)
+            successor = next((successor for successor in onward if successor not in seen), None)
+            if successor is None:
+                finished.append(stack.pop()[0])
+            else:
+                stack.append((successor, iter(successors[successor])))
+        yield finished
+
+
+@batched("array<struct<node: string, level: int, in_cycle: boolean>>")
+def _levels(sources: Sequence[str], targets: Sequence[str]) -> list[tuple[str, int | None, bool]]:
+    """Kosaraju's two searches find the cycles, and the first also puts every other node after its dependencies."""
+    needs = adjacency(sources, targets)
+    order = [node for tree in _depth_first(needs, sources) for node in tree]
+    cyclic = {node for tree in _depth_first(adjacency(targets, sources), order[::-1]) if len(tree) > 1 for node in tree}
+    levels = {}
+    for node in order:
+        if all(need in levels for need in needs[node]):
+            levels[node] = max((levels[need] + 1 for need in needs[node]), default=0)
+    return [(node, levels.get(node), node in cyclic) for node in order]
 
 
 def _sources(edges: DataFrame, group: list[str]) -> DataFrame:
@@ -65,9 +69,8 @@ def _levels_by_joins(edges: DataFrame, group: list[str]) -> DataFrame:
         levels.append(ready.selectExpr("*", f"{len(levels)} AS level", "false AS in_cycle"))
         unmet = materialize(unmet.join(ready.withColumnRenamed("node", "target"), [*group, "target"], "left_anti"))
 
-    cyclic = _sources(_edges_on_cycles(unmet, group), group).selectExpr("*", "true AS cyclic")
-    blocked = waiting.join(cyclic, node, "left")
-    return union_all([*levels, blocked.selectExpr(*node, "CAST(NULL AS int) AS level", "cyclic IS NOT NULL AS in_cycle")])
+    cyclic = _sources(_edges_on_cycles(unmet, group), group).selectExpr("*", "true AS in_cycle")
+    return union_all([*levels, waiting.join(cyclic, node, "left").fillna(False, "in_cycle")], allow_missing=True)
 
 
 def _edges_on_cycles(edges: DataFrame, group: list[str]) -> DataFrame:
@@ -89,7 +92,8 @@ def _lowest_reachable(edges: DataFrame, group: list[str], near: str, far: str) -
     labels = _sources(both_ways(edges), group).selectExpr(*node, "struct(xxhash64(node) AS draw, node) AS lowest")
     progress = {"changed": 1}
     while progress["changed"]:
-        offers = edges.join(labels.withColumnRenamed("node", far), [*group, far]).selectExpr(*group, f"{near} AS node", "lowest")
+        reached = edges.join(labels.withColumnRenamed("node", far), [*group, far])
+        offers = reached.selectExpr(*group, f"{near} AS node", "lowest")
         candidates = labels.selectExpr("*", "lowest AS held").unionByName(offers, allowMissingColumns=True)
         relaxed = candidates.groupBy(*node).agg(*named(lowest="min(lowest)", held="min(held)"))
         relaxed, progress = measure(relaxed, changed="count_if(lowest != held)")

@@ -1,4 +1,7 @@
-"""Breadth-first search in undirected graphs."""
+"""Breadth-first search in undirected graphs, whose edges are listed in both directions.
+
+``searches`` has one row per search: its ``start`` and the columns that identify it, among them the graph's group.
+"""
 
 from __future__ import annotations
 
@@ -6,71 +9,79 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.expressions import let, repeat
-from starloom.operators.frames import named, union_all
-from starloom.operators.graphs import SMALL_GRAPH_EDGES
-from starloom.operators.skew import lookup, split_by_size
+from starloom.functions.arrow import batched
+from starloom.operators.frames import named, union_all, with_columns
+from starloom.operators.graphs.base import Graphs, adjacency, breadth_first
+from starloom.operators.skew import lookup
 from starloom.runtime import materialize, measure
 
 
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Every edge and its reverse."""
-    others = [column for column in edges.columns if column not in ("source", "target")]
-    return edges.selectExpr(*others, "stack(2, source, target, target, source) AS (source, target)")
+def distances(graphs: Graphs, searches: DataFrame) -> DataFrame:
+    """For each search, every ``node`` that it reaches and its ``depth``, the fewest hops to it."""
+    small, large = _split(graphs, searches)
+    visited = small.withColumn("visits", _distances("start", "sources", "targets"))
+    found = visited.selectExpr(*searches.columns, "inline(visits)")
+    if large is None:
+        return found
+    walked = _search_by_joins(graphs, large)
+    return found.unionByName(walked.selectExpr(*searches.columns, "node", "size(path) - 1 AS depth"))
 
 
-def shortest_paths(
-    edges: DataFrame, starts: DataFrame, group: Sequence[str], small_graph_edges: int = SMALL_GRAPH_EDGES
-) -> DataFrame:
-    """For each search, every ``node`` that it reaches, with the ``path`` to it as an array that includes both ends.
+def shortest_paths(graphs: Graphs, searches: DataFrame) -> DataFrame:
+    """Add the ``path`` from each search's ``start`` to its ``end``, both included; without one, the row is dropped.
 
-    ``edges`` lists each edge in both directions. ``starts`` has one row per search: its ``node`` and the columns that
-    identify it, among them ``group``. Of equally short paths, the one with the lowest names wins.
+    Of equally short paths, the one with the lowest names wins.
     """
-    search = [column for column in starts.columns if column != "node"]
-    small, large = split_by_size(edges, group, small_graph_edges)
+    small, large = _split(graphs, searches)
+    routed = small.select(*searches.columns, _path("start", "end", "sources", "targets").alias("path"))
+    found = routed.where("path IS NOT NULL")
     if large is None:
-        return _search_in_rows(small, starts, group, search)
-    large_graphs = large.select(*group).distinct()
-    return _search_in_rows(small, starts.join(large_graphs, list(group), "left_anti"), group, search).unionByName(
-        _search_by_joins(large, starts.join(large_graphs, list(group), "left_semi"), group, search)
-    )
-
-
-def _search_in_rows(edges: DataFrame, starts: DataFrame, group: Sequence[str], search: Sequence[str]) -> DataFrame:
-    graphs = edges.groupBy(*group).agg(*named(edges="sort_array(collect_set(struct(source, target)))"))
-    # Frontier and edges are both sorted, so the first path that arrives at a node is the lowest.
-    onward = "filter(edges, edge -> edge.source = visit.node AND NOT array_contains(walk.seen, edge.target))"
-    arrival = "struct(edge.target AS node, concat(visit.path, array(edge.target)) AS path)"
-    arrivals = f"flatten(transform(walk.frontier, visit -> transform({onward}, edge -> {arrival})))"
-    firsts = let("nodes", "arrivals.node", "filter(arrivals, (visit, n) -> array_position(nodes, visit.node) = n + 1)")
-    step = let(
-        "reached",
-        let("arrivals", arrivals, firsts),
-        "struct(reached AS frontier, concat(walk.visits, reached) AS visits, concat(walk.seen, reached.node) AS seen)",
-    )
-    origin = "array(struct(node, array(node) AS path))"
-    walk = repeat(
-        "walk",
-        f"struct({origin} AS frontier, {origin} AS visits, array(node) AS seen)",
-        step,
-        until="size(walk.frontier) = 0",
-        at_most="coalesce(array_size(edges), 0)",
-    )
-    return lookup(starts, graphs, group).selectExpr(*search, f"inline({walk}.visits)")
-
-
-def _search_by_joins(edges: DataFrame, starts: DataFrame, group: Sequence[str], search: Sequence[str]) -> DataFrame:
-    steps = materialize(edges.withColumnRenamed("source", "node").distinct())
-    frontier, found = measure(starts.selectExpr(*search, "node", "array(node) AS path"), nodes="count(*)")
+        return found
+    return found.unionByName(_search_by_joins(graphs, large).where("node = `end`").drop("node"))
+
+
+def _split(graphs: Graphs, searches: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The searches in small graphs, each beside its graph, and those in large ones."""
+    large = None
+    if graphs.large is not None:
+        names = graphs.large.select(*graphs.group).distinct()
+        searches, large = (lookup(searches, names, graphs.group, how) for how in ("left_anti", "left_semi"))
+    small = lookup(searches, graphs.small, graphs.group)
+    return with_columns(small, sources="coalesce(sources, array())", targets="coalesce(targets, array())"), large
+
+
+@batched("array<struct<node: string, depth: int>>")
+def _distances(start: str, sources: Sequence[str], targets: Sequence[str]) -> list[tuple[str, int]]:
+    depths = {}
+    for node, previous in breadth_first(adjacency(sources, targets), start).items():
+        depths[node] = 0 if previous is None else depths[previous] + 1
+    return list(depths.items())
+
+
+@batched("array<string>")
+def _path(start: str, end: str, sources: Sequence[str], targets: Sequence[str]) -> list[str] | None:
+    # The edges are sorted, so the first path that arrives at a node is the lowest.
+    previous, path = breadth_first(adjacency(sources, targets), start), [end]
+    if end not in previous:
+        return None
+    while path[-1] != start:
+        path.append(previous[path[-1]])
+    return path[::-1]
+
+
+def _search_by_joins(graphs: Graphs, searches: DataFrame) -> DataFrame:
+    search = searches.columns
+    steps = materialize(graphs.large.withColumnRenamed("source", "node").distinct())
+    frontier, found = measure(searches.selectExpr("*", "start AS node", "array(start) AS path"), nodes="count(*)")
     levels = [frontier]
     while found["nodes"]:
         arrivals = (
-            frontier.join(steps, [*group, "node"])
+            frontier.join(steps, [*graphs.group, "node"])
             .groupBy(*search, *named(node="target"))
             .agg(*named(path="min(concat(path, array(target)))"))
         )
         # An undirected edge can lead back one level at most.
-        frontier, found = measure(arrivals.join(union_all(levels[-2:]), [*search, "node"], "left_anti"), nodes="count(*)")
+        unseen = arrivals.join(union_all(levels[-2:]), [*search, "node"], "left_anti")
+        frontier, found = measure(unseen, nodes="count(*)")
         levels.append(frontier)
     return union_all(levels)

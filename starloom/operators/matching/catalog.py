@@ -9,10 +9,9 @@ from pyspark.sql.types import StructType
 
 from starloom.model import ForeignKey, Star
 from starloom.operators.frames import metadata_frame, named
-from starloom.operators.graphs import SMALL_GRAPH_EDGES
-from starloom.operators.graphs.components import grouped_components
+from starloom.operators.graphs.base import SMALL_GRAPH_EDGES, Graphs, both_ways
+from starloom.operators.graphs.components import connected_components
 from starloom.operators.graphs.ordering import dependency_levels
-from starloom.operators.graphs.paths import both_ways
 from starloom.operators.skew import lookup
 from starloom.runtime import materialize
 
@@ -111,7 +110,7 @@ def catalog_components(
     columns: DataFrame, foreign_keys: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES
 ) -> DataFrame:
     """For each source table, the lowest name and the size of the group of tables that keys connect it to."""
-    labels = grouped_components(neighbours(foreign_keys), CATALOG, small_graph_edges).toDF(*TABLE, "label")
+    labels = connected_components(Graphs(neighbours(foreign_keys), CATALOG, small_graph_edges)).toDF(*TABLE, "label")
     tables = source_columns(columns).select(*TABLE).distinct().join(labels, TABLE, "left")
     labelled = materialize(tables.selectExpr(*TABLE, "coalesce(label, table_name) AS label"))
     components = labelled.groupBy("catalog_id", "label").agg(
@@ -122,7 +121,7 @@ def catalog_components(
 
 def table_load_order(columns: DataFrame, foreign_keys: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
     """Each source table's ``load_level``, after all that it refers to; null if a cycle of keys is in the way."""
-    levels = dependency_levels(dependencies(foreign_keys), CATALOG, small_graph_edges)
+    levels = dependency_levels(Graphs(dependencies(foreign_keys), CATALOG, small_graph_edges))
     tables = source_columns(columns).select(*TABLE).distinct()
     return tables.join(levels.withColumnRenamed("node", "table_name"), TABLE, "left").selectExpr(
         *TABLE, "if(in_cycle IS NULL, 0, level) AS load_level", "coalesce(in_cycle, false) AS in_cycle"

@@ -6,12 +6,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.frames import named, with_columns
-from starloom.operators.graphs import SMALL_GRAPH_EDGES
-from starloom.operators.graphs.paths import shortest_paths
+from starloom.operators.frames import named, union_all, with_columns
+from starloom.operators.graphs.base import SMALL_GRAPH_EDGES, Graphs
+from starloom.operators.graphs.paths import distances, shortest_paths
 from starloom.operators.matching.catalog import CATALOG, STAR, TARGET, neighbours, source_columns
 from starloom.operators.skew import lookup, split_by_size
-from starloom.runtime import materialize, measure
+from starloom.runtime import concurrently, materialize, measure
 
 _CHOICE = ["target_ord", "target_table", "preference", "source_table"]
 
@@ -65,14 +65,15 @@ def score_dimensions(overlapping: DataFrame) -> DataFrame:
     return lookup(scores, ranks, [*TARGET, "score"])
 
 
-def reachable_tables(facts: DataFrame, foreign_keys: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """Every ``source_table`` connected to a star's fact source, with its ``depth`` and the ``path`` to it."""
-    starts = facts.selectExpr(*STAR, "source_table AS node")
-    paths = shortest_paths(neighbours(foreign_keys), starts, CATALOG, small_graph_edges)
-    return paths.selectExpr(*STAR, "node AS source_table", "size(path) - 1 AS depth", "path")
+def reachable_tables(facts: DataFrame, graphs: Graphs) -> DataFrame:
+    """Every ``source_table`` that its catalog's graph connects to a star's fact source, with its ``depth``."""
+    visits = distances(graphs, facts.selectExpr(*STAR, "source_table AS start"))
+    return visits.selectExpr(*STAR, "node AS source_table", "depth")
 
 
-def assign_dimensions(overlapping: DataFrame, reachable: DataFrame, small_star_choices: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def assign_dimensions(
+    overlapping: DataFrame, reachable: DataFrame, small_star_choices: int = SMALL_GRAPH_EDGES
+) -> DataFrame:
     """Give each dimension, in its star's order, the best reachable table that no earlier dimension has taken.
 
     Ties go to the table nearest the fact source, then to the lowest name.
@@ -135,9 +136,14 @@ class StarMatch:
     def facts(self) -> DataFrame:
         return match_fact(self.overlaps)
 
+    @cached_property
+    def graphs(self) -> Graphs:
+        return Graphs(neighbours(self.foreign_keys), CATALOG, self._small_group)
+
     @cached_property
     def reachable(self) -> DataFrame:
-        return materialize(reachable_tables(self.facts, self.foreign_keys, self._small_group))
+        facts, graphs = concurrently(self.columns.sparkSession, [lambda: self.facts, lambda: self.graphs])
+        return materialize(reachable_tables(facts, graphs))
 
     @cached_property
     def mains(self) -> DataFrame:
@@ -147,7 +153,10 @@ class StarMatch:
     @cached_property
     def join_paths(self) -> DataFrame:
         """The shortest ``path`` of tables from the fact source to each dimension's main table."""
-        return self.mains.join(self.reachable, [*STAR, "source_table"]).where("depth > 0")
+        starts = self.reachable.where("depth = 0").selectExpr(*STAR, "source_table AS start")
+        routes = self.mains.join(starts, STAR).selectExpr(*TARGET, "start", "source_table AS `end`")
+        paths = shortest_paths(self.graphs, routes.where("start != `end`"))
+        return paths.selectExpr(*TARGET, "`end` AS source_table", "size(path) - 1 AS depth", "path")
 
     @cached_property
     def dimension_sources(self) -> DataFrame:

@@ -58,7 +58,7 @@ def refresh_fact_extract(
     The differences are taken against what is stored, so a rerun finds none.
     """
     columns = used_columns(tables, star, mapping, model.foreign_keys)
-    usable = materialize(usable.select(*MESSAGE_ID, "collection", "doc_id", "kind", "texts"))
+    usable = materialize(usable.select(*MESSAGE_ID, "collection", "doc_id", "kind", "cells"))
 
     def update(name: str) -> tuple[DataFrame, DataFrame]:
         stored = tables[name].select("doc_id", *columns[name])

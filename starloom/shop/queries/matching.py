@@ -47,8 +47,8 @@ def score_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reachable_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that foreign keys connect to each star's fact source, with their distance from it."""
-    columns, foreign_keys = _catalogs(spark, data_dir)
-    reachable = stars.reachable_tables(stars.match_fact(stars.overlaps(columns)), foreign_keys)
+    match = stars.StarMatch(*_catalogs(spark, data_dir))
+    reachable = stars.reachable_tables(stars.match_fact(stars.overlaps(match.columns)), match.graphs)
     return reachable.selectExpr(*STAR, "source_table AS table_name", "depth")
 
 

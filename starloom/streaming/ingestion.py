@@ -115,7 +115,7 @@ class Ingestion(StreamJob):
             changes = check_declared_types(changes, self.schemas)
         raw_of_rejects = {column: f"if(reason IS NULL, NULL, {column})" for column in ("msg_key", "msg_value")}
         return with_columns(changes, **raw_of_rejects).drop(
-            "texts", "before_doc", "after_doc", "patch_doc", "op", "source_time", "msg_time"
+            "cells", "before_doc", "after_doc", "patch_doc", "op", "source_time", "msg_time"
         )
 
     def _evolve(self, accepted: DataFrame, tag: str) -> list[LandingTable]:

@@ -26,7 +26,7 @@ class RouteByCollection(StreamJob):
         return self.changes.exists
 
     def process(self, messages: DataFrame, tag: str, staging: Staging) -> None:
-        changes = read_changes(unseen(messages, self.changes)).drop("fields")
+        changes = read_changes(unseen(messages, self.changes)).drop("content")
         changes = staging.keep(with_columns(changes, msg_value="if(reason IS NULL, NULL, msg_value)"))
         accepted = changes.where("reason IS NULL").drop("reason", "msg_key", "msg_value")
         concurrently(
