@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import sys
 from collections.abc import Callable
 from functools import wraps
@@ -39,7 +40,12 @@ def batched(return_type: str, fusable: bool = False) -> Callable[[Callable[...,
             def on_batch(*batch: pa.Array) -> pa.Array:
                 sys.setrecursionlimit(max(sys.getrecursionlimit(), _RECURSION_LIMIT))
                 values = [array.to_numpy(zero_copy_only=False) for array in batch]
-                return pa.array(list(map(function, *values)), arrow_type)
+                # A batch builds a great many containers and no cycles, so searching for cycles is wasted work.
+                gc.disable()
+                try:
+                    return pa.array(list(map(function, *values)), arrow_type)
+                finally:
+                    gc.enable()
 
             on_batch.__name__ = function.__name__
             udf = F.arrow_udf(on_batch, spark_type)

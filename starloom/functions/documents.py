@@ -62,6 +62,10 @@ def _text(value: Any) -> str | None:
     return value if value is None or isinstance(value, str) else _compact(value)
 
 
+def _texts(fields: dict) -> list[tuple[str, str | None]]:
+    return [(name, value if isinstance(value, str) else _text(value)) for name, value in fields.items()]
+
+
 def _patched(document: dict, fields: Iterable[tuple[str, Any]]) -> dict:
     for dotted, value in fields:
         *parents, name = dotted.split(".")
@@ -83,7 +87,8 @@ def _objects(text: str) -> Iterator[tuple[str, dict]]:
         if not prefix:
             fields.pop("_id", None)
         yield prefix, fields
-        pending += [(f"{prefix}{name}.", value) for name, value in fields.items() if type(value) is dict and value]
+        if dict in map(type, fields.values()):
+            pending += [(f"{prefix}{name}.", value) for name, value in fields.items() if type(value) is dict and value]
 
 
 def _outermost(fields: dict, paths: set[str], prefix: str = "") -> Iterator[tuple[str, Any]]:
@@ -105,10 +110,13 @@ def document_cells(text: str | None) -> list | None:
 @batched("array<struct<path: string, texts: map<string, string>>>")
 def flat_objects(text: str) -> list:
     """The stored texts of the document's own fields (``path`` is null) and of each non-empty nested object's."""
-    return [
-        (prefix[:-1] if prefix else None, [(name, _text(value)) for name, value in fields.items()])
-        for prefix, fields in _objects(text)
-    ]
+    return [(prefix[:-1] if prefix else None, _texts(fields)) for prefix, fields in _objects(text)]
+
+
+@batched("map<string, string>")
+def top_level_texts(text: str | None) -> list | None:
+    """The stored texts of the document's own fields."""
+    return text and _texts(next(_objects(text))[1])
 
 
 @batched("array<struct<target: string, value: string>>")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from starloom.functions.expressions import literal
 from starloom.functions.values import from_epoch_millis
 from starloom.operators.frames import compute_once, with_columns
+from starloom.runtime import spread
 
 MESSAGE_ID = ["topic", "partition_id", "msg_offset"]
 DOCUMENT_ID = ["collection", "doc_id"]
@@ -30,19 +31,21 @@ def distinct_messages(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(LOG_ORDER)
 
 
-def mentioning(messages: DataFrame, collections: Sequence[str], or_none: bool = False) -> DataFrame:
-    """Skip, without parsing them, messages that cannot belong to any of the collections.
+def prepare_messages(
+    messages: DataFrame, collections: Sequence[str] | None = None, keep_unowned: bool = False
+) -> DataFrame:
+    """Share a batch of messages among all cores, skipping unparsed those that cannot belong to the ``collections``.
 
-    A message of a collection spells its name either plainly or with a Unicode escape. ``or_none`` also keeps the
-    messages that do not plainly name another collection, which is where the malformed ones without an owner are.
+    A message of a collection spells its name either plainly or with a Unicode escape. ``keep_unowned`` also keeps the
+    messages that do not plainly name any collection, so that the malformed among them can be reported.
     """
-    if not all(name.isidentifier() for name in collections):
-        return messages
-    spellings = [*(f'"{name}"' for name in collections), "\\u"]
-    conditions = [f"contains(msg_value, {literal(text)})" for text in spellings]
-    if or_none:
-        conditions.append("""msg_value NOT RLIKE '"collection": ?"[^"]+"'""")
-    return messages.where(" OR ".join(conditions))
+    if collections and all(name.isidentifier() for name in collections):
+        spellings = [*(f'"{name}"' for name in collections), "\\u"]
+        conditions = [f"contains(msg_value, {literal(text)})" for text in spellings]
+        if keep_unowned:
+            conditions.append("""msg_value NOT RLIKE '"collection": ?"[^"]+"'""")
+        messages = messages.where(" OR ".join(conditions))
+    return spread(messages, *LOG_ORDER)
 
 
 def in_collections(collections: Sequence[str]) -> str:

@@ -129,7 +129,7 @@ def status_transitions(versions: DataFrame, column: str) -> DataFrame:
 def value_as_of(events: DataFrame, versions: DataFrame, key: str, column: str, result: str) -> DataFrame:
     """Add to each event, as ``result``, the column's value in the latest version with its key at its ``msg_time``.
 
-    Events and versions are scanned as one timeline per key, in chunks of an hour, so nothing is joined pairwise.
+    Events and versions are scanned as one timeline per key, in chunks of a minute, so nothing is joined pairwise.
     """
     moment = epoch_micros("msg_time")
 
@@ -140,12 +140,19 @@ def value_as_of(events: DataFrame, versions: DataFrame, key: str, column: str, r
             f" {position} AS position, doc_id) AS place",
         ]
 
-    points = versions.where(f"exists AND after.{quoted(key)} IS NOT NULL").selectExpr(
-        *on_timeline(f"after.{quoted(key)}", "position", "false"), f"struct(after.{quoted(column)} AS value) AS point"
+    version_key, version_value = f"after.{quoted(key)}", f"after.{quoted(column)}"
+    # Of the versions that share a key and a moment, as all stored rows of a key do, only the last can matter.
+    points = (
+        versions.where(f"exists AND {version_key} IS NOT NULL")
+        .selectExpr(*on_timeline(version_key, "position", "false"), f"struct({version_value} AS value) AS point")
+        .groupBy("timeline", "place.moment")
+        .agg(*named(last="max(struct(place, point))"))
+        .select("timeline", "last.*")
     )
-    probes = events.selectExpr(*on_timeline(quoted(key), POSITION, "true"), f"struct({listed(events.columns)}) AS event")
+    event = f"struct({listed(events.columns)}) AS event"
+    probes = events.selectExpr(*on_timeline(quoted(key), POSITION, "true"), event)
     timeline = materialize(points.unionByName(probes, allowMissingColumns=True))
-    chunk = f"place.moment div {_MICROS_PER_HOUR}"
+    chunk = f"place.moment div {_MICROS_PER_HOUR // 60}"
     scanned = ordered_scan(timeline, ["timeline"], "place", chunk, previous={"latest": "point"})
     return scanned.where("place.is_event").selectExpr("event.*", f"latest.value AS {quoted(result)}")
 

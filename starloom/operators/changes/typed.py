@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.documents import document_cells, top_level_fields
-from starloom.functions.expressions import constant, literal, quoted
+from starloom.functions.documents import top_level_fields, top_level_texts
+from starloom.functions.expressions import constant, listed, literal, quoted
 from starloom.functions.values import convert
 from starloom.model import TableSchema
 from starloom.operators.changes.decoding import DOCUMENT_ID, MESSAGE_ID, POSITION, accepted_changes, in_collections
@@ -21,40 +21,42 @@ _VALUE_COLUMNS = {
 }
 
 
-def _declared_fields(schemas: Sequence[TableSchema], except_type: str | None = None) -> str:
-    """The ``field`` and ``type`` of every column that is declared for the row's collection, sorted by field."""
-    fields = {
+def _misfits(schemas: Sequence[TableSchema]) -> str:
+    """The sorted names of the values in ``texts`` that do not fit the columns declared for the row's collection."""
+    checked = {
         schema.name: [
             {"field": schema.field_of(column), "type": schema.types[column]}
             for column in sorted(schema.columns, key=schema.field_of)
-            if schema.types[column] != except_type
+            if schema.types[column] != "string"
         ]
         for schema in schemas
     }
-    return constant(fields, "map<string, array<struct<field: string, type: string>>>") + "[collection]"
-
-
-def _is_misfit(text: str, column_type: str, schemas: Sequence[TableSchema]) -> str:
+    declared = constant(checked, "map<string, array<struct<field: string, type: string>>>")
+    text = "texts[declared.field]"
     types = sorted({kind for schema in schemas for kind in schema.types.values()})
     fails = " ".join(f"WHEN '{kind}' THEN {convert(text, kind)} IS NULL" for kind in types)
-    return f"({text} IS NOT NULL AND CASE {column_type} {fails} END)"
+    return f"filter({declared}[collection], declared -> {text} IS NOT NULL AND CASE declared.type {fails} END).field"
 
 
 def check_declared_types(changes: DataFrame, schemas: Sequence[TableSchema]) -> DataFrame:
     """Reject, as 'bad_type', every upsert or patch with a value that does not fit its declared column.
 
-    Adds ``bad_fields``, the names of those values, and ``cells``, the change's ``document_cells``.
+    Adds ``bad_fields``, the names of those values, and ``texts``, the change's ``top_level_texts``.
     """
-    is_misfit = _is_misfit("cells[declared.field].text", "declared.type", schemas)
-    misfits = f"filter({_declared_fields(schemas, except_type='string')}, declared -> {is_misfit}).field"
+    opened = changes.withColumn("texts", top_level_texts("content"))
     return with_columns(
-        compute_once(changes.withColumn("cells", document_cells("content")), misfits=f"array_join({misfits}, ',')"),
+        compute_once(opened, misfits=f"array_join({_misfits(schemas)}, ',')"),
         bad_fields="if(misfits != '', misfits, NULL)",
         kind="if(misfits != '', 'reject', kind)",
         reason="if(misfits != '', 'bad_type', reason)",
     ).drop("misfits")
 
 
+def without_accepted_text(changes: DataFrame) -> DataFrame:
+    """Keep the raw key and value only for the refused messages, which the quarantine stores."""
+    return with_columns(changes, **{name: f"if(reason IS NULL, NULL, {name})" for name in ("msg_key", "msg_value")})
+
+
 def quarantine_changes(checked: DataFrame) -> DataFrame:
     """The refused messages with their reasons and their raw text, ready for repair and replay."""
     bad_fields = "bad_fields" if "bad_fields" in checked.columns else "CAST(NULL AS string) AS bad_fields"
@@ -62,28 +64,19 @@ def quarantine_changes(checked: DataFrame) -> DataFrame:
     return refused.selectExpr(*MESSAGE_ID, *DOCUMENT_ID, "reason", bad_fields, "msg_key", "msg_value").distinct()
 
 
-def declared_values(upserts: DataFrame, schemas: Sequence[TableSchema]) -> DataFrame:
-    """One row per upsert and declared field: whether its value ``fits``, and the value in its type's column."""
-    opened = upserts.withColumn("cells", document_cells("content"))
-    fields = opened.selectExpr(*MESSAGE_ID, *DOCUMENT_ID, "cells", f"inline({_declared_fields(schemas)})")
-    return with_columns(fields, text="cells[field].text").selectExpr(
-        *MESSAGE_ID,
-        "field",
-        *DOCUMENT_ID,
-        f"NOT {_is_misfit('text', 'type', schemas)} AS fits",
-        *(f"if(type = '{kind}', {convert('text', kind)}, NULL) AS {name}" for name, kind in _VALUE_COLUMNS.items()),
-    )
+def fitting_changes(accepted: DataFrame, schemas: Sequence[TableSchema]) -> DataFrame:
+    """The accepted changes that have no value of the wrong type."""
+    return check_declared_types(accepted, schemas).where("bad_fields IS NULL")
 
 
 def usable_changes(messages: DataFrame, schemas: Sequence[TableSchema]) -> DataFrame:
     """The changes of the declared collections that are neither malformed nor of the wrong type."""
-    changes = accepted_changes(messages, [schema.name for schema in schemas])
-    return check_declared_types(changes, schemas).where("reason IS NULL")
+    return fitting_changes(accepted_changes(messages, [schema.name for schema in schemas]), schemas)
 
 
 def typed_value(schema: TableSchema, column: str) -> str:
     """The value that a checked change gives to a declared column."""
-    return convert(f"cells[{literal(schema.field_of(column))}].text", schema.types[column])
+    return convert(f"texts[{literal(schema.field_of(column))}]", schema.types[column])
 
 
 def apply_declared_schema(upserts: DataFrame, schema: TableSchema) -> DataFrame:
@@ -102,6 +95,25 @@ def apply_declared_schema(upserts: DataFrame, schema: TableSchema) -> DataFrame:
     )
 
 
+def declared_values(typed_rows: DataFrame, schema: TableSchema) -> DataFrame:
+    """A result of ``apply_declared_schema`` with one row per field: whether it ``fits``, and its value by type."""
+
+    def cell(column: str) -> str:
+        values = (quoted(column) if schema.types[column] == kind else "NULL" for kind in _VALUE_COLUMNS.values())
+        return ", ".join([literal(schema.field_of(column)), *values])
+
+    cells = f"stack({len(schema.columns)}, {', '.join(map(cell, schema.columns))})"
+    fields = typed_rows.selectExpr(*MESSAGE_ID, "doc_id", "bad_fields", f"{cells} AS (field, {listed(_VALUE_COLUMNS)})")
+    return fields.selectExpr(
+        *MESSAGE_ID,
+        "field",
+        f"{literal(schema.name)} AS collection",
+        "doc_id",
+        "bad_fields IS NULL OR find_in_set(field, bad_fields) = 0 AS fits",
+        *(f"CAST({name} AS {kind})" for name, kind in _VALUE_COLUMNS.items()),
+    )
+
+
 def row_changes(
     usable: DataFrame, schema: TableSchema, columns: Sequence[str] | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -112,7 +124,7 @@ def row_changes(
     """
 
     def setting(column: str) -> str:
-        is_set = f"kind != 'patch' OR map_contains_key(cells, {literal(schema.field_of(column))})"
+        is_set = f"kind != 'patch' OR map_contains_key(texts, {literal(schema.field_of(column))})"
         return f"if({is_set}, struct({typed_value(schema, column)} AS value), NULL) AS {quoted(column)}"
 
     return usable.where(in_collections([schema.name])).selectExpr(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.documents import document_cells, dump_members
+from starloom.functions.documents import dump_members, top_level_texts
 from starloom.functions.expressions import constant, quoted
 from starloom.model import TableSchema
 from starloom.operators.changes.typed import typed_value
@@ -41,7 +41,7 @@ def dump_rows(entries: DataFrame, schema: TableSchema) -> DataFrame:
 
     Besides the declared columns, ``document`` keeps all fields but the old id, so nothing undeclared or misfit is lost.
     """
-    documents = entries.where("status = 'document'").withColumn("cells", document_cells("document"))
+    documents = entries.where("status = 'document'").withColumn("texts", top_level_texts("document"))
     return documents.selectExpr(
         "left(sha2(to_json(array(file_name, collection, CAST(doc_index AS string))), 256), 32) AS doc_id",
         *(f"{typed_value(schema, column)} AS {quoted(column)}" for column in schema.columns),

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.expressions import literal
 from starloom.operators.analytics.models import predict_probability, train_classifier
-from starloom.operators.matching.catalog import source_columns
-from starloom.operators.skew import fan_out_join
+from starloom.operators.matching.catalog import TABLE, source_columns
+from starloom.operators.skew import fan_out_join, shuffle_tasks
 
 CANDIDATE = ["catalog_id", "child_table", "child_column", "parent_table"]
 
@@ -34,7 +34,7 @@ def _words(name: str) -> str:
 
 def key_candidates(columns: DataFrame, foreign_keys: DataFrame) -> DataFrame:
     """Each later column of a source table with each other table whose first column has its type, and if ``declared``."""
-    sources = source_columns(columns)
+    sources = source_columns(columns).repartition(shuffle_tasks(columns), *TABLE)
     children = sources.where("column_ord > 1").selectExpr(
         "catalog_id",
         "data_type",

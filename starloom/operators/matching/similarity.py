@@ -6,48 +6,60 @@ import math
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.frames import named, union_all
+from starloom.operators.frames import compute_once, named, union_all
 from starloom.operators.matching.catalog import TABLE, source_columns
 from starloom.operators.skew import lookup
-from starloom.runtime import materialize
+from starloom.runtime import materialize, spread
 
 _HASHES_PER_BAND = 5
-_SIMILARITY = "size(array_intersect(names, other.names)) / size(array_union(names, other.names))"
-_AS_OTHER = "struct(catalog_id, table_name, names)"
 
 
 def similar_tables(columns: DataFrame, threshold: float = 0.7, miss_rate: float = 0.005) -> DataFrame:
     """For each source table, one table of another catalog whose column names have at least this Jaccard similarity.
 
-    Tables are bucketed by MinHash bands, as many as it takes for a pair at the threshold to be missed no more often
-    than ``miss_rate``. Each table first tries just the first and the last table of each of its buckets, which settles
-    crowds of look-alikes in linear time. Only the tables that are still alone then meet the rest of their buckets.
+    Tables with the same names are one *shape*, and a shape found in two catalogs is its own partner. The others are
+    bucketed by MinHash bands, as many as it takes for a pair at the threshold to be missed no more often than
+    ``miss_rate``. Each first tries just the shapes with the first and the last table of its buckets, which settles
+    crowds of look-alikes in linear time. Only the shapes that are still alone then meet the rest of their buckets.
     """
-    bands = 1 if threshold >= 1 else math.ceil(math.log(miss_rate) / math.log(1 - threshold**_HASHES_PER_BAND))
-    minima = ", ".join(f"array_min(transform(names, name -> xxhash64(band, {n}, name)))" for n in range(_HASHES_PER_BAND))
-    cores = columns.sparkSession.sparkContext.defaultParallelism
-    tables = source_columns(columns).groupBy(*TABLE).agg(*named(names="sort_array(collect_set(lower(column_name)))"))
-    banded = tables.repartition(cores).selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-    bucketed = materialize(banded.selectExpr(*TABLE, "names", f"xxhash64({minima}) AS bucket"))
-
-    def first_and_last(*key: str) -> DataFrame:
-        ends = bucketed.groupBy(*key).agg(*named(first=f"min({_AS_OTHER})", last=f"max({_AS_OTHER})"))
-        return ends.selectExpr("bucket", "explode(array_distinct(array(first, last))) AS other")
-
-    quick = materialize(_best_partner(bucketed, first_and_last("bucket"), threshold))
-    alone = bucketed.join(quick, TABLE, "left_anti")
+    names = "sort_array(collect_set(lower(column_name)))"
+    tables = spread(source_columns(columns), *TABLE).groupBy(*TABLE).agg(*named(names=names))
+    table = "struct(catalog_id, table_name)"
     # Of tables with equal columns, the first or the last is in another catalog if any is.
-    return union_all([quick, _best_partner(alone, first_and_last("bucket", "names"), threshold)])
+    shapes = materialize(tables.groupBy("names").agg(*named(first=f"min({table})", last=f"max({table})")))
+    is_shared = "first.catalog_id != last.catalog_id"
+    twins = shapes.where(is_shared).selectExpr("names", "struct(1D AS similarity, first, last) AS partner")
+
+    bucketed = materialize(_in_buckets(spread(shapes, "first"), threshold, miss_rate))
+    seekers, offers = bucketed.where(f"NOT {is_shared}"), bucketed.selectExpr("bucket", "struct(*) AS other")
+    ends = offers.groupBy("bucket").agg(*named(ends="array(min_by(other, other.first), max_by(other, other.last))"))
+    samples = ends.selectExpr("bucket", "explode(array_distinct(ends)) AS other")
+    quick = materialize(_best_partner(seekers, samples, threshold))
+    thorough = _best_partner(seekers.join(quick, "names", "left_anti"), offers, threshold)
+
+    partner = "if(partner.first.catalog_id = catalog_id, partner.last, partner.first)"
+    return lookup(tables, union_all([twins, quick, thorough]), ["names"], "inner").selectExpr(
+        *TABLE,
+        f"{partner}.catalog_id AS partner_catalog_id",
+        f"{partner}.table_name AS partner_table",
+        "partner.similarity",
+    )
+
+
+def _in_buckets(shapes: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    bands = 1 if threshold >= 1 else math.ceil(math.log(miss_rate) / math.log(1 - threshold**_HASHES_PER_BAND))
+    minima = (f"array_min(transform(names, name -> xxhash64(band, {n}, name)))" for n in range(_HASHES_PER_BAND))
+    banded = shapes.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+    return banded.selectExpr(*shapes.columns, f"xxhash64({', '.join(minima)}) AS bucket")
 
 
-def _best_partner(tables: DataFrame, others: DataFrame, threshold: float) -> DataFrame:
-    partner = "struct(similarity, other.catalog_id AS partner_catalog_id, other.table_name AS partner_table)"
+def _best_partner(seekers: DataFrame, offers: DataFrame, threshold: float) -> DataFrame:
+    is_foreign = "other.first.catalog_id != first.catalog_id OR other.last.catalog_id != first.catalog_id"
+    pairs = lookup(seekers, offers, ["bucket"], "inner").where(is_foreign)
+    similarity = "size(array_intersect(names, other.names)) / size(array_union(names, other.names))"
     return (
-        lookup(tables, others, ["bucket"], "inner")
-        .where("other.catalog_id != catalog_id")
-        .selectExpr(*TABLE, "other", f"{_SIMILARITY} AS similarity")
+        compute_once(pairs, similarity=similarity)
         .where(f"similarity >= {threshold}D")
-        .groupBy(*TABLE)
-        .agg(*named(best=f"max({partner})"))
-        .select(*TABLE, "best.partner_catalog_id", "best.partner_table", "best.similarity")
+        .groupBy("names")
+        .agg(*named(partner="max(struct(similarity, other.first, other.last))"))
     )

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from starloom.operators.frames import named, union_all, with_columns
 from starloom.operators.graphs.base import SMALL_GRAPH_EDGES, Graphs
 from starloom.operators.graphs.paths import distances, shortest_paths
-from starloom.operators.matching.catalog import CATALOG, STAR, TARGET, neighbours, source_columns
+from starloom.operators.matching.catalog import CATALOG, STAR, TABLE, TARGET, neighbours, source_columns
 from starloom.operators.skew import lookup, split_by_size
-from starloom.runtime import concurrently, materialize, measure
+from starloom.runtime import concurrently, materialize, measure, spread
 
 _CHOICE = ["target_ord", "target_table", "preference", "source_table"]
 
@@ -26,11 +26,11 @@ def overlaps(columns: DataFrame) -> DataFrame:
     targets = columns.where("table_role != 'source'").selectExpr(
         *STAR, "table_role", "table_name AS target_table", "table_ord AS target_ord", "column_name"
     )
-    sources = source_columns(columns).selectExpr(
+    sources = spread(source_columns(columns), *TABLE).selectExpr(
         "catalog_id", "table_name AS source_table", "table_ord AS source_ord", "column_name"
     )
     return (
-        targets.join(sources, ["catalog_id", "column_name"])
+        sources.join(targets, ["catalog_id", "column_name"])
         .groupBy(*TARGET, "table_role", "target_ord", "source_table", "source_ord")
         .agg(*named(shared_columns="sort_array(collect_set(column_name))"))
         .selectExpr("*", "size(shared_columns) AS score")

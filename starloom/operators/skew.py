@@ -11,13 +11,9 @@ from starloom.functions.expressions import listed, quoted
 from starloom.operators.frames import named, with_columns
 
 
-def reshuffled(key: str) -> str:
-    """The same value, in a form by which Spark does not know the rows to be partitioned. See ``lookup`` for why."""
-    return f"element_at(array({key}), 1)"
-
-
-def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return with_columns(rows, **{key: reshuffled(quoted(key)) for key in keys})
+def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, which Spark no longer knows to be partitioned by the keys. See ``lookup`` for why."""
+    return with_columns(rows, **{key: f"element_at(array({quoted(key)}), 1)" for key in keys})
 
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,7 +23,18 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     relies on the join's partitioning. An aggregate already partitioned by the keys would prevent that, so both
     partitionings are hidden. The summary is still broadcast whenever Spark measures it as small.
     """
-    return _forget_partitioning(rows.join(_forget_partitioning(summary, keys), list(keys), how), keys)
+    return forget_partitioning(rows.join(forget_partitioning(summary, keys), list(keys), how), keys)
+
+
+def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which one key may have a large share of the right side's rows.
+
+    Adaptive execution cannot split the right side of a left join, but it can split either side of an inner one. So the
+    matches come from an inner join, and the rows without a match are found among the right side's distinct keys.
+    """
+    matched = lookup(forget_partitioning(left, keys), right, keys, "inner")
+    unmatched = lookup(left, right.select(*map(quoted, keys)).distinct(), keys, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -93,12 +100,16 @@ def split_by_size(rows: DataFrame, group: Sequence[str], limit: int) -> tuple[Da
     return lookup(rows, oversized, group, "left_anti"), lookup(rows, oversized, group, "left_semi")
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Naming it keeps Spark from coalescing small but costly inputs."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: int = 16) -> DataFrame:
     """An inner join whose output for one key can far exceed its input, which adaptive execution does not foresee.
 
     The left rows of each key are salted across tasks and the right rows repeated for every salt.
     """
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = left.selectExpr("*", f"pmod(hash(*), {salts}) AS salt").repartition(tasks, *keys, "salt")
+    salted = left.selectExpr("*", f"pmod(hash(*), {salts}) AS salt").repartition(shuffle_tasks(left), *keys, "salt")
     repeated = right.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
     return salted.join(repeated, [*keys, "salt"]).drop("salt")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.expressions import quoted
 from starloom.model import Dimension, ForeignKey
 from starloom.operators.frames import conform_to_target, named
+from starloom.operators.skew import left_join_many, lookup
 from starloom.operators.warehouse.keys import assign_surrogate_keys
 from starloom.runtime import measure
 
@@ -29,15 +29,18 @@ def denormalize(
     main, *related = sources
     joined = tables[main]
     for name in related:
-        pairs = next((pairs for key in foreign_keys if (pairs := key.pairs(main, name))), None)
-        added = [c for c in tables[name].columns if c not in joined.columns and (distinct_on is None or c in distinct_on)]
-        if pairs is None or (distinct_on is not None and not added):
+        key = next((key for key in foreign_keys if key.pairs(main, name)), None)
+        added = [column for column in tables[name].columns if column not in joined.columns]
+        if distinct_on is not None:
+            added = [column for column in added if column in distinct_on]
+        if key is None or (distinct_on is not None and not added):
             continue
-        aliases = [f"related-key-{n}" for n in range(len(pairs))]
-        keys = (f"{quoted(column)} AS {quoted(alias)}" for (_, column), alias in zip(pairs, aliases))
-        side = tables[name].selectExpr(*keys, *map(quoted, added))
-        condition = " AND ".join(f"{quoted(column)} = {quoted(alias)}" for (column, _), alias in zip(pairs, aliases))
-        joined = joined.join(side if distinct_on is None else side.distinct(), F.expr(condition), "left").drop(*aliases)
+        on = dict(key.pairs(main, name))
+        side = tables[name].select(*map(quoted, [*on.values(), *added])).toDF(*on, *added)
+        if distinct_on is not None:
+            side = side.distinct()
+        join = left_join_many if key.child == name else lookup
+        joined = join(joined, side, list(on)).select(*map(quoted, [*joined.columns, *added]))
     return joined
 
 

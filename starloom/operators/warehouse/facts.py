@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from starloom.functions.expressions import quoted
 from starloom.model import ForeignKey, Star, StarMapping
 from starloom.operators.frames import named, union_all
-from starloom.operators.skew import join_nulls_equal
+from starloom.operators.skew import forget_partitioning, join_nulls_equal
+from starloom.operators.warehouse.keys import lookup_surrogate_key
 from starloom.runtime import materialize
 
 
@@ -26,16 +27,21 @@ class JoinStep:
 
 
 def join_steps(star: Star, fact_source: str, foreign_keys: Sequence[ForeignKey]) -> list[JoinStep]:
-    """The star's joins, each on the first declared key between its table and one that is already joined."""
-    joined, steps = [fact_source], []
+    """The star's joins, each on the first declared key between its table and one that is already joined.
+
+    An inner join drops the rows that an earlier left join to its partner kept, so that join counts as inner too.
+    """
+    steps: dict[str, JoinStep] = {}
     for table, how in star.joins.items():
-        options = (JoinStep(table, how, to, pairs) for to in joined for key in foreign_keys if (pairs := key.pairs(to, table)))
-        step = next(options, None)
-        if step is None:
+        joined = [fact_source, *steps]
+        options = [(to, pairs) for to in joined for key in foreign_keys if (pairs := key.pairs(to, table))]
+        if not options:
             raise ValueError(f"no foreign key connects {table} to any of {joined}")
-        joined.append(table)
-        steps.append(step)
-    return steps
+        steps[table] = JoinStep(table, how, *options[0])
+    for table in reversed(star.joins):
+        if steps[table].how == "inner" and (partner := steps[table].to) in steps:
+            steps[partner] = replace(steps[partner], how="inner")
+    return list(steps.values())
 
 
 def _providers(tables: Mapping[str, DataFrame], star: Star, mapping: StarMapping) -> dict[str, str]:
@@ -59,23 +65,50 @@ def used_columns(
     return {name: sorted(c for table, c in used if table == name) for name in [mapping.fact_source, *star.joins]}
 
 
+def _furthest_holder(
+    tables: Mapping[str, DataFrame], steps: Sequence[JoinStep], table: str, column: str
+) -> tuple[str, str]:
+    """The table and column furthest from the fact source that inner joins make equal to the given one."""
+    for step in steps:
+        partner = dict(step.pairs).get(column) if (step.to, step.how) == (table, "inner") else None
+        if partner and tables[step.table].schema[partner].dataType == tables[table].schema[column].dataType:
+            table, column = step.table, partner
+    return table, column
+
+
 def extract_fact(
-    tables: Mapping[str, DataFrame], star: Star, mapping: StarMapping, foreign_keys: Sequence[ForeignKey]
+    tables: Mapping[str, DataFrame],
+    star: Star,
+    mapping: StarMapping,
+    foreign_keys: Sequence[ForeignKey],
+    dimensions: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """One row per combination of joined source rows, with the star's extract columns and the matched measures.
 
     The date column is cut to its day. Repeated keys multiply rows and null keys match nothing, as in any join.
+    Given the stored ``dimensions``, the rows also get their fact keys.
+
+    The joins start at the far end of the chain, and each key is looked up in the furthest table that holds it. The
+    fact source, by far the largest table, is then shuffled once for each of its own keys instead of once per join.
     """
-    joined = tables[mapping.fact_source].alias(mapping.fact_source)
-    for step in join_steps(star, mapping.fact_source, foreign_keys):
+    steps = join_steps(star, mapping.fact_source, foreign_keys)
+    providers = _providers(tables, star, mapping)
+    sources = {name: tables[name] for name in [mapping.fact_source, *star.joins]}
+    for dimension in star.all_dimensions if dimensions else ():
+        table, column = _furthest_holder(tables, steps, providers[dimension.extract_column], dimension.extract_column)
+        keyed = lookup_surrogate_key(sources[table], column, dimension, dimensions[dimension.name])
+        sources[table], providers[dimension.fact_key] = forget_partitioning(keyed, [column]), table
+
+    joined = {name: rows.alias(name) for name, rows in sources.items()}
+    for step in reversed(steps):
         equal = (f"{quoted(step.to)}.{quoted(a)} = {quoted(step.table)}.{quoted(b)}" for a, b in step.pairs)
-        joined = joined.join(tables[step.table].alias(step.table), F.expr(" AND ".join(equal)), step.how)
+        joined[step.to] = joined[step.to].join(joined[step.table], F.expr(" AND ".join(equal)), step.how)
 
-    def value(column: str, table: str) -> str:
-        source = f"{quoted(table)}.{quoted(column)}"
+    def value(column: str) -> str:
+        source = f"{quoted(providers[column])}.{quoted(column)}"
         return f"CAST({source} AS date)" if column == star.calendar.extract_column else source
 
-    return joined.selectExpr(*(f"{value(c, table)} AS {quoted(c)}" for c, table in _providers(tables, star, mapping).items()))
+    return joined[mapping.fact_source].selectExpr(*(f"{value(column)} AS {quoted(column)}" for column in providers))
 
 
 def copy_differences(old: DataFrame, new: DataFrame) -> DataFrame:

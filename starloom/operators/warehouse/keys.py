@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 from starloom.functions.expressions import constant, literal, quoted
 from starloom.model import Dimension
 from starloom.operators.frames import named, with_columns
-from starloom.operators.skew import reshuffled
+from starloom.operators.skew import lookup
 from starloom.runtime import measure
 
 # monotonically_increasing_id() holds the partition above this many bits of row number.
 _ROW_BITS = 33
+_NATURAL = "natural-key"
 
 
 def assign_surrogate_keys(rows: DataFrame, key: str, order: Sequence[str], first: int = 1) -> DataFrame:
     """Number the rows without gaps in ascending order, nulls last, with no task seeing more than its own range.
 
-    The sorted rows are checkpointed, because range bounds are sampled and would differ in a recomputation. Only one
+    The sorted rows are materialized, because range bounds are sampled and would differ in a recomputation. Only one
     count per partition is collected.
     """
     ordered = rows.orderBy(*(F.expr(quoted(column)).asc_nulls_last() for column in order))
@@ -34,18 +35,25 @@ def assign_surrogate_keys(rows: DataFrame, key: str, order: Sequence[str], first
     return placed.selectExpr(f"{number} AS {quoted(key)}", *map(quoted, rows.columns))
 
 
+def lookup_surrogate_key(rows: DataFrame, column: str, dimension: Dimension, stored: DataFrame) -> DataFrame:
+    """Add the dimension's fact key: the lowest surrogate key of the natural key in ``column``, or null.
+
+    No row is multiplied.
+    """
+    wanted = f"try_cast({quoted(column)} AS {dimension.schema.types[dimension.natural_key]})"
+    keys = stored.groupBy(*named(**{_NATURAL: quoted(dimension.natural_key)})).agg(
+        *named(**{dimension.fact_key: f"min({quoted(dimension.surrogate_key)})"})
+    )
+    return lookup(rows.selectExpr("*", f"{wanted} AS {quoted(_NATURAL)}"), keys, [_NATURAL]).drop(_NATURAL)
+
+
 def lookup_surrogate_keys(
     extract: DataFrame, dimensions: Sequence[Dimension], stored: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Add each dimension's fact key: the lowest surrogate key of the row's natural key, or null. No row is multiplied."""
-    helpers = [f"key-of-{dimension.name}" for dimension in dimensions]
-    for dimension, helper in zip(dimensions, map(quoted, helpers)):
-        natural = quoted(dimension.natural_key)
-        lowest = stored[dimension.name].groupBy(natural).agg(*named(lowest=f"min({quoted(dimension.surrogate_key)})"))
-        keys = lowest.selectExpr(f"{reshuffled(natural)} AS {helper}", f"lowest AS {quoted(dimension.fact_key)}")
-        wanted = f"try_cast({quoted(dimension.extract_column)} AS {dimension.schema.types[dimension.natural_key]})"
-        extract = extract.join(keys, F.expr(f"{wanted} = {helper}"), "left")
-    return extract.drop(*helpers)
+    """Add the fact keys of several dimensions to an extract."""
+    for dimension in dimensions:
+        extract = lookup_surrogate_key(extract, dimension.extract_column, dimension, stored[dimension.name])
+    return extract
 
 
 def validate_fact_keys(keyed: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:

@@ -11,13 +11,14 @@ from starloom.functions.expressions import quoted
 from starloom.model import Dimension, SourceModel, Star, StarMapping
 from starloom.operators.changes.decoding import MESSAGE_ID, in_collections
 from starloom.operators.changes.typed import merge_changes
-from starloom.operators.frames import conform_to_target, with_columns
+from starloom.operators.frames import with_columns
 from starloom.operators.warehouse.calendar import DateRange, build_calendar, covering_range
 from starloom.operators.warehouse.dimensions import refresh_dimension
 from starloom.operators.warehouse.facts import copy_differences, extract_differences, used_columns
 from starloom.plans.warehouse import Warehouse
 from starloom.runtime import concurrently, materialize
-from starloom.sources.tables import PartitionedTable, Table
+from starloom.sources.partitioned import PartitionedTable
+from starloom.sources.tables import Table
 
 
 def merge_into_dimension(warehouse: Warehouse, dimension: Dimension, incoming: DataFrame) -> Table:
@@ -46,6 +47,7 @@ def retry_rejected_facts(warehouse: Warehouse) -> DataFrame:
     retried = warehouse.resolve_keys(natural.withColumnRenamed("missing_keys", "first_missing"))
     outcome = warehouse.table("last_retry").replace(retried, tag).read()
     warehouse.fact_table().append(outcome.where("missing_keys IS NULL"), tag)
+    warehouse.publish()
     rejects.replace(outcome.where("missing_keys IS NOT NULL").drop("first_missing"))
     return outcome
 
@@ -58,7 +60,7 @@ def refresh_fact_extract(
     The differences are taken against what is stored, so a rerun finds none.
     """
     columns = used_columns(tables, star, mapping, model.foreign_keys)
-    usable = materialize(usable.select(*MESSAGE_ID, "collection", "doc_id", "kind", "cells"))
+    usable = materialize(usable.select(*MESSAGE_ID, "collection", "doc_id", "kind", "texts"))
 
     def update(name: str) -> tuple[DataFrame, DataFrame]:
         stored = tables[name].select("doc_id", *columns[name])
@@ -81,15 +83,15 @@ class MonthlyFacts:
 
     def __init__(self, warehouse: Warehouse, name: str = "facts_by_month"):
         self._day = quoted(warehouse.star.calendar.extract_column)
-        self.table = PartitionedTable(warehouse.spark, f"{warehouse.path}/{name}", "month")
-        self.table.create(warehouse.star.fact.struct.add("month", "date"))
+        schema = warehouse.star.fact.struct.add("month", "date")
+        self.table = PartitionedTable(warehouse.spark, f"{warehouse.path}/{name}", "month", schema)
 
     def backfill(
         self, keyed: DataFrame, first: date, last: date, reload: bool = False, months_per_commit: int = 24
     ) -> list[str]:
         """Load the months from that of ``first`` to that of ``last``, and return those that this call loaded.
 
-        ``keyed`` is a result of ``Warehouse.resolve_keys``. Months that an earlier run has committed are skipped,
+        ``keyed`` is a result of ``Warehouse.keyed_extract``. Months that an earlier run has committed are skipped,
         unless ``reload`` asks to replace them.
         """
         numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
@@ -99,5 +101,5 @@ class MonthlyFacts:
             batch = months[start : start + months_per_commit]
             in_range = f"{self._day} BETWEEN DATE '{batch[0]}' AND last_day(DATE '{batch[-1]}')"
             rows = with_columns(keyed.where(f"missing_keys IS NULL AND {in_range}"), month=f"trunc({self._day}, 'MM')")
-            self.table.replace_partitions(conform_to_target(rows, self.table.schema), batch)
+            self.table.replace_partitions(rows, batch)
         return months

@@ -11,21 +11,27 @@ from starloom.model import Dimension, ForeignKey, Star, StarMapping
 from starloom.operators.warehouse.calendar import DateRange, build_calendar, covering_range
 from starloom.operators.warehouse.constraints import check_constraints
 from starloom.operators.warehouse.dimensions import build_dimension
-from starloom.operators.warehouse.facts import extract_fact
+from starloom.operators.warehouse.facts import extract_fact, used_columns
 from starloom.operators.warehouse.keys import lookup_surrogate_keys, validate_fact_keys
 from starloom.plans.matching import match_tables
 from starloom.runtime import Staging, concurrently
+from starloom.sources.commits import Commits
 from starloom.sources.tables import Table, write_table
 
 
 class Warehouse:
-    """A star's tables in one folder, beside its ``mapping``, its ``rejected_facts`` and its ``violations``."""
+    """A star's tables in one folder, beside its ``mapping``, its ``rejected_facts`` and its ``violations``.
+
+    A rebuild renumbers the dimensions before it replaces the facts. Reports therefore read ``star_tables``, which
+    keeps to the last complete star until the next one is published.
+    """
 
     def __init__(self, spark: SparkSession, path: str, star: Star):
         self.spark = spark
         self.path = path.rstrip("/")
         self.star = star
         self._tables: dict[str, Table] = {}
+        self._published = Commits(spark, self.path)
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
@@ -33,6 +39,7 @@ class Warehouse:
         return self._tables[name]
 
     def read(self, name: str) -> DataFrame:
+        """A table's latest rows, published or not."""
         return self.table(name).read()
 
     def dimension_table(self, dimension: Dimension) -> Table:
@@ -81,10 +88,18 @@ class Warehouse:
         stored = {dimension.name: self.read(dimension.name) for dimension in dimensions}
         return validate_fact_keys(lookup_surrogate_keys(extract, dimensions, stored), dimensions)
 
-    def build_fact(self, extract: DataFrame) -> Table:
-        """Replace the facts by the extract's rows that have all their keys, and the rejects by the others."""
+    def keyed_extract(
+        self, tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey], mapping: StarMapping
+    ) -> DataFrame:
+        """What ``resolve_keys`` gives for the whole extract, with fewer shuffles of the fact source."""
+        dimensions = self.star.all_dimensions
+        stored = {dimension.name: self.read(dimension.name) for dimension in dimensions}
+        return validate_fact_keys(extract_fact(tables, self.star, mapping, keys, stored), dimensions)
+
+    def build_fact(self, keyed: DataFrame) -> Table:
+        """Replace the facts by the rows of a keyed extract that have all their keys, and the rejects by the others."""
         with Staging(self.spark) as staging:
-            keyed = staging.keep(self.resolve_keys(extract))
+            keyed = staging.keep(keyed)
             facts, _ = concurrently(
                 self.spark,
                 [
@@ -92,30 +107,47 @@ class Warehouse:
                     lambda: self.table("rejected_facts").replace(keyed.where("missing_keys IS NOT NULL")),
                 ],
             )
+        self.publish()
         return facts
 
     def load(
-        self, tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey], mapping: StarMapping, days: DateRange | None = None
+        self,
+        tables: Mapping[str, DataFrame],
+        keys: Sequence[ForeignKey],
+        mapping: StarMapping,
+        days: DateRange | None = None,
+        cover_all_dates: bool = True,
     ) -> Warehouse:
         """Load the dimensions and the calendar, then the facts."""
-        extract = extract_fact(tables, self.star, mapping, keys)
-        self.build_dimensions(tables, keys, mapping, days)
-        self.build_fact(extract)
+        # Fails before anything is written if the star's definition does not fit the tables.
+        used_columns(tables, self.star, mapping, keys)
+        self.build_dimensions(tables, keys, mapping, days, cover_all_dates)
+        self.build_fact(self.keyed_extract(tables, keys, mapping))
         return self
 
     def check(self) -> Table:
         """Store what breaks the star's keys and declared lengths. No warehouse value is changed."""
         return self.table("violations").replace(check_constraints(self.star_tables(), self.star))
 
-    def star_tables(self) -> dict[str, DataFrame]:
-        return {name: self.read(name) for name in [self.star.fact.name, *(d.name for d in self.star.all_dimensions)]}
+    def publish(self) -> None:
+        """Make the latest facts and dimensions the star that reports see, all in one step."""
+        names = [self.star.fact.name, *(dimension.name for dimension in self.star.all_dimensions)]
+        self._published.publish({name: self.table(name).version for name in names}, self._published.latest()[0])
+
+    def star_tables(self, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
+        """All or some tables of the last published star."""
+        versions = self._published.latest()[1]
+        if not versions:
+            raise FileNotFoundError(f"no star has been loaded into {self.path}")
+        return {name: self.table(name).read(versions[name]) for name in names or versions}
 
     def facts_with(self, attributes: Mapping[str, Sequence[str]]) -> DataFrame:
-        """One row per stored fact: the given attributes of each named dimension, then the measures."""
-        rows = self.read(self.star.fact.name)
+        """One row per published fact: the given attributes of each named dimension, then the measures."""
+        tables = self.star_tables([self.star.fact.name, *attributes])
+        rows = tables[self.star.fact.name]
         for name, columns in attributes.items():
             dimension = self.star.dimension(name)
-            described = self.read(name).select(dimension.surrogate_key, *columns).toDF(dimension.fact_key, *columns)
+            described = tables[name].select(dimension.surrogate_key, *columns).toDF(dimension.fact_key, *columns)
             rows = rows.join(described, dimension.fact_key)
         keys = {dimension.fact_key for dimension in self.star.all_dimensions}
         measures = [column for column in self.star.fact.columns if column not in keys]

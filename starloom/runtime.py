@@ -23,12 +23,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starloom-"))
-    return configured or context.getCheckpointDir()
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -36,27 +36,43 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def _written(rows: DataFrame, path: str, partition_by: str | None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _observed(rows: DataFrame, aggregates: Mapping[str, str]) -> tuple[DataFrame, Observation]:
+def _measured(
+    rows: DataFrame, aggregates: Mapping[str, str], compute: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
-    return rows.observe(observation, *(F.expr(f"{value} AS {name}") for name, value in aggregates.items())), observation
+    observed = rows.observe(observation, *(F.expr(f"{value} AS {name}") for name, value in aggregates.items()))
+    return compute(observed), observation.get
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into Parquet files in the shared folder, which last until the application ends.
+
+    A filter on ``partition_by`` then reads only its own files. Unlike a checkpoint, the files can be read by column,
+    and they show Spark their true size in place of an estimate that every pass of an iterated join would square.
+    """
+    path = new_folder(rows.sparkSession, "scratch")
+    written = _written(rows, path, partition_by)
+    FileSystem(rows.sparkSession, path).remove_on_exit(path)
+    return written
 
 
 def measure(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate whole-table ``aggregates`` in the same pass."""
-    observed, observation = _observed(rows, aggregates)
-    return materialize(observed), observation.get
+    return _measured(rows, aggregates, materialize)
+
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Share a small scan evenly among the cores before costly work on its rows. Larger scans are not shuffled.
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; larger scans are not shuffled."""
+    With no more than one split per core, a single full row group can leave all other cores idle.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, *key) if rows.rdd.getNumPartitions() < 2 * cores else rows
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
@@ -80,12 +96,9 @@ class Staging:
         FileSystem(self._spark, self._folder).remove(self._folder)
 
     def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write ``rows`` and read them back; a filter on ``partition_by`` then reads only its own files."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path, partitionBy=partition_by)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        """Like ``materialize``, until the block ends."""
+        return _written(rows, f"{self._folder}/{uuid.uuid4().hex}", partition_by)
 
     def measure(self, rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-        """Keep ``rows`` and evaluate whole-table ``aggregates`` in the same pass."""
-        observed, observation = _observed(rows, aggregates)
-        return self.keep(observed), observation.get
+        """Like ``measure``, until the block ends."""
+        return _measured(rows, aggregates, self.keep)

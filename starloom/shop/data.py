@@ -7,10 +7,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import TableSchema
-from starloom.operators.changes.decoding import accepted_changes, distinct_messages, mentioning
-from starloom.operators.changes.typed import merge_changes, usable_changes
+from starloom.operators.changes.decoding import accepted_changes, distinct_messages, prepare_messages
+from starloom.operators.changes.typed import fitting_changes, merge_changes
 from starloom.operators.matching.catalog import COLUMNS_SCHEMA, FOREIGN_KEYS_SCHEMA
-from starloom.runtime import spread
 from starloom.shop.model import SHOP
 from starloom.sources.messages import FileSource, read_change_log
 from starloom.sources.tables import scan_table
@@ -41,17 +40,16 @@ class ShopData(Mapping[str, DataFrame]):
 
     def log(self, collections: Sequence[str] | None = None) -> DataFrame:
         """The stored messages, repeats included; with ``collections``, only those that may belong to them."""
-        messages = read_change_log(self.spark, self.stream.path)
-        return mentioning(messages, collections) if collections else messages
+        return prepare_messages(read_change_log(self.spark, self.stream.path), collections)
 
     def changes(self, collections: Sequence[str] | None = None, distinct: bool = True) -> DataFrame:
-        """The accepted changes. Replays can do without ``distinct`` and the shuffle that it costs."""
-        return accepted_changes((distinct_messages if distinct else spread)(self.log(collections)), collections)
+        """The accepted changes. ``distinct`` shuffles just the columns that are used; replays can do without it."""
+        changes = accepted_changes(self.log(collections), collections)
+        return distinct_messages(changes) if distinct else changes
 
     def usable(self, *schemas: TableSchema, distinct: bool = True) -> DataFrame:
         """The changes that fit these declared schemas."""
-        messages = self.log([schema.name for schema in schemas])
-        return usable_changes((distinct_messages if distinct else spread)(messages), schemas)
+        return fitting_changes(self.changes([schema.name for schema in schemas], distinct), schemas)
 
     def current(self, schema: TableSchema) -> DataFrame:
         """A landing table after all its changes."""

@@ -8,28 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.changes import history, monitoring, replay, typed
 from starloom.operators.changes.decoding import DOCUMENT_ID, MESSAGE_ID, distinct_messages, read_changes
+from starloom.operators.frames import union_all
 from starloom.operators.warehouse.calendar import covering_range
 from starloom.plans import landing
-from starloom.runtime import new_folder, spread
+from starloom.runtime import new_folder
 from starloom.shop.data import ShopData
 from starloom.shop.model import CLIENTS, ORDERDETAILS, ORDERS, PRODUCTS, SHOP
+from starloom.sources.messages import read_change_log
 from starloom.sources.tables import Table
 
 
 def decode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message but the tombstones, with its operation, its document's id and its three document texts."""
-    changes = read_changes(distinct_messages(ShopData(spark, data_dir).log()))
+    changes = distinct_messages(read_changes(ShopData(spark, data_dir).log()))
     return changes.select(*MESSAGE_ID, "op", *DOCUMENT_ID, "source_time", "before_doc", "after_doc", "patch_doc")
 
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message but the tombstones as an upsert, a patch, a delete or a reject with its reason."""
-    return read_changes(distinct_messages(ShopData(spark, data_dir).log())).select(*MESSAGE_ID, *DOCUMENT_ID, "kind", "reason")
+    changes = distinct_messages(read_changes(ShopData(spark, data_dir).log()))
+    return changes.select(*MESSAGE_ID, *DOCUMENT_ID, "kind", "reason")
 
 
 def apply_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared field of every upsert, converted to its type or flagged as a misfit."""
-    return typed.declared_values(ShopData(spark, data_dir).changes(SHOP.names).where("kind = 'upsert'"), SHOP.tables)
+    rows = landing.type_collections(ShopData(spark, data_dir).changes(SHOP.names), SHOP.tables)
+    return union_all(typed.declared_values(rows[schema.name], schema) for schema in SHOP.tables)
 
 
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +69,7 @@ def apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine: every malformed message and every change with a value of the wrong type."""
     table = Table(spark, new_folder(spark, "quarantine"))
-    return landing.store_quarantine(spread(ShopData(spark, data_dir).log()), table, SHOP.tables).read()
+    return landing.store_quarantine(ShopData(spark, data_dir).log(), table, SHOP.tables).read()
 
 
 def merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +111,8 @@ def daily_stock_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ShopData(spark, data_dir)
     versions = history.follow_rows(data["products"], data.usable(PRODUCTS), PRODUCTS, ["product_line", "stock"])
     measures = {"units_in_stock": "stock", "sold_out": "CAST(stock <= 0 AS int)"}
-    totals = history.daily_totals(versions, "product_line", measures, covering_range(data.log(), "msg_time"))
+    days = covering_range(read_change_log(spark, data.stream.path), "msg_time")
+    totals = history.daily_totals(versions, "product_line", measures, days)
     return totals.withColumnsRenamed({"day": "stock_date", "rows": "products"})
 
 

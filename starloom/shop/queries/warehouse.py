@@ -140,8 +140,7 @@ def retry_rejected_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _new_warehouse(spark)
     # Whether a line finds its client does not depend on the client's checks.
     mapping = replace(SALES_MAPPING, sources={**SALES_MAPPING.sources, "dim_client": ["clients"]})
-    warehouse.build_dimensions(data, SHOP.foreign_keys, mapping, CALENDAR_RANGE, cover_all_dates=False)
-    warehouse.build_fact(sales.order_lines(data))
+    warehouse.load(data, SHOP.foreign_keys, mapping, CALENDAR_RANGE, cover_all_dates=False)
     concurrently(
         spark,
         [
@@ -166,7 +165,7 @@ def backfill_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ShopData(spark, data_dir)
     warehouse = _new_warehouse(spark)
     warehouse.build_dimensions(data, SHOP.foreign_keys, SALES_MAPPING, CALENDAR_RANGE)
-    loadable = warehouse.resolve_keys(sales.order_lines(data)).where("missing_keys IS NULL")
+    loadable = warehouse.keyed_extract(data, SHOP.foreign_keys, SALES_MAPPING).where("missing_keys IS NULL")
     keyed, span = measure(loadable, first="min(order_date)", last="max(order_date)")
     monthly = incremental.MonthlyFacts(warehouse)
     if span["first"]:

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
+    """The file system of ``location``. Removal is used only for scratch folders that the same run has made."""
+
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -45,3 +47,6 @@ class FileSystem:
 
     def remove(self, path: str) -> None:
         self._hadoop.delete(self._path(path), True)
+
+    def remove_on_exit(self, path: str) -> None:
+        self._hadoop.deleteOnExit(self._path(path))

@@ -1,106 +1,117 @@
 """Parquet tables whose writes are all or nothing and safe to repeat.
 
-Every write goes to a new folder and becomes visible through a small JSON commit that lists the table's live
-folders. Nothing is overwritten or deleted, so a failed job leaves the table as it was and running readers are not
-disturbed. A table has one writer at a time.
+Every write goes to a new folder and becomes visible through a commit that lists the table's live folders. Nothing is
+overwritten or deleted, so a failed job leaves the table as it was and running readers are not disturbed.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Iterable, Sequence
-from typing import Any
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starloom.functions.expressions import literal, quoted
+from starloom.functions.expressions import quoted
 from starloom.operators.frames import conform_to_target, named, no_rows
 from starloom.operators.skew import join_nulls_equal
+from starloom.sources.commits import Commits
 from starloom.sources.files import FileSystem
 
 MAX_LIVE_WRITES = 24
 
 # Hyphens keep these apart from every column name that a document field can get.
-_WRITE = "write-id"
+WRITE_ID = "write-id"
 _REMOVED = "is-removed"
 
 
-class _CommittedFolders:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._files = FileSystem(spark, path)
-        self._version = 0
-        self._commit: dict[str, Any] = {}
+def new_write_id(after_version: int) -> str:
+    """Ids sort in the order of their commits, and differ between attempts at the same commit."""
+    return f"{after_version + 1:010d}-{uuid.uuid4().hex[:12]}"
 
-    @property
-    def version(self) -> int:
-        """The number of commits so far."""
-        latest, stride = self._version, 1
-        while stride:
-            if self._files.exists(self._commit_path(latest + stride)):
-                latest, stride = latest + stride, stride * 2
-            else:
-                stride //= 2
-        if latest != self._version:
-            self._commit, self._version = json.loads(self._files.read_text(self._commit_path(latest))), latest
-        return latest
 
-    @property
-    def exists(self) -> bool:
-        return self.version > 0
+class _Write(NamedTuple):
+    """A folder of rows. With a ``key``, they take the place of earlier rows with the same key."""
 
-    @property
-    def schema(self) -> T.StructType:
-        if not self.exists:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        return T.StructType.fromJson(self._commit["schema"])
+    id: str
+    key: list[str]
 
-    def create(self, schema: T.StructType) -> None:
-        """Create the table, empty; an existing table is left alone."""
-        if not self.exists:
-            self._publish(schema, [])
 
-    def has(self, tag: str | None) -> bool:
-        """Whether the latest write carries this tag."""
-        return tag is not None and self.exists and self._commit["tag"] == tag
+@dataclass(frozen=True)
+class _State:
+    version: int
+    schema: T.StructType | None
+    writes: list[_Write]
+    tag: str | None
 
-    @property
-    def _writes(self) -> list[dict[str, Any]]:
-        return self._commit["writes"] if self.exists else []
 
-    def _commit_path(self, version: int) -> str:
-        return f"{self.path}/_commits/{version:010d}.json"
+def _merge_key(writes: Sequence[_Write]) -> list[str]:
+    return next((write.key for write in writes if write.key), [])
 
-    def _new_write_id(self) -> str:
-        return f"{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
 
-    def _publish(self, schema: T.StructType, writes: list[dict[str, Any]], tag: str | None = None) -> None:
-        commit = {"schema": schema.jsonValue(), "writes": writes, "tag": tag}
-        self._files.publish_text(self._commit_path(self._version + 1), json.dumps(commit))
-        self._commit, self._version = commit, self._version + 1
+def _without_removals(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{quoted(_REMOVED)} IS NULL").drop(_REMOVED, WRITE_ID)
 
 
-class Table(_CommittedFolders):
+class Table:
     """A table that can be replaced, appended to, or merged into by key.
 
     A merge writes only the changed rows and the removed keys; reading lets the latest write of each key win.
     A write whose ``tag`` equals that of the latest write is skipped, so a repeated micro-batch changes nothing.
     """
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._commits = Commits(spark, self.path)
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._state().version
+
+    @property
+    def exists(self) -> bool:
+        return self.version > 0
+
     @property
     def is_empty(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self._writes
+        return not self._state().writes
 
-    def read(self) -> DataFrame:
-        return self._without_removals(self._latest_rows(self._writes))
+    @property
+    def schema(self) -> T.StructType:
+        return self._existing().schema
+
+    def has(self, tag: str | None) -> bool:
+        """Whether the latest write carries this tag."""
+        return tag is not None and self._state().tag == tag
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of the latest or an earlier version. Later writes do not change what the result reads."""
+        state = self._existing(version)
+        return _without_removals(self._latest_rows(state.schema, state.writes))
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write stored."""
-        return self._without_removals(self._scan(self._writes[-1:]))
+        state = self._existing()
+        return _without_removals(self._scan(state.schema, state.writes[-1:]))
+
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and failed writes. They may be deleted once nothing reads an earlier version."""
+        state = self._existing()
+        live = {self._folder(write) for write in state.writes}
+        in_progress = self._folder(_Write(f"{state.version + 1:010d}", []))
+        names = FileSystem(self.spark, self.path).names_in(self.path)
+        folders = {f"{self.path}/{name}" for name in names if name.startswith(WRITE_ID)}
+        return sorted(folder for folder in folders - live if folder < in_progress)
+
+    def create(self, schema: T.StructType) -> None:
+        """Create the table, empty; an existing table is left alone."""
+        if not self.exists:
+            self._publish(0, schema, [])
 
     def replace(self, rows: DataFrame, tag: str | None = None, schema: T.StructType | None = None) -> Table:
         """Replace the table's rows and schema. ``rows`` may be computed from the table itself.
@@ -108,7 +119,8 @@ class Table(_CommittedFolders):
         ``schema`` is the rows' schema with any column metadata that should be stored too.
         """
         if not self.has(tag):
-            self._publish(schema or rows.schema, [self._store(rows)], tag)
+            version = self.version
+            self._publish(version, schema or rows.schema, [self._store(rows, version)], tag)
         return self
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Table:
@@ -121,123 +133,83 @@ class Table(_CommittedFolders):
         """Let ``rows`` take the place of all stored rows with their keys, and of those with a key in ``covering``."""
         if self.has(tag):
             return self
-        self._compact_if_due(key)
-        schema = self.schema if self.exists else rows.schema
+        self._compact_if_due()
+        state = self._state()
+        if key and _merge_key(state.writes) not in ([], list(key)):
+            raise ValueError(f"{self.path} is merged by {_merge_key(state.writes)}, not by {list(key)}")
+        schema = state.schema or rows.schema
         if schema.simpleString() != rows.schema.simpleString():
             rows = conform_to_target(rows, schema)
-        if self.is_empty:
+        if not state.writes:
             key = ()
         elif covering is not None:
             removals = covering.selectExpr(*map(quoted, key), f"true AS {quoted(_REMOVED)}")
             rows = rows.unionByName(removals, allowMissingColumns=True)
-        self._publish(schema, [*self._writes, self._store(rows, key)], tag)
+        self._publish(state.version, schema, [*state.writes, self._store(rows, state.version, key)], tag)
         return self
 
     def add_columns(self, columns: Iterable[T.StructField]) -> None:
         """Add the columns that the table lacks, without rewriting it. Stored rows read them as null."""
-        schema = self.schema
-        known = {name.lower() for name in schema.names}
-        added = [column for column in columns if column.name.lower() not in known]
-        if added:
-            self._publish(T.StructType([*schema, *added]), self._writes, self._commit["tag"])
+        state = self._existing()
+        known = {name.lower() for name in state.schema.names}
+        if added := [column for column in columns if column.name.lower() not in known]:
+            self._publish(state.version, T.StructType([*state.schema, *added]), state.writes, state.tag)
+
+    def _state(self, version: int | None = None) -> _State:
+        version, commit = self._commits.latest() if version is None else (version, self._commits.read(version))
+        if not version:
+            return _State(0, None, [], None)
+        writes = [_Write(*write) for write in commit["writes"]]
+        return _State(version, T.StructType.fromJson(commit["schema"]), writes, commit["tag"])
+
+    def _existing(self, version: int | None = None) -> _State:
+        state = self._state(version)
+        if not state.version:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return state
 
-    def _folder(self, write: dict[str, Any]) -> str:
-        return f"{self.path}/{_WRITE}={write['id']}"
+    def _publish(self, after: int, schema: T.StructType, writes: Sequence[_Write], tag: str | None = None) -> None:
+        self._commits.publish({"schema": schema.jsonValue(), "writes": writes, "tag": tag}, after)
 
-    def _store(self, rows: DataFrame, key: Sequence[str] = ()) -> dict[str, Any]:
-        write = {"id": self._new_write_id(), "key": list(key)}
+    def _folder(self, write: _Write) -> str:
+        return f"{self.path}/{WRITE_ID}={write.id}"
+
+    def _store(self, rows: DataFrame, after_version: int, key: Sequence[str] = ()) -> _Write:
+        write = _Write(new_write_id(after_version), list(key))
         rows.write.parquet(self._folder(write))
         return write
 
-    def _scan(self, writes: list[dict[str, Any]]) -> DataFrame:
-        schema = self.schema.add(_REMOVED, T.BooleanType()).add(_WRITE, T.StringType())
+    def _scan(self, schema: T.StructType, writes: Sequence[_Write]) -> DataFrame:
+        schema = T.StructType([*schema]).add(_REMOVED, T.BooleanType()).add(WRITE_ID, T.StringType())
         if not writes:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, writes))
 
-    @staticmethod
-    def _merge_key(writes: list[dict[str, Any]]) -> list[str]:
-        return next((write["key"] for write in writes if write["key"]), [])
-
-    def _latest_rows(self, writes: list[dict[str, Any]]) -> DataFrame:
+    def _latest_rows(self, schema: T.StructType, writes: Sequence[_Write]) -> DataFrame:
         """Rows and removals that no later merge covers. Only the merged keys are aggregated, not the table."""
-        rows, key = self._scan(writes), self._merge_key(writes)
+        rows, key = self._scan(schema, writes), _merge_key(writes)
         if not key:
             return rows
-        merges = self._scan([write for write in writes if write["key"]])
-        latest = merges.groupBy(*map(quoted, key)).agg(*named(**{"last-merge": f"max({quoted(_WRITE)})"}))
-        current = f"`last-merge` IS NULL OR {quoted(_WRITE)} >= `last-merge`"
+        merges = self._scan(schema, [write for write in writes if write.key])
+        latest = merges.groupBy(*map(quoted, key)).agg(*named(**{"last-merge": f"max({quoted(WRITE_ID)})"}))
+        current = f"`last-merge` IS NULL OR {quoted(WRITE_ID)} >= `last-merge`"
         return join_nulls_equal(rows, latest, key, "left").where(current).drop("last-merge")
 
-    @staticmethod
-    def _without_removals(rows: DataFrame) -> DataFrame:
-        return rows.where(f"{quoted(_REMOVED)} IS NULL").drop(_REMOVED, _WRITE)
-
-    def _compact_if_due(self, key: Sequence[str]) -> None:
+    def _compact_if_due(self) -> None:
         """Fold the recent writes into one. A write larger than all later ones together is not rewritten."""
-        writes = self._writes
-        if key and self._merge_key(writes) not in ([], list(key)):
-            raise ValueError(f"{self.path} is merged by {self._merge_key(writes)}, not by {list(key)}")
-        if len(writes) < MAX_LIVE_WRITES:
+        state = self._state()
+        if len(state.writes) < MAX_LIVE_WRITES:
             return
-        sizes = [self._files.size(self._folder(write)) for write in writes]
-        kept = 0
-        while kept < len(writes) // 2 and sizes[kept] > sum(sizes[kept + 1 :]):
-            kept += 1
-        rows = self._latest_rows(writes[kept:])
-        if kept:
-            folded = self._store(rows.drop(_WRITE).hint("rebalance"), self._merge_key(writes[kept:]))
-        else:
-            folded = self._store(self._without_removals(rows).hint("rebalance"))
-        self._publish(self.schema, [*writes[:kept], folded])
-
-
-class PartitionedTable(_CommittedFolders):
-    """A table with one folder for each value of a column, whose partitions can be replaced one by one."""
-
-    def __init__(self, spark: SparkSession, path: str, column: str):
-        super().__init__(spark, path)
-        self.column = column
-
-    @property
-    def loaded_partitions(self) -> set[str]:
-        """The values that ``replace_partitions`` has loaded, with or without rows."""
-        return {value for write in self._writes for value in write.get("only", [])}
-
-    def read(self) -> DataFrame:
-        if not self._writes:
-            return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema.add(_WRITE, T.StringType())).parquet(self.path)
-        appended = [write["id"] for write in self._writes if "only" not in write]
-        live = [self._is_in(_WRITE, appended)] if appended else []
-        live += [
-            f"({self._is_in(_WRITE, [write['id']])} AND {self._is_in(self.column, write['only'])})"
-            for write in self._writes
-            if "only" in write
-        ]
-        return rows.where(" OR ".join(live)).selectExpr(*map(quoted, self.schema.names))
-
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        if not self.has(tag):
-            self._publish(rows.schema, [*self._writes, {"id": self._store(rows)}], tag)
-
-    def replace_partitions(self, rows: DataFrame, values: Sequence[str]) -> None:
-        """Load the given partitions from ``rows`` in one commit. Other partitions' files are not touched."""
-        if any("only" not in write for write in self._writes):
-            raise ValueError(f"{self.path} is appended to, so its partitions cannot be replaced")
-        others = [{**write, "only": sorted(set(write["only"]) - set(values))} for write in self._writes]
-        loaded = {"id": self._store(rows.where(self._is_in(self.column, values))), "only": list(values)}
-        self._publish(rows.schema, [write for write in [*others, loaded] if write["only"]])
-
-    @staticmethod
-    def _is_in(column: str, values: Sequence[str]) -> str:
-        return f"CAST({quoted(column)} AS string) IN ({', '.join(map(literal, values))})"
-
-    def _store(self, rows: DataFrame) -> str:
-        write_id = self._new_write_id()
-        labelled = rows.hint("rebalance", self.column).selectExpr("*", f"'{write_id}' AS {quoted(_WRITE)}")
-        labelled.write.parquet(self.path, mode="append", partitionBy=[self.column, _WRITE])
-        return write_id
+        files = FileSystem(self.spark, self.path)
+        sizes = [files.size(self._folder(write)) for write in state.writes]
+        count = 0
+        while count < len(sizes) // 2 and sizes[count] > sum(sizes[count + 1 :]):
+            count += 1
+        kept, recent = state.writes[:count], state.writes[count:]
+        rows = self._latest_rows(state.schema, recent)
+        rows, key = (rows.drop(WRITE_ID), _merge_key(recent)) if kept else (_without_removals(rows), [])
+        folded = self._store(rows.hint("rebalance"), state.version, key)
+        self._publish(state.version, state.schema, [*kept, folded], state.tag)
 
 
 def scan_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:

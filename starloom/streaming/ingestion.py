@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import TableSchema
-from starloom.operators.changes.decoding import DOCUMENT_ID, MESSAGE_ID, in_collections, read_changes
+from starloom.operators.changes.decoding import DOCUMENT_ID, MESSAGE_ID, in_collections, prepare_messages, read_changes
 from starloom.operators.changes.replay import (
     IS_DOTTED_PATCH,
     assemble_documents,
@@ -18,13 +18,13 @@ from starloom.operators.changes.replay import (
     nested_touches,
     stored_writes,
 )
-from starloom.operators.changes.typed import check_declared_types, quarantine_changes
+from starloom.operators.changes.typed import check_declared_types, quarantine_changes, without_accepted_text
 from starloom.operators.documents.inference import infer_schema, observed_cells, widen_schema
 from starloom.operators.documents.layout import LandingTable, declared_table, plan_tables, stored_cells
 from starloom.operators.documents.naming import sanitize_fields
 from starloom.operators.documents.nesting import split_documents
 from starloom.operators.frames import no_rows, union_all, with_columns
-from starloom.runtime import Staging, concurrently, spread
+from starloom.runtime import Staging, concurrently
 from starloom.sources.lake import Lake
 from starloom.sources.messages import MessageSource
 from starloom.streaming.job import StreamJob
@@ -39,7 +39,7 @@ class Ingestion(StreamJob):
     are rebuilt from the state, which still has every value as it was written.
 
     ``schemas`` declare some collections' columns; a change that does not fit them is quarantined. ``collections``
-    limits the job to these collections and to the malformed messages that name none.
+    limits the job to these collections and to the malformed messages that name no other.
     """
 
     def __init__(
@@ -87,7 +87,7 @@ class Ingestion(StreamJob):
         changes, batch = staging.measure(
             self._checked_changes(messages),
             collections="to_json(collect_set(if(reason IS NULL, collection, NULL)))",
-            has_dotted_patches=f"bool_or({IS_DOTTED_PATCH})",
+            has_dotted_patches="bool_or(is_dotted_patch)",
         )
         accepted = changes.where("reason IS NULL")
         steps = [
@@ -96,7 +96,8 @@ class Ingestion(StreamJob):
             lambda: self.quarantine.merge(quarantine_changes(changes), MESSAGE_ID, tag=tag),
         ]
         if batch["has_dotted_patches"]:
-            steps.append(lambda: self._touches.append(nested_touches(accepted).hint("rebalance"), tag))
+            touches = nested_touches(accepted.where("is_dotted_patch"))
+            steps.append(lambda: self._touches.append(touches.hint("rebalance"), tag))
         layouts, touched, *_ = concurrently(self.spark, steps)
 
         latest, rebuilt = touched, sorted({layout.collection for layout in layouts if self.lake.needs_rewrite(layout)})
@@ -110,13 +111,11 @@ class Ingestion(StreamJob):
 
     def _checked_changes(self, messages: DataFrame) -> DataFrame:
         wanted = f"collection IS NULL OR {in_collections(self.collections)}" if self.collections else None
-        changes = read_changes(spread(messages), wanted)
+        changes = read_changes(prepare_messages(messages, self.collections, keep_unowned=True), wanted)
         if self.schemas:
-            changes = check_declared_types(changes, self.schemas)
-        raw_of_rejects = {column: f"if(reason IS NULL, NULL, {column})" for column in ("msg_key", "msg_value")}
-        return with_columns(changes, **raw_of_rejects).drop(
-            "cells", "before_doc", "after_doc", "patch_doc", "op", "source_time", "msg_time"
-        )
+            changes = check_declared_types(changes, self.schemas).drop("texts")
+        unused = ["before_doc", "after_doc", "patch_doc", "op", "source_time", "msg_time"]
+        return with_columns(without_accepted_text(changes).drop(*unused), is_dotted_patch=IS_DOTTED_PATCH)
 
     def _evolve(self, accepted: DataFrame, tag: str) -> list[LandingTable]:
         """Extend the name map by the batch's fields, and return the tables that it now calls for."""

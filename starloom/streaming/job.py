@@ -14,11 +14,12 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.operators.changes.decoding import MESSAGE_ID, distinct_messages
+from starloom.operators.changes.decoding import LOG_ORDER, prepare_messages
 from starloom.operators.frames import no_rows
 from starloom.runtime import Staging
 from starloom.sources.messages import MessageSource, read_change_stream
-from starloom.sources.tables import PartitionedTable, Table
+from starloom.sources.partitioned import PartitionedLog
+from starloom.sources.tables import Table
 
 
 class StreamJob(ABC):
@@ -58,16 +59,16 @@ class StreamJob(ABC):
         return self
 
 
-def unseen(messages: DataFrame, seen: Table | PartitionedTable) -> DataFrame:
-    """The distinct messages of a batch that no earlier batch has stored in ``seen``.
+def unseen(messages: DataFrame, seen: Table | PartitionedLog) -> DataFrame:
+    """The messages of a batch that no earlier batch has stored in ``seen``. The batch itself may still repeat them.
 
     A repeated message repeats its arrival time, so only stored files that overlap the batch's times are read.
     """
-    distinct = distinct_messages(messages)
+    batch = prepare_messages(messages)
     if not seen.exists:
-        return distinct
+        return batch
     first, last = messages.selectExpr("CAST(min(msg_time) AS string)", "CAST(max(msg_time) AS string)").first()
     if first is None:
-        return distinct
+        return batch
     recent = seen.read().where(f"msg_time BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
-    return distinct.join(recent.select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
+    return batch.join(recent.select(*LOG_ORDER), LOG_ORDER, "left_anti")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.changes.decoding import MESSAGE_ID, accepted_changes, read_changes
+from starloom.operators.changes.decoding import MESSAGE_ID, accepted_changes, distinct_messages, read_changes
 from starloom.operators.changes.monitoring import combine_rates, hourly_rates
-from starloom.operators.changes.typed import quarantine_changes
+from starloom.operators.changes.typed import quarantine_changes, without_accepted_text
 from starloom.operators.frames import named, with_columns
 from starloom.runtime import Staging, concurrently
-from starloom.sources.tables import PartitionedTable
+from starloom.sources.partitioned import PartitionedLog
 from starloom.streaming.job import StreamJob, unseen
 
 
@@ -18,7 +18,7 @@ class RouteByCollection(StreamJob):
 
     def __init__(self, spark: SparkSession, destination: str):
         super().__init__(spark, destination)
-        self.changes = PartitionedTable(spark, f"{self.destination}/changes", "collection")
+        self.changes = PartitionedLog(spark, f"{self.destination}/changes", "collection")
         self.rejects = self.table("rejects")
 
     @property
@@ -26,8 +26,8 @@ class RouteByCollection(StreamJob):
         return self.changes.exists
 
     def process(self, messages: DataFrame, tag: str, staging: Staging) -> None:
-        changes = read_changes(unseen(messages, self.changes)).drop("content")
-        changes = staging.keep(with_columns(changes, msg_value="if(reason IS NULL, NULL, msg_value)"))
+        changes = without_accepted_text(read_changes(unseen(messages, self.changes))).drop("content")
+        changes = staging.keep(distinct_messages(changes))
         accepted = changes.where("reason IS NULL").drop("reason", "msg_key", "msg_value")
         concurrently(
             self.spark,
@@ -58,7 +58,7 @@ class DropResends(StreamJob):
     def process(self, messages: DataFrame, tag: str, staging: Staging) -> None:
         messages = messages.where("msg_value IS NOT NULL")
         sets = with_columns(
-            unseen(messages, self._seen),
+            distinct_messages(unseen(messages, self._seen)),
             digest="unhex(sha2(to_json(array(topic, msg_key, msg_value)), 256))",
             copies="1L",
             last_offset="msg_offset",
@@ -90,7 +90,7 @@ class ChangeRates(StreamJob):
         return self.hours.exists
 
     def process(self, messages: DataFrame, tag: str, staging: Staging) -> None:
-        rates = hourly_rates(accepted_changes(unseen(messages, self._seen)), self.late_after_ms)
+        rates = hourly_rates(distinct_messages(accepted_changes(unseen(messages, self._seen))), self.late_after_ms)
         if self.hours.exists and not self.hours.has(tag):
             rates = staging.keep(rates)
             rates = combine_rates(rates.unionByName(self.hours.read().join(rates, self._HOUR, "left_semi")))

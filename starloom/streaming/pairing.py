@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from starloom.functions.expressions import quoted
 from starloom.functions.values import epoch_micros
 from starloom.model import TableSchema
-from starloom.operators.changes.decoding import POSITION, in_collections, mentioning
+from starloom.operators.changes.decoding import POSITION, in_collections, prepare_messages
 from starloom.operators.changes.typed import typed_value, usable_changes
 from starloom.operators.frames import named, union_all
-from starloom.runtime import Staging, spread
+from starloom.runtime import Staging
 from starloom.streaming.job import StreamJob
 
 
@@ -48,7 +48,7 @@ class PairCreations(StreamJob):
 
     def _decode(self, messages: DataFrame) -> DataFrame:
         schemas = list(self.sides.values())
-        usable = usable_changes(spread(mentioning(messages, [schema.name for schema in schemas])), schemas)
+        usable = usable_changes(prepare_messages(messages, [schema.name for schema in schemas]), schemas)
 
         def row(schema: TableSchema) -> str:
             values = ", ".join(f"{typed_value(schema, column)} AS {quoted(column)}" for column in schema.columns)

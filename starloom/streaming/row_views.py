@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.expressions import quoted
 from starloom.model import TableSchema
-from starloom.operators.changes.decoding import MESSAGE_ID, mentioning
+from starloom.operators.changes.decoding import MESSAGE_ID, prepare_messages
 from starloom.operators.changes.history import MESSAGE_COLUMNS, row_versions
 from starloom.operators.changes.typed import apply_net_changes, net_changes, row_changes, usable_changes
 from starloom.operators.frames import named, with_columns
 from starloom.operators.skew import join_nulls_equal, lookup
-from starloom.runtime import Staging, spread
+from starloom.runtime import Staging
 from starloom.streaming.job import StreamJob
 
 
@@ -29,7 +29,7 @@ class _RowView(StreamJob):
         self.snapshot = snapshot.select("doc_id", *map(quoted, columns))
 
     def _row_changes(self, messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        usable = usable_changes(spread(mentioning(messages, [self.schema.name])), [self.schema])
+        usable = usable_changes(prepare_messages(messages, [self.schema.name]), [self.schema])
         return row_changes(usable, self.schema, self.columns, keep)
 
 
