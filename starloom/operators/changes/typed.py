@@ -85,7 +85,8 @@ def apply_declared_schema(upserts: DataFrame, schema: TableSchema) -> DataFrame:
     Fields that the schema does not declare are kept in ``undeclared``, each as JSON.
     """
     known = constant(list(map(schema.field_of, schema.columns)), "array<string>")
-    checked = check_declared_types(upserts.where(in_collections([schema.name])), [schema])
+    own = upserts.where(in_collections([schema.name]))
+    checked = own if "bad_fields" in own.columns else check_declared_types(own, [schema])
     return checked.withColumn("fields", top_level_fields("content")).selectExpr(
         *MESSAGE_ID,
         "doc_id",

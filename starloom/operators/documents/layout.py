@@ -83,9 +83,15 @@ def declared_table(schema: TableSchema) -> LandingTable:
     return LandingTable(schema.name, None, schema.name, _columns([], schema))
 
 
-def plan_tables(named_fields: DataFrame, declared: Sequence[TableSchema] = ()) -> list[LandingTable]:
-    """One table per collection and per object path among the fields, parents before children."""
-    fields = named_fields.select("collection", "parent", "name", "kinds", "data_type", "column_name").take(MAX_FIELDS + 1)
+def plan_tables(
+    named_fields: DataFrame, declared: Sequence[TableSchema] = (), collections: Sequence[str] = ()
+) -> list[LandingTable]:
+    """One table per collection and per object path among the fields, parents before children.
+
+    ``declared`` and other named ``collections`` get a table even if none of their documents has a field.
+    """
+    described = named_fields.select("collection", "parent", "name", "kinds", "data_type", "column_name")
+    fields = described.take(MAX_FIELDS + 1)
     if len(fields) > MAX_FIELDS:
         raise ValueError(f"the documents have more than {MAX_FIELDS} distinct fields")
     siblings = defaultdict(list)
@@ -94,7 +100,7 @@ def plan_tables(named_fields: DataFrame, declared: Sequence[TableSchema] = ()) -
 
     schemas = {schema.name: schema for schema in declared}
     tables = []
-    for collection in sorted({*schemas, *(field.collection for field in fields)}):
+    for collection in sorted({*schemas, *collections, *(field.collection for field in fields)}):
         names = {collection.lower()}
         pending = [(None, collection, schemas.get(collection))]
         while pending:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starloom.functions.expressions import quoted
-from starloom.model import Dimension, SourceModel, Star, StarMapping
+from starloom.model import Dimension, ForeignKey, SourceModel, Star, StarMapping
 from starloom.operators.changes.decoding import MESSAGE_ID, in_collections
 from starloom.operators.changes.typed import merge_changes
 from starloom.operators.frames import with_columns
 from starloom.operators.warehouse.calendar import DateRange, build_calendar, covering_range
-from starloom.operators.warehouse.dimensions import refresh_dimension
+from starloom.operators.warehouse.dimensions import denormalize, refresh_dimension
 from starloom.operators.warehouse.facts import copy_differences, extract_differences, used_columns
 from starloom.plans.warehouse import Warehouse
 from starloom.runtime import concurrently, materialize
@@ -27,6 +28,18 @@ def merge_into_dimension(warehouse: Warehouse, dimension: Dimension, incoming: D
     return table.replace(refresh_dimension(table.read(), incoming, dimension))
 
 
+def refresh_dimensions(
+    warehouse: Warehouse, tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey], mapping: StarMapping
+) -> None:
+    """``merge_into_dimension`` for every dimension that has sources."""
+    merges = [
+        partial(merge_into_dimension, warehouse, dimension, denormalize(tables, sources, keys, dimension.attributes))
+        for dimension in warehouse.star.dimensions
+        if (sources := mapping.sources.get(dimension.name))
+    ]
+    concurrently(warehouse.spark, merges)
+
+
 def extend_calendar(warehouse: Warehouse, days: DateRange | None) -> Table:
     """Widen the calendar to include ``days``. New days get new keys, even those before its first day."""
     calendar = warehouse.star.calendar
@@ -70,7 +83,7 @@ def refresh_fact_extract(
         new = changed.where("delta > 0").select(*stored.columns)
         return stored.join(changed, "doc_id", "left_anti").unionByName(new), changed
 
-    current, changed = zip(*concurrently(extract.spark, [lambda name=name: update(name) for name in columns]))
+    current, changed = zip(*concurrently(extract.spark, [partial(update, name) for name in columns]))
     current, changed = dict(zip(columns, current)), dict(zip(columns, changed))
     differences = materialize(extract_differences(extract.read(), current, changed, star, mapping, model.foreign_keys))
     copies = differences.where("copies > 0").selectExpr("*", "explode(sequence(1, copies)) AS copy")

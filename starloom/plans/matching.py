@@ -7,17 +7,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from starloom.model import ForeignKey, Star, StarMapping
-from starloom.operators.matching.catalog import TARGET, column_catalog, foreign_key_catalog
+from starloom.operators.matching.catalog import TARGET, column_catalog, foreign_key_catalog, source_columns
 from starloom.operators.matching.stars import match_fact, match_star, overlaps, target_tables
 from starloom.sources.tables import Table
 
 
-def match_catalogs(columns: DataFrame, foreign_keys: DataFrame, destination: str) -> DataFrame:
-    """Match all stars and store the result as ``mapping``, replacing any earlier one.
+def match_catalogs(sources: DataFrame, targets: DataFrame, foreign_keys: DataFrame, destination: str) -> DataFrame:
+    """Match all stars in ``targets`` to the tables in ``sources``, and replace ``mapping`` by the result.
 
     Stars without a fact source do not stop the job; they are listed in ``stars_without_fact``.
     """
-    spark = columns.sparkSession
+    spark = sources.sparkSession
+    columns = source_columns(sources).unionByName(targets.where("table_role != 'source'"))
     mapping = Table(spark, f"{destination}/mapping").replace(match_star(columns, foreign_keys)).read()
     facts = target_tables(columns).where("table_role = 'fact'")
     failed = mapping.where("role = 'unmatched'").join(facts, TARGET, "left_semi").select(*TARGET)

@@ -16,6 +16,7 @@ from starloom.operators.warehouse.keys import lookup_surrogate_keys, validate_fa
 from starloom.plans.matching import match_tables
 from starloom.runtime import Staging, concurrently
 from starloom.sources.commits import Commits
+from starloom.sources.database import Database
 from starloom.sources.tables import Table, write_table
 
 
@@ -164,3 +165,14 @@ def build_warehouse(
     warehouse = Warehouse(next(iter(tables.values())).sparkSession, destination, star)
     warehouse.load(tables, keys, match_tables(tables, keys, star, warehouse.table("mapping")), days).check()
     return warehouse
+
+
+def export_star(warehouse: Warehouse, database: Database) -> None:
+    """Copy the published star into new or empty database tables, the facts last so that their keys resolve."""
+    spark, tables = warehouse.spark, warehouse.star_tables()
+    for name, rows in tables.items():
+        database.create_table(spark, name, rows.schema)
+        if not database.scan(spark, name).isEmpty():
+            raise ValueError(f"the database table {name} already has rows")
+    for name in sorted(tables, key=lambda name: name == warehouse.star.fact.name):
+        database.append(tables[name], name)

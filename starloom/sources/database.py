@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from starloom.operators.frames import conform_to_target, no_rows
 
+SETTINGS = "spark.starloom.jdbc"
 ROWS_PER_BATCH = 10_000
 
 
@@ -22,6 +23,12 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
+    @classmethod
+    def configured(cls, spark: SparkSession, url: str) -> Database:
+        """The database at ``url``, with the login in ``spark.starloom.jdbc.user`` and ``.password`` if they are set."""
+        login = {name: spark.conf.get(f"{SETTINGS}.{name}", None) for name in ("user", "password")}
+        return cls(url, {name: value for name, value in login.items() if value is not None})
+
     @property
     def _options(self) -> dict[str, str]:
         batch = str(ROWS_PER_BATCH)
@@ -34,7 +41,8 @@ class Database:
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows by column name and in the table's types, in parallel batches. Other columns are null.
 
-        Each partition is one transaction, so a task that fails while writing leaves nothing behind.
+        Each partition is one transaction, so a task that fails while writing leaves nothing behind. Only a task that
+        is lost between its commit and its report adds its rows twice; a primary key on the table reveals that.
         """
         conformed = conform_to_target(rows, self.scan(rows.sparkSession, table).schema)
         options = {"numPartitions": str(self.max_connections), **self._options}
@@ -63,10 +71,16 @@ def _slices(column: str, low: float, high: float, count: int) -> list[str] | Non
     return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
 
 
+def session_database(spark: SparkSession) -> Database:
+    """The database named by ``spark.starloom.jdbc.url``. A local session without one gets an embedded database."""
+    url = spark.conf.get(f"{SETTINGS}.url", None)
+    return Database.configured(spark, url) if url else embedded_database(spark, "starloom")
+
+
 def embedded_database(spark: SparkSession, name: str) -> Database:
     """An in-memory Derby database inside a local session's own process, for trials. It opens no port."""
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise ValueError("executors cannot reach an embedded database; pass the JDBC settings of a shared one")
+        raise ValueError(f"executors cannot reach an embedded database; name a shared one in {SETTINGS}.url")
     system = getattr(spark._jvm, "java.lang.System")
     if not system.getProperty("derby.stream.error.file"):
         # Otherwise Derby writes its log into the working directory.

@@ -10,10 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources.files import FileSystem
+from starloom.sources.tables import scan_table
 
-MESSAGE_SCHEMA = (
-    "msg_key string, msg_value string, topic string, partition_id int, msg_offset bigint, msg_time timestamp_ntz"
-)
+_MESSAGE_COLUMNS = {
+    "msg_key": "string",
+    "msg_value": "string",
+    "topic": "string",
+    "partition_id": "int",
+    "msg_offset": "bigint",
+    "msg_time": "timestamp_ntz",
+}
+MESSAGE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _MESSAGE_COLUMNS.items())
 
 
 @dataclass(frozen=True)
@@ -79,5 +86,5 @@ def read_change_stream(spark: SparkSession, source: MessageSource, topics: Seque
 
 
 def read_change_log(spark: SparkSession, path: str) -> DataFrame:
-    """Stored messages as a batch, for replays and audits."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    """Stored messages, or a compacted log, as a batch for replays and audits."""
+    return scan_table(spark, path, MESSAGE_SCHEMA).selectExpr(*_MESSAGE_COLUMNS)

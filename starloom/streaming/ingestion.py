@@ -89,9 +89,9 @@ class Ingestion(StreamJob):
             collections="to_json(collect_set(if(reason IS NULL, collection, NULL)))",
             has_dotted_patches="bool_or(is_dotted_patch)",
         )
-        accepted = changes.where("reason IS NULL")
+        accepted, arrived = changes.where("reason IS NULL"), json.loads(batch["collections"])
         steps = [
-            lambda: self._evolve(accepted, tag),
+            lambda: self._evolve(accepted, arrived, tag),
             lambda: self._remember(accepted, tag),
             lambda: self.quarantine.merge(quarantine_changes(changes), MESSAGE_ID, tag=tag),
         ]
@@ -104,8 +104,7 @@ class Ingestion(StreamJob):
         if rebuilt:
             latest = touched.where(f"NOT {in_collections(rebuilt)}").unionByName(self._whole_collections(rebuilt))
         documents = assemble_documents(latest, self._touches.read() if self._touches.exists else None)
-        active = {*json.loads(batch["collections"]), *rebuilt}
-        changed = [layout for layout in layouts if layout.collection in active]
+        changed = [layout for layout in layouts if layout.collection in {*arrived, *rebuilt}]
         rows = split_documents(documents.where("net_kind = 'upsert'"))
         self.lake.write(rows, changed, staging, complete=rebuilt, touched=touched, tag=tag)
 
@@ -117,11 +116,11 @@ class Ingestion(StreamJob):
         unused = ["before_doc", "after_doc", "patch_doc", "op", "source_time", "msg_time"]
         return with_columns(without_accepted_text(changes).drop(*unused), is_dotted_patch=IS_DOTTED_PATCH)
 
-    def _evolve(self, accepted: DataFrame, tag: str) -> list[LandingTable]:
+    def _evolve(self, accepted: DataFrame, collections: Sequence[str], tag: str) -> list[LandingTable]:
         """Extend the name map by the batch's fields, and return the tables that it now calls for."""
         cells, known = observed_cells(accepted), self.lake.fields
         fields = sanitize_fields(widen_schema(known.read(), cells) if known.exists else infer_schema(cells))
-        return plan_tables(known.replace(fields, tag).read(), self.schemas)
+        return plan_tables(known.replace(fields, tag).read(), self.schemas, collections)
 
     def _earlier_writes(self) -> list[DataFrame]:
         """The state, and the declared tables' rows for documents that the stream has not replaced yet."""

@@ -44,6 +44,12 @@ def data_dir(request, tmp_path_factory) -> str:
     return str(write_awkward_copy(root / "sf0.01", tmp_path_factory.mktemp(AWKWARD)) if name == AWKWARD else root / name)
 
 
+@pytest.fixture(scope="session")
+def large_data_dir() -> str:
+    """Enough rows to judge a model by."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def duck(data_dir):
     return connect(data_dir)
@@ -52,3 +58,18 @@ def duck(data_dir):
 @pytest.fixture(scope="session")
 def log(data_dir) -> Log:
     return Log.of_folder(data_dir)
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    earlier = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in earlier.items():
+        spark.conf.set(name, value)

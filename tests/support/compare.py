@@ -6,8 +6,21 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def arrow_table(rows: list[dict], schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist(rows, to_arrow_schema(schema))
+
+
+def frame(spark, rows, columns: str) -> DataFrame:
+    """Tuples as a table of one partition."""
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(arrow_table([dict(zip(schema.names, row)) for row in rows], schema), schema).coalesce(1)
 
 
 def read_rows(folder, table: str) -> list[dict]:

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import random
 from pathlib import Path
-from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starloom.sources.files import FileSystem
 from starloom.sources.messages import FileSource
 from tests.support.awkward import write_messages
+from tests.support.failures import failing_commit
 
 
 def run_shuffled_with_crash(new_job, messages: list[dict], folder: Path, crash_at: str):
@@ -23,17 +22,10 @@ def run_shuffled_with_crash(new_job, messages: list[dict], folder: Path, crash_a
     shuffled = rng.sample(messages, len(messages))
     batches = [shuffled[n::3] + rng.sample(messages, len(messages) // 10) for n in range(3)]
     source = FileSource(str(folder), files_per_batch=1)
-    publish = FileSystem.publish_text
-
-    def publish_or_fail(files, path, text):
-        if f"/{crash_at}/_commits/" in path:
-            raise OSError("the disk is gone")
-        publish(files, path, text)
-
     write_messages(batches[0], folder / "0.parquet")
     new_job().run(source)
     write_messages(batches[1], folder / "1.parquet")
-    with patch.object(FileSystem, "publish_text", publish_or_fail), pytest.raises(StreamingQueryException, match="disk is gone"):
+    with failing_commit(crash_at), pytest.raises(StreamingQueryException, match="disk is gone"):
         new_job().run(source)
     write_messages(batches[2], folder / "2.parquet")
     return new_job().run(source)

@@ -115,8 +115,8 @@ def _shop_catalog(spark, names=SHOP.names):
 
 
 def test_a_rerun_replaces_the_mapping_and_reports_stars_without_a_fact(spark, tmp_path):
-    match_catalogs(*_shop_catalog(spark), str(tmp_path))
-    mapping = match_catalogs(*_shop_catalog(spark, ["clients"]), str(tmp_path))
+    for columns, keys in (_shop_catalog(spark), _shop_catalog(spark, ["clients"])):
+        mapping = match_catalogs(columns, columns, keys, str(tmp_path))
     assert_same(mapping.select("target_table", "role"), [("fact_table", "unmatched")])
     assert_same(Table(spark, str(tmp_path / "stars_without_fact")).read(), [(1, "star", "fact_table")])
 
