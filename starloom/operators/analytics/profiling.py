@@ -18,7 +18,7 @@ _COLUMN = ["table_name", "column_name"]
 
 
 def _value_counts(tables: Mapping[str, DataFrame], wanted: Callable[[str, str], bool]) -> DataFrame:
-    """How many ``rows`` hold each value of each wanted column, as text. All tables share one scan each and one shuffle."""
+    """How many ``rows`` hold each value of each wanted column, as text, from one scan per table and one shuffle."""
 
     def cell(name: str, kind: str) -> str:
         # Adding zero makes -0.0 and 0.0 the same text.
@@ -112,10 +112,11 @@ def check_source_keys(
 
     owners = {*natural_keys.items(), *((key.parent, *key.parent_columns) for key in foreign_keys)}
     holders = union_all(key_values(owner[0], owner[1:], owner, "owner") for owner in sorted(owners))
-    checked = union_all(
-        [key_values(table, [column], (table, column), "natural") for table, column in natural_keys.items()]
-        + [key_values(key.child, key.child_columns, (key.parent, *key.parent_columns), "foreign") for key in foreign_keys]
-    )
+    natural = [key_values(table, [column], (table, column), "natural") for table, column in natural_keys.items()]
+    foreign = [
+        key_values(key.child, key.child_columns, (key.parent, *key.parent_columns), "foreign") for key in foreign_keys
+    ]
+    checked = union_all([*natural, *foreign])
     rule = """CASE WHEN role = 'foreign' THEN if(key_value IS NOT NULL AND count IS NULL, 'dangling', NULL)
                    WHEN key_value IS NULL THEN 'null_key' WHEN count > 1 THEN 'repeated_key' END"""
     return (

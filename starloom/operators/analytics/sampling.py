@@ -15,7 +15,12 @@ _HASH_RANGE = 2**63
 
 
 def sample_with_dependants(
-    tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey], root: str, key: str, fraction: float, seed: int = 0
+    tables: Mapping[str, DataFrame],
+    foreign_keys: Sequence[ForeignKey],
+    root: str,
+    key: str,
+    fraction: float,
+    seed: int = 0,
 ) -> dict[str, DataFrame]:
     """A share of the root table's keys, with all rows that refer to them directly or through other tables.
 

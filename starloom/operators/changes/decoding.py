@@ -31,20 +31,14 @@ def distinct_messages(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(LOG_ORDER)
 
 
-def prepare_messages(
-    messages: DataFrame, collections: Sequence[str] | None = None, keep_unowned: bool = False
-) -> DataFrame:
+def prepare_messages(messages: DataFrame, collections: Sequence[str] | None = None) -> DataFrame:
     """Share a batch of messages among all cores, skipping unparsed those that cannot belong to the ``collections``.
 
-    A message of a collection spells its name either plainly or with a Unicode escape. ``keep_unowned`` also keeps the
-    messages that do not plainly name any collection, so that the malformed among them can be reported.
+    A message of a collection spells its name either plainly or with a Unicode escape.
     """
     if collections and all(name.isidentifier() for name in collections):
         spellings = [*(f'"{name}"' for name in collections), "\\u"]
-        conditions = [f"contains(msg_value, {literal(text)})" for text in spellings]
-        if keep_unowned:
-            conditions.append("""msg_value NOT RLIKE '"collection": ?"[^"]+"'""")
-        messages = messages.where(" OR ".join(conditions))
+        messages = messages.where(" OR ".join(f"contains(msg_value, {literal(text)})" for text in spellings))
     return spread(messages, *LOG_ORDER)
 
 

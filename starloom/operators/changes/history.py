@@ -157,7 +157,9 @@ def value_as_of(events: DataFrame, versions: DataFrame, key: str, column: str, r
     return scanned.where("place.is_event").selectExpr("event.*", f"latest.value AS {quoted(result)}")
 
 
-def daily_totals(versions: DataFrame, group: str, measures: Mapping[str, str], days: tuple[date, date] | None) -> DataFrame:
+def daily_totals(
+    versions: DataFrame, group: str, measures: Mapping[str, str], days: tuple[date, date] | None
+) -> DataFrame:
     """For each ``day`` and group, the number of live ``rows`` and the sums of ``measures``, carried forward.
 
     Measures are expressions on the followed columns. Each document contributes only on the days on which it changes,

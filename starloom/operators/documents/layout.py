@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
@@ -121,21 +121,27 @@ def stored_cells(tables: Sequence[tuple[LandingTable, DataFrame]]) -> DataFrame:
     columns, cells = [], []
     for table, rows in tables:
         texts = ", ".join(f"CAST({quoted(column.name)} AS string)" for column in table.columns)
-        cells.append(rows.selectExpr("doc_id", f"{len(columns)} AS first", f"CAST(array({texts}) AS array<string>) AS row"))
-        columns += [[table.collection, table.path_of(c), table.name, c.name, c.type] for c in table.columns]
+        row = f"CAST(array({texts}) AS array<string>) AS row"
+        cells.append(rows.selectExpr("doc_id", f"{len(columns)} AS first", row))
+        columns += [
+            {"collection": table.collection, "table": table.name, "path": table.path_of(column), **asdict(column)}
+            for column in table.columns
+        ]
+    described = "array<struct<collection: string, table: string, path: string, name: string, type: string>>"
+    is_number, is_time = "column.type IN ('bigint', 'int', 'double')", "column.type = 'timestamp_ntz'"
     return (
         union_all(cells)
         .selectExpr("doc_id", "first", "posexplode(row) AS (place, text)")
         .where("text IS NOT NULL")
-        .selectExpr("doc_id", "text", f"{constant(columns, 'array<array<string>>')}[first + place] AS about")
+        .selectExpr("doc_id", "text", f"{constant(columns, described)}[first + place] AS column")
         .selectExpr(
-            "about[0] AS collection",
+            "column.collection",
             "doc_id",
-            "about[1] AS path",
-            "about[2] AS table_name",
-            "about[3] AS column_name",
-            "if(about[4] IN ('bigint', 'int', 'double', 'timestamp_ntz'), NULL, text) AS text_value",
-            "if(about[4] IN ('bigint', 'int', 'double'), CAST(text AS double), NULL) AS number_value",
-            "if(about[4] = 'timestamp_ntz', CAST(text AS timestamp_ntz), NULL) AS time_value",
+            "column.path",
+            "column.table AS table_name",
+            "column.name AS column_name",
+            f"if({is_number} OR {is_time}, NULL, text) AS text_value",
+            f"if({is_number}, CAST(text AS double), NULL) AS number_value",
+            f"if({is_time}, CAST(text AS timestamp_ntz), NULL) AS time_value",
         )
     )

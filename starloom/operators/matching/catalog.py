@@ -85,7 +85,8 @@ def neighbours(foreign_keys: DataFrame) -> DataFrame:
 
 def related_tables(foreign_keys: DataFrame) -> DataFrame:
     """Each table's neighbours, with the number of keys that lead to them and that come from them."""
-    keys = foreign_keys.where("child_table != parent_table").select("catalog_id", "fk_name", "child_table", "parent_table")
+    between_tables = foreign_keys.where("child_table != parent_table")
+    keys = between_tables.select("catalog_id", "fk_name", "child_table", "parent_table")
     sides = "stack(2, child_table, parent_table, 1, parent_table, child_table, 0) AS (table_name, neighbour, outward)"
     return (
         keys.distinct()
@@ -97,8 +98,9 @@ def related_tables(foreign_keys: DataFrame) -> DataFrame:
 
 def join_keys(foreign_keys: DataFrame) -> DataFrame:
     """Each key as seen from either of its tables, with arrays of columns that pair up by position."""
+    pairs = "sort_array(collect_set(struct(key_ord, child_column, parent_column)))"
     keys = foreign_keys.groupBy("catalog_id", "child_table", "fk_name").agg(
-        *named(parent="min(parent_table)", pairs="sort_array(collect_set(struct(key_ord, child_column, parent_column)))")
+        *named(parent="min(parent_table)", pairs=pairs)
     )
     sides = """stack(2, true, child_table, parent, pairs.child_column, pairs.parent_column,
                         false, parent, child_table, pairs.parent_column, pairs.child_column)
@@ -119,7 +121,9 @@ def catalog_components(
     return lookup(labelled, components, ["catalog_id", "label"]).drop("label")
 
 
-def table_load_order(columns: DataFrame, foreign_keys: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def table_load_order(
+    columns: DataFrame, foreign_keys: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES
+) -> DataFrame:
     """Each source table's ``load_level``, after all that it refers to; null if a cycle of keys is in the way."""
     levels = dependency_levels(Graphs(dependencies(foreign_keys), CATALOG, small_graph_edges))
     tables = source_columns(columns).select(*TABLE).distinct()

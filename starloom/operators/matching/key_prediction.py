@@ -33,7 +33,7 @@ def _words(name: str) -> str:
 
 
 def key_candidates(columns: DataFrame, foreign_keys: DataFrame) -> DataFrame:
-    """Each later column of a source table with each other table whose first column has its type, and if ``declared``."""
+    """Each later column of a table with each other table whose first column has its type, and if ``declared``."""
     sources = source_columns(columns).repartition(shuffle_tasks(columns), *TABLE)
     children = sources.where("column_ord > 1").selectExpr(
         "catalog_id",
@@ -55,7 +55,9 @@ def key_candidates(columns: DataFrame, foreign_keys: DataFrame) -> DataFrame:
     return candidates.join(declared, CANDIDATE, "left").fillna(False, "declared")
 
 
-def predict_foreign_keys(training: DataFrame, scored: DataFrame, foreign_keys: DataFrame, model_folder: str) -> DataFrame:
+def predict_foreign_keys(
+    training: DataFrame, scored: DataFrame, foreign_keys: DataFrame, model_folder: str
+) -> DataFrame:
     """The ``probability`` of every candidate among the ``scored`` columns, judged by names alone.
 
     The model learns from the ``training`` columns, which should be those of catalogs that declare their keys.

@@ -28,9 +28,8 @@ def map_target_columns(columns: DataFrame, dimension_sources: DataFrame) -> Data
     status = f"""CASE WHEN provider IS NULL THEN if({IS_SURROGATE}, 'surrogate', 'unfilled')
                       WHEN provider.data_type = target_type THEN 'mapped' ELSE 'converted' END"""
     filled = dimension_columns(columns).join(providers, [*TARGET, "column_name"], "left")
-    return with_columns(filled, source_table="provider.source_table", source_type="provider.data_type", status=status).drop(
-        "provider"
-    )
+    source = {"source_table": "provider.source_table", "source_type": "provider.data_type"}
+    return with_columns(filled, **source, status=status).drop("provider")
 
 
 def _close_names(wanted: DataFrame, offered: DataFrame, max_distance: int) -> DataFrame:
@@ -46,8 +45,9 @@ def _close_names(wanted: DataFrame, offered: DataFrame, max_distance: int) -> Da
     index = offered.selectExpr("*", "length(offered) AS size", each_piece).selectExpr(
         "*", f"substring(offered, {start} + 1, {width}) AS text"
     )
+    sizes = f"sequence(length(wanted) - {max_distance}, length(wanted) + {max_distance})"
     probes = (
-        wanted.selectExpr("*", f"explode(sequence(length(wanted) - {max_distance}, length(wanted) + {max_distance})) AS size")
+        wanted.selectExpr("*", f"explode({sizes}) AS size")
         .selectExpr("*", each_piece)
         .selectExpr("*", "explode(sequence(-piece, piece)) AS shift")
         .where(f"size >= 0 AND {start} + shift >= 0 AND abs(length(wanted) - size - shift) <= {max_distance} - piece")
@@ -82,7 +82,9 @@ def suggest_column_matches(columns: DataFrame, max_distance: int = 2) -> DataFra
         "column_ord",
     )
     close = _close_names(
-        missing.select("catalog_id", "wanted").distinct(), offers.select("catalog_id", "offered").distinct(), max_distance
+        missing.select("catalog_id", "wanted").distinct(),
+        offers.select("catalog_id", "offered").distinct(),
+        max_distance,
     )
     scores = overlaps(columns).select(*TARGET, "source_table", "score")
     nearest = "min(struct(distance, -coalesce(score, 0), table_ord, column_ord, source_table, source_column))"

@@ -28,7 +28,7 @@ _CHECKED_TYPES = {
 
 
 def _join_plan(match: StarMatch) -> DataFrame:
-    """Per dimension, its first source as ``step`` 0, then each source that fills a column and has a key to the first."""
+    """Per dimension, its lead source as ``step`` 0, then each source that fills a column and has a key to it."""
     sources = materialize(match.dimension_sources)
     fills = (
         map_target_columns(match.columns, sources)
@@ -47,7 +47,9 @@ def _join_plan(match: StarMatch) -> DataFrame:
         .join(fills, [*TARGET, "source_table"], "left")
         .join(keys, ["catalog_id", "lead", "source_table"], "left")
         .where("source_table = lead OR (fills IS NOT NULL AND key IS NOT NULL)")
-        .selectExpr(*TARGET, "source_table AS table_name", "coalesce(fills, array()) AS fills", "key.*", f"{step} AS step")
+        .selectExpr(
+            *TARGET, "source_table AS table_name", "coalesce(fills, array()) AS fills", "key.*", f"{step} AS step"
+        )
     )
 
 
@@ -57,30 +59,43 @@ def _key_values(columns: str) -> str:
     return f"if(exists({values}, value -> value IS NULL), NULL, {values})"
 
 
+def _filled_cells() -> str:
+    """The row's values for the columns that it ``fills``, each normalised by its column's type or null if unfit."""
+    text = "row[fill.column_name]"
+    casts = (f"WHEN '{sql}' THEN CAST(try_cast({text} AS {kind}) AS string)" for sql, kind in _CHECKED_TYPES.items())
+    value = f"CASE lower(fill.target_type) {' '.join(casts)} ELSE {text} END"
+    return f"transform(fills, fill -> struct(fill.column_ord AS place, fill.column_name AS name, {value} AS value))"
+
+
+def _join_related(rows: DataFrame, source_rows: DataFrame, joins: DataFrame) -> DataFrame:
+    """Widen the ``cells`` of each dimension's rows by the one related table that ``joins`` names for it, if any."""
+    related = source_rows.join(joins, TABLE).selectExpr(
+        *TARGET, f"{_key_values('right_columns')} AS key", f"{_filled_cells()} AS more"
+    )
+    with_join = rows.join(joins.select(*TARGET, "left_columns"), TARGET, "left")
+    return (
+        with_columns(with_join, key=_key_values("left_columns"))
+        .join(related.distinct(), [*TARGET, "key"], "left")
+        .selectExpr(*TARGET, "row", "coalesce(concat(cells, more), cells) AS cells")
+    )
+
+
 def load_matched_dimensions(source_rows: DataFrame, match: StarMatch) -> DataFrame:
     """The distinct rows of every dimension, numbered from 1 in ``surrogate_key``, with their ``attributes`` as JSON.
 
     Related tables are left-joined to the main table. Values that do not fit their column's type become null.
     """
     plan, longest = measure(_join_plan(match), steps="max(step)")
-    text = "row[fill.column_name]"
-    casts = " ".join(f"WHEN '{sql}' THEN CAST(try_cast({text} AS {kind}) AS string)" for sql, kind in _CHECKED_TYPES.items())
-    value = f"CASE lower(fill.target_type) {casts} ELSE {text} END"
-    cells = f"transform(fills, fill -> struct(fill.column_ord AS place, fill.column_name AS name, {value} AS value))"
-
-    rows = source_rows.join(plan.where("step = 0"), TABLE).selectExpr(*TARGET, "row", f"{cells} AS cells")
+    rows = source_rows.join(plan.where("step = 0"), TABLE).selectExpr(*TARGET, "row", f"{_filled_cells()} AS cells")
     for step in range(1, (longest["steps"] or 0) + 1):
-        joins = plan.where(f"step = {step}")
-        related = source_rows.join(joins, TABLE).selectExpr(*TARGET, f"{_key_values('right_columns')} AS key", f"{cells} AS more")
-        keyed = with_columns(rows.join(joins.select(*TARGET, "left_columns"), TARGET, "left"), key=_key_values("left_columns"))
-        rows = keyed.join(related.distinct(), [*TARGET, "key"], "left").selectExpr(
-            *TARGET, "row", "coalesce(concat(cells, more), cells) AS cells"
-        )
+        rows = _join_related(rows, source_rows, plan.where(f"step = {step}"))
 
     filled = "sort_array(filter(cells, cell -> cell.value IS NOT NULL)) AS cells"
     distinct = rows.where("size(cells) > 0").selectExpr(*TARGET, filled).distinct()
     numbered = assign_surrogate_keys(distinct, "number", [*TARGET, "cells"])
     firsts = numbered.groupBy(*TARGET).agg(*named(first="min(number)"))
     return lookup(numbered, firsts, TARGET).selectExpr(
-        *TARGET, "number - first + 1 AS surrogate_key", "to_json(map_from_arrays(cells.name, cells.value)) AS attributes"
+        *TARGET,
+        "number - first + 1 AS surrogate_key",
+        "to_json(map_from_arrays(cells.name, cells.value)) AS attributes",
     )

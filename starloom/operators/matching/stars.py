@@ -61,7 +61,8 @@ def score_dimensions(overlapping: DataFrame) -> DataFrame:
     """The overlaps of dimensions with their ``score_rank``, which comes from a histogram of each one's scores."""
     scores = materialize(overlapping.where("table_role = 'dimension'"))
     better = f"sum(count) OVER (PARTITION BY {', '.join(TARGET)} ORDER BY score DESC) - count"
-    ranks = scores.groupBy(*TARGET, "score").count().selectExpr(*TARGET, "score", f"CAST({better} + 1 AS int) AS score_rank")
+    histograms = scores.groupBy(*TARGET, "score").count()
+    ranks = histograms.selectExpr(*TARGET, "score", f"CAST({better} + 1 AS int) AS score_rank")
     return lookup(scores, ranks, [*TARGET, "score"])
 
 
@@ -82,7 +83,8 @@ def assign_dimensions(
     candidates = overlapping.where("table_role = 'dimension'").join(reachable, [*STAR, "source_table"])
     # Fewer than n tables are taken before the n-th table of a star chooses, so it never needs a later choice.
     ranked = with_columns(candidates, preference=preference).where("preference <= target_ord")
-    choices, most = measure(ranked.select(*STAR, *_CHOICE), choices="coalesce(max(target_ord) * bigint(max(preference)), 0)")
+    per_star = "coalesce(max(target_ord) * CAST(max(preference) AS bigint), 0)"
+    choices, most = measure(ranked.select(*STAR, *_CHOICE), choices=per_star)
     if most["choices"] <= small_star_choices:
         return _choose_in_rows(choices)
     small, large = split_by_size(choices, STAR, small_star_choices)
@@ -91,7 +93,8 @@ def assign_dimensions(
 
 def _choose_in_rows(choices: DataFrame) -> DataFrame:
     stars = choices.groupBy(*STAR).agg(*named(choices=f"sort_array(collect_list(struct({', '.join(_CHOICE)})))"))
-    is_closed = "exists(taken, other -> other.target_table = choice.target_table OR other.source_table = choice.source_table)"
+    is_closed = """array_contains(taken.target_table, choice.target_table)
+                   OR array_contains(taken.source_table, choice.source_table)"""
     take = f"if({is_closed}, taken, concat(taken, array(choice)))"
     return stars.selectExpr(*STAR, f"inline(aggregate(choices, slice(choices, 1, 0), (taken, choice) -> {take}))")
 
@@ -162,7 +165,8 @@ class StarMatch:
     def dimension_sources(self) -> DataFrame:
         """Each dimension's main and related tables. The fact source feeds no dimension, and nothing takes its role."""
         fact_sources = self.reachable.where("depth = 0")
-        return attach_related_tables(self.mains, self.foreign_keys).join(fact_sources, [*STAR, "source_table"], "left_anti")
+        sources = attach_related_tables(self.mains, self.foreign_keys)
+        return sources.join(fact_sources, [*STAR, "source_table"], "left_anti")
 
     @cached_property
     def mapping(self) -> DataFrame:
@@ -172,7 +176,8 @@ class StarMatch:
         """
         fact_sources = self.reachable.where("depth = 0").selectExpr(*STAR, "source_table AS fact_source")
         targets = target_tables(self.columns).join(fact_sources, STAR, "left")
-        paired = targets.where("table_role = 'fact' OR fact_source IS NOT NULL").join(self.dimension_sources, TARGET, "left")
+        reported = targets.where("table_role = 'fact' OR fact_source IS NOT NULL")
+        paired = reported.join(self.dimension_sources, TARGET, "left")
         sources = with_columns(paired, source_table="if(table_role = 'fact', fact_source, source_table)")
         scores = self.overlaps.select(*TARGET, "source_table", "score", "shared_columns")
         return sources.join(scores, [*TARGET, "source_table"], "left").selectExpr(

@@ -7,48 +7,48 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from starloom.functions.expressions import constant, literal, quoted
-from starloom.model import Star
-from starloom.operators.frames import named, union_all
+from starloom.model import Dimension, Star
+from starloom.operators.frames import named, union_all, with_columns
 
 
-def _too_long(tables: Mapping[str, DataFrame], star: Star) -> DataFrame:
-    limits, measured = [], []
-    for dimension in star.all_dimensions:
-        declared = dimension.schema.length_limits
-        lengths = ", ".join(f"length({quoted(name)})" for name in declared)
-        key = f"CAST({quoted(dimension.surrogate_key)} AS bigint) AS row_key"
-        measured.append(tables[dimension.name].selectExpr(key, f"{len(limits)} AS first", f"array({lengths}) AS lengths"))
-        limits += [{"table_name": dimension.name, "column_name": c, "length_limit": n} for c, n in declared.items()]
-    about = constant(limits, "array<struct<table_name: string, column_name: string, length_limit: int>>")
-    return (
-        union_all(measured)
-        .selectExpr("row_key", "first", "posexplode(lengths) AS (place, text_length)")
-        .selectExpr("row_key", "text_length", f"{about}[first + place] AS about")
-        .where("text_length > about.length_limit")
-        .selectExpr("'too_long' AS rule", "row_key", "text_length", "about.*")
+def _row_key(dimension: Dimension) -> str:
+    return f"CAST({quoted(dimension.surrogate_key)} AS bigint) AS row_key"
+
+
+def _text_lengths(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    limits = dimension.schema.length_limits
+    cells = ", ".join(f"struct({literal(name)}, length({quoted(name)}), {limit})" for name, limit in limits.items())
+    return rows.selectExpr(
+        f"{literal(dimension.name)} AS table_name",
+        _row_key(dimension),
+        f"CAST(array({cells}) AS array<struct<column_name: string, text_length: int, length_limit: int>>) AS cells",
     )
 
 
+def _too_long(tables: Mapping[str, DataFrame], star: Star) -> DataFrame:
+    lengths = union_all(_text_lengths(tables[dimension.name], dimension) for dimension in star.all_dimensions)
+    cells = lengths.selectExpr("table_name", "'too_long' AS rule", "row_key", "inline(cells)")
+    return cells.where("text_length > length_limit")
+
+
 def _broken_keys(tables: Mapping[str, DataFrame], star: Star) -> DataFrame:
     """All primary and foreign keys, from one scan of the facts and one count of the rows that hold each key."""
     dimensions = star.all_dimensions
-    held = [
-        tables[d.name].selectExpr(f"{n} AS number", f"CAST({quoted(d.surrogate_key)} AS bigint) AS row_key", "1 AS held")
-        for n, d in enumerate(dimensions)
-    ]
+    held = union_all(
+        tables[dimension.name].selectExpr(f"{number} AS dimension", _row_key(dimension), "1 AS holders")
+        for number, dimension in enumerate(dimensions)
+    )
     fact_keys = ", ".join(f"CAST({quoted(dimension.fact_key)} AS bigint)" for dimension in dimensions)
-    used = tables[star.fact.name].selectExpr(f"posexplode(array({fact_keys})) AS (number, row_key)", "0 AS held")
-    keys = union_all([*held, used])
-    counted = keys.where("row_key IS NOT NULL").groupBy("number", "row_key").agg(*named(held="sum(held)"))
-    broken = counted.where("held != 1").unionByName(keys.where("row_key IS NULL AND held = 1"))
-
-    def name(of: str) -> str:
-        return f"array({', '.join(literal(getattr(dimension, of)) for dimension in dimensions)})[number]"
-
-    return broken.selectExpr(
-        f"if(held = 0, {literal(star.fact.name)}, {name('name')}) AS table_name",
-        f"if(held = 0, {name('fact_key')}, {name('surrogate_key')}) AS column_name",
-        "CASE WHEN row_key IS NULL THEN 'null_key' WHEN held = 0 THEN 'missing_parent' ELSE 'repeated_key' END AS rule",
+    used = tables[star.fact.name].selectExpr(f"posexplode(array({fact_keys})) AS (dimension, row_key)", "0 AS holders")
+    counted = held.unionByName(used).dropna().groupBy("dimension", "row_key").agg(*named(holders="sum(holders)"))
+    broken = counted.where("holders != 1").unionByName(held.where("row_key IS NULL"))
+
+    names = [{"name": d.name, "surrogate_key": d.surrogate_key, "fact_key": d.fact_key} for d in dimensions]
+    described = constant(names, "array<struct<name: string, surrogate_key: string, fact_key: string>>")
+    return with_columns(broken, dimension=f"{described}[dimension]").selectExpr(
+        f"if(holders = 0, {literal(star.fact.name)}, dimension.name) AS table_name",
+        "if(holders = 0, dimension.fact_key, dimension.surrogate_key) AS column_name",
+        "if(row_key IS NULL, 'null_key', if(holders = 0, 'missing_parent', 'repeated_key')) AS rule",
         "row_key",
     )
 

@@ -44,12 +44,19 @@ def denormalize(
     return joined
 
 
-def distinct_rows(rows: DataFrame, dimension: Dimension) -> DataFrame:
-    """The distinct combinations of the dimension's attributes, filled by name and converted to its types."""
+def _attributes(rows: DataFrame, dimension: Dimension) -> DataFrame:
     if not set(rows.columns) & set(dimension.attributes):
         rows = rows.limit(0)
     declared = dimension.schema.struct
-    return conform_to_target(rows, StructType([declared[name] for name in dimension.attributes])).distinct()
+    return conform_to_target(rows, StructType([declared[name] for name in dimension.attributes]))
+
+
+def distinct_rows(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """The distinct combinations of the dimension's attributes, filled by name and converted to its types.
+
+    Rows that share no column with the dimension give none.
+    """
+    return _attributes(rows, dimension).distinct()
 
 
 def build_dimension(
@@ -64,7 +71,8 @@ def leading_rows(rows: DataFrame, dimension: Dimension) -> DataFrame:
     """For each natural key, the attributes of the row that gets its lowest surrogate key and thereby all its facts."""
     others = [quoted(name) for name in dimension.attributes[1:]]
     nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in others)
-    first = distinct_rows(rows, dimension).groupBy(dimension.natural_key).agg(*named(first=f"min(struct({nulls_last}))"))
+    by_key = _attributes(rows, dimension).groupBy(dimension.natural_key)
+    first = by_key.agg(*named(first=f"min(struct({nulls_last}))"))
     return first.selectExpr(quoted(dimension.natural_key), *(f"first.{name}" for name in others))
 
 

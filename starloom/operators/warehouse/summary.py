@@ -12,29 +12,39 @@ from starloom.model import Star
 from starloom.operators.frames import metadata_frame, named, union_all
 
 
+def _tallies(tables: Mapping[str, DataFrame], star: Star) -> DataFrame:
+    """Everything to be counted, by ``table_name``: the tables' ``rows``, natural keys and the keys that facts use."""
+    facts, dimensions = tables[star.fact.name], star.all_dimensions
+    uses = [f"{literal(dimension.name)}, CAST({quoted(dimension.fact_key)} AS bigint), 0" for dimension in dimensions]
+    uses.append(f"{literal(star.fact.name)}, NULL, 1")
+    of_facts = facts.selectExpr(f"stack({len(uses)}, {', '.join(uses)}) AS (table_name, used_key, rows)")
+    of_dimensions = [
+        tables[dimension.name].selectExpr(
+            f"{literal(dimension.name)} AS table_name",
+            f"CAST({quoted(dimension.natural_key)} AS string) AS natural_key",
+            "1 AS rows",
+        )
+        for dimension in dimensions
+    ]
+    # Empty tables are reported too.
+    names = metadata_frame(facts.sparkSession, [{"table_name": name} for name in tables], "table_name string")
+    return union_all([of_facts, *of_dimensions, names], allow_missing=True)
+
+
 def summarize_star(tables: Mapping[str, DataFrame], mapping: DataFrame, star: Star) -> DataFrame:
     """Per table its sources and rows, and per dimension its natural keys and how the facts use its surrogate keys."""
-    fact, dimensions = literal(star.fact.name), star.all_dimensions
-    uses = ", ".join(f"{literal(d.name)}, CAST({quoted(d.fact_key)} AS bigint), 0" for d in dimensions)
-    names = [{"table_name": name} for name in [star.fact.name, *(dimension.name for dimension in dimensions)]]
-    parts = [
-        tables[star.fact.name].selectExpr(f"stack({len(dimensions) + 1}, {uses}, {fact}, NULL, 1) AS (table_name, used, rows)"),
-        *(
-            tables[d.name].selectExpr(f"{literal(d.name)} AS table_name", f"string({quoted(d.natural_key)}) AS key", "1 AS rows")
-            for d in dimensions
-        ),
-        metadata_frame(mapping.sparkSession, names, "table_name string"),
-    ]
-    keys = union_all(parts, allow_missing=True).groupBy("table_name", "key", "used")
-    totals = {"natural_keys": "count(key)", "used_keys": "count(used)", "fact_key_sum": total("used_sum")}
-    of_dimensions = {name: f"if(table_name = {fact}, NULL, {value})" for name, value in totals.items()}
+    key_totals = {"natural_keys": "count(natural_key)", "used_keys": "count(used_key)", "fact_key_sum": total("uses")}
+    is_fact = f"table_name = {literal(star.fact.name)}"
+    of_dimensions = {name: f"if({is_fact}, NULL, {value})" for name, value in key_totals.items()}
     sources = mapping.groupBy(*named(table_name="target_table")).agg(
         *named(sources="listagg(source_table, ',') WITHIN GROUP (ORDER BY role, source_table)")
     )
     return (
-        keys.agg(*named(rows="sum(rows)", used_sum="sum(used)"))
+        _tallies(tables, star)
+        .groupBy("table_name", "natural_key", "used_key")
+        .agg(*named(rows="sum(rows)", uses="sum(used_key)"))
         .groupBy("table_name")
         .agg(*named(row_count=total("rows"), **of_dimensions))
         .join(sources, "table_name", "left")
-        .select("table_name", "sources", "row_count", *totals)
+        .select("table_name", "sources", "row_count", *key_totals)
     )

@@ -66,7 +66,12 @@ def retry_rejected_facts(warehouse: Warehouse) -> DataFrame:
 
 
 def refresh_fact_extract(
-    extract: Table, tables: Mapping[str, DataFrame], usable: DataFrame, model: SourceModel, star: Star, mapping: StarMapping
+    extract: Table,
+    tables: Mapping[str, DataFrame],
+    usable: DataFrame,
+    model: SourceModel,
+    star: Star,
+    mapping: StarMapping,
 ) -> DataFrame:
     """Bring the stored extract of ``tables`` up to date with their changes, and return the differences applied.
 
@@ -92,7 +97,7 @@ def refresh_fact_extract(
 
 
 class MonthlyFacts:
-    """The fact table in one folder per month, for backfills that can stop and resume and for reloading single months."""
+    """The fact table in one folder per month, so that backfills can resume and single months can be reloaded."""
 
     def __init__(self, warehouse: Warehouse, name: str = "facts_by_month"):
         self._day = quoted(warehouse.star.calendar.extract_column)

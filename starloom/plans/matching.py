@@ -43,7 +43,9 @@ def match_fact_source(tables: Mapping[str, DataFrame], star: Star) -> StarMappin
     return StarMapping(fact.source_table, fact.measures, {})
 
 
-def match_tables(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey], star: Star, stored: Table) -> StarMapping:
+def match_tables(
+    tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey], star: Star, stored: Table
+) -> StarMapping:
     """Match one star to tables by their own schemas, store the result, and read it back for the loaders."""
     stored.replace(match_star(_catalog(tables, star), foreign_key_catalog(stored.spark, foreign_keys)))
     return read_mapping(stored.read(), star)

@@ -63,7 +63,8 @@ class Warehouse:
 
     def load_calendar(self, days: DateRange | None) -> Table:
         calendar = self.star.calendar
-        return write_table(build_calendar(self.spark, days, calendar.surrogate_key), self.dimension_table(calendar), "replace")
+        rows = build_calendar(self.spark, days, calendar.surrogate_key)
+        return write_table(rows, self.dimension_table(calendar), "replace")
 
     def build_dimensions(
         self,
@@ -73,14 +74,18 @@ class Warehouse:
         days: DateRange | None = None,
         cover_all_dates: bool = True,
     ) -> None:
-        """Load all dimensions side by side. The calendar spans ``days``, widened to every date in the source if asked."""
+        """Load all dimensions side by side. The calendar spans ``days``, widened to all source dates if asked."""
         column = self.star.calendar.extract_column
 
         def load_calendar() -> None:
-            dated = next(tables[name] for name in [mapping.fact_source, *self.star.joins] if column in tables[name].columns)
+            joined = (tables[name] for name in [mapping.fact_source, *self.star.joins])
+            dated = next(rows for rows in joined if column in rows.columns)
             self.load_calendar(covering_range(dated, column, days) if cover_all_dates else days)
 
-        loads = [partial(self.load_dimension, d, tables, mapping.sources.get(d.name, ()), keys) for d in self.star.dimensions]
+        loads = [
+            partial(self.load_dimension, dimension, tables, mapping.sources.get(dimension.name, ()), keys)
+            for dimension in self.star.dimensions
+        ]
         concurrently(self.spark, [*loads, load_calendar])
 
     def resolve_keys(self, extract: DataFrame, dimensions: Sequence[Dimension] | None = None) -> DataFrame:
@@ -156,7 +161,11 @@ class Warehouse:
 
 
 def build_warehouse(
-    tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey], star: Star, destination: str, days: DateRange | None = None
+    tables: Mapping[str, DataFrame],
+    keys: Sequence[ForeignKey],
+    star: Star,
+    destination: str,
+    days: DateRange | None = None,
 ) -> Warehouse:
     """The daily run: match the landing tables to the star, load it as matched, and check it.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starloom.functions.expressions import date_literal
-from starloom.functions.money import cents, total
+from starloom.functions.money import cents
 from starloom.operators.analytics.duplicates import group_duplicates
 from starloom.operators.analytics.models import cluster
 from starloom.operators.frames import named, union_all
@@ -16,11 +16,12 @@ MIN_PHONE_DIGITS = 7
 
 
 def client_balances(tables: Tables) -> DataFrame:
-    """What each client was billed and has paid. Of repeated clients, orders and checks, the lowest ``doc_id`` counts."""
+    """What each client was billed and has paid. Of repeated clients, orders and checks the lowest ``doc_id`` counts."""
     clients = tables["clients"].where("client_id IS NOT NULL").groupBy("client_id")
     owners = tables["orders"].groupBy("order_id").agg(*named(client_id="min_by(client_id, doc_id)"))
     bills = tables["orderdetails"].groupBy("order_id").agg(*named(billed=REVENUE)).join(owners, "order_id")
-    checks = tables["payments"].groupBy("client_id", "check_id", *named(unnumbered="if(check_id IS NULL, doc_id, NULL)"))
+    unnumbered = named(unnumbered="if(check_id IS NULL, doc_id, NULL)")
+    checks = tables["payments"].groupBy("client_id", "check_id", *unnumbered)
     payments = checks.agg(*named(paid=cents("min_by(amount, doc_id)")))
     accounts = (
         union_all([bills.select("client_id", "billed"), payments.select("client_id", "paid")], allow_missing=True)
@@ -67,4 +68,5 @@ def segment_clients(tables: Tables, segments: int = 5) -> DataFrame:
         "order_days",
         "CAST(revenue AS double) AS revenue",
     )
-    return cluster(habits, ["log1p(recency_days)", "log1p(order_days)", "log1p(greatest(revenue, 0))"], segments, "segment")
+    features = ["log1p(recency_days)", "log1p(order_days)", "log1p(greatest(revenue, 0))"]
+    return cluster(habits, features, segments, "segment")

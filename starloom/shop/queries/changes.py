@@ -44,7 +44,8 @@ def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 3, 1)) -> DataFrame:
     """Every value of the documents as they stood at ``moment`` in the source, however late its changes arrived."""
     changes = ShopData(spark, data_dir).changes(distinct=False)
-    return replay.leaf_values(replay.apply_changes(changes.where(f"source_time < TIMESTAMP_NTZ '{moment.isoformat()}'")))
+    earlier = changes.where(f"source_time < TIMESTAMP_NTZ '{moment.isoformat()}'")
+    return replay.leaf_values(replay.apply_changes(earlier))
 
 
 def apply_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,8 @@ def price_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often orders move between statuses, and how long they wait before they do."""
     data = ShopData(spark, data_dir)
-    return history.status_transitions(history.follow_rows(data["orders"], data.usable(ORDERS), ORDERS, ["status"]), "status")
+    versions = history.follow_rows(data["orders"], data.usable(ORDERS), ORDERS, ["status"])
+    return history.status_transitions(versions, "status")
 
 
 def daily_stock_by_line(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,9 @@ def match_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source table's score and rank for every dimension with which it shares a column name."""
     scores = stars.score_dimensions(stars.overlaps(ShopData(spark, data_dir).catalog_columns()))
-    return scores.selectExpr(*TARGET, "source_table", "score", "array_join(shared_columns, ',') AS shared_columns", "score_rank")
+    return scores.selectExpr(
+        *TARGET, "source_table", "score", "array_join(shared_columns, ',') AS shared_columns", "score_rank"
+    )
 
 
 def reachable_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def reachable_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dimension's main table and which of its choices that was; above 1, an earlier dimension took a better one."""
+    """Each dimension's main table and which of its choices that was; above 1, its better ones were already taken."""
     return stars.StarMatch(*_catalogs(spark, data_dir)).mains.select(*TARGET, "source_table", "preference")
 
 
@@ -88,7 +90,9 @@ def related_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of every foreign key, as seen from either table."""
     keys = catalog.join_keys(ShopData(spark, data_dir).catalog_foreign_keys())
-    return with_columns(keys, left_columns="array_join(left_columns, ',')", right_columns="array_join(right_columns, ',')")
+    return with_columns(
+        keys, left_columns="array_join(left_columns, ',')", right_columns="array_join(right_columns, ',')"
+    )
 
 
 def catalog_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,4 +63,5 @@ def team_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_late_shipment(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 10, 1)) -> DataFrame:
     """How likely each order from ``cutoff`` on is to ship late, learnt from the orders before it."""
-    return shipping.predict_late_shipment(ShopData(spark, data_dir)["orders"], cutoff, new_folder(spark, "shipping-model"))
+    orders = ShopData(spark, data_dir)["orders"]
+    return shipping.predict_late_shipment(orders, cutoff, new_folder(spark, "shipping-model"))

@@ -50,7 +50,9 @@ def stream_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and revenue per product, as order lines are added, edited and deleted."""
     data = ShopData(spark, data_dir)
     job = streams.product_totals(data["orderdetails"], new_folder(spark, "totals")).run(data.stream)
-    return job.totals.read().selectExpr("product_id", "rows AS line_count", "units", "CAST(revenue AS double) AS revenue")
+    return job.totals.read().selectExpr(
+        "product_id", "rows AS line_count", "units", "CAST(revenue AS double) AS revenue"
+    )
 
 
 def stream_stock_alerts(spark: SparkSession, data_dir: str, threshold: int = 10) -> DataFrame:

@@ -106,8 +106,8 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the daily run, and give each stored table's sources and control totals."""
-    data = ShopData(spark, data_dir)
-    warehouse = daily.build_warehouse(data, SHOP.foreign_keys, SALES_STAR, new_folder(spark, "warehouse"), CALENDAR_RANGE)
+    data, destination = ShopData(spark, data_dir), new_folder(spark, "warehouse")
+    warehouse = daily.build_warehouse(data, SHOP.foreign_keys, SALES_STAR, destination, CALENDAR_RANGE)
     return summarize_star(warehouse.star_tables(), warehouse.read("mapping"), SALES_STAR)
 
 
@@ -148,7 +148,8 @@ def retry_rejected_facts(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: incremental.merge_into_dimension(warehouse, DIM_PRODUCT, data.current(PRODUCTS)),
         ],
     )
-    return incremental.retry_rejected_facts(warehouse).selectExpr(*_LINE, "first_missing", "missing_keys AS still_missing")
+    retried = incremental.retry_rejected_facts(warehouse)
+    return retried.selectExpr(*_LINE, "first_missing", "missing_keys AS still_missing")
 
 
 def refresh_fact_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,5 +173,10 @@ def backfill_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         monthly.backfill(keyed, span["first"], span["last"].replace(day=1) - timedelta(days=1))
         monthly.backfill(keyed, span["first"], span["last"])
         monthly.backfill(keyed, span["first"], span["first"], reload=True)
-    totals = {"buyers": "count(DISTINCT sk_client)", "units": sales.UNITS, "revenue": f"CAST({sales.REVENUE} AS double)"}
-    return monthly.table.read().groupBy(*named(order_month="month")).agg(*named(fact_rows="count(*)", **totals))
+    totals = named(
+        fact_rows="count(*)",
+        buyers="count(DISTINCT sk_client)",
+        units=sales.UNITS,
+        revenue=f"CAST({sales.REVENUE} AS double)",
+    )
+    return monthly.table.read().groupBy(*named(order_month="month")).agg(*totals)

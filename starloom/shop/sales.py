@@ -55,7 +55,9 @@ def sales_rollup(tables: Tables) -> DataFrame:
     Sales are first reduced to one row per office, year and client, so the eight groupings repeat only those rows.
     """
     purchases = sales(tables).groupBy("office_id", "client_id", *named(year="year(order_date)"))
-    offices = leading_rows(tables["offices"], DIM_OFFICE).selectExpr("CAST(office_id AS bigint)", "territory", "country")
+    offices = leading_rows(tables["offices"], DIM_OFFICE).selectExpr(
+        "CAST(office_id AS bigint)", "territory", "country"
+    )
     located = lookup(purchases.agg(*named(units=UNITS, revenue=REVENUE)), offices, ["office_id"])
     hierarchy = ["territory", "country", "office_id"]
     groupings = [[*hierarchy[:depth], *period] for depth in range(len(hierarchy) + 1) for period in (["year"], [])]
@@ -72,12 +74,14 @@ def sales_rollup(tables: Tables) -> DataFrame:
 def top_products_per_line(tables: Tables, places: int = 5) -> DataFrame:
     """The best-selling products of each line in each quarter. Each task keeps only its own best before the shuffle."""
     dated = order_lines(tables).where("order_date IS NOT NULL")
-    revenues = dated.groupBy(*named(year="year(order_date)", quarter="quarter(order_date)"), "product_id")
-    products = materialize(lookup(revenues.agg(*named(revenue=REVENUE)), _product_lines(tables), ["product_id"], "inner"))
+    quarter = named(year="year(order_date)", quarter="quarter(order_date)")
+    revenues = dated.groupBy(*quarter, "product_id").agg(*named(revenue=REVENUE))
+    products = materialize(lookup(revenues, _product_lines(tables), ["product_id"], "inner"))
     group = ["year", "quarter", "product_line"]
     place = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY revenue DESC, product_id)"
     best = with_columns(products, place=place).where(f"place <= {places}")
-    return join_nulls_equal(best, products.groupBy(*group).agg(*named(whole="sum(revenue)")), group, "inner").selectExpr(
+    totals = products.groupBy(*group).agg(*named(whole="sum(revenue)"))
+    return join_nulls_equal(best, totals, group, "inner").selectExpr(
         *group,
         "place",
         "product_id",
@@ -88,8 +92,13 @@ def top_products_per_line(tables: Tables, places: int = 5) -> DataFrame:
 
 def rep_monthly_trend(tables: Tables) -> DataFrame:
     """Each rep's revenue in every month from the first sale to the last, with running and previous-year figures."""
-    monthly = sales(tables).groupBy("employee_id", *named(order_month="trunc(order_date, 'MM')")).agg(*named(revenue=REVENUE))
-    reps = monthly.groupBy("employee_id").agg(*named(months="map_from_entries(collect_list(struct(order_month, revenue)))"))
+    reps = (
+        sales(tables)
+        .groupBy("employee_id", *named(order_month="trunc(order_date, 'MM')"))
+        .agg(*named(revenue=REVENUE))
+        .groupBy("employee_id")
+        .agg(*named(months="map_from_entries(collect_list(struct(order_month, revenue)))"))
+    )
     reps, span = measure(reps, first="min(array_min(map_keys(months)))", last="max(array_max(map_keys(months)))")
     first, last = date_literal(span["first"]), date_literal(span["last"])
     earlier = "add_months(order_month, -12)"
@@ -133,19 +142,23 @@ def reconcile_order_lines(tables: Tables) -> DataFrame:
 
     def handed_down(rows: DataFrame, summary: DataFrame, refers_by: str, key: str, **more: str) -> DataFrame:
         joined = lookup(rows, summary.withColumnRenamed("key", refers_by), [refers_by])
-        return joined.groupBy(*named(key=key)).agg(*named(paths=total("paths"), stage="coalesce(max(stage), 0) + 1", **more))
+        counts = named(paths=total("paths"), stage="coalesce(max(stage), 0) + 1", **more)
+        return joined.groupBy(*named(key=key)).agg(*counts)
 
     offices = tables["offices"].groupBy(*named(key="office_id")).agg(*named(paths="count(*)", stage="1"))
     reps = handed_down(tables["employees"], offices, "office_id", "employee_id")
     clients = handed_down(tables["clients"], reps, "sales_rep_employee_id", "client_id")
-    orders = handed_down(tables["orders"], clients, "client_id", "order_id", dated=total("if(order_date IS NULL, 0, paths)"))
+    dated = total("if(order_date IS NULL, 0, paths)")
+    orders = handed_down(tables["orders"], clients, "client_id", "order_id", dated=dated)
     products = tables["products"].selectExpr("product_id", "true AS is_known").distinct()
 
     lines = lookup(tables["orderdetails"], orders.withColumnRenamed("key", "order_id"), ["order_id"])
     counted = with_columns(
-        lookup(lines, products, ["product_id"]), extracted="coalesce(paths, 0)", loaded="if(is_known, coalesce(dated, 0), 0)"
+        lookup(lines, products, ["product_id"]),
+        extracted="coalesce(paths, 0)",
+        loaded="if(is_known, coalesce(dated, 0), 0)",
     )
-    fate = """CASE WHEN loaded > 1 THEN 'multiplied' WHEN loaded = 1 THEN 'loaded'
-                   WHEN dated > 0 THEN 'no_product'
-                   ELSE array('no_order', 'no_client', 'no_sales_rep', 'no_office', 'no_date')[coalesce(stage, 0)] END"""
+    lost_at = "array('no_order', 'no_client', 'no_sales_rep', 'no_office', 'no_date')[coalesce(stage, 0)]"
+    fate = f"""CASE WHEN loaded > 1 THEN 'multiplied' WHEN loaded = 1 THEN 'loaded'
+                    WHEN dated > 0 THEN 'no_product' ELSE {lost_at} END"""
     return counted.selectExpr("doc_id", "extracted", "loaded", f"{fate} AS fate")

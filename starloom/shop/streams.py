@@ -67,8 +67,9 @@ class NewFacts(OrderLines):
         )
 
     def _with_keys(self, lines: DataFrame) -> DataFrame:
-        reps = self.tables["clients"].groupBy("client_id").agg(*named(employee_id="min_by(sales_rep_employee_id, doc_id)"))
-        offices = self.tables["employees"].groupBy("employee_id").agg(*named(office_id="min_by(office_id, doc_id)"))
+        clients, employees = self.tables["clients"], self.tables["employees"]
+        reps = clients.groupBy("client_id").agg(*named(employee_id="min_by(sales_rep_employee_id, doc_id)"))
+        offices = employees.groupBy("employee_id").agg(*named(office_id="min_by(office_id, doc_id)"))
         extract = lookup(lookup(lines, reps, ["client_id"]), offices, ["employee_id"])
         return self.warehouse.resolve_keys(extract, self.warehouse.star.dimensions).selectExpr(
             "line_doc_id",

@@ -13,7 +13,8 @@ def read_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
     Spark does not scan files of zero bytes; they are taken from the listing, with null content.
     """
     texts = spark.read.text(folder, wholetext=True)
-    listing = spark.createDataFrame([(unquote(uri.rsplit("/", 1)[1]),) for uri in texts.inputFiles()], "file_name string")
+    names = [(unquote(uri.rsplit("/", 1)[1]),) for uri in texts.inputFiles()]
+    listing = spark.createDataFrame(names, "file_name string")
     contents = texts.selectExpr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "value AS content")
     empty = listing.join(contents.select("file_name"), "file_name", "left_anti")
     return contents.unionByName(empty, allowMissingColumns=True)

@@ -39,7 +39,7 @@ class Ingestion(StreamJob):
     are rebuilt from the state, which still has every value as it was written.
 
     ``schemas`` declare some collections' columns; a change that does not fit them is quarantined. ``collections``
-    limits the job to these collections and to the malformed messages that name no other.
+    limits the job to these collections and to the malformed messages that name none.
     """
 
     def __init__(
@@ -110,7 +110,7 @@ class Ingestion(StreamJob):
 
     def _checked_changes(self, messages: DataFrame) -> DataFrame:
         wanted = f"collection IS NULL OR {in_collections(self.collections)}" if self.collections else None
-        changes = read_changes(prepare_messages(messages, self.collections, keep_unowned=True), wanted)
+        changes = read_changes(prepare_messages(messages), wanted)
         if self.schemas:
             changes = check_declared_types(changes, self.schemas).drop("texts")
         unused = ["before_doc", "after_doc", "patch_doc", "op", "source_time", "msg_time"]

@@ -66,9 +66,8 @@ class DropResends(StreamJob):
         if self.kept.exists and not self.kept.has(tag):
             sets = staging.keep(sets)
             sets = sets.unionByName(self.kept.read().join(sets.select("digest").distinct(), "digest", "left_semi"))
-        combined = sets.groupBy("digest").agg(
-            *named(first=f"min(struct({', '.join(self._MESSAGE)}))", copies="sum(copies)", last_offset="max(last_offset)")
-        )
+        first = f"min(struct({', '.join(self._MESSAGE)}))"
+        combined = sets.groupBy("digest").agg(*named(first=first, copies="sum(copies)", last_offset="max(last_offset)"))
         # Messages count as seen only once they have been counted.
         self.kept.merge(combined.select("digest", "first.*", "copies", "last_offset"), ["digest"], tag=tag)
         self._seen.append(messages.select(*MESSAGE_ID, "msg_time"), tag)

@@ -20,13 +20,19 @@ from starloom.streaming.job import StreamJob
 class PairCreations(StreamJob):
     """Pairs each new ``child`` document with the new ``parent`` documents of equal ``key`` made ``within`` its time.
 
-    ``pairs`` has ``child_doc_id``, ``parent_doc_id`` and both rows as structs; a child without a parent has one row with
-    a null parent until one arrives. Only a document's first creation in log order counts. A batch pairs anew just the
-    children that it brings and those that share a key with a parent that it brings.
+    ``pairs`` has ``child_doc_id``, ``parent_doc_id`` and both rows as structs; a child without a parent has one row
+    with a null parent until one arrives. Only a document's first creation in log order counts. A batch pairs anew just
+    the children that it brings and those that share a key with a parent that it brings.
     """
 
     def __init__(
-        self, spark: SparkSession, destination: str, child: TableSchema, parent: TableSchema, key: str, within: timedelta
+        self,
+        spark: SparkSession,
+        destination: str,
+        child: TableSchema,
+        parent: TableSchema,
+        key: str,
+        within: timedelta,
     ):
         super().__init__(spark, destination)
         self.sides = {"child": child, "parent": parent}
@@ -44,7 +50,8 @@ class PairCreations(StreamJob):
         children, parents = creations.where("child IS NOT NULL"), creations.where("parent IS NOT NULL")
         if self.pairs.exists:
             children, parents = self._affected(children, parents, staging)
-        self.pairs.merge(self._pair(self._first(children, "child"), self._first(parents, "parent")), ["child_doc_id"], tag=tag)
+        pairs = self._pair(self._first(children, "child"), self._first(parents, "parent"))
+        self.pairs.merge(pairs, ["child_doc_id"], tag=tag)
 
     def _decode(self, messages: DataFrame) -> DataFrame:
         schemas = list(self.sides.values())
@@ -86,7 +93,8 @@ class PairCreations(StreamJob):
     def _pair(self, children: DataFrame, parents: DataFrame) -> DataFrame:
         """Join on the key and on a time slot, so that a much-used key only meets the rows near it in time."""
         slot = max(self.within_micros, 1)
-        slotted = parents.selectExpr("*", f"explode(sequence(parent_made div {slot} - 1, parent_made div {slot} + 1)) AS slot")
+        slots = f"sequence(parent_made div {slot} - 1, parent_made div {slot} + 1)"
+        slotted = parents.selectExpr("*", f"explode({slots}) AS slot")
         near = f"""child_key = parent_key AND child_made div {slot} = slot
                    AND abs(child_made - parent_made) <= {self.within_micros}"""
         return children.join(slotted, F.expr(near), "left").select("child_doc_id", "parent_doc_id", "child", "parent")

@@ -11,7 +11,7 @@ from starloom.model import TableSchema
 from starloom.operators.changes.decoding import MESSAGE_ID, prepare_messages
 from starloom.operators.changes.history import MESSAGE_COLUMNS, row_versions
 from starloom.operators.changes.typed import apply_net_changes, net_changes, row_changes, usable_changes
-from starloom.operators.frames import named, with_columns
+from starloom.operators.frames import named
 from starloom.operators.skew import join_nulls_equal, lookup
 from starloom.runtime import Staging
 from starloom.streaming.job import StreamJob
@@ -79,7 +79,8 @@ class RunningTotals(_RowView):
             self.totals.replace(self._added_up(self._contributions(apply_net_changes(self.snapshot, net), "+")), tag)
         elif not self.totals.has(tag):
             old = self._contributions(stored if earlier is None else apply_net_changes(stored, earlier), "-")
-            deltas = staging.keep(self._added_up(old.unionByName(self._contributions(apply_net_changes(stored, net), "+"))))
+            new = self._contributions(apply_net_changes(stored, net), "+")
+            deltas = staging.keep(self._added_up(old.unionByName(new)))
             groups = deltas.select(quoted(self.group))
             current = join_nulls_equal(self.totals.read(), groups, [self.group], "left_semi")
             self.totals.merge(self._added_up(current.unionByName(deltas)).where("rows > 0"), [self.group], groups, tag)

@@ -41,7 +41,9 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir(request, tmp_path_factory) -> str:
     root, name = Path(os.environ["TEST_DATA_DIR"]), request.config.getoption("--data", AWKWARD)
-    return str(write_awkward_copy(root / "sf0.01", tmp_path_factory.mktemp(AWKWARD)) if name == AWKWARD else root / name)
+    if name != AWKWARD:
+        return str(root / name)
+    return str(write_awkward_copy(root / "sf0.01", tmp_path_factory.mktemp(AWKWARD)))
 
 
 @pytest.fixture(scope="session")

@@ -24,11 +24,22 @@ MESSAGE_SCHEMA = pa.schema(
     }
 )
 
-NAMES = ["a", "b", "c", "A", "a b", "a-b", "a_b", "a_b_2", "a b 2", "1st", "$oid", "é1", "it's", '"', "😀", "${env:HOME}"]
+NAMES = [
+    "a", "b", "c", "A", "a b", "a-b", "a_b", "a_b_2", "a b 2", "1st", "$oid", "é1", "it's", '"', "😀", "${env:HOME}"
+]
 SCALARS = [
     *("null", "true", "false", "0", "-0", "12", "1.0", "1.50", "1e3", "-2.5E-2", "9223372036854775807"),
     *("9223372036854775808", "0.1234567890123456789012", '""', '"12"', '" 12"', '"12\\n"', '"n/a"', '"true"', '"12\'"'),
-    *('"O\'Neil"', '"\'"', '"{\\"a\\": 1}"', '"[1]"', '"\\u00e9\\ud83d\\ude00"', '"back\\\\slash\\\\"', '"NaN"', '"1d"'),
+    *(
+        '"O\'Neil"',
+        '"\'"',
+        '"{\\"a\\": 1}"',
+        '"[1]"',
+        '"\\u00e9\\ud83d\\ude00"',
+        '"back\\\\slash\\\\"',
+        '"NaN"',
+        '"1d"',
+    ),
     *('"2024-03-10 02:30:00"', '"2024-02-30 00:00:00"', '"2024-05-01 08:00:00.250"', '"2024-05-01T08:00:00"'),
     *("[]", '[1.50, "\\u00e9", {"z": 1e2, "a": null}]', '[ "😀", "\\\\uD83D\\\\uDE00", "a\\/b, \\"c\\"", "7\'" ]', "{}"),
 ]
@@ -78,8 +89,10 @@ def _free_fields(rng: random.Random, is_patch: bool) -> dict[str, str]:
     if not is_patch or rng.random() < 0.15:
         return {**fields, "a": _value(rng, 2)}
     for name in rng.sample(NAMES[:3], rng.randint(0, 2)):
-        deeper = rng.random() < 0.6
-        fields[f"a.{name}.{rng.choice(NAMES[:3])}" if deeper else f"a.{name}"] = rng.choice(SCALARS[:-1]) if deeper else _value(rng, 3)
+        if rng.random() < 0.6:
+            fields[f"a.{name}.{rng.choice(NAMES[:3])}"] = rng.choice(SCALARS[:-1])
+        else:
+            fields[f"a.{name}"] = _value(rng, 3)
     return fields
 
 
@@ -105,7 +118,8 @@ def random_log(seed: int, size: int, ids: dict[str, list[str]]) -> list[dict]:
         collection = rng.choice(sorted(ids))
         op = rng.choices(["c", "r", "u", "patch", "d"], [4, 1, 1, 14, 1])[0]
         is_patch = op == "patch"
-        fields = _declared_fields(rng, collection, is_patch) if collection in SHOP.names else _free_fields(rng, is_patch)
+        is_declared = collection in SHOP.names
+        fields = _declared_fields(rng, collection, is_patch) if is_declared else _free_fields(rng, is_patch)
         made = START + timedelta(days=rng.choice([0, 2, 11]), minutes=30 * rng.randrange(7))
         messages.append(
             message(
@@ -132,8 +146,12 @@ def malformed_messages() -> list[dict]:
         *(valid + " x", valid + "]", valid + valid, f"{valid},{valid}", f"\n {valid}\n", valid.replace("null", "nul")),
         *(valid.replace('"op"', "'op'"), valid.replace("{}", "NaN"), valid.replace('"notes"', '"\\u006frders"')),
     ]
-    documents = ["", " ", "[]", "3", "{", '{"n": 1} {}', "{'n': 1}", '{"n": 01}', '{"n": 1,}', '{"n": "\t"}', ' {"n": 2} ']
-    ids = ['{"$oid": "Ab "}', '"s"', "17", "-3", "12345678901234567890123", "1.5", "1.0", "true", "null", "[1]", '{"n": 1}']
+    documents = [
+        "", " ", "[]", "3", "{", '{"n": 1} {}', "{'n': 1}", '{"n": 01}', '{"n": 1,}', '{"n": "\t"}', ' {"n": 2} '
+    ]
+    ids = [
+        '{"$oid": "Ab "}', '"s"', "17", "-3", "12345678901234567890123", "1.5", "1.0", "true", "null", "[1]", '{"n": 1}'
+    ]
     cases = [
         *({"msg_value": text} for text in envelopes),
         *({part: text, "op": "u"} for text in documents for part in ("after", "patch", "before")),
@@ -141,7 +159,10 @@ def malformed_messages() -> list[dict]:
         *({"op": "d", "key": text} for text in [*ids[1:], "{", None]),
         *({"op": op, "after": "{}", "patch": "{}"} for op in ["c", "r", "u", "d", "C", "t", "", None]),
         *({"op": op, "patch": '{"_id": 5, "_id.x": 1}', "before": '{"_id": "k"}'} for op in ["c", "u"]),
-        *({"collection": name, "after": '{"n": 1}'} for name in ["", None, "Notes", "../up", "_hidden", "007", "a=b c"]),
+        *(
+            {"collection": name, "after": '{"n": 1}'}
+            for name in ["", None, "Notes", "../up", "_hidden", "007", "a=b c"]
+        ),
     ]
     defaults = {"collection": "notes", "op": "c", "key": '"k"', "topic": "test.shop.malformed"}
     return [message(offset, **{**defaults, **case}) for offset, case in enumerate(cases)]
@@ -161,7 +182,17 @@ def _dump_files() -> list[dict]:
     rng = random.Random(5)
     documents = ",\n".join(_object({"_id": "1", **_free_fields(rng, False)}) for _ in range(20))
     contents = [
-        *(None, None, "", "", "[]", "{}", '{"orders": []} x', '{"orders": [{"order_id": 1}', '{"Orders": [{}], "é": 1}'),
+        *(
+            None,
+            None,
+            "",
+            "",
+            "[]",
+            "{}",
+            '{"orders": []} x',
+            '{"orders": [{"order_id": 1}',
+            '{"Orders": [{}], "é": 1}',
+        ),
         '{"orders": {"order_id": 1}, "clients": null, "offices": [null, 1, "{}", [{}], {}, {"office_id": "n/a"}]}',
         *[f'\n{{"products": [{documents}]}}\n'] * 3,
     ]
@@ -181,7 +212,9 @@ def random_catalogs(seed: int, catalog_ids: range) -> tuple[list[dict], list[dic
         for schema_name, tables in schemas.items():
             for table_ord, (role, table) in enumerate(tables, 1):
                 for column_ord, name in enumerate(rng.sample(words, rng.randint(1, 1 if role == "fact" else 4)), 1):
-                    place = {"catalog_id": catalog_id, "schema_name": schema_name, "table_role": role, "table_name": table}
+                    place = {
+                        "catalog_id": catalog_id, "schema_name": schema_name, "table_role": role, "table_name": table
+                    }
                     about = {"column_name": name, "column_ord": column_ord, "data_type": rng.choice(["text", "date"])}
                     columns.append({**place, "table_ord": table_ord, **about})
         for number in range(rng.randint(0, 16)):
@@ -194,18 +227,28 @@ def random_catalogs(seed: int, catalog_ids: range) -> tuple[list[dict], list[dic
 
 def write_awkward_copy(source: Path, target: Path) -> Path:
     """The tables of ``source`` with awkward rows added to each."""
-    names = [*(f"shop_{name}" for name in SHOP.names), "change_messages", "dump_files", "catalog_columns", "catalog_foreign_keys"]
+    landing = [f"shop_{name}" for name in SHOP.names]
+    names = [*landing, "change_messages", "dump_files", "catalog_columns", "catalog_foreign_keys"]
     tables = {name: pq.read_table(source / f"{name}.parquet") for name in names}
     rng = random.Random(1)
     extra = {f"shop_{name}": _landing_rows(rng, tables[f"shop_{name}"].to_pylist()) for name in SHOP.names}
-    managers = {1: "2", 2: "3", 3: "1", 4: "3", 5: "4", 6: "6", 7: " 1", 8: "+1", 9: "01", 10: "1\n", 11: "1.0", 12: "9" * 19}
-    extra["shop_employees"] += [{"doc_id": f"loop-{n}", "employee_id": n, "reports_to": to} for n, to in managers.items()]
+    managers = {
+        1: "2", 2: "3", 3: "1", 4: "3", 5: "4", 6: "6", 7: " 1", 8: "+1", 9: "01", 10: "1\n", 11: "1.0", 12: "9" * 19
+    }
+    extra["shop_employees"] += [
+        {"doc_id": f"loop-{n}", "employee_id": n, "reports_to": to} for n, to in managers.items()
+    ]
 
-    ids = {name: [*tables[f"shop_{name}"]["doc_id"].to_pylist()[:6], *(f"new-{n}" for n in range(6))] for name in SHOP.names}
+    ids = {
+        name: [*tables[f"shop_{name}"]["doc_id"].to_pylist()[:6], *(f"new-{n}" for n in range(6))]
+        for name in SHOP.names
+    }
     free = [dict(m, topic=m["topic"] + ".free") for m in random_log(3, 700, {"notes": [str(n) for n in range(40)]})]
     extra["change_messages"] = [*random_log(2, 1200, ids), *free, *malformed_messages()]
     extra["dump_files"] = _dump_files()
     extra["catalog_columns"], extra["catalog_foreign_keys"] = random_catalogs(4, range(1001, 1041))
     for name, table in tables.items():
-        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(extra[name], table.schema)]), target / f"{name}.parquet")
+        pq.write_table(
+            pa.concat_tables([table, pa.Table.from_pylist(extra[name], table.schema)]), target / f"{name}.parquet"
+        )
     return target

@@ -202,7 +202,9 @@ class Log:
 
     @classmethod
     def of_folder(cls, folder) -> Log:
-        return cls(read_rows(folder, "change_messages"), {name: read_rows(folder, f"shop_{name}") for name in SHOP.names})
+        return cls(
+            read_rows(folder, "change_messages"), {name: read_rows(folder, f"shop_{name}") for name in SHOP.names}
+        )
 
     def usable_only(self) -> Log:
         return Log([change.message for change in self.usable], self.tables)
@@ -279,8 +281,8 @@ class Log:
                 if text is not None:
                     number = float(text) if data_type in ("long", "double") else None
                     time = datetime.fromisoformat(text) if data_type == "timestamp" else None
-                    table, column = self.table_name(collection, path.rpartition(".")[0]), self.column_names[collection, path]
-                    yield collection, doc_id, path, table, column, None if time or number is not None else text, number, time
+                    names = self.table_name(collection, path.rpartition(".")[0]), self.column_names[collection, path]
+                    yield collection, doc_id, path, *names, None if time or number is not None else text, number, time
 
     def order_line_pairs(self):
         """(line, order or None) for the first creation of every order line."""
@@ -295,5 +297,7 @@ class Log:
         for line in firsts.values():
             if line.collection == "orderdetails":
                 candidates = orders[line.typed["order_id"]] if line.source_time else []
-                near = [order for order in candidates if abs(order.source_time - line.source_time) <= timedelta(hours=1)]
+                near = [
+                    order for order in candidates if abs(order.source_time - line.source_time) <= timedelta(hours=1)
+                ]
                 yield from ((line, order) for order in near or [None])

@@ -20,7 +20,8 @@ def arrow_table(rows: list[dict], schema: StructType) -> pa.Table:
 def frame(spark, rows, columns: str) -> DataFrame:
     """Tuples as a table of one partition."""
     schema = StructType.fromDDL(columns)
-    return spark.createDataFrame(arrow_table([dict(zip(schema.names, row)) for row in rows], schema), schema).coalesce(1)
+    table = arrow_table([dict(zip(schema.names, row)) for row in rows], schema)
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 def read_rows(folder, table: str) -> list[dict]:
@@ -45,7 +46,7 @@ def _counted(rows) -> Counter:
 
 def assert_same(actual, expected) -> None:
     actual, expected = _counted(actual), _counted(expected)
-    surplus, missing = (sorted(map(str, difference.elements())) for difference in (actual - expected, expected - actual))
+    surplus, missing = (sorted(map(str, extra.elements())) for extra in (actual - expected, expected - actual))
     report = [f"{len(surplus)} surplus and {len(missing)} missing of {expected.total()} rows"]
     report += [f"surplus {row[:400]}" for row in surplus[:4]] + [f"missing {row[:400]}" for row in missing[:4]]
     assert not surplus and not missing, "\n".join(report)

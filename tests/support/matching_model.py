@@ -9,7 +9,8 @@ class Catalogs:
     def __init__(self, columns: list[dict], foreign_keys: list[dict]):
         self.schemas = defaultdict(lambda: defaultdict(dict))
         for row in sorted(columns, key=lambda row: (row["table_role"] != "fact", row["table_ord"], row["column_ord"])):
-            self.schemas[row["catalog_id"], row["schema_name"]][row["table_name"]][row["column_name"]] = row["data_type"]
+            schema = self.schemas[row["catalog_id"], row["schema_name"]]
+            schema[row["table_name"]][row["column_name"]] = row["data_type"]
         self.sources = {catalog: tables for (catalog, name), tables in self.schemas.items() if name == "landing"}
         self.stars = [star for star in self.schemas if star[1] != "landing"]
         self.parents, self.neighbours = defaultdict(set), defaultdict(set)
@@ -52,7 +53,10 @@ class Catalogs:
                 yield *star, fact, None, "unmatched", None
                 continue
             owners = {**self.owners(star), source: (fact, "fact")}
-            yield from ((*star, target, table, role, self.score(star, target, table)) for table, (target, role) in owners.items())
+            yield from (
+                (*star, target, table, role, self.score(star, target, table))
+                for table, (target, role) in owners.items()
+            )
             fed = {target for target, _ in owners.values()}
             yield from ((*star, dimension, None, "unmatched", None) for dimension in dimensions if dimension not in fed)
 
@@ -69,4 +73,6 @@ class Catalogs:
             levels = {}
             for level in range(len(tables)):
                 levels |= {t: level for t in tables if t not in levels and self.parents[catalog, t] <= levels.keys()}
-            yield from ((catalog, table, levels.get(table), table in self.ancestors(catalog, table)) for table in tables)
+            yield from (
+                (catalog, table, levels.get(table), table in self.ancestors(catalog, table)) for table in tables
+            )

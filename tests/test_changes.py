@@ -84,7 +84,9 @@ def test_quarantine(spark, data_dir, log):
 
 
 def test_merge_outcomes(spark, data_dir, log):
-    outcomes = {"upsert": ("inserted", "replaced"), "patch": ("patch_missed", "patched"), "delete": ("delete_missed", "deleted")}
+    outcomes = {
+        "upsert": ("inserted", "replaced"), "patch": ("patch_missed", "patched"), "delete": ("delete_missed", "deleted")
+    }
     expected = [(*c.id, *c.key, outcomes[c.kind][bool(row)]) for name in SHOP.names for c, row, _ in log.steps(name)]
     assert_same(changes.merge_outcomes(spark, data_dir), expected)
 
@@ -107,7 +109,11 @@ def test_compacted_log_has_the_same_effect_on_any_state(spark, data_dir, log, tm
     start = {change.key: {"kept": True, "a": {"old": Number("1"), "b": {"old": None}}} for change in log.accepted}
 
     def state(of: Log):
-        return [(*key, name, compact(value)) for key, doc in of.documents(start=start).items() for name, value in doc.items()]
+        return [
+            (*key, name, compact(value))
+            for key, doc in of.documents(start=start).items()
+            for name, value in doc.items()
+        ]
 
     assert_same(state(compacted), state(log))
 

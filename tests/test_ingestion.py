@@ -24,7 +24,11 @@ def test_schemaless_ingestion(spark, data_dir, log):
 
 def _schools(log: Log) -> dict:
     documents = log.usable_only().documents(start={("employees", row["doc_id"]): {} for row in log.tables["employees"]})
-    return {doc_id: document.get("school") for (collection, doc_id), document in documents.items() if collection == "employees"}
+    return {
+        doc_id: document.get("school")
+        for (collection, doc_id), document in documents.items()
+        if collection == "employees"
+    }
 
 
 @pytest.mark.parametrize("collection", SHOP.names)
@@ -38,9 +42,13 @@ def test_typed_ingestion(spark, data_dir, log, collection):
 
 def test_schemaless_ingestion_survives_disorder_and_a_crash(spark, log, tmp_path):
     part = Log([c.message for c in log.changes if c.collection in ("notes", "reviews", None)])
-    job = run_shuffled_with_crash(lambda: Ingestion(spark, str(tmp_path / "lake")), part.messages, tmp_path / "in", "reviews")
+    job = run_shuffled_with_crash(
+        lambda: Ingestion(spark, str(tmp_path / "lake")), part.messages, tmp_path / "in", "reviews"
+    )
     assert_same(job.cells(), part.stored_cells())
-    assert_same(job.quarantine.read().select("msg_offset", "reason"), [(c.id[2], c.reason) for c in part.changes if c.reason])
+    assert_same(
+        job.quarantine.read().select("msg_offset", "reason"), [(c.id[2], c.reason) for c in part.changes if c.reason]
+    )
 
 
 def test_typed_ingestion_survives_disorder_and_a_crash(spark, data_dir, log, tmp_path):
@@ -57,8 +65,15 @@ def test_typed_ingestion_survives_disorder_and_a_crash(spark, data_dir, log, tmp
 
 def test_columns_are_added_widened_and_renamed_as_fields_arrive(spark, tmp_path):
     batches = [
-        [message(1, "t", "c", "1", after='{"n": 1.50, "o k": {"x": 1}}'), message(2, "t", "c", "2", after='{"o k": {"x": 2}}')],
-        [message(3, "t", "d", "2"), message(4, "t", "c", "3", after='{"new": true}'), message(5, "t", "d", "1", topic="other")],
+        [
+            message(1, "t", "c", "1", after='{"n": 1.50, "o k": {"x": 1}}'),
+            message(2, "t", "c", "2", after='{"o k": {"x": 2}}'),
+        ],
+        [
+            message(3, "t", "d", "2"),
+            message(4, "t", "c", "3", after='{"new": true}'),
+            message(5, "t", "d", "1", topic="other"),
+        ],
         [message(6, "t", "c", "4", after='{"n": "text", "o_k": 5}')],
     ]
     tables = []
@@ -83,14 +98,17 @@ def test_kafka_is_read_from_the_earliest_offset(spark):
     }
     assert KafkaSource("broker:9092", topic_pattern="shop.*").reader_options(None)["subscribePattern"] == "shop.*"
     records = spark.sql(
-        """SELECT encode('é', 'utf-8') AS key, CAST(NULL AS binary) AS value, 't' AS topic, 2 AS partition, 7L AS offset,
+        """SELECT encode('é', 'utf-8') AS key, CAST(NULL AS binary) AS value, 't' AS topic,
+                  2 AS partition, 7L AS offset,
                   timestamp_micros(1710037800000001) AS timestamp"""
     )
     assert_same(from_kafka_records(records), [("é", None, "t", 2, 7, datetime(2024, 3, 10, 2, 30, 0, 1))])
 
 
 def _lists(content):
-    return {name: entries for name, entries in (content or {}).items() if name in SHOP.names and isinstance(entries, list)}
+    return {
+        name: entries for name, entries in (content or {}).items() if name in SHOP.names and isinstance(entries, list)
+    }
 
 
 def test_load_json_dump(spark, data_dir):

@@ -86,11 +86,15 @@ def test_catalogs_too_large_for_one_row_give_the_same_results(spark):
     paths = match.join_paths.selectExpr(*catalog.TARGET, "source_table", "array_join(path, '/')")
     assert_same(paths, [(*row, "/".join(path)) for row, path in _join_paths(model)])
     assert_same(catalog.table_load_order(columns, keys, small_graph_edges=6), model.load_order())
-    assert_same(catalog.catalog_components(columns, keys, small_graph_edges=6), catalog.catalog_components(columns, keys))
+    assert_same(
+        catalog.catalog_components(columns, keys, small_graph_edges=6), catalog.catalog_components(columns, keys)
+    )
 
 
 def test_similar_tables_are_true_and_nearly_complete(spark, data_dir, model):
-    sets = {(c, t): frozenset(map(str.lower, names)) for c, tables in model.sources.items() for t, names in tables.items()}
+    sets = {
+        (c, t): frozenset(map(str.lower, names)) for c, tables in model.sources.items() for t, names in tables.items()
+    }
 
     def similarity(one, other):
         return len(sets[one] & sets[other]) / len(sets[one] | sets[other]) if one[0] != other[0] else 0
@@ -132,13 +136,17 @@ def test_proposed_joins_are_optional_against_the_direction_of_a_key(spark, data_
         (*row, "inner" if all(b in model.parents[row[0], a] for a, b in zip(path, path[1:])) else "left")
         for row, path in _join_paths(model)
     ]
-    assert_same(matching.propose_star_definition(spark, data_dir).select(*catalog.TARGET, "source_table", "join_type"), expected)
+    assert_same(
+        matching.propose_star_definition(spark, data_dir).select(*catalog.TARGET, "source_table", "join_type"), expected
+    )
 
 
 def test_dimensions_load_from_the_mapping_alone(spark):
     tables = {
         "sale": (["amount", "shop"], [("5", "1")]),
-        "shop": (["shop", "floors", "zone", "year"], [("1", "2", "n", "1"), ("1", "02", "n", "1"), ("2", "many", None, "1")]),
+        "shop": (
+            ["shop", "floors", "zone", "year"], [("1", "2", "n", "1"), ("1", "02", "n", "1"), ("2", "many", None, "1")]
+        ),
         "zone": (["zone", "year", "climate"], [("n", "1", "cold"), ("n", "2", "mild"), (None, "1", "none")]),
         "phone": (["owner", "number"], [("1", "a"), ("1", "b"), ("1", "b")]),
     }
@@ -147,9 +155,15 @@ def test_dimensions_load_from_the_mapping_alone(spark):
         ForeignKey("shop", ["zone", "year"], "zone", ["zone", "year"]),
         ForeignKey("phone", ["owner"], "shop", ["shop"]),
     ]
-    target = TableSchema("dim_shop", {"sk": "int", "shop": "bigint", "floors": "bigint", "climate": "string", "number": "string"})
-    star = Star(TableSchema("fact", {"amount": "double"}), [Dimension(target, "sk", "shop", "shop", "sk")], DIM_TIME, {}, [])
-    schemas = {name: TableSchema(name, dict.fromkeys(columns, "string")).struct for name, (columns, _) in tables.items()}
+    target = TableSchema(
+        "dim_shop", {"sk": "int", "shop": "bigint", "floors": "bigint", "climate": "string", "number": "string"}
+    )
+    star = Star(
+        TableSchema("fact", {"amount": "double"}), [Dimension(target, "sk", "shop", "shop", "sk")], DIM_TIME, {}, []
+    )
+    schemas = {
+        name: TableSchema(name, dict.fromkeys(columns, "string")).struct for name, (columns, _) in tables.items()
+    }
     rows = [(1, name, dict(zip(columns, row))) for name, (columns, stored) in tables.items() for row in stored]
     loaded = load_matched_dimensions(
         spark.createDataFrame(rows, "catalog_id bigint, table_name string, row map<string, string>"),

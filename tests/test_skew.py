@@ -96,6 +96,8 @@ def test_an_ordered_scan_equals_a_window_without_gathering_the_hot_key(spark):
 
 
 def test_a_hot_documents_writes_are_reduced_before_the_shuffle(spark, capsys):
-    columns = ["'c' AS collection", f"string({HOT_KEY}) AS doc_id", "'stock' AS target", "id AS position", "id AS value"]
+    columns = [
+        "'c' AS collection", f"string({HOT_KEY}) AS doc_id", "'stock' AS target", "id AS position", "id AS value"
+    ]
     plan = _final_plan(latest_writes(_table(spark, *columns)), capsys)
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_max")

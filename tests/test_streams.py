@@ -33,7 +33,9 @@ def test_routing(spark, data_dir, log, tmp_path):
         for group, found in _grouped(log.accepted, lambda change: (change.collection, *change.id[:2]))
     ]
     assert_same(streams.route_change_stream(spark, data_dir), expected)
-    job = run_shuffled_with_crash(lambda: RouteByCollection(spark, str(tmp_path)), log.messages, tmp_path / "in", "rejects")
+    job = run_shuffled_with_crash(
+        lambda: RouteByCollection(spark, str(tmp_path)), log.messages, tmp_path / "in", "rejects"
+    )
     assert_same(partition_volumes(job.changes.read()), expected)
     assert job.rejects.read().count() == len(log.changes) - len(log.accepted)
     assert (tmp_path / "changes" / "collection=orders").is_dir()
@@ -43,7 +45,9 @@ def test_change_rates(spark, data_dir, log, tmp_path):
     timed = [change for change in log.accepted if change.source_time]
     expected = [
         (*group, *_kinds(found), sum(c.lag_ms > 600_000 for c in found), max(c.lag_ms for c in found))
-        for group, found in _grouped(timed, lambda c: (c.collection, c.source_time.replace(minute=0, second=0, microsecond=0)))
+        for group, found in _grouped(
+            timed, lambda c: (c.collection, c.source_time.replace(minute=0, second=0, microsecond=0))
+        )
     ]
     assert_same(streams.stream_change_rates(spark, data_dir), expected)
     job = run_shuffled_with_crash(lambda: ChangeRates(spark, str(tmp_path)), log.messages, tmp_path / "in", "seen")
@@ -78,7 +82,8 @@ def test_new_facts(spark, data_dir, log, duck, tmp_path):
         return {row[key]: row[value] for row in rows if row[key] is not None}
 
     def keys(name):
-        lowest = f"SELECT {name}_id, min(sk_{name}) FROM ({statement(f'dim_{name}')}) WHERE {name}_id IS NOT NULL GROUP BY 1"
+        dimension = statement(f"dim_{name}")
+        lowest = f"SELECT {name}_id, min(sk_{name}) FROM ({dimension}) WHERE {name}_id IS NOT NULL GROUP BY 1"
         return dict(duck.sql(lowest).fetchall())
 
     reps = by_lowest_doc("clients", "client_id", "sales_rep_employee_id")
@@ -93,7 +98,9 @@ def test_new_facts(spark, data_dir, log, duck, tmp_path):
 
     data, warehouse = ShopData(spark, data_dir), Warehouse(spark, str(tmp_path / "warehouse"), SALES_STAR)
     warehouse.build_dimensions(data, SHOP.foreign_keys, SALES_MAPPING)
-    job = run_shuffled_with_crash(lambda: jobs.NewFacts(warehouse, data, str(tmp_path)), log.messages, tmp_path / "in", "facts")
+    job = run_shuffled_with_crash(
+        lambda: jobs.NewFacts(warehouse, data, str(tmp_path)), log.messages, tmp_path / "in", "facts"
+    )
     assert_same(jobs.flat_order_lines(job.pairs.read()), _order_lines(log))
     assert_same(job.facts.read().drop("client_id", "product_id"), [row for row in expected if row[-1]])
     assert_same(job.rejects.read().drop("client_id", "product_id"), [row for row in expected if not row[-1]])
@@ -109,7 +116,9 @@ def test_product_totals(spark, data_dir, log, tmp_path):
     ]
     assert_same(streams.stream_product_totals(spark, data_dir), expected)
     stored = ShopData(spark, data_dir)["orderdetails"]
-    job = run_shuffled_with_crash(lambda: jobs.product_totals(stored, str(tmp_path)), log.messages, tmp_path / "in", "net_changes")
+    job = run_shuffled_with_crash(
+        lambda: jobs.product_totals(stored, str(tmp_path)), log.messages, tmp_path / "in", "net_changes"
+    )
     assert_same(job.totals.read().selectExpr("product_id", "rows", "units", "CAST(revenue AS double)"), expected)
 
 
@@ -121,6 +130,8 @@ def test_stock_alerts(spark, data_dir, log, tmp_path):
     ]
     assert_same(streams.stream_stock_alerts(spark, data_dir), expected)
     stored = ShopData(spark, data_dir)["products"]
-    job = run_shuffled_with_crash(lambda: jobs.stock_alerts(stored, str(tmp_path)), log.messages, tmp_path / "in", "alerts")
+    job = run_shuffled_with_crash(
+        lambda: jobs.stock_alerts(stored, str(tmp_path)), log.messages, tmp_path / "in", "alerts"
+    )
     alerts = job.alerts.read().select("topic", "partition_id", "msg_offset", "before.stock", "after.stock")
     assert_same(alerts, [row[:3] + row[-2:] for row in expected])

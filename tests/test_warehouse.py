@@ -95,7 +95,9 @@ def test_a_refreshed_extract_equals_a_new_one_and_is_not_refreshed_twice(spark,
     assert_same(extract.read().select(*expected.columns), expected.fetchall())
 
 
-@pytest.mark.parametrize("kinds", [k for k in product(["left", "inner"], repeat=4) if k.count("inner") < 2], ids="-".join)
+@pytest.mark.parametrize(
+    "kinds", [k for k in product(["left", "inner"], repeat=4) if k.count("inner") < 2], ids="-".join
+)
 def test_joins_mean_what_they_would_in_their_written_order(spark, data_dir, duck, kinds):
     star = replace(SALES_STAR, joins=dict(zip(SALES_STAR.joins, kinds)))
     expected = duck.sql(f"""
@@ -139,7 +141,8 @@ def test_a_retry_that_fails_midway_loads_each_row_once_and_keeps_all_keys(spark,
 def test_a_stopped_backfill_resumes_and_a_month_reloads_alone(spark, tmp_path):
     tables = small_shop(spark)
     warehouse = _load(spark, tmp_path, tables)
-    keyed, monthly = warehouse.keyed_extract(tables, SHOP.foreign_keys, SALES_MAPPING), incremental.MonthlyFacts(warehouse)
+    keyed = warehouse.keyed_extract(tables, SHOP.foreign_keys, SALES_MAPPING)
+    monthly = incremental.MonthlyFacts(warehouse)
     december, january = date(2022, 12, 1), date(2023, 1, 1)
     with failing_commit("facts_by_month", after=1), pytest.raises(OSError):
         monthly.backfill(keyed, december, january, months_per_commit=1)
