@@ -14,9 +14,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import SourceModel, Star, StarMapping
+from starloom.operators.frames import no_rows
 from starloom.operators.warehouse.calendar import covering_range
 from starloom.plans import end_to_end, incremental, landing, matching, warehouse
 from starloom.session import build_session
+from starloom.shop import streams
 from starloom.shop.model import SALES_STAR, SHOP
 from starloom.sources.catalogs import InformationSchema
 from starloom.sources.database import Database
@@ -24,12 +26,24 @@ from starloom.sources.lake import Lake
 from starloom.sources.messages import FileSource, KafkaSource, MessageSource, read_change_log
 from starloom.sources.tables import Table, scan_table
 from starloom.streaming import ingestion
-from starloom.streaming.log_upkeep import RouteByCollection
+from starloom.streaming.job import StreamJob
+from starloom.streaming.log_upkeep import ChangeRates, DropResends, RouteByCollection
 
 _LOCATION = "a lake, a JDBC URL, or a Parquet path with {} in place of the table's name"
+_VIEWS: dict[str, Callable[[Run, str], StreamJob]] = {
+    "routed": lambda run, path: RouteByCollection(run.spark, path),
+    "change-rates": lambda run, path: ChangeRates(run.spark, path),
+    "without-resends": lambda run, path: DropResends(run.spark, path),
+    "order-lines": lambda run, path: streams.OrderLines(run.spark, path),
+    "product-totals": lambda run, path: streams.product_totals(run.snapshot("orderdetails"), path),
+    "stock-alerts": lambda run, path: streams.stock_alerts(run.snapshot("products"), path, run.options.threshold),
+}
 _ARGUMENTS = {
+    "view": {"choices": list(_VIEWS)},
+    "--threshold": {"type": int, "default": 10, "help": "the stock below which an alert is raised"},
     "--source": {"required": True, "help": "kafka://HOST:PORT[,HOST:PORT], or a folder of Parquet files of messages"},
     "--topics": {"nargs": "+", "help": "the topics to read; a folder is read whole without them"},
+    "--per-batch": {"type": int, "help": "the most Kafka messages, or files, in one micro-batch"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '1 minute'; otherwise stop once caught up"},
     "--collections": {"nargs": "+", "help": "by default all declared collections"},
     "--snapshots": {"help": f"the rows that precede the stream: {_LOCATION}"},
@@ -55,6 +69,7 @@ _ARGUMENTS = {
     "--data": {"required": True, "help": "a folder of shop data"},
     "--output": {"help": "a new folder for the result; otherwise its first rows are shown"},
 }
+_STREAM = ["--source", "--topics", "--per-batch", "--destination"]
 _COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[str]]] = {}
 
 
@@ -72,9 +87,11 @@ class Run:
 
     @cached_property
     def source(self) -> MessageSource:
-        location = self.options.source
-        servers = location.removeprefix("kafka://")
-        return FileSource(location) if servers == location else KafkaSource(servers)
+        location, limit = self.options.source, self.options.per_batch
+        if not location.startswith("kafka://"):
+            return FileSource(location, limit)
+        options = {"maxOffsetsPerTrigger": str(limit)} if limit else {}
+        return KafkaSource(location.removeprefix("kafka://"), options=options)
 
     @cached_property
     def landing(self) -> dict[str, DataFrame]:
@@ -101,6 +118,12 @@ class Run:
             return {name: scan_table(self.spark, location.replace("{}", name)) for name in names}
         return {name: Lake(self.spark, location).table(name).read() for name in names}
 
+    def snapshot(self, name: str) -> DataFrame:
+        """The rows of a collection that precede the stream, if any were named."""
+        if self.options.snapshots is None:
+            return no_rows(self.spark, self.model.table(name).landing_struct)
+        return self.tables_at(self.options.snapshots, [name])[name]
+
     def catalog_at(self, location: str, introspect: Callable[[InformationSchema], DataFrame]) -> DataFrame:
         if location.startswith("jdbc:"):
             return introspect(InformationSchema(self.spark, Database.configured(self.spark, location)))
@@ -115,13 +138,13 @@ def _command(*arguments: str) -> Callable:
     return register
 
 
-@_command("--source", "--topics", "--destination", "--every")
+@_command(*_STREAM, "--every")
 def ingest(run: Run) -> None:
     """Keep a table per collection and per nested object current, with no declared schema."""
     ingestion.ingest_stream(run.spark, run.source, run.options.topics, run.options.destination, run.options.every)
 
 
-@_command("--source", "--topics", "--destination", "--collections", "--snapshots", "--every")
+@_command(*_STREAM, "--collections", "--snapshots", "--every")
 def ingest_declared(run: Run) -> None:
     """Keep the tables of declared collections current, quarantining changes that do not fit them."""
     options = run.options
@@ -132,10 +155,17 @@ def ingest_declared(run: Run) -> None:
     )
 
 
-@_command("--source", "--topics", "--destination", "--every")
-def route(run: Run) -> None:
-    """File each decoded change under its collection."""
-    RouteByCollection(run.spark, run.options.destination).run(run.source, run.options.topics, run.options.every)
+@_command("view", *_STREAM, "--snapshots", "--threshold", "--every")
+def follow(run: Run) -> None:
+    """Keep a view of the change stream current."""
+    _VIEWS[run.options.view](run, run.options.destination).run(run.source, run.options.topics, run.options.every)
+
+
+@_command(*_STREAM, "--landing", "--warehouse", "--every")
+def follow_sales(run: Run) -> None:
+    """Store the shop's new sales between daily builds, with the keys of the stored dimensions."""
+    job = streams.NewFacts(run.warehouse, run.landing, run.options.destination)
+    job.run(run.source, run.options.topics, run.options.every)
 
 
 @_command("--log", "--destination")
@@ -167,7 +197,7 @@ def build_warehouse(run: Run) -> None:
     warehouse.build_warehouse(run.landing, run.model.foreign_keys, run.star, options.warehouse, options.at_least)
 
 
-@_command("--source", "--topics", "--destination", "--snapshots", "--at-least")
+@_command(*_STREAM, "--snapshots", "--at-least")
 def changes_to_warehouse(run: Run) -> None:
     """Catch the landing tables up with the stream, then do the daily run on them."""
     options = run.options

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from starloom.operators.frames import named, with_columns
 from starloom.operators.matching.catalog import STAR, TARGET, source_columns
 from starloom.operators.matching.stars import overlaps
+from starloom.operators.skew import shuffle_tasks
 
 IS_SURROGATE = "startswith(column_name, 'sk_')"
 
@@ -38,7 +39,9 @@ def _close_names(wanted: DataFrame, offered: DataFrame, max_distance: int) -> Da
     Cut into one piece more than there are edits, an offered name keeps a piece intact, and that piece moves by no more
     places than the edits on either side of it allow (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011).
     """
-    pieces = max_distance + 1
+    # Names are few bytes but much work, so their tasks must not be coalesced.
+    wanted, offered = (names.repartition(shuffle_tasks(names), *names.columns) for names in (wanted, offered))
+    wanted, offered, pieces = wanted.distinct(), offered.distinct(), max_distance + 1
     start = f"CAST(size * piece div {pieces} AS int)"
     width = f"CAST(size * (piece + 1) div {pieces} AS int) - {start}"
     each_piece = f"explode(sequence(0, {max_distance})) AS piece"
@@ -54,7 +57,7 @@ def _close_names(wanted: DataFrame, offered: DataFrame, max_distance: int) -> Da
         .selectExpr("*", f"substring(wanted, {start} + shift + 1, {width}) AS text")
     )
     return (
-        probes.join(index, ["catalog_id", "size", "piece", "text"])
+        probes.join(index.hint("merge"), ["catalog_id", "size", "piece", "text"])
         .selectExpr("catalog_id", "wanted", "offered", "levenshtein(wanted, offered) AS distance")
         .where(f"distance <= {max_distance}")
         .distinct()
@@ -81,11 +84,7 @@ def suggest_column_matches(columns: DataFrame, max_distance: int = 2) -> DataFra
         "table_ord",
         "column_ord",
     )
-    close = _close_names(
-        missing.select("catalog_id", "wanted").distinct(),
-        offers.select("catalog_id", "offered").distinct(),
-        max_distance,
-    )
+    close = _close_names(missing.select("catalog_id", "wanted"), offers.select("catalog_id", "offered"), max_distance)
     scores = overlaps(columns).select(*TARGET, "source_table", "score")
     nearest = "min(struct(distance, -coalesce(score, 0), table_ord, column_ord, source_table, source_column))"
     return (

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from starloom.functions.expressions import quoted
 from starloom.model import ForeignKey, Star, StarMapping
 from starloom.operators.frames import named, union_all
-from starloom.operators.skew import forget_partitioning, join_nulls_equal
+from starloom.operators.key_filter import KeyFilter
+from starloom.operators.skew import forget_partitioning
 from starloom.operators.warehouse.keys import lookup_surrogate_key
 from starloom.runtime import materialize
 
@@ -143,7 +144,6 @@ def extract_differences(
         suspects[step.to].append(tables[step.to].join(suspect_keys(step.table, own, earlier), earlier, "left_semi"))
 
     scope = [column for column, _ in steps[0].pairs]
-    keys = materialize(suspect_keys(mapping.fact_source, scope, scope))
-    affected = join_nulls_equal(tables[mapping.fact_source], keys, scope, "left_semi")
-    fresh = extract_fact({**tables, mapping.fact_source: affected}, star, mapping, foreign_keys)
-    return copy_differences(join_nulls_equal(stored, keys, scope, "left_semi"), fresh)
+    affected = KeyFilter(materialize(suspect_keys(mapping.fact_source, scope, scope)), scope)
+    narrowed = {**tables, mapping.fact_source: affected(tables[mapping.fact_source])}
+    return copy_differences(affected(stored), extract_fact(narrowed, star, mapping, foreign_keys))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from starloom.operators.frames import conform_to_target, no_rows
 
@@ -44,23 +44,28 @@ class Database:
         Each partition is one transaction, so a task that fails while writing leaves nothing behind. Only a task that
         is lost between its commit and its report adds its rows twice; a primary key on the table reveals that.
         """
-        conformed = conform_to_target(rows, self.scan(rows.sparkSession, table).schema)
+        conformed = conform_to_target(rows, self._read(rows.sparkSession, table).schema)
         options = {"numPartitions": str(self.max_connections), **self._options}
         conformed.write.jdbc(self.url, table, mode="append", properties=options)
 
     def scan(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
-        """Read a table or a parenthesised query.
+        """Read a table or a parenthesised query over several connections.
 
-        ``split_by`` is a numeric column, spelled as the database's SQL needs it. Its range is divided among the
-        connections; the outer slices are open-ended and the first takes the nulls, so every row is read once.
+        The range of ``split_by``, by default the first numeric column, is divided among them. The outer slices are
+        open-ended and the first takes the nulls, so every row is read once.
         """
-        predicates = None
-        if split_by:
-            bounds = f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {table}) bounds"
-            low, high = self.scan(spark, bounds).first()
-            if low != high:
-                predicates = _slices(split_by, low, high, self.max_connections)
-        return spark.read.jdbc(self.url, table, predicates=predicates, properties=self._options)
+        whole = self._read(spark, table)
+        numeric = (column.name for column in whole.schema if isinstance(column.dataType, NumericType))
+        split_by = split_by or next(numeric, None)
+        if split_by is None:
+            return whole
+        column = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(split_by)
+        bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) bounds"
+        low, high = self._read(spark, bounds).first()
+        return whole if low == high else self._read(spark, table, _slices(column, low, high, self.max_connections))
+
+    def _read(self, spark: SparkSession, table: str, slices: list[str] | None = None) -> DataFrame:
+        return spark.read.jdbc(self.url, table, predicates=slices, properties=self._options)
 
 
 def _slices(column: str, low: float, high: float, count: int) -> list[str] | None:

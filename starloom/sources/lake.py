@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from urllib.parse import quote
 
@@ -63,39 +63,56 @@ class Lake:
         wanted = {column.name: column for column in layout.struct}
         return any(wanted.get(column.name) != column for column in table.schema)
 
-    def write(
+    def replace(
+        self, flat_rows: DataFrame, layouts: Sequence[LandingTable], staging: Staging, tag: str | None = None
+    ) -> None:
+        """Replace all tables of the layouts' collections by the flat rows."""
+
+        def write(layout: LandingTable, rows: DataFrame) -> None:
+            self.stored(layout).replace(rows, tag, layout.struct)
+
+        for collection in {layout.collection for layout in layouts}:
+            self._empty_abandoned_tables(collection, layouts)
+        self._write_each(flat_rows, layouts, staging, write)
+
+    def merge(
+        self, flat_rows: DataFrame, layouts: Sequence[LandingTable], touched: DataFrame, staging: Staging, tag: str
+    ) -> None:
+        """Let the flat rows take the place of all that is stored for the ``touched`` documents.
+
+        So deleted documents and replaced objects leave nothing behind, in any table.
+        """
+
+        def write(layout: LandingTable, rows: DataFrame) -> None:
+            if self.stored(layout).is_empty:
+                self.stored(layout).replace(rows, tag, layout.struct)
+            else:
+                covered = touched.where(f"collection = {literal(layout.collection)}")
+                self.ensure(layout).merge(rows, ["doc_id"], covered, tag)
+
+        self._write_each(flat_rows, layouts, staging, write)
+
+    def _write_each(
         self,
         flat_rows: DataFrame,
         layouts: Sequence[LandingTable],
         staging: Staging,
-        *,
-        complete: Collection[str],
-        touched: DataFrame | None = None,
-        tag: str | None = None,
+        write: Callable[[LandingTable, DataFrame], None],
     ) -> None:
-        """Store flat rows in their tables. They are computed once and split by table, so each write reads only its own.
-
-        Tables of ``complete`` collections are replaced. In the others, the rows take the place of everything that
-        is stored for the ``touched`` documents, so deleted documents and objects leave nothing behind.
-        """
+        """Compute the flat rows once and split them by table, so that each write reads only its own."""
         numbers: dict[str, dict[str, int]] = {}
         for number, layout in enumerate(layouts):
             numbers.setdefault(layout.collection, {})["" if layout.path is None else f".{layout.path}"] = number
         number_of = constant(numbers, "map<string, map<string, int>>") + "[collection][concat_ws('.', '', path)]"
         split = staging.keep(flat_rows.selectExpr("doc_id", "texts", f"{number_of} AS number"), partition_by="number")
 
-        def write(number: int, layout: LandingTable) -> None:
-            rows = layout.typed_rows(split.where(f"number = {number}"))
-            if layout.collection in complete or self.stored(layout).is_empty:
-                self.stored(layout).replace(rows, tag, layout.struct)
-            else:
-                covered = touched.where(f"collection = {literal(layout.collection)}")
-                self.ensure(layout).merge(rows, ["doc_id"], covered, tag)
+        def write_one(number: int, layout: LandingTable) -> None:
+            write(layout, layout.typed_rows(split.where(f"number = {number}")))
 
-        # Done first, because nothing shows any more that a table has moved once its parent has been rewritten.
-        for collection in complete:
-            self._empty_abandoned_tables(collection, layouts)
-        concurrently(self.spark, [partial(write, number, layout) for number, layout in enumerate(layouts)])
+        # An outdated table is what calls for a rebuild, so it stays outdated until all the others are complete.
+        outdated = {number for number, layout in enumerate(layouts) if self.needs_rewrite(layout)}
+        for wave in (set(range(len(layouts))) - outdated, outdated):
+            concurrently(self.spark, [partial(write_one, number, layouts[number]) for number in wave])
 
     def _empty_abandoned_tables(self, collection: str, layouts: Sequence[LandingTable]) -> None:
         """A new field can take the name of an older one, whose child table then moves to another name."""

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from starloom.functions.expressions import quoted
 from starloom.operators.frames import conform_to_target, named, no_rows
+from starloom.operators.key_filter import KeyFilter
 from starloom.operators.skew import join_nulls_equal
 from starloom.sources.commits import Commits
 from starloom.sources.files import FileSystem
@@ -94,6 +95,11 @@ class Table:
         state = self._existing(version)
         return _without_removals(self._latest_rows(state.schema, state.writes))
 
+    def read_matching(self, wanted: KeyFilter) -> DataFrame:
+        """The rows with some keys. They are picked out first, so that only they are compared with later merges."""
+        state = self._existing()
+        return wanted.confirm(_without_removals(self._latest_rows(state.schema, state.writes, wanted)))
+
     def last_written(self) -> DataFrame:
         """The rows that the latest write stored."""
         state = self._existing()
@@ -185,12 +191,18 @@ class Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, writes))
 
-    def _latest_rows(self, schema: T.StructType, writes: Sequence[_Write]) -> DataFrame:
+    def _latest_rows(
+        self, schema: T.StructType, writes: Sequence[_Write], wanted: KeyFilter | None = None
+    ) -> DataFrame:
         """Rows and removals that no later merge covers. Only the merged keys are aggregated, not the table."""
         rows, key = self._scan(schema, writes), _merge_key(writes)
+        if wanted:
+            rows = wanted.thin_out(rows)
         if not key:
             return rows
         merges = self._scan(schema, [write for write in writes if write.key])
+        if wanted and set(wanted.keys) <= set(key):
+            merges = wanted.thin_out(merges)
         latest = merges.groupBy(*map(quoted, key)).agg(*named(**{"last-merge": f"max({quoted(WRITE_ID)})"}))
         current = f"`last-merge` IS NULL OR {quoted(WRITE_ID)} >= `last-merge`"
         return join_nulls_equal(rows, latest, key, "left").where(current).drop("last-merge")

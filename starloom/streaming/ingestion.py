@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +24,11 @@ from starloom.operators.documents.layout import LandingTable, declared_table, pl
 from starloom.operators.documents.naming import sanitize_fields
 from starloom.operators.documents.nesting import split_documents
 from starloom.operators.frames import no_rows, union_all, with_columns
+from starloom.operators.key_filter import KeyFilter
 from starloom.runtime import Staging, concurrently
 from starloom.sources.lake import Lake
 from starloom.sources.messages import MessageSource
+from starloom.sources.tables import Table
 from starloom.streaming.job import StreamJob
 
 
@@ -86,13 +88,15 @@ class Ingestion(StreamJob):
     def process(self, messages: DataFrame, tag: str, staging: Staging) -> None:
         changes, batch = staging.measure(
             self._checked_changes(messages),
+            accepted="count_if(reason IS NULL)",
             collections="to_json(collect_set(if(reason IS NULL, collection, NULL)))",
             has_dotted_patches="bool_or(is_dotted_patch)",
         )
         accepted, arrived = changes.where("reason IS NULL"), json.loads(batch["collections"])
+        ids = KeyFilter(accepted, ["doc_id"], batch["accepted"])
         steps = [
             lambda: self._evolve(accepted, arrived, tag),
-            lambda: self._remember(accepted, tag),
+            lambda: self._remember(accepted, arrived, ids, tag),
             lambda: self.quarantine.merge(quarantine_changes(changes), MESSAGE_ID, tag=tag),
         ]
         if batch["has_dotted_patches"]:
@@ -100,13 +104,12 @@ class Ingestion(StreamJob):
             steps.append(lambda: self._touches.append(touches.hint("rebalance"), tag))
         layouts, touched, *_ = concurrently(self.spark, steps)
 
-        latest, rebuilt = touched, sorted({layout.collection for layout in layouts if self.lake.needs_rewrite(layout)})
+        rebuilt = sorted({layout.collection for layout in layouts if self.lake.needs_rewrite(layout)})
         if rebuilt:
-            latest = touched.where(f"NOT {in_collections(rebuilt)}").unionByName(self._whole_collections(rebuilt))
-        documents = assemble_documents(latest, self._touches.read() if self._touches.exists else None)
-        changed = [layout for layout in layouts if layout.collection in {*arrived, *rebuilt}]
-        rows = split_documents(documents.where("net_kind = 'upsert'"))
-        self.lake.write(rows, changed, staging, complete=rebuilt, touched=touched, tag=tag)
+            self._rebuild(rebuilt, [layout for layout in layouts if layout.collection in rebuilt], tag, staging)
+        if merged := [layout for layout in layouts if layout.collection in set(arrived) - set(rebuilt)]:
+            rows = _flat_rows(touched, self._touches.read_matching(ids) if self._touches.exists else None)
+            self.lake.merge(rows, merged, touched, staging, tag)
 
     def _checked_changes(self, messages: DataFrame) -> DataFrame:
         wanted = f"collection IS NULL OR {in_collections(self.collections)}" if self.collections else None
@@ -122,22 +125,31 @@ class Ingestion(StreamJob):
         fields = sanitize_fields(widen_schema(known.read(), cells) if known.exists else infer_schema(cells))
         return plan_tables(known.replace(fields, tag).read(), self.schemas, collections)
 
-    def _earlier_writes(self) -> list[DataFrame]:
+    def _earlier_writes(self, collections: Sequence[str], read: Callable[[Table], DataFrame]) -> list[DataFrame]:
         """The state, and the declared tables' rows for documents that the stream has not replaced yet."""
-        earlier = [self._writes.read()] if self._writes.exists else []
-        filled = [schema for schema in self.schemas if not self.lake.table(schema.name).is_empty]
-        return earlier + [stored_writes(self.lake.table(schema.name).read(), schema) for schema in filled]
-
-    def _remember(self, accepted: DataFrame, tag: str) -> DataFrame:
-        """Fold the batch into the state, and return all latest writes of the documents that it touches."""
-        writes = field_writes(accepted)
-        if earlier := self._earlier_writes():
-            touched = accepted.select(*DOCUMENT_ID).distinct()
-            writes = writes.unionByName(union_all(earlier).join(touched, DOCUMENT_ID, "left_semi"))
-        return self._writes.merge(latest_writes(writes), DOCUMENT_ID, tag=tag).last_written()
-
-    def _whole_collections(self, collections: Sequence[str]) -> DataFrame:
-        return latest_writes(union_all(self._earlier_writes()).where(in_collections(collections)))
+        earlier = [
+            stored_writes(read(self.lake.table(schema.name)), schema)
+            for schema in self.schemas
+            if schema.name in collections and not self.lake.table(schema.name).is_empty
+        ]
+        if collections and self._writes.exists:
+            earlier.append(read(self._writes).where(in_collections(collections)))
+        return earlier
+
+    def _remember(self, accepted: DataFrame, collections: Sequence[str], ids: KeyFilter, tag: str) -> DataFrame:
+        """Fold the batch into the state, and return all latest writes of the documents with its ``ids``."""
+        earlier = self._earlier_writes(collections, lambda table: table.read_matching(ids))
+        latest = latest_writes(union_all([field_writes(accepted), *earlier]))
+        return self._writes.merge(latest, DOCUMENT_ID, tag=tag).last_written()
+
+    def _rebuild(self, collections: Sequence[str], layouts: Sequence[LandingTable], tag: str, staging: Staging) -> None:
+        latest = latest_writes(union_all(self._earlier_writes(collections, Table.read)))
+        touches = self._touches.read().where(in_collections(collections)) if self._touches.exists else None
+        self.lake.replace(_flat_rows(latest, touches), layouts, staging, tag)
+
+
+def _flat_rows(latest: DataFrame, touches: DataFrame | None) -> DataFrame:
+    return split_documents(assemble_documents(latest, touches).where("net_kind = 'upsert'"))
 
 
 def ingest_stream(

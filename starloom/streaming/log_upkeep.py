@@ -8,6 +8,7 @@ from starloom.operators.changes.decoding import MESSAGE_ID, accepted_changes, di
 from starloom.operators.changes.monitoring import combine_rates, hourly_rates
 from starloom.operators.changes.typed import quarantine_changes, without_accepted_text
 from starloom.operators.frames import named, with_columns
+from starloom.operators.key_filter import KeyFilter
 from starloom.runtime import Staging, concurrently
 from starloom.sources.partitioned import PartitionedLog
 from starloom.streaming.job import StreamJob, unseen
@@ -65,7 +66,7 @@ class DropResends(StreamJob):
         )
         if self.kept.exists and not self.kept.has(tag):
             sets = staging.keep(sets)
-            sets = sets.unionByName(self.kept.read().join(sets.select("digest").distinct(), "digest", "left_semi"))
+            sets = sets.unionByName(self.kept.read_matching(KeyFilter(sets, ["digest"])))
         first = f"min(struct({', '.join(self._MESSAGE)}))"
         combined = sets.groupBy("digest").agg(*named(first=first, copies="sum(copies)", last_offset="max(last_offset)"))
         # Messages count as seen only once they have been counted.

@@ -13,6 +13,7 @@ from starloom.model import TableSchema
 from starloom.operators.changes.decoding import POSITION, in_collections, prepare_messages
 from starloom.operators.changes.typed import typed_value, usable_changes
 from starloom.operators.frames import named, union_all
+from starloom.operators.key_filter import KeyFilter
 from starloom.runtime import Staging
 from starloom.streaming.job import StreamJob
 
@@ -73,15 +74,14 @@ class PairCreations(StreamJob):
     def _affected(self, children: DataFrame, parents: DataFrame, staging: Staging) -> tuple[DataFrame, DataFrame]:
         """All stored creations of the children whose pairs may change, and of the parents that they may pair with."""
 
-        def sharing(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-            return rows.join(others.select(column).distinct(), column, "left_semi")
+        def stored(side: str, column: str, among: DataFrame) -> DataFrame:
+            wanted = KeyFilter(among.where(f"{column} IS NOT NULL"), [column])
+            return staging.keep(self._creations.read_matching(wanted).where(f"{side} IS NOT NULL"))
 
-        stored = self._creations.read()
-        all_children, all_parents = stored.where("child IS NOT NULL"), stored.where("parent IS NOT NULL")
         # A parent's earlier creation can replace a later one with another key, so all its keys count.
-        waiting = sharing(all_children, sharing(all_parents, parents, "doc_id"), "key")
-        affected = staging.keep(sharing(all_children, union_all([children, waiting]), "doc_id"))
-        return affected, sharing(all_parents, sharing(all_parents, affected, "key"), "doc_id")
+        waiting = stored("child", "key", among=stored("parent", "doc_id", among=parents))
+        affected = stored("child", "doc_id", among=union_all([children, waiting]))
+        return affected, stored("parent", "doc_id", among=stored("parent", "key", among=affected))
 
     @staticmethod
     def _first(creations: DataFrame, side: str) -> DataFrame:

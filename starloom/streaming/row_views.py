@@ -12,7 +12,8 @@ from starloom.operators.changes.decoding import MESSAGE_ID, prepare_messages
 from starloom.operators.changes.history import MESSAGE_COLUMNS, row_versions
 from starloom.operators.changes.typed import apply_net_changes, net_changes, row_changes, usable_changes
 from starloom.operators.frames import named
-from starloom.operators.skew import join_nulls_equal, lookup
+from starloom.operators.key_filter import KeyFilter
+from starloom.operators.skew import lookup
 from starloom.runtime import Staging
 from starloom.streaming.job import StreamJob
 
@@ -69,21 +70,20 @@ class RunningTotals(_RowView):
 
     def process(self, messages: DataFrame, tag: str, staging: Staging) -> None:
         changes = staging.keep(self._row_changes(messages))
-        touched = changes.select("doc_id").distinct()
-        stored = self.snapshot.join(touched, "doc_id", "left_semi")
-        earlier = self._net.read().join(touched, "doc_id", "left_semi") if self._net.exists else None
+        touched = KeyFilter(changes, ["doc_id"])
+        earlier = staging.keep(self._net.read_matching(touched)) if self._net.exists else None
         net = staging.keep(net_changes(changes, self.columns, earlier))
 
         # The totals are committed before the state that they were computed from is replaced.
         if not self.totals.exists:
             self.totals.replace(self._added_up(self._contributions(apply_net_changes(self.snapshot, net), "+")), tag)
         elif not self.totals.has(tag):
+            stored = staging.keep(touched(self.snapshot))
             old = self._contributions(stored if earlier is None else apply_net_changes(stored, earlier), "-")
             new = self._contributions(apply_net_changes(stored, net), "+")
             deltas = staging.keep(self._added_up(old.unionByName(new)))
-            groups = deltas.select(quoted(self.group))
-            current = join_nulls_equal(self.totals.read(), groups, [self.group], "left_semi")
-            self.totals.merge(self._added_up(current.unionByName(deltas)).where("rows > 0"), [self.group], groups, tag)
+            current = self.totals.read_matching(KeyFilter(deltas, [self.group]))
+            self.totals.merge(self._added_up(current.unionByName(deltas)).where("rows > 0"), [self.group], deltas, tag)
         self._net.merge(net, ["doc_id"], tag=tag)
 
 
@@ -114,10 +114,11 @@ class RowAlerts(_RowView):
 
     def process(self, messages: DataFrame, tag: str, staging: Staging) -> None:
         arrived = self._journal.append(self._row_changes(messages, keep=["msg_time"]).distinct(), tag).last_written()
-        starts = arrived.groupBy("doc_id").agg(*named(start="min(position)"))
-        stored, replayed = self.snapshot.join(starts, "doc_id", "left_semi"), arrived
+        touched = KeyFilter(arrived, ["doc_id"])
+        stored, replayed = touched(self.snapshot), arrived
         if self.alerts.exists:
-            history = lookup(self._journal.read(), starts, ["doc_id"], "inner")
+            starts = arrived.groupBy("doc_id").agg(*named(start="min(position)"))
+            history = lookup(touched.thin_out(self._journal.read()), starts, ["doc_id"], "inner")
             stored = apply_net_changes(stored, net_changes(history.where("position < start"), self.columns))
             stored, replayed = map(staging.keep, (stored, history.where("position >= start").drop("start").distinct()))
         raised = row_versions(stored, replayed, self.columns).where(f"existed AND exists AND ({self.condition})")

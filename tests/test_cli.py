@@ -72,8 +72,10 @@ def test_log_commands_read_only_the_named_topics(spark, inbox, tmp_path):
     write_messages([message(1, "orders", "c", '"other"', "{}", topic="test.other")], inbox / "1.parquet")
     _run(f"ingest --source {inbox} --topics test.other --destination {tmp_path}/lake")
     assert_same(Lake(spark, f"{tmp_path}/lake").table("orders").read(), [("other",)])
-    _run(f"route --source {inbox} --topics test.shop.any --destination {tmp_path}/routed")
+    _run(f"follow routed --source {inbox} --topics test.shop.any --destination {tmp_path}/routed")
     assert PartitionedLog(spark, f"{tmp_path}/routed/changes", "collection").read().count() == 12
+    _run(f"follow product-totals --source {inbox} --per-batch 1 --destination {tmp_path}/view")
+    assert_same(scan_table(spark, f"{tmp_path}/view/totals"), [("b", 1, 1, 1), ("c", 1, 2, 4), ("a", 1, 3, 9)])
     _run(f"compact-log --log {inbox} --destination {tmp_path}/compacted")
     assert scan_table(spark, f"{tmp_path}/compacted").count() == 13
 

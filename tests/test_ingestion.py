@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from starloom.plans.landing import dump_problems, load_json_dump
 from starloom.shop.data import ShopData
@@ -15,6 +16,7 @@ from starloom.streaming.ingestion import Ingestion, ingest_stream
 from tests.support.awkward import message, write_messages
 from tests.support.change_model import Log, leaves, parse_object, text_of
 from tests.support.compare import assert_same, read_rows
+from tests.support.failures import failing_commit
 from tests.support.streams import run_shuffled_with_crash
 
 
@@ -90,6 +92,17 @@ def test_columns_are_added_widened_and_renamed_as_fields_arrive(spark, tmp_path)
     assert_same(lake.table("t", "t_o_k_2").read(), [("1", 1)])
 
 
+def test_a_child_table_that_moves_is_complete_after_a_crash(spark, tmp_path):
+    source = FileSource(str(tmp_path / "in"))
+    write_messages([message(1, "t", "c", "1", after='{"o k": {"x": 1}}')], tmp_path / "in" / "0.parquet")
+    ingest_stream(spark, source, None, str(tmp_path / "lake"))
+    write_messages([message(2, "t", "c", "2", after='{"o_k": 2}')], tmp_path / "in" / "1.parquet")
+    with failing_commit("t_o_k_2"), pytest.raises(StreamingQueryException, match="disk is gone"):
+        ingest_stream(spark, source, None, str(tmp_path / "lake"))
+    lake = ingest_stream(spark, source, None, str(tmp_path / "lake")).lake
+    assert_same(lake.table("t", "t_o_k_2").read(), [("1", 1)])
+
+
 def test_kafka_is_read_from_the_earliest_offset(spark):
     assert KafkaSource("broker:9092").reader_options(["a", "b"]) == {
         "kafka.bootstrap.servers": "broker:9092",

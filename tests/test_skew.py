@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.model import ForeignKey
+from starloom.operators import key_filter
 from starloom.operators.changes.replay import latest_writes
 from starloom.operators.skew import lookup, ordered_scan
 from starloom.operators.warehouse.dimensions import denormalize
 from starloom.operators.warehouse.facts import extract_fact
 from starloom.shop.model import SALES_MAPPING, SALES_STAR, SHOP
+from starloom.sources.tables import Table
 from tests.support.compare import assert_same
 
 ROWS = 90_000
@@ -95,6 +97,17 @@ def test_an_ordered_scan_equals_a_window_without_gathering_the_hot_key(spark):
     assert _largest_share(scanned) < 0.1
 
 
+@pytest.mark.parametrize("limit", [10, 2])
+def test_a_batch_finds_its_rows_with_or_without_a_broadcast(spark, tmp_path, monkeypatch, capsys, limit):
+    monkeypatch.setattr(key_filter, "MAX_BROADCAST_KEYS", limit)
+    table = Table(spark, str(tmp_path)).append(_table(spark, "nullif(id, 0) AS key", "'old' AS value"))
+    table.merge(_table(spark, "1L AS key", "'new' AS value", rows=1), ["key"], _table(spark, "2L AS key", rows=1))
+    found = table.read_matching(key_filter.KeyFilter(_table(spark, "nullif(id % 4, 0) AS key", rows=8), ["key"]))
+    assert_same(found, [(None, "old"), (1, "new"), (3, "old")])
+    above_scan = _final_plan(found, capsys).split("FileScan")[0].split("Exchange")[-1]
+    assert ("BroadcastHashJoin" in above_scan) == (limit == 10)
+
+
 def test_a_hot_documents_writes_are_reduced_before_the_shuffle(spark, capsys):
     columns = [
         "'c' AS collection", f"string({HOT_KEY}) AS doc_id", "'stock' AS target", "id AS position", "id AS value"
