@@ -51,15 +51,16 @@ class Database:
     def scan(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table or a parenthesised query over several connections.
 
-        The range of ``split_by``, by default the first numeric column, is divided among them. The outer slices are
-        open-ended and the first takes the nulls, so every row is read once.
+        ``split_by`` is a numeric column or expression, spelled as the database's SQL needs it; by default the first
+        numeric column. Its range is divided among the connections. The outer slices are open-ended and the first
+        takes the nulls, so every row is read once.
         """
         whole = self._read(spark, table)
+        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
         numeric = (column.name for column in whole.schema if isinstance(column.dataType, NumericType))
-        split_by = split_by or next(numeric, None)
-        if split_by is None:
+        column = split_by or next(map(dialect.quoteIdentifier, numeric), None)
+        if column is None:
             return whole
-        column = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(split_by)
         bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) bounds"
         low, high = self._read(spark, bounds).first()
         return whole if low == high else self._read(spark, table, _slices(column, low, high, self.max_connections))
