@@ -1,7 +1,7 @@
 """What each change did to its row, and the histories that follow from that.
 
 These need the state just before every change. A plain window per document would hand a hot document's whole log to
-one task, so the log is scanned in chunks of offsets instead.
+one task, so such a document is scanned in chunks of offsets instead.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from starloom.model import TableSchema
 from starloom.operators.changes.decoding import BEFORE_LOG, DOCUMENT_ID, MESSAGE_ID, POSITION
 from starloom.operators.changes.typed import row_changes
 from starloom.operators.frames import named, union_all, with_columns
-from starloom.operators.skew import ordered_scan
+from starloom.operators.scans import Nearest, SumBefore, ordered_scan
 from starloom.runtime import materialize
 
 OFFSETS_PER_CHUNK = 4096
@@ -37,7 +37,7 @@ def merge_outcomes(stored: Mapping[str, DataFrame], usable: DataFrame) -> DataFr
     changes = materialize(usable.selectExpr(*DOCUMENT_ID, f"{POSITION} AS position", "kind"))
     relevant = union_all(starts).join(changes.select(*DOCUMENT_ID).distinct(), DOCUMENT_ID, "left_semi")
     events = changes.unionByName(relevant)
-    scanned = ordered_scan(events, DOCUMENT_ID, "position", _CHUNK, previous={"existed": _SETS_EXISTENCE})
+    scanned = ordered_scan(events, DOCUMENT_ID, "position", _CHUNK, existed=Nearest(_SETS_EXISTENCE))
     outcome = """CASE kind WHEN 'upsert' THEN if(existed, 'replaced', 'inserted')
                            WHEN 'patch' THEN if(existed, 'patched', 'patch_missed')
                            ELSE if(existed, 'deleted', 'delete_missed') END"""
@@ -47,7 +47,7 @@ def merge_outcomes(stored: Mapping[str, DataFrame], usable: DataFrame) -> DataFr
 def row_versions(stored: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct ``row_changes`` with the row ``before`` and ``after`` each, and whether it ``existed`` and ``exists``.
 
-    Stored rows come first, as changes of kind 'stored'. ``changes`` is read twice, so it should be materialized.
+    Stored rows come first, as changes of kind 'stored'. ``changes`` should be materialized.
     """
     starts = stored.selectExpr(
         "doc_id",
@@ -61,7 +61,8 @@ def row_versions(stored: DataFrame, changes: DataFrame, columns: Sequence[str])
         ["doc_id"],
         "position",
         _CHUNK,
-        previous={"existed": _SETS_EXISTENCE, **earlier},
+        existed=Nearest(_SETS_EXISTENCE),
+        **{name: Nearest(column) for name, column in earlier.items()},
     )
     return with_columns(
         scanned,
@@ -86,8 +87,8 @@ def versioned_history(versions: DataFrame) -> DataFrame:
         ["doc_id"],
         "position",
         _CHUNK,
-        following={"valid_to": "msg_time"},
-        sum_before={"earlier_versions": "CAST(begins AS int)"},
+        valid_to=Nearest("msg_time", later=True),
+        earlier_versions=SumBefore("CAST(begins AS int)"),
     )
     return scanned.where("begins").selectExpr(
         "doc_id", "CAST(earlier_versions + 1 AS int) AS version", "after.*", "msg_time AS valid_from", "valid_to"
@@ -113,7 +114,7 @@ def status_transitions(versions: DataFrame, column: str) -> DataFrame:
     moves = materialize(statuses.where("msg_time IS NOT NULL AND NOT from_status <=> to_status"))
     waited = f"CAST({micros_between('since', 'msg_time')} AS decimal(28, 0))"
     return (
-        ordered_scan(moves, ["doc_id"], "position", _CHUNK, previous={"since": "msg_time"})
+        ordered_scan(moves, ["doc_id"], "position", _CHUNK, since=Nearest("msg_time"))
         .where("from_status IS NOT NULL")
         .groupBy("from_status", "to_status")
         .agg(
@@ -153,7 +154,7 @@ def value_as_of(events: DataFrame, versions: DataFrame, key: str, column: str, r
     probes = events.selectExpr(*on_timeline(quoted(key), POSITION, "true"), event)
     timeline = materialize(points.unionByName(probes, allowMissingColumns=True))
     chunk = f"place.moment div {_MICROS_PER_HOUR // 60}"
-    scanned = ordered_scan(timeline, ["timeline"], "place", chunk, previous={"latest": "point"})
+    scanned = ordered_scan(timeline, ["timeline"], "place", chunk, latest=Nearest("point"))
     return scanned.where("place.is_event").selectExpr("event.*", f"latest.value AS {quoted(result)}")
 
 

@@ -12,7 +12,7 @@ from starloom.operators.frames import named, with_columns
 from starloom.operators.matching.catalog import TABLE, TARGET, join_keys
 from starloom.operators.matching.lineage import map_target_columns
 from starloom.operators.matching.stars import StarMatch
-from starloom.operators.skew import lookup
+from starloom.operators.skew import left_join_many, lookup
 from starloom.operators.warehouse.keys import assign_surrogate_keys
 from starloom.runtime import materialize, measure
 
@@ -72,11 +72,11 @@ def _join_related(rows: DataFrame, source_rows: DataFrame, joins: DataFrame) ->
     related = source_rows.join(joins, TABLE).selectExpr(
         *TARGET, f"{_key_values('right_columns')} AS key", f"{_filled_cells()} AS more"
     )
-    with_join = rows.join(joins.select(*TARGET, "left_columns"), TARGET, "left")
-    return (
-        with_columns(with_join, key=_key_values("left_columns"))
-        .join(related.distinct(), [*TARGET, "key"], "left")
-        .selectExpr(*TARGET, "row", "coalesce(concat(cells, more), cells) AS cells")
+    planned = lookup(rows, joins.select(*TARGET, "left_columns"), TARGET)
+    keyed = materialize(with_columns(planned, key=_key_values("left_columns")).drop("left_columns"))
+    widened = left_join_many(keyed.where("key IS NOT NULL"), related.distinct(), [*TARGET, "key"])
+    return widened.unionByName(keyed.where("key IS NULL"), allowMissingColumns=True).selectExpr(
+        *TARGET, "row", "coalesce(concat(cells, more), cells) AS cells"
     )
 
 

@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame
 from starloom.operators.frames import compute_once, named, union_all
 from starloom.operators.matching.catalog import TABLE, source_columns
 from starloom.operators.skew import lookup
-from starloom.runtime import materialize, spread
-
-_HASHES_PER_BAND = 5
+from starloom.runtime import materialize, measure, spread
 
 
 def similar_tables(columns: DataFrame, threshold: float = 0.7, miss_rate: float = 0.005) -> DataFrame:
@@ -26,11 +24,12 @@ def similar_tables(columns: DataFrame, threshold: float = 0.7, miss_rate: float
     tables = spread(source_columns(columns), *TABLE).groupBy(*TABLE).agg(*named(names=names))
     table = "struct(catalog_id, table_name)"
     # Of tables with equal columns, the first or the last is in another catalog if any is.
-    shapes = materialize(tables.groupBy("names").agg(*named(first=f"min({table})", last=f"max({table})")))
+    shapes = tables.groupBy("names").agg(*named(first=f"min({table})", last=f"max({table})"))
+    shapes, found = measure(shapes, shapes="count(*)")
     is_shared = "first.catalog_id != last.catalog_id"
     twins = shapes.where(is_shared).selectExpr("names", "struct(1D AS similarity, first, last) AS partner")
 
-    bucketed = materialize(_in_buckets(spread(shapes, "first"), threshold, miss_rate))
+    bucketed = materialize(_in_buckets(spread(shapes, "first"), found["shapes"], threshold, miss_rate))
     seekers, offers = bucketed.where(f"NOT {is_shared}"), bucketed.selectExpr("bucket", "struct(*) AS other")
     ends = offers.groupBy("bucket").agg(*named(ends="array(min_by(other, other.first), max_by(other, other.last))"))
     samples = ends.selectExpr("bucket", "explode(array_distinct(ends)) AS other")
@@ -46,9 +45,11 @@ def similar_tables(columns: DataFrame, threshold: float = 0.7, miss_rate: float
     )
 
 
-def _in_buckets(shapes: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
-    bands = 1 if threshold >= 1 else math.ceil(math.log(miss_rate) / math.log(1 - threshold**_HASHES_PER_BAND))
-    minima = (f"array_min(transform(names, name -> xxhash64(band, {n}, name)))" for n in range(_HASHES_PER_BAND))
+def _in_buckets(shapes: DataFrame, count: int, threshold: float, miss_rate: float) -> DataFrame:
+    """Bands get one more hash for every tenfold of shapes, so that chance meetings do not grow with its square."""
+    hashes = max(4, round(math.log10(count + 1)) + 1)
+    bands = 1 if threshold >= 1 else math.ceil(math.log(miss_rate) / math.log(1 - threshold**hashes))
+    minima = (f"array_min(transform(names, name -> xxhash64(band, {n}, name)))" for n in range(hashes))
     banded = shapes.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
     return banded.selectExpr(*shapes.columns, f"xxhash64({', '.join(minima)}) AS bucket")
 

@@ -1,14 +1,15 @@
-"""Joins and ordered scans that keep working when one key holds a large share of the rows."""
+"""Joins and groups that keep working when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.expressions import listed, quoted
-from starloom.operators.frames import named, with_columns
+from starloom.functions.expressions import quoted
+from starloom.operators.frames import with_columns
+from starloom.runtime import materialize
 
 
 def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,59 +45,17 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
-def ordered_scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    chunk: str,
-    *,
-    previous: Mapping[str, str] | None = None,
-    following: Mapping[str, str] | None = None,
-    sum_before: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add columns that look along each key's rows, without ever giving one task all rows of a key.
-
-    ``order`` is a column that is unique within a key, and ``chunk`` an expression that never falls as it rises.
-    Windows run inside each chunk; what they need from other chunks comes from one summary row per chunk.
-    Keys and chunks must not be null. The new columns are given as name -> expression:
-
-    * ``previous``: the nearest non-null value in earlier rows,
-    * ``following``: the nearest non-null value in later rows,
-    * ``sum_before``: the sum over earlier rows, 0 if there are none.
-    """
-
-    def earlier(partition: str, ordering: str) -> str:
-        return f"OVER (PARTITION BY {partition} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-
-    key, key_and_chunk = listed(keys), listed([*keys, "scan_chunk"])
-    per_chunk, carried, results = {}, {}, {}
-    for columns, pick, direction in ((previous, "max_by", "ASC"), (following, "min_by", "DESC")):
-        for name, value in (columns or {}).items():
-            carry = f"carried_{len(carried)}"
-            per_chunk[carry] = f"{pick}({value}, if({value} IS NULL, NULL, {order}))"
-            carried[carry] = f"last({carry}, true) {earlier(key, f'scan_chunk {direction}')}"
-            results[name] = f"coalesce(last({value}, true) {earlier(key_and_chunk, f'{order} {direction}')}, {carry})"
-    for name, value in (sum_before or {}).items():
-        carry = f"carried_{len(carried)}"
-        per_chunk[carry] = f"sum({value})"
-        carried[carry] = f"sum({carry}) {earlier(key, 'scan_chunk')}"
-        results[name] = f"coalesce(sum({value}) {earlier(key_and_chunk, order)}, 0) + coalesce({carry}, 0)"
-
-    chunked = with_columns(rows, scan_chunk=chunk)
-    summaries = with_columns(chunked.groupBy(*keys, "scan_chunk").agg(*named(**per_chunk)), **carried)
-    return with_columns(chunked.join(summaries, [*keys, "scan_chunk"]), **results).drop("scan_chunk", *carried)
-
-
 def split_by_size(rows: DataFrame, group: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most ``limit`` rows, and those of larger groups, or None if there is no such group.
 
-    The first part is safe to gather into one array per group.
+    The first part is safe to gather into one array or window per group.
     """
     if not group:
         return (rows, None) if rows.count() <= limit else (rows.limit(0), rows)
     oversized = rows.groupBy(*group).count().where(f"count > {limit}").drop("count")
     if oversized.isEmpty():
         return rows, None
+    oversized = materialize(oversized)
     return lookup(rows, oversized, group, "left_anti"), lookup(rows, oversized, group, "left_semi")
 
 

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from starloom.operators import scans
 from starloom.operators.changes.decoding import accepted_changes
 from starloom.operators.changes.typed import apply_declared_schema
 from starloom.plans.landing import compact_change_log
@@ -20,6 +21,12 @@ from tests.support.change_model import MISFIT, Log, Number, compact, leaves
 from tests.support.compare import assert_same
 
 
+@pytest.fixture
+def busy_documents_are_hot(monkeypatch):
+    """Sends the busier documents down the chunked path, so that one run checks both ways of scanning."""
+    monkeypatch.setattr(scans, "MAX_ROWS_PER_WINDOW", 3)
+
+
 def test_decode_changes(spark, data_dir, log):
     expected = [(*c.id, c.op, *c.key, c.source_time, *c.texts) for c in log.changes]
     assert_same(changes.decode_changes(spark, data_dir), expected)
@@ -83,7 +90,7 @@ def test_quarantine(spark, data_dir, log):
     assert_same(changes.quarantine_changes(spark, data_dir), expected)
 
 
-def test_merge_outcomes(spark, data_dir, log):
+def test_merge_outcomes(spark, data_dir, log, busy_documents_are_hot):
     outcomes = {
         "upsert": ("inserted", "replaced"), "patch": ("patch_missed", "patched"), "delete": ("delete_missed", "deleted")
     }
@@ -118,7 +125,7 @@ def test_compacted_log_has_the_same_effect_on_any_state(spark, data_dir, log, tm
     assert_same(state(compacted), state(log))
 
 
-def test_client_history(spark, data_dir, log):
+def test_client_history(spark, data_dir, log, busy_documents_are_hot):
     def tracked(row):
         return row and [row[name] for name in ("client_id", "city", "country", "sales_rep_employee_id", "credit_limit")]
 
@@ -133,7 +140,7 @@ def test_client_history(spark, data_dir, log):
     assert_same(changes.client_history(spark, data_dir), expected)
 
 
-def test_price_at_order_time(spark, data_dir, log):
+def test_price_at_order_time(spark, data_dir, log, busy_documents_are_hot):
     points = defaultdict(list)
     stored = [(datetime.min, row) for row in sorted(log.tables["products"], key=lambda row: row["doc_id"])]
     changed = [(change.time, row) for change, _, row in log.steps("products") if row]
@@ -150,7 +157,7 @@ def test_price_at_order_time(spark, data_dir, log):
     assert_same(changes.price_at_order_time(spark, data_dir), expected)
 
 
-def test_order_status_transitions(spark, data_dir, log):
+def test_order_status_transitions(spark, data_dir, log, busy_documents_are_hot):
     def status(row):
         return (row["status"] or "").strip(" ").lower() or "unknown"
 

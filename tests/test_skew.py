@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.model import ForeignKey
-from starloom.operators import key_filter
+from starloom.operators import key_filter, scans
 from starloom.operators.changes.replay import latest_writes
-from starloom.operators.skew import lookup, ordered_scan
+from starloom.operators.scans import Nearest, SumBefore, ordered_scan
+from starloom.operators.skew import lookup
 from starloom.operators.warehouse.dimensions import denormalize
 from starloom.operators.warehouse.facts import extract_fact
 from starloom.shop.model import SALES_MAPPING, SALES_STAR, SHOP
@@ -86,9 +87,10 @@ def test_the_fact_source_is_shuffled_twice_and_hot_products_and_clients_are_spli
     assert plan[: plan.index("Range (")].count("Exchange hashpartitioning") == 2
 
 
-def test_an_ordered_scan_equals_a_window_without_gathering_the_hot_key(spark):
+def test_an_ordered_scan_equals_a_window_without_gathering_the_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(scans, "MAX_ROWS_PER_WINDOW", 1000)
     rows = _table(spark, "id", f"{HOT_KEY} AS key", "if(id % 4001 < 3, id, NULL) AS value")
-    looks = {"previous": {"a": "value"}, "following": {"b": "value"}, "sum_before": {"c": "value"}}
+    looks = {"a": Nearest("value"), "b": Nearest("value", later=True), "c": SumBefore("value")}
     scanned = ordered_scan(rows, ["key"], "id", "id div 1000", **looks).select("id", "a", "b", "c")
     earlier = "OVER (PARTITION BY key ORDER BY {} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     forwards, backwards = earlier.format("id"), earlier.format("id DESC")
