@@ -58,10 +58,11 @@ def without_accepted_text(changes: DataFrame) -> DataFrame:
 
 
 def quarantine_changes(checked: DataFrame) -> DataFrame:
-    """The refused messages with their reasons and their raw text, ready for repair and replay."""
+    """The refused messages, whole and with their reasons. Once repaired, they can be fed to a stream as they are."""
     bad_fields = "bad_fields" if "bad_fields" in checked.columns else "CAST(NULL AS string) AS bad_fields"
     refused = checked.where("reason IS NOT NULL")
-    return refused.selectExpr(*MESSAGE_ID, *DOCUMENT_ID, "reason", bad_fields, "msg_key", "msg_value").distinct()
+    message = ["msg_key", "msg_value", "msg_time"]
+    return refused.selectExpr(*MESSAGE_ID, *DOCUMENT_ID, "reason", bad_fields, *message).distinct()
 
 
 def fitting_changes(accepted: DataFrame, schemas: Sequence[TableSchema]) -> DataFrame:

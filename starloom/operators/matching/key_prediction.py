@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.expressions import literal
 from starloom.operators.analytics.models import predict_probability, train_classifier
+from starloom.operators.frames import compute_once
 from starloom.operators.matching.catalog import TABLE, source_columns
 from starloom.operators.skew import fan_out_join, shuffle_tasks
 
@@ -29,29 +30,25 @@ _FEATURES = [
 
 def _words(name: str) -> str:
     breaks = literal(r"[^\p{L}\p{N}]+|(?<=\p{Ll})(?=\p{Lu})")
-    return f"transform(array_remove(split({name}, {breaks}), ''), word -> lower(word))"
+    return f"array_remove(split(lower(regexp_replace({name}, {breaks}, ' ')), ' '), '')"
 
 
 def key_candidates(columns: DataFrame, foreign_keys: DataFrame) -> DataFrame:
     """Each later column of a table with each other table whose first column has its type, and if ``declared``."""
-    sources = source_columns(columns).repartition(shuffle_tasks(columns), *TABLE)
+    sources = compute_once(
+        source_columns(columns).repartition(shuffle_tasks(columns), *TABLE),
+        table_words=_words("table_name"),
+        column_words=_words("column_name"),
+    )
+    same = ["catalog_id", "data_type"]
     children = sources.where("column_ord > 1").selectExpr(
-        "catalog_id",
-        "data_type",
-        "table_name AS child_table",
-        "column_name AS child_column",
-        f"{_words('table_name')} AS child_words",
-        f"{_words('column_name')} AS column_words",
+        *same, "table_name AS child_table", "column_name AS child_column", "table_words AS child_words", "column_words"
     )
     parents = sources.where("column_ord = 1").selectExpr(
-        "catalog_id",
-        "data_type",
-        "table_name AS parent_table",
-        f"{_words('table_name')} AS parent_words",
-        f"{_words('column_name')} AS key_words",
+        *same, "table_name AS parent_table", "table_words AS parent_words", "column_words AS key_words"
     )
     declared = foreign_keys.where("key_ord = 1").selectExpr(*CANDIDATE, "true AS declared").distinct()
-    candidates = fan_out_join(children, parents, ["catalog_id", "data_type"]).where("child_table != parent_table")
+    candidates = fan_out_join(children, parents, same).where("child_table != parent_table")
     return candidates.join(declared, CANDIDATE, "left").fillna(False, "declared")
 
 

@@ -13,6 +13,7 @@ from starloom.model import Dimension, ForeignKey, SourceModel, Star, StarMapping
 from starloom.operators.changes.decoding import MESSAGE_ID, in_collections
 from starloom.operators.changes.typed import merge_changes
 from starloom.operators.frames import with_columns
+from starloom.operators.key_filter import KeyFilter
 from starloom.operators.warehouse.calendar import DateRange, build_calendar, covering_range
 from starloom.operators.warehouse.dimensions import denormalize, refresh_dimension
 from starloom.operators.warehouse.facts import copy_differences, extract_differences, used_columns
@@ -78,12 +79,12 @@ def refresh_fact_extract(
     The differences are taken against what is stored, so a rerun finds none.
     """
     columns = used_columns(tables, star, mapping, model.foreign_keys)
-    usable = materialize(usable.select(*MESSAGE_ID, "collection", "doc_id", "kind", "texts"))
+    usable = materialize(usable.select(*MESSAGE_ID, "collection", "doc_id", "kind", "texts"), partition_by="collection")
 
     def update(name: str) -> tuple[DataFrame, DataFrame]:
         stored = tables[name].select("doc_id", *columns[name])
-        touched = usable.where(in_collections([name])).select("doc_id").distinct()
-        old = stored.join(touched, "doc_id", "left_semi")
+        touched = KeyFilter(usable.where(in_collections([name])), ["doc_id"])
+        old = materialize(touched(stored))
         changed = materialize(copy_differences(old, merge_changes(old, usable, model.table(name), columns[name])))
         new = changed.where("delta > 0").select(*stored.columns)
         return stored.join(changed, "doc_id", "left_anti").unionByName(new), changed

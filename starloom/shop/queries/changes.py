@@ -70,7 +70,7 @@ def apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine: every malformed message and every change with a value of the wrong type."""
     table = Table(spark, new_folder(spark, "quarantine"))
-    return landing.store_quarantine(ShopData(spark, data_dir).log(), table, SHOP.tables).read()
+    return landing.store_quarantine(ShopData(spark, data_dir).log(), table, SHOP.tables).read().drop("msg_time")
 
 
 def merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

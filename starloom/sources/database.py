@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -14,6 +15,8 @@ from starloom.operators.frames import conform_to_target, no_rows
 SETTINGS = "spark.starloom.jdbc"
 ROWS_PER_BATCH = 10_000
 
+_WRITE_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -39,14 +42,26 @@ class Database:
         no_rows(spark, schema).write.jdbc(self.url, table, mode="ignore", properties=self._options)
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Add rows by column name and in the table's types, in parallel batches. Other columns are null.
+        """Add rows by column name and in the table's types, all or none of them. Other columns are null.
 
-        Each partition is one transaction, so a task that fails while writing leaves nothing behind. Only a task that
-        is lost between its commit and its report adds its rows twice; a primary key on the table reveals that.
+        A task that is lost just after its commit is run again and writes its rows twice. So the rows go in parallel
+        into a scratch table, and a single statement moves them over once their number there is right.
         """
-        conformed = conform_to_target(rows, self._read(rows.sparkSession, table).schema)
+        spark = rows.sparkSession
+        rows = conform_to_target(rows, self._read(spark, table).schema)
+        columns, expected = ", ".join(self._quoted(spark, name) for name in rows.columns), rows.count()
         options = {"numPartitions": str(self.max_connections), **self._options}
-        conformed.write.jdbc(self.url, table, mode="append", properties=options)
+        for _ in range(_WRITE_ATTEMPTS):
+            scratch = f"starloom_{uuid.uuid4().hex[:20]}"
+            self.create_table(spark, scratch, rows.schema)
+            try:
+                rows.write.jdbc(self.url, scratch, mode="append", properties=options)
+                if self._read(spark, f"(SELECT COUNT(*) AS written FROM {scratch}) counted").first()[0] == expected:
+                    self._execute(spark, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {scratch}")
+                    return
+            finally:
+                self._execute(spark, f"DROP TABLE {scratch}")
+        raise RuntimeError(f"no attempt wrote exactly {expected} rows, so {table} is unchanged")
 
     def scan(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table or a parenthesised query over several connections.
@@ -56,9 +71,8 @@ class Database:
         takes the nulls, so every row is read once.
         """
         whole = self._read(spark, table)
-        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
         numeric = (column.name for column in whole.schema if isinstance(column.dataType, NumericType))
-        column = split_by or next(map(dialect.quoteIdentifier, numeric), None)
+        column = split_by or next((self._quoted(spark, name) for name in numeric), None)
         if column is None:
             return whole
         bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) bounds"
@@ -68,6 +82,18 @@ class Database:
     def _read(self, spark: SparkSession, table: str, slices: list[str] | None = None) -> DataFrame:
         return spark.read.jdbc(self.url, table, predicates=slices, properties=self._options)
 
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(column)
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        properties = getattr(spark._jvm, "java.util.Properties")()
+        properties.putAll(dict(self.properties))
+        connection = getattr(spark._jvm, "java.sql.DriverManager").getConnection(self.url, properties)
+        try:
+            connection.createStatement().executeUpdate(statement)
+        finally:
+            connection.close()
+
 
 def _slices(column: str, low: float, high: float, count: int) -> list[str] | None:
     cuts = sorted({low + (high - low) * n // count for n in range(1, count)})

@@ -116,7 +116,7 @@ class Ingestion(StreamJob):
         changes = read_changes(prepare_messages(messages), wanted)
         if self.schemas:
             changes = check_declared_types(changes, self.schemas).drop("texts")
-        unused = ["before_doc", "after_doc", "patch_doc", "op", "source_time", "msg_time"]
+        unused = ["before_doc", "after_doc", "patch_doc", "op", "source_time"]
         return with_columns(without_accepted_text(changes).drop(*unused), is_dotted_patch=IS_DOTTED_PATCH)
 
     def _evolve(self, accepted: DataFrame, collections: Sequence[str], tag: str) -> list[LandingTable]:

@@ -5,6 +5,8 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from starloom.plans.landing import dump_problems, load_json_dump
 from starloom.shop.data import ShopData
@@ -103,6 +105,16 @@ def test_a_child_table_that_moves_is_complete_after_a_crash(spark, tmp_path):
     assert_same(lake.table("t", "t_o_k_2").read(), [("1", 1)])
 
 
+def test_a_repaired_message_takes_effect_at_its_place_in_the_log(spark, tmp_path):
+    source, job = FileSource(str(tmp_path / "in")), Ingestion(spark, str(tmp_path / "lake"), [ORDERS]).seed({})
+    created = message(1, "orders", "c", "1", after='{"order_id": "n/a", "status": "new"}')
+    write_messages([created, message(2, "orders", "u", "1", patch='{"status": "sent"}')], tmp_path / "in" / "0.parquet")
+    assert job.run(source).rows(ORDERS).isEmpty()
+    repaired = job.quarantine.read().withColumn("msg_value", F.regexp_replace("msg_value", "n/a", "7"))
+    repaired.write.parquet(source.path, mode="append")
+    assert_same(job.run(source).rows(ORDERS).select("order_id", "status"), [(7, "sent")])
+
+
 def test_kafka_is_read_from_the_earliest_offset(spark):
     assert KafkaSource("broker:9092").reader_options(["a", "b"]) == {
         "kafka.bootstrap.servers": "broker:9092",
@@ -185,3 +197,17 @@ def test_database_table_is_created_once_and_appended_to_by_name(spark):
         database.create_table(spark, "numbers", stored.schema)
         database.append(part, "numbers")
     assert_same(database.scan(spark, "numbers", split_by='"n"'), rows)
+
+
+def test_rows_that_a_repeated_task_wrote_twice_reach_the_database_table_once(spark, monkeypatch):
+    database, rows = embedded_database(spark, "repeats"), spark.range(20)
+    database.create_table(spark, "numbers", rows.schema)
+    write, copies = DataFrameWriter.jdbc, iter([2, 1])
+
+    def write_twice_at_first(writer, url, table, mode, properties):
+        for _ in range(next(copies) if mode == "append" else 1):
+            write(writer, url, table, mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    database.append(rows, "numbers")
+    assert_same(database.scan(spark, "numbers"), rows)
