@@ -39,10 +39,13 @@ _DECODER = _Decoder()
 _JSON_TYPES = {str: "string", _Number: "number", bool: "boolean", list: "array", dict: "object"}
 
 
+def _encodable(text: str) -> str:
+    return _ESCAPES.sub(lambda escape: "\ufffd" if escape[1] else escape[0], text) if "\\u" in text else text
+
+
 def _parse(text: str) -> Any:
-    if "\\u" in text:
-        text = _ESCAPES.sub(lambda escape: "�" if escape[1] else escape[0], text)
-    return _DECODER.decode(text)
+    """The value at the start of a text that Spark has already found readable."""
+    return _DECODER.raw_decode(_encodable(text).lstrip())[0]
 
 
 def _compact(value: Any) -> str:
@@ -150,7 +153,7 @@ def dump_members(text: str | None) -> list | None:
         return _compact({name: v for name, v in value.items() if name != "_id"}) if type(value) is dict else None
 
     try:
-        members = _parse(text or "")
+        members = _DECODER.decode(_encodable(text or ""))
         if type(members) is not dict:
             return None
         return [(name, list(map(entry, value)) if type(value) is list else None) for name, value in members.items()]

@@ -33,7 +33,8 @@ class KeyFilter:
 
     def thin_out(self, rows: DataFrame) -> DataFrame:
         """All wanted rows and perhaps some others, without a shuffle."""
-        if not self._is_small:
+        # Equal values of different types have different hashes.
+        if not self._is_small or not set(self._wanted.dtypes) <= set(rows.dtypes):
             return rows
         hashed = f"xxhash64({listed(self.keys)})"
         hashes = F.broadcast(self._wanted.selectExpr(f"{hashed} AS `wanted-hash`"))

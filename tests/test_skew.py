@@ -110,6 +110,11 @@ def test_a_batch_finds_its_rows_with_or_without_a_broadcast(spark, tmp_path, mon
     assert ("BroadcastHashJoin" in above_scan) == (limit == 10)
 
 
+def test_a_batch_finds_its_rows_when_key_types_differ(spark):
+    wanted = key_filter.KeyFilter(_table(spark, "CAST(id AS int) AS key", rows=2), ["key"])
+    assert_same(wanted(_table(spark, "id AS key")), [(0,), (1,)])
+
+
 def test_a_hot_documents_writes_are_reduced_before_the_shuffle(spark, capsys):
     columns = [
         "'c' AS collection", f"string({HOT_KEY}) AS doc_id", "'stock' AS target", "id AS position", "id AS value"
