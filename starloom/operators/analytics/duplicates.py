@@ -7,15 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starloom.operators.frames import named
-from starloom.operators.graphs.base import SMALL_GRAPH_EDGES, Graphs, both_ways
 from starloom.operators.graphs.components import connected_components
 from starloom.operators.skew import lookup
 from starloom.runtime import materialize
 
 
-def group_duplicates(
-    rows: DataFrame, match_keys: Sequence[str], small_graph_edges: int = SMALL_GRAPH_EDGES
-) -> DataFrame:
+def group_duplicates(rows: DataFrame, match_keys: Sequence[str]) -> DataFrame:
     """Add ``master_doc_id``, the lowest id of the row's group, and ``group_size``.
 
     Rows are linked if any of the ``match_keys``, which are text expressions, is equal and not null; a group is a chain
@@ -24,10 +21,8 @@ def group_duplicates(
     keys = rows.selectExpr("doc_id", f"posexplode(array({', '.join(match_keys)})) AS (rule, key)").dropna()
     shared = keys.groupBy("rule", "key").agg(*named(target="min(doc_id)", holders="count(*)")).where("holders > 1")
     links = lookup(keys, shared, ["rule", "key"], "inner").selectExpr("doc_id AS source", "target")
-    edges = both_ways(materialize(links.where("source != target")))
-    labels = materialize(connected_components(Graphs(edges, small_graph_edges=small_graph_edges)))
-    groups = labels.groupBy("component").agg(*named(master="min(node)", members="count(*)"))
-    members = lookup(labels, groups, ["component"]).selectExpr("node AS doc_id", "struct(master, members) AS found")
+    groups = connected_components(materialize(links.where("source != target")))
+    members = groups.selectExpr("node AS doc_id", "struct(component AS master, size AS members) AS found")
     return (
         rows.join(members, "doc_id", "left")
         .selectExpr("*", "coalesce(found.master, doc_id) AS master_doc_id", "coalesce(found.members, 1) AS group_size")

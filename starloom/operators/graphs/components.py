@@ -1,4 +1,4 @@
-"""Connected components of undirected graphs, whose edges are listed in both directions."""
+"""Connected components of undirected graphs."""
 
 from __future__ import annotations
 
@@ -6,39 +6,44 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.arrow import batched
 from starloom.operators.frames import named
-from starloom.operators.graphs.base import Graphs, adjacency, breadth_first
-from starloom.runtime import materialize
+from starloom.operators.graphs.base import both_ways
+from starloom.operators.skew import lookup
+from starloom.runtime import Staging, materialize
 
 
-def connected_components(graphs: Graphs, seed: int = 0) -> DataFrame:
-    """Every ``node`` that has an edge, labelled with some node of its ``component``.
+def connected_components(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Every ``node`` that has an edge, with the lowest node of its ``component`` and the component's ``size``.
 
-    Large graphs are shrunk by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): each node joins the
-    neighbour with the lowest hash, and the graph of those groups is solved in turn. The number of passes is logarithmic
-    even for long chains, and a node with many edges only meets them in an aggregate or in a join that can be split.
+    ``edges`` are read twice and need be listed in one direction only; ``group`` columns tell independent graphs apart.
+
+    The graph is shrunk by contraction (Boegeholz, Brand and Todor, ICDE 2020): each node picks itself or a neighbour,
+    and the graph of the picks is solved in turn. The number of passes is logarithmic even for long chains, and a node
+    with many edges only meets them in an aggregate or in a join that can be split.
     """
-    group = graphs.group
-    labels = graphs.small.withColumn("labels", _components("sources", "targets")).selectExpr(*group, "inline(labels)")
-    if graphs.large is None:
-        return labels
-
-    edges = graphs.large
-    draws = ", ".join(f"struct(xxhash64({end}, {seed}) AS draw, {end} AS node)" for end in ("source", "target"))
-    picks = materialize(edges.groupBy(*group, *named(node="source")).agg(*named(pick=f"min(least({draws})).node")))
+    with Staging(edges.sparkSession) as staging:
+        passes, left = [], {"edges": 1}
+        while left["edges"]:
+            passes.append(staging.keep(_picks(edges, group, len(passes))))
+            edges, left = staging.measure(_contracted(edges, passes[-1], group), edges="count(*)")
+        labels = passes.pop()
+        for picks in reversed(passes):
+            later = labels.selectExpr(*group, "node AS pick", "pick AS last")
+            labels = lookup(picks, later, [*group, "pick"]).selectExpr(*group, "node", "coalesce(last, pick) AS pick")
+        labels = materialize(labels)
+    components = labels.groupBy(*group, "pick").agg(*named(component="min(node)", size="count(*)"))
+    return lookup(labels, components, [*group, "pick"], "inner").select(*group, "node", "component", "size")
+
+
+def _picks(edges: DataFrame, group: Sequence[str], number: int) -> DataFrame:
+    """Even passes pick the lowest node, which closes a star at once; odd ones the lowest hash, which halves chains."""
+    draws = ", ".join(f"struct(xxhash64({end}, {number}) AS draw, {end} AS node)" for end in ("source", "target"))
+    pick = f"min(least({draws})).node" if number % 2 else "min(least(source, target))"
+    return both_ways(edges).groupBy(*group, *named(node="source")).agg(*named(pick=pick))
+
+
+def _contracted(edges: DataFrame, picks: DataFrame, group: Sequence[str]) -> DataFrame:
     for end in ("source", "target"):
-        edges = edges.join(picks.withColumnRenamed("node", end), [*group, end]).drop(end).withColumnRenamed("pick", end)
-    contracted = Graphs(materialize(edges.where("source != target").distinct()), group, graphs.small_graph_edges)
-    merged = connected_components(contracted, seed + 1).withColumnRenamed("node", "pick")
-    expanded = picks.join(merged, [*group, "pick"], "left")
-    return labels.unionByName(expanded.selectExpr(*group, "node", "coalesce(component, pick) AS component"))
-
-
-@batched("array<struct<node: string, component: string>>")
-def _components(sources: Sequence[str], targets: Sequence[str]) -> list[tuple[str, str]]:
-    neighbours, labels = adjacency(sources, targets), {}
-    for node in sources:
-        if node not in labels:
-            labels.update(dict.fromkeys(breadth_first(neighbours, node), node))
-    return list(labels.items())
+        picked = lookup(edges, picks.withColumnRenamed("node", end), [*group, end], "inner")
+        edges = picked.drop(end).withColumnRenamed("pick", end)
+    return edges.where("source != target").distinct()

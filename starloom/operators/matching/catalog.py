@@ -108,11 +108,9 @@ def join_keys(foreign_keys: DataFrame) -> DataFrame:
     return keys.selectExpr("catalog_id", "child_table", "fk_name", sides)
 
 
-def catalog_components(
-    columns: DataFrame, foreign_keys: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES
-) -> DataFrame:
+def catalog_components(columns: DataFrame, foreign_keys: DataFrame) -> DataFrame:
     """For each source table, the lowest name and the size of the group of tables that keys connect it to."""
-    labels = connected_components(Graphs(neighbours(foreign_keys), CATALOG, small_graph_edges)).toDF(*TABLE, "label")
+    labels = connected_components(dependencies(foreign_keys), CATALOG).drop("size").toDF(*TABLE, "label")
     tables = source_columns(columns).select(*TABLE).distinct().join(labels, TABLE, "left")
     labelled = materialize(tables.selectExpr(*TABLE, "coalesce(label, table_name) AS label"))
     components = labelled.groupBy("catalog_id", "label").agg(

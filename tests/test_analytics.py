@@ -81,7 +81,7 @@ def test_long_chains_of_duplicates_are_joined_by_contraction(spark):
     chained = [(f"d{n:03}", str(n // 2), str((n + 1) // 2)) for n in range(200)]
     crowd = [(f"e{n:03}", "crowd", None) for n in range(100)]
     rows = frame(spark, [*chained, *crowd, ("alone", None, None)], "doc_id string, a string, b string")
-    groups = group_duplicates(rows, ["a", "b"], small_graph_edges=20).select("master_doc_id", "group_size")
+    groups = group_duplicates(rows, ["a", "b"]).select("master_doc_id", "group_size")
     assert Counter(groups.collect()) == {("d000", 200): 200, ("e000", 100): 100, ("alone", 1): 1}
 
 

@@ -86,9 +86,6 @@ def test_catalogs_too_large_for_one_row_give_the_same_results(spark):
     paths = match.join_paths.selectExpr(*catalog.TARGET, "source_table", "array_join(path, '/')")
     assert_same(paths, [(*row, "/".join(path)) for row, path in _join_paths(model)])
     assert_same(catalog.table_load_order(columns, keys, small_graph_edges=6), model.load_order())
-    assert_same(
-        catalog.catalog_components(columns, keys, small_graph_edges=6), catalog.catalog_components(columns, keys)
-    )
 
 
 def test_similar_tables_are_true_and_nearly_complete(spark, data_dir, model):
