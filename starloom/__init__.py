@@ -1,3 +1,10 @@
 """Starloom: from a document database's change stream to a star-schema warehouse, on Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# The code travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,17 +9,11 @@ from functools import wraps
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-import starloom
-
-# The code travels with the task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(starloom)
-
 # Spark accepts JSON that is nested a thousand levels deep, which is beyond Python's default.
 _RECURSION_LIMIT = 4000
 
