@@ -36,6 +36,21 @@ SITE_RULES = [
     site_rule(ALLOW, "org", "/fr/"),
 ]
 
+# What ``nearest_embeddings`` returns, in DuckDB's SQL, for vectors of one length.
+NEAREST_EMBEDDINGS_SQL = """
+    WITH usable AS (
+        SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+        WHERE len(list_filter(embedding, lambda value: isfinite(value))) = len(embedding)
+          AND len(list_filter(embedding, lambda value: value != 0)) > 0
+    ), distances AS (
+        SELECT query.vec_id AS query_id, other.vec_id, list_distance(query.vector, other.vector) AS score
+        FROM usable query JOIN usable other ON query.vec_id != other.vec_id
+        WHERE query.vec_id % 100 = 0
+    )
+    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id)::INTEGER AS rank, vec_id, score
+    FROM distances QUALIFY rank <= 10
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
