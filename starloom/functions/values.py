@@ -17,7 +17,7 @@ _SPELLINGS = {
     "timestamp_ntz": _DAY + r" \d\d:\d\d:\d\d(?:\.\d{1,6})?",
 }
 
-# The column type that stores each inferred type.
+# The column type that stores each inferred type of scalars. An object is stored as the text of its link.
 COLUMN_TYPES = {
     "boolean": "boolean",
     "double": "double",
@@ -49,7 +49,7 @@ def kind_of(json_type: str, text: str) -> str:
 def common_type(sorted_kinds: str) -> str:
     """The narrowest inferred type that holds values of all these kinds."""
     return f"""CASE WHEN {sorted_kinds} = array('double', 'long') THEN 'double'
-                    WHEN size({sorted_kinds}) = 1 AND get({sorted_kinds}, 0) != 'object' THEN get({sorted_kinds}, 0)
+                    WHEN size({sorted_kinds}) = 1 THEN get({sorted_kinds}, 0)
                     ELSE 'string' END"""
 
 

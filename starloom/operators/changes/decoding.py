@@ -93,13 +93,13 @@ def _id_in(value: str) -> str:
 def split_document_id(changes: DataFrame) -> DataFrame:
     """Add ``doc_id`` and whether all the change's documents are ``readable``.
 
-    The id is that of the new document, else of the old one, else of the message key.
+    The id is that of the new document, else of the old one, else of the message key. Without a payload there is none.
     """
     parts = {"after": "after_doc", "before": "before_doc", "patch": "patch_doc"}
     holders = ["after._id", "before._id", "try_parse_json(get_json_object(msg_key, '$.payload.id'))"]
     return compute_once(
         _parse_objects(changes, "_id: variant", **parts),
-        doc_id=f"coalesce({', '.join(map(_id_in, holders))})",
+        doc_id=f"if(has_payload, coalesce({', '.join(map(_id_in, holders))}), NULL)",
         readable=" AND ".join(f"({text} IS NULL OR {parsed} IS NOT NULL)" for parsed, text in parts.items()),
     ).drop(*parts)
 

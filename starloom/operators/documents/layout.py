@@ -75,7 +75,7 @@ def _columns(fields: Sequence[Row], declared: TableSchema | None) -> tuple[Landi
     for field in fields:
         if field.name not in covered:
             name = _claim(field.column_name, taken) if field.column_name.lower() in reserved else field.column_name
-            columns.append(LandingColumn(name, COLUMN_TYPES[field.data_type], field.name))
+            columns.append(LandingColumn(name, COLUMN_TYPES.get(field.data_type, "string"), field.name))
     return tuple(columns)
 
 

@@ -80,7 +80,7 @@ def kind_of(value):
 
 
 def type_of(kinds: set) -> str:
-    if len(kinds) == 1 and kinds != {"object"}:
+    if len(kinds) == 1:
         return next(iter(kinds))
     return "double" if kinds == {"long", "double"} else "string"
 
@@ -144,6 +144,7 @@ class Change:
         ]
         before, after, fields = map(parse_object, self.texts)
         ids = [_inner(after, "_id"), _inner(before, "_id"), parse(_inner(parse(message["msg_key"]), "payload", "id"))]
+        ids = ids if isinstance(payload, dict) else []
         self.doc_id = next((found for found in map(_id_of, ids) if found is not None), None)
         self.key = (self.collection, self.doc_id)
 

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from starloom.shop.model import SHOP
+from tests.support.awkward import write_messages
 from tests.support.compare import arrow_table
 
 
@@ -35,3 +39,12 @@ def small_shop(spark, **options) -> dict:
         documents = [{"doc_id": str(number), **row} for number, row in enumerate(rows)]
         tables[name] = spark.createDataFrame(arrow_table(documents, schema), schema)
     return tables
+
+
+def write_small_shop(folder: Path, messages=(), **replaced: list[dict]) -> str:
+    """A data folder with the small shop, some of its tables ``replaced``, and the messages. Ids count from "0"."""
+    write_messages(list(messages), folder / "change_messages.parquet")
+    for name, rows in (small_shop_rows() | replaced).items():
+        documents = [{"doc_id": str(number), **row} for number, row in enumerate(rows)]
+        pq.write_table(arrow_table(documents, SHOP.table(name).landing_struct), folder / f"shop_{name}.parquet")
+    return str(folder)
