@@ -167,8 +167,11 @@ def merge_changes(
 
 
 def apply_inserts(stored: DataFrame, usable: DataFrame, schema: TableSchema) -> DataFrame:
-    """Add or replace whole rows; fields that a document omits become null."""
-    return merge_changes(stored, usable.where("kind = 'upsert'"), schema)
+    """Add a row for each document that the table lacks, as its first upsert has it. No stored row changes."""
+    upserts = row_changes(usable.where("kind = 'upsert'"), schema)
+    firsts = upserts.groupBy("doc_id").agg(*named(first=f"min(struct(position, {listed(schema.columns)}))"))
+    rows = firsts.selectExpr("doc_id", *(f"first.{column}.value AS {column}" for column in map(quoted, schema.columns)))
+    return stored.unionByName(rows.join(stored, "doc_id", "left_anti"), allowMissingColumns=True)
 
 
 def apply_updates(stored: DataFrame, usable: DataFrame, schema: TableSchema) -> DataFrame:

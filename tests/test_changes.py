@@ -70,17 +70,21 @@ def test_documents_as_of(spark, data_dir, log):
 
 @pytest.mark.parametrize(
     ("query", "kind", "collection"),
-    [
-        (changes.apply_inserts, "upsert", "payments"),
-        (changes.apply_updates, "patch", "products"),
-        (changes.apply_deletes, "delete", "clients"),
-    ],
+    [(changes.apply_updates, "patch", "products"), (changes.apply_deletes, "delete", "clients")],
 )
 def test_one_kind_of_change(spark, data_dir, log, query, kind, collection):
     only = Log([change.message for change in log.accepted if change.kind == kind], log.tables)
     assert_same(query(spark, data_dir), [row.values() for row in only.final_rows(collection)])
 
 
+def test_inserts_leave_stored_rows_as_they_are(spark, data_dir, log):
+    rows = {row["doc_id"]: tuple(row.values()) for row in log.tables["payments"]}
+    for change in log.usable:
+        if (change.collection, change.kind) == ("payments", "upsert"):
+            rows.setdefault(change.doc_id, (change.doc_id, *change.typed.values()))
+    assert_same(changes.apply_inserts(spark, data_dir), rows.values())
+
+
 def test_quarantine(spark, data_dir, log):
     expected = [
         (*c.id, *c.key, c.reason or "bad_type", c.bad_fields, c.message["msg_key"], c.message["msg_value"])

@@ -26,3 +26,10 @@ def test_a_field_that_only_ever_holds_objects_has_the_type_object(spark, tmp_pat
     assert_same(schemas.detect_new_fields(spark, folder), new)
     children = {"employees_school": "degree:object", "employees_school_degree": "year:long", "employees_mixed": ""}
     assert_same(schemas.discover_child_tables(spark, folder).select("table_name", "child_columns"), children.items())
+
+
+def test_a_ledger_takes_new_payments_and_no_corrections(spark, tmp_path):
+    upserts = [('"0"', '{"amount": 5}'), ('"new"', '{"amount": 6}'), ('"new"', '{"amount": 7}')]
+    folder = write_small_shop(tmp_path, [message(n, "payments", "u", *upsert) for n, upsert in enumerate(upserts)])
+    ledger = changes.apply_inserts(spark, folder).select("doc_id", "check_id", "amount")
+    assert_same(ledger, [("0", "x", None), ("1", "y", None), ("new", None, 6.0)])
