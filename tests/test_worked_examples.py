@@ -33,3 +33,11 @@ def test_a_ledger_takes_new_payments_and_no_corrections(spark, tmp_path):
     folder = write_small_shop(tmp_path, [message(n, "payments", "u", *upsert) for n, upsert in enumerate(upserts)])
     ledger = changes.apply_inserts(spark, folder).select("doc_id", "check_id", "amount")
     assert_same(ledger, [("0", "x", None), ("1", "y", None), ("new", None, 6.0)])
+
+
+def test_evolved_columns_are_converted_from_the_text_as_written(spark, tmp_path):
+    values = [('" 12"', "10"), ('"NaN"', "1.50"), ('"1d"', "null"), ('"2.5"', "1e2")]
+    documents = [f'{{"discount": {discount}, "coupon": {coupon}}}' for discount, coupon in values]
+    folder = write_small_shop(tmp_path, [message(n, "orders", "c", f'"new{n}"', text) for n, text in enumerate(documents)])
+    evolved = schemas.evolve_table(spark, folder).where("is_new").select("discount", "coupon")
+    assert_same(evolved, [(None, "10"), (None, "1.50"), (None, None), (2.5, "1e2")])
