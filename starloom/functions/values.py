@@ -27,7 +27,8 @@ COLUMN_TYPES = {
 }
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_MAX_EPOCH_MILLIS = 10**15
+# All the whole days that 64-bit microseconds can hold, some 292,000 years either way.
+_MAX_EPOCH_MILLIS = 2**63 // 86_400_000_000 * 86_400_000
 
 
 def convert(text: str, column_type: str) -> str:

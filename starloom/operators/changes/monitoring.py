@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.values import micros_between
+from starloom.functions.values import epoch_micros
 from starloom.operators.changes.decoding import DOCUMENT_ID
 from starloom.operators.frames import named, with_columns
 from starloom.operators.skew import lookup
@@ -21,7 +21,9 @@ _PERCENTILE_ACCURACY = 2000
 
 def _with_lag(changes: DataFrame) -> DataFrame:
     timed = changes.where("source_time IS NOT NULL")
-    return with_columns(timed, lag_ms=f"{micros_between('source_time', 'msg_time')} div 1000")
+    # The distance between two valid times can exceed 64 bits of microseconds.
+    micros = f"CAST({epoch_micros('msg_time')} AS decimal(20)) - {epoch_micros('source_time')}"
+    return with_columns(timed, lag_ms=f"({micros}) div 1000")
 
 
 def partition_volumes(changes: DataFrame) -> DataFrame:

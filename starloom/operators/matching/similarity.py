@@ -9,32 +9,36 @@ from pyspark.sql import DataFrame
 from starloom.operators.frames import compute_once, named, union_all
 from starloom.operators.matching.catalog import TABLE, source_columns
 from starloom.operators.skew import lookup
-from starloom.runtime import materialize, measure, spread
+from starloom.runtime import materialize, spread
 
 
-def similar_tables(columns: DataFrame, threshold: float = 0.7, miss_rate: float = 0.005) -> DataFrame:
+def similar_tables(
+    columns: DataFrame, threshold: float = 0.7, miss_rate: float = 0.005, hashes_per_band: int = 5
+) -> DataFrame:
     """For each source table, one table of another catalog whose column names have at least this Jaccard similarity.
 
     Tables with the same names are one *shape*, and a shape found in two catalogs is its own partner. The others are
     bucketed by MinHash bands, as many as it takes for a pair at the threshold to be missed no more often than
-    ``miss_rate``. Each first tries just the shapes with the first and the last table of its buckets, which settles
-    crowds of look-alikes in linear time. Only the shapes that are still alone then meet the rest of their buckets.
+    ``miss_rate``. More ``hashes_per_band`` mean more bands but fewer chance meetings, which pays for millions of shapes.
+
+    Each shape first tries just those with the first and the last table of its buckets, which settles crowds of
+    look-alikes in linear time. Only the shapes that are still alone then meet the rest of their buckets.
     """
     names = "sort_array(collect_set(lower(column_name)))"
     tables = spread(source_columns(columns), *TABLE).groupBy(*TABLE).agg(*named(names=names))
     table = "struct(catalog_id, table_name)"
     # Of tables with equal columns, the first or the last is in another catalog if any is.
-    shapes = tables.groupBy("names").agg(*named(first=f"min({table})", last=f"max({table})"))
-    shapes, found = measure(shapes, shapes="count(*)")
+    shapes = materialize(tables.groupBy("names").agg(*named(first=f"min({table})", last=f"max({table})")))
     is_shared = "first.catalog_id != last.catalog_id"
-    twins = shapes.where(is_shared).selectExpr("names", "struct(1D AS similarity, first, last) AS partner")
+    twins = shapes.where(is_shared).selectExpr("first", "names", "struct(1D AS similarity, first, last) AS partner")
 
-    bucketed = materialize(_in_buckets(spread(shapes, "first"), found["shapes"], threshold, miss_rate))
-    seekers, offers = bucketed.where(f"NOT {is_shared}"), bucketed.selectExpr("bucket", "struct(*) AS other")
-    ends = offers.groupBy("bucket").agg(*named(ends="array(min_by(other, other.first), max_by(other, other.last))"))
+    bands = 1 if threshold >= 1 else math.ceil(math.log(miss_rate) / math.log(1 - threshold**hashes_per_band))
+    bucketed = materialize(_in_buckets(spread(shapes, "first"), bands, hashes_per_band))
+    seekers, offers = bucketed.where(f"NOT {is_shared}"), bucketed.selectExpr("bucket", "struct(first, last) AS other")
+    ends = offers.groupBy("bucket").agg(*named(ends="array(min(other), max_by(other, other.last))"))
     samples = ends.selectExpr("bucket", "explode(array_distinct(ends)) AS other")
-    quick = materialize(_best_partner(seekers, samples, threshold))
-    thorough = _best_partner(seekers.join(quick, "names", "left_anti"), offers, threshold)
+    quick = materialize(_best_partner(seekers, samples, shapes, threshold))
+    thorough = _best_partner(seekers.join(quick, "first", "left_anti"), offers, shapes, threshold)
 
     partner = "if(partner.first.catalog_id = catalog_id, partner.last, partner.first)"
     return lookup(tables, union_all([twins, quick, thorough]), ["names"], "inner").selectExpr(
@@ -45,22 +49,22 @@ def similar_tables(columns: DataFrame, threshold: float = 0.7, miss_rate: float
     )
 
 
-def _in_buckets(shapes: DataFrame, count: int, threshold: float, miss_rate: float) -> DataFrame:
-    """Bands get one more hash for every tenfold of shapes, so that chance meetings do not grow with its square."""
-    hashes = max(4, round(math.log10(count + 1)) + 1)
-    bands = 1 if threshold >= 1 else math.ceil(math.log(miss_rate) / math.log(1 - threshold**hashes))
-    minima = (f"array_min(transform(names, name -> xxhash64(band, {n}, name)))" for n in range(hashes))
+def _in_buckets(shapes: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
+    """Each shape's buckets. Its first table stands for it there, without the names."""
+    minima = (f"array_min(transform(names, name -> xxhash64(band, {n}, name)))" for n in range(hashes_per_band))
     banded = shapes.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-    return banded.selectExpr(*shapes.columns, f"xxhash64({', '.join(minima)}) AS bucket")
+    return banded.selectExpr("first", "last", f"xxhash64({', '.join(minima)}) AS bucket")
 
 
-def _best_partner(seekers: DataFrame, offers: DataFrame, threshold: float) -> DataFrame:
+def _best_partner(seekers: DataFrame, offers: DataFrame, shapes: DataFrame, threshold: float) -> DataFrame:
+    """Compare each pair once, however many buckets it shares."""
     is_foreign = "other.first.catalog_id != first.catalog_id OR other.last.catalog_id != first.catalog_id"
-    pairs = lookup(seekers, offers, ["bucket"], "inner").where(is_foreign)
-    similarity = "size(array_intersect(names, other.names)) / size(array_union(names, other.names))"
+    pairs = lookup(seekers, offers, ["bucket"], "inner").where(is_foreign).select("first", "other").distinct()
+    others = shapes.selectExpr("struct(first, last) AS other", "names AS other_names")
+    similarity = "size(array_intersect(names, other_names)) / size(array_union(names, other_names))"
     return (
-        compute_once(pairs, similarity=similarity)
+        compute_once(lookup(pairs, others, ["other"], "inner").join(shapes, "first"), similarity=similarity)
         .where(f"similarity >= {threshold}D")
-        .groupBy("names")
+        .groupBy("first", "names")
         .agg(*named(partner="max(struct(similarity, other.first, other.last))"))
     )

@@ -10,7 +10,7 @@ from starloom.functions.values import micros_between
 from starloom.operators.analytics.models import predict_probability, train_classifier
 
 _MICROS_PER_DAY = 86_400_000_000
-_LEAD_DAYS = f"least(greatest(round({micros_between('order_date', 'required_date')} / {_MICROS_PER_DAY}), 0), 60)"
+_LEAD_DAYS = f"greatest(round({micros_between('order_date', 'required_date')} / {_MICROS_PER_DAY}), 0)"
 
 # Only what is known when the order is placed: the time allowed, the weekday and the year-end rush.
 _FEATURES = [

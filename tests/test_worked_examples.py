@@ -41,3 +41,13 @@ def test_evolved_columns_are_converted_from_the_text_as_written(spark, tmp_path)
     folder = write_small_shop(tmp_path, [message(n, "orders", "c", f'"new{n}"', text) for n, text in enumerate(documents)])
     evolved = schemas.evolve_table(spark, folder).where("is_new").select("discount", "coupon")
     assert_same(evolved, [(None, "10"), (None, "1.50"), (None, None), (2.5, "1e2")])
+
+
+def test_a_change_counts_however_far_off_its_time_is(spark, tmp_path):
+    template = message(0, "t", "c", "1", '{"n": 1}', made=None)
+    millis = [-9_223_372_022_400_000, 9_000_000_000_000_000, 9_300_000_000_000_000]
+    texts = [template["msg_value"].replace('"ts_ms": null', f'"ts_ms": {time}') for time in millis]
+    folder = write_small_shop(tmp_path, [template | {"msg_offset": n, "msg_value": t} for n, t in enumerate(texts)])
+    lag = changes.approx_capture_lag(spark, folder).select("changes", "max_ms")
+    assert_same(lag, [(2, 1_709_078_400_000 - millis[0])])
+    assert changes.documents_as_of(spark, folder).count() == 1
