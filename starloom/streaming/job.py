@@ -1,12 +1,14 @@
 """What all streaming jobs share: the micro-batch loop and its guarantees.
 
 A job keeps its state in tables under its destination, next to the stream's checkpoint. Every write of a micro-batch
-carries the batch's tag, so a batch that is repeated after a failure skips what it had already committed. There is no
-watermark: the source may deliver a change days late, and it must still count.
+carries the ids of its checkpoint and its batch as a tag, so a batch that is repeated after a failure skips what it had
+already committed. With a new checkpoint the source is read again, which changes nothing, as messages may repeat anyway.
+There is no watermark: the source may deliver a change days late, and it must still count.
 """
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Self
@@ -17,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.operators.changes.decoding import LOG_ORDER, prepare_messages
 from starloom.operators.frames import no_rows
 from starloom.runtime import Staging
+from starloom.sources.files import FileSystem
 from starloom.sources.messages import MessageSource, read_change_stream
 from starloom.sources.partitioned import PartitionedLog
 from starloom.sources.tables import Table
@@ -26,6 +29,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, destination: str):
         self.spark = spark
         self.destination = destination.rstrip("/")
+        self.checkpoint = f"{self.destination}/_checkpoint"
 
     @abstractmethod
     def process(self, messages: DataFrame, tag: str, staging: Staging) -> None:
@@ -40,8 +44,9 @@ class StreamJob(ABC):
         return Table(self.spark, f"{self.destination}/{name}")
 
     def handle_batch(self, messages: DataFrame, batch_id: int | str) -> None:
+        stream = json.loads(FileSystem(self.spark, self.checkpoint).read_text(f"{self.checkpoint}/metadata"))
         with Staging(self.spark) as staging:
-            self.process(messages, f"batch-{batch_id}", staging)
+            self.process(messages, f"{stream['id']}/{batch_id}", staging)
 
     def start(
         self, source: MessageSource, topics: Sequence[str] | None = None, every: str | None = None
@@ -49,7 +54,7 @@ class StreamJob(ABC):
         """Resume from the checkpoint. With ``every`` ('1 minute') keep running, else stop once caught up."""
         writer = read_change_stream(self.spark, source, topics).writeStream.foreachBatch(self.handle_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.destination}/_checkpoint").start()
+        return writer.option("checkpointLocation", self.checkpoint).start()
 
     def run(self, source: MessageSource, topics: Sequence[str] | None = None, every: str | None = None) -> Self:
         """Start the job and wait for it to end. Its tables exist afterwards even if no message has arrived."""

@@ -105,6 +105,15 @@ def test_a_child_table_that_moves_is_complete_after_a_crash(spark, tmp_path):
     assert_same(lake.table("t", "t_o_k_2").read(), [("1", 1)])
 
 
+def test_a_stream_with_a_new_checkpoint_skips_no_batch(spark, tmp_path):
+    source, job = FileSource(str(tmp_path / "in")), Ingestion(spark, str(tmp_path / "lake"))
+    write_messages([message(1, "t", "c", "1", after='{"n": 1}')], tmp_path / "in" / "0.parquet")
+    job.run(source)
+    write_messages([message(2, "t", "c", "2", after='{"n": 2}')], tmp_path / "in" / "1.parquet")
+    job.checkpoint = str(tmp_path / "new-checkpoint")
+    assert_same(job.run(source).lake.table("t").read(), [("1", 1), ("2", 2)])
+
+
 def test_a_repaired_message_takes_effect_at_its_place_in_the_log(spark, tmp_path):
     source, job = FileSource(str(tmp_path / "in")), Ingestion(spark, str(tmp_path / "lake"), [ORDERS]).seed({})
     created = message(1, "orders", "c", "1", after='{"order_id": "n/a", "status": "new"}')
