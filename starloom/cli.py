@@ -163,7 +163,7 @@ def follow(run: Run) -> None:
 
 @_command(*_STREAM, "--landing", "--warehouse", "--every")
 def follow_sales(run: Run) -> None:
-    """Store the shop's new sales between daily builds, with the keys of the stored dimensions."""
+    """Add the shop's new sales to the fact table between daily runs."""
     job = streams.NewFacts(run.warehouse, run.landing, run.options.destination)
     job.run(run.source, run.options.topics, run.options.every)
 
@@ -231,7 +231,7 @@ def load_facts(run: Run) -> None:
 def backfill(run: Run) -> None:
     """Load the facts of the months that the days fall in, resuming an earlier run."""
     keyed = run.warehouse.keyed_extract(run.landing, run.model.foreign_keys, run.mapping)
-    incremental.MonthlyFacts(run.warehouse).backfill(keyed, *run.options.days, reload=run.options.reload)
+    incremental.backfill_facts(run.warehouse, keyed, *run.options.days, reload=run.options.reload)
 
 
 @_command("--landing", "--warehouse")

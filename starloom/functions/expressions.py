@@ -22,6 +22,12 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{") + "'"
 
 
+def is_in(value: str, texts: Iterable[str]) -> str:
+    """Whether a value is one of the texts, of which there may be none."""
+    options = ", ".join(map(literal, sorted(texts)))
+    return f"{value} IN ({options})" if options else "false"
+
+
 def date_literal(day: date | None) -> str:
     return f"DATE '{day.isoformat()}'" if day else "CAST(NULL AS date)"
 

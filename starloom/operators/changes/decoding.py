@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.expressions import literal
+from starloom.functions.expressions import is_in, literal
 from starloom.functions.values import from_epoch_millis
 from starloom.operators.frames import compute_once, with_columns
 from starloom.runtime import spread
@@ -43,7 +43,7 @@ def prepare_messages(messages: DataFrame, collections: Sequence[str] | None = No
 
 
 def in_collections(collections: Sequence[str]) -> str:
-    return f"collection IN ({', '.join(map(literal, collections))})"
+    return is_in("collection", collections)
 
 
 def _parse_objects(rows: DataFrame, fields: str, **texts: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.expressions import listed, quoted
@@ -14,6 +15,9 @@ from starloom.operators.skew import join_nulls_equal
 # At eight bytes a hash, this many make a broadcast of a few hundred megabytes at most.
 MAX_BROADCAST_KEYS = 10_000_000
 
+_KEY_RANGES = 32
+_PRUNABLE_TYPES = {"bigint", "binary", "int", "string"}
+
 
 class KeyFilter:
     """Keeps the rows whose ``keys`` occur in ``wanted``, which should be materialized. Null keys match each other.
@@ -25,25 +29,38 @@ class KeyFilter:
 
     def __init__(self, wanted: DataFrame, keys: Sequence[str], row_count: int | None = None):
         self.keys = list(keys)
-        self._wanted = wanted.select(*map(quoted, keys))
+        self.wanted = wanted.select(*map(quoted, keys))
         self._row_count = row_count
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         return self.confirm(self.thin_out(rows))
 
+    def prune(self, rows: DataFrame) -> DataFrame:
+        """All wanted rows and perhaps some others, by a filter on the first key with which Parquet can skip pages."""
+        first = self.wanted.dtypes[0]
+        return rows.where(self._in_ranges) if first[1] in _PRUNABLE_TYPES and first in rows.dtypes else rows
+
     def thin_out(self, rows: DataFrame) -> DataFrame:
         """All wanted rows and perhaps some others, without a shuffle."""
         # Equal values of different types have different hashes.
-        if not self._is_small or not set(self._wanted.dtypes) <= set(rows.dtypes):
+        if not self._is_small or not set(self.wanted.dtypes) <= set(rows.dtypes):
             return rows
         hashed = f"xxhash64({listed(self.keys)})"
-        hashes = F.broadcast(self._wanted.selectExpr(f"{hashed} AS `wanted-hash`"))
+        hashes = F.broadcast(self.wanted.selectExpr(f"{hashed} AS `wanted-hash`"))
         return rows.join(hashes, F.expr(f"{hashed} = `wanted-hash`"), "left_semi")
 
     def confirm(self, rows: DataFrame) -> DataFrame:
         """Exactly the wanted rows."""
-        return join_nulls_equal(rows, self._wanted.distinct(), self.keys, "left_semi")
+        return join_nulls_equal(rows, self.wanted.distinct(), self.keys, "left_semi")
 
     @cached_property
     def _is_small(self) -> bool:
-        return (self._wanted.count() if self._row_count is None else self._row_count) <= MAX_BROADCAST_KEYS
+        return (self.wanted.count() if self._row_count is None else self._row_count) <= MAX_BROADCAST_KEYS
+
+    @cached_property
+    def _in_ranges(self) -> Column:
+        """A fixed number of ranges that hold all wanted keys, about equally many each. Few keys give single values."""
+        key = F.col(quoted(self.keys[0]))
+        dealt = self.wanted.select(key).repartitionByRange(_KEY_RANGES, key)
+        ranges = dealt.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect()
+        return reduce(or_, (key.between(low, high) for _, low, high in ranges), key.isNull())

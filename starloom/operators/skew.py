@@ -72,3 +72,20 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts:
     salted = left.selectExpr("*", f"pmod(hash(*), {salts}) AS salt").repartition(shuffle_tasks(left), *keys, "salt")
     repeated = right.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
     return salted.join(repeated, [*keys, "salt"]).drop("salt")
+
+
+def salt_repeated_keys(
+    left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]], salt: str, min_copies: int, salts: int = 64
+) -> tuple[DataFrame, DataFrame]:
+    """Add the column ``salt`` to both sides of a join on the (left, right) column ``pairs``, as one more key.
+
+    A key with ``min_copies`` on the right multiplies its left rows, which adaptive execution does not foresee. Those
+    rows are spread over the salts, and just that key's right rows are repeated for each salt.
+    """
+    left_keys, right_keys = map(list, zip(*pairs))
+    repeated = right.groupBy(*map(quoted, right_keys)).count().where(f"count >= {min_copies}")
+    left = lookup(left, repeated.toDF(*left_keys, salt), left_keys)
+    right = lookup(right, repeated.toDF(*right_keys, salt), right_keys)
+    width = f"if({quoted(salt)} IS NULL, 1, {salts})"
+    spread = with_columns(left, **{salt: f"pmod(hash(*), {width})"})
+    return spread, with_columns(right, **{salt: f"explode(sequence(0, {width} - 1))"})

@@ -89,3 +89,8 @@ def refresh_dimension(stored: DataFrame, incoming: DataFrame, dimension: Dimensi
     unseen = merged.where(f"{quoted(key)} IS NULL").drop(key)
     added = assign_surrogate_keys(unseen, key, attributes, first=(keys["highest"] or 0) + 1)
     return merged.where(f"{quoted(key)} IS NOT NULL").unionByName(added).select(*dimension.schema.columns, "is_current")
+
+
+def current_rows(dimension: DataFrame) -> DataFrame:
+    """The rows that the sources gave at the last refresh; all rows of a dimension that has had none."""
+    return dimension.where("is_current") if "is_current" in dimension.columns else dimension

@@ -8,13 +8,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.expressions import quoted
+from starloom.functions.expressions import listed, literal, quoted
 from starloom.model import ForeignKey, Star, StarMapping
 from starloom.operators.frames import named, union_all
-from starloom.operators.key_filter import KeyFilter
-from starloom.operators.skew import forget_partitioning
+from starloom.operators.skew import forget_partitioning, salt_repeated_keys
 from starloom.operators.warehouse.keys import lookup_surrogate_key
-from starloom.runtime import materialize
+
+# A join key that this many rows of the joined table share is salted.
+MIN_SALTED_COPIES = 16
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,21 @@ def _furthest_holder(
     return table, column
 
 
+def _with_repeated_keys(tables: Mapping[str, DataFrame], steps: Sequence[JoinStep]) -> list[JoinStep]:
+    """The steps whose table has a much-repeated key, from one pass over the key columns of all of them."""
+
+    def keys(step: JoinStep) -> DataFrame:
+        own = [column for _, column in step.pairs]
+        complete = tables[step.table].dropna(subset=own)
+        return complete.selectExpr(f"{literal(step.table)} AS name", f"xxhash64({listed(own)}) AS key")
+
+    if not steps:
+        return []
+    counts = union_all(map(keys, steps)).groupBy("name", "key").count()
+    (repeated,) = counts.where(f"count >= {MIN_SALTED_COPIES}").selectExpr("collect_set(name)").first()
+    return [step for step in steps if step.table in repeated]
+
+
 def extract_fact(
     tables: Mapping[str, DataFrame],
     star: Star,
@@ -91,6 +107,7 @@ def extract_fact(
 
     The joins start at the far end of the chain, and each key is looked up in the furthest table that holds it. The
     fact source, by far the largest table, is then shuffled once for each of its own keys instead of once per join.
+    Keys that repeat on both sides of a join are salted, so that their many combinations are made by many tasks.
     """
     steps = join_steps(star, mapping.fact_source, foreign_keys)
     providers = _providers(tables, star, mapping)
@@ -100,9 +117,16 @@ def extract_fact(
         keyed = lookup_surrogate_key(sources[table], column, dimension, dimensions[dimension.name])
         sources[table], providers[dimension.fact_key] = forget_partitioning(keyed, [column]), table
 
+    pairs = {step.table: list(step.pairs) for step in steps}
+    for step in _with_repeated_keys(tables, steps):
+        salt = f"salt-{step.table}"
+        sides = salt_repeated_keys(sources[step.to], sources[step.table], step.pairs, salt, MIN_SALTED_COPIES)
+        sources[step.to], sources[step.table] = sides
+        pairs[step.table].append((salt, salt))
+
     joined = {name: rows.alias(name) for name, rows in sources.items()}
     for step in reversed(steps):
-        equal = (f"{quoted(step.to)}.{quoted(a)} = {quoted(step.table)}.{quoted(b)}" for a, b in step.pairs)
+        equal = (f"{quoted(step.to)}.{quoted(a)} = {quoted(step.table)}.{quoted(b)}" for a, b in pairs[step.table])
         joined[step.to] = joined[step.to].join(joined[step.table], F.expr(" AND ".join(equal)), step.how)
 
     def value(column: str) -> str:
@@ -112,28 +136,42 @@ def extract_fact(
     return joined[mapping.fact_source].selectExpr(*(f"{value(column)} AS {quoted(column)}" for column in providers))
 
 
-def copy_differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The distinct rows whose number of copies differs, with their new ``copies`` and the ``delta``."""
-    signed = old.selectExpr("*", "-1 AS sign").unionByName(new.selectExpr("*", "1 AS sign"))
-    counted = signed.groupBy(*map(quoted, old.columns)).agg(*named(copies="count_if(sign > 0)", delta="sum(sign)"))
-    return counted.where("delta != 0")
+def count_extract(
+    tables: Mapping[str, DataFrame], star: Star, mapping: StarMapping, foreign_keys: Sequence[ForeignKey]
+) -> DataFrame:
+    """The extract with a number of ``copies`` per row. Equal source rows multiply that number instead of the rows."""
+    counted = {
+        name: tables[name].groupBy(*map(quoted, columns)).agg(*named(**{f"copies-{name}": "count(*)"}))
+        for name, columns in used_columns(tables, star, mapping, foreign_keys).items()
+    }
+    counts = [f"copies-{name}" for name in counted]
+    rows = extract_fact(counted, replace(star, extract_columns=[*star.extract_columns, *counts]), mapping, foreign_keys)
+    return rows.selectExpr("*", f"{' * '.join(map(quoted, counts))} AS copies").drop(*counts)
 
 
-def extract_differences(
-    stored: DataFrame,
+def copy_differences(old: DataFrame, new: DataFrame, copies: str = "1L") -> DataFrame:
+    """The distinct rows whose number of copies differs, with their new ``copies`` and the ``delta``.
+
+    Each row of ``new`` stands for as many as the expression ``copies`` says.
+    """
+    columns = list(map(quoted, old.columns))
+    signed = old.selectExpr("*", "-1L AS sign").unionByName(new.selectExpr(*columns, f"{copies} AS sign"))
+    return signed.groupBy(*columns).agg(*named(copies="sum(greatest(sign, 0))", delta="sum(sign)")).where("delta != 0")
+
+
+def affected_keys(
     tables: Mapping[str, DataFrame],
     changed: Mapping[str, DataFrame],
     star: Star,
-    mapping: StarMapping,
+    fact_source: str,
     foreign_keys: Sequence[ForeignKey],
 ) -> DataFrame:
-    """The ``copy_differences`` between a stored extract and that of ``tables``, without extracting everything again.
+    """The values of the fact source's first join key under which some changed rows can have altered the extract.
 
-    ``changed`` has, for each table, the old and the new version of every row that changed since the extract was made.
-    Those rows are traced back along the joins to the fact source, and only rows that share its first join key with
-    them are extracted and compared. That key must be among the extract's columns.
+    ``changed`` has, for each table, the old and the new version of every row that changed on the way to ``tables``.
+    Those rows are traced back along the joins to the fact source.
     """
-    steps = join_steps(star, mapping.fact_source, foreign_keys)
+    steps = join_steps(star, fact_source, foreign_keys)
     suspects = {name: [rows] for name, rows in changed.items()}
 
     def suspect_keys(table: str, columns: Sequence[str], renamed: Sequence[str]) -> DataFrame:
@@ -142,8 +180,5 @@ def extract_differences(
     for step in reversed(steps):
         earlier, own = map(list, zip(*step.pairs))
         suspects[step.to].append(tables[step.to].join(suspect_keys(step.table, own, earlier), earlier, "left_semi"))
-
     scope = [column for column, _ in steps[0].pairs]
-    affected = KeyFilter(materialize(suspect_keys(mapping.fact_source, scope, scope)), scope)
-    narrowed = {**tables, mapping.fact_source: affected(tables[mapping.fact_source])}
-    return copy_differences(affected(stored), extract_fact(narrowed, star, mapping, foreign_keys))
+    return suspect_keys(fact_source, scope, scope)

@@ -5,23 +5,25 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.expressions import quoted
+from starloom.functions.expressions import date_literal, quoted
 from starloom.model import Dimension, ForeignKey, SourceModel, Star, StarMapping
 from starloom.operators.changes.decoding import MESSAGE_ID, in_collections
 from starloom.operators.changes.typed import merge_changes
-from starloom.operators.frames import with_columns
 from starloom.operators.key_filter import KeyFilter
+from starloom.operators.skew import shuffle_tasks
 from starloom.operators.warehouse.calendar import DateRange, build_calendar, covering_range
 from starloom.operators.warehouse.dimensions import denormalize, refresh_dimension
-from starloom.operators.warehouse.facts import copy_differences, extract_differences, used_columns
-from starloom.plans.warehouse import Warehouse
+from starloom.operators.warehouse.facts import affected_keys, copy_differences, count_extract, used_columns
+from starloom.plans.warehouse import IS_REJECTED, IS_STREAMED, REJECTS, Warehouse
 from starloom.runtime import concurrently, materialize
-from starloom.sources.partitioned import PartitionedTable
 from starloom.sources.tables import Table
 
+_COPIES_PER_LOT = 100_000
+
 
 def merge_into_dimension(warehouse: Warehouse, dimension: Dimension, incoming: DataFrame) -> Table:
     """Add the incoming rows that the dimension lacks and mark which of its rows are current."""
@@ -45,25 +47,40 @@ def extend_calendar(warehouse: Warehouse, days: DateRange | None) -> Table:
     """Widen the calendar to include ``days``. New days get new keys, even those before its first day."""
     calendar = warehouse.star.calendar
     table = warehouse.dimension_table(calendar)
-    wanted = build_calendar(warehouse.spark, covering_range(table.read(), calendar.natural_key, days))
+    stored = covering_range(table.read(), calendar.natural_key)
+    ends = [*(stored or ()), *(days or ())]
+    if not ends or (min(ends), max(ends)) == stored:
+        return table
+    wanted = build_calendar(warehouse.spark, (min(ends), max(ends)))
     return table.replace(refresh_dimension(table.read(), wanted, calendar).drop("is_current"))
 
 
+def refresh_warehouse(
+    warehouse: Warehouse, tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey], mapping: StarMapping
+) -> Warehouse:
+    """The next daily run: merge into the dimensions and the calendar, then replace the facts and their rejects.
+
+    No dimension row is deleted or renumbered, so the stored facts stay valid until the new ones take their place.
+    """
+    merges = [
+        lambda: refresh_dimensions(warehouse, tables, keys, mapping),
+        lambda: extend_calendar(warehouse, warehouse.source_days(tables, mapping)),
+    ]
+    concurrently(warehouse.spark, merges)
+    warehouse.build_fact(warehouse.keyed_extract(tables, keys, mapping))
+    return warehouse
+
+
 def retry_rejected_facts(warehouse: Warehouse) -> DataFrame:
-    """Move the rejected rows whose keys have arrived into the fact table. Returns every row that was tried.
+    """Move the rejected rows whose keys have arrived into the fact table, in one step. Returns all that were tried.
 
-    The outcome is stored first and both tables are written from it, so a rerun after a failure loads no row twice.
     ``first_missing`` is what a row lacked before and ``missing_keys`` what it still lacks.
     """
-    rejects = warehouse.table("rejected_facts")
-    tag = f"retry-{rejects.version}"
-    natural = rejects.read().drop(*(dimension.fact_key for dimension in warehouse.star.all_dimensions))
-    retried = warehouse.resolve_keys(natural.withColumnRenamed("missing_keys", "first_missing"))
-    outcome = warehouse.table("last_retry").replace(retried, tag).read()
-    warehouse.fact_table().append(outcome.where("missing_keys IS NULL"), tag)
+    natural = warehouse.read(REJECTS).drop(*(dimension.fact_key for dimension in warehouse.star.all_dimensions))
+    retried = materialize(warehouse.resolve_keys(natural.withColumnRenamed("missing_keys", "first_missing")))
+    warehouse.facts.replace_where(warehouse.as_stored(retried), IS_REJECTED)
     warehouse.publish()
-    rejects.replace(outcome.where("missing_keys IS NOT NULL").drop("first_missing"))
-    return outcome
+    return retried
 
 
 def refresh_fact_extract(
@@ -76,7 +93,9 @@ def refresh_fact_extract(
 ) -> DataFrame:
     """Bring the stored extract of ``tables`` up to date with their changes, and return the differences applied.
 
-    The differences are taken against what is stored, so a rerun finds none.
+    Only the rows under keys that the changes affect are extracted again. The differences are taken against what is
+    stored, so a rerun finds none. The keys of the last run are stored too and looked at once more, because a later
+    change may have put a row back as it was in ``tables``.
     """
     columns = used_columns(tables, star, mapping, model.foreign_keys)
     usable = materialize(usable.select(*MESSAGE_ID, "collection", "doc_id", "kind", "texts"), partition_by="collection")
@@ -91,34 +110,41 @@ def refresh_fact_extract(
 
     current, changed = zip(*concurrently(extract.spark, [partial(update, name) for name in columns]))
     current, changed = dict(zip(columns, current)), dict(zip(columns, changed))
-    differences = materialize(extract_differences(extract.read(), current, changed, star, mapping, model.foreign_keys))
-    copies = differences.where("copies > 0").selectExpr("*", "explode(sequence(1, copies)) AS copy")
-    extract.merge(copies, extract.schema.names, covering=differences)
+    keys = materialize(affected_keys(current, changed, star, mapping.fact_source, model.foreign_keys))
+    refreshed = Table(extract.spark, f"{extract.path}/refreshed_keys")
+    in_scope = KeyFilter(refreshed.append(keys).read(), keys.columns)
+    narrowed = {**current, mapping.fact_source: in_scope(current[mapping.fact_source])}
+    new = count_extract(narrowed, star, mapping, model.foreign_keys)
+    differences = materialize(copy_differences(in_scope(extract.read()), new, "copies"))
+    extract.merge(_repeated(differences), extract.schema.names, covering=differences)
+    refreshed.replace(keys)
     return differences.drop("copies")
 
 
-class MonthlyFacts:
-    """The fact table in one folder per month, so that backfills can resume and single months can be reloaded."""
-
-    def __init__(self, warehouse: Warehouse, name: str = "facts_by_month"):
-        self._day = quoted(warehouse.star.calendar.extract_column)
-        schema = warehouse.star.fact.struct.add("month", "date")
-        self.table = PartitionedTable(warehouse.spark, f"{warehouse.path}/{name}", "month", schema)
-
-    def backfill(
-        self, keyed: DataFrame, first: date, last: date, reload: bool = False, months_per_commit: int = 24
-    ) -> list[str]:
-        """Load the months from that of ``first`` to that of ``last``, and return those that this call loaded.
-
-        ``keyed`` is a result of ``Warehouse.keyed_extract``. Months that an earlier run has committed are skipped,
-        unless ``reload`` asks to replace them.
-        """
-        numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
-        done = set() if reload else self.table.loaded_partitions
-        months = [month for n in numbers if (month := date(n // 12, n % 12 + 1, 1).isoformat()) not in done]
-        for start in range(0, len(months), months_per_commit):
-            batch = months[start : start + months_per_commit]
-            in_range = f"{self._day} BETWEEN DATE '{batch[0]}' AND last_day(DATE '{batch[-1]}')"
-            rows = with_columns(keyed.where(f"missing_keys IS NULL AND {in_range}"), month=f"trunc({self._day}, 'MM')")
-            self.table.replace_partitions(rows, batch)
-        return months
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say. Very many copies are made in lots, by many tasks."""
+    lots = rows.where("copies > 0").selectExpr("*", f"explode(sequence(1, copies, {_COPIES_PER_LOT}L)) AS first_copy")
+    copies = f"sequence(first_copy, least(first_copy + {_COPIES_PER_LOT - 1}, copies))"
+    return lots.repartition(shuffle_tasks(lots)).selectExpr("*", f"explode({copies}) AS copy")
+
+
+def backfill_facts(
+    warehouse: Warehouse, keyed: DataFrame, first: date, last: date, reload: bool = False, months_per_commit: int = 24
+) -> list[date]:
+    """Load the facts of the months from that of ``first`` to that of ``last``, and return the months that were loaded.
+
+    ``keyed`` is a result of ``Warehouse.keyed_extract``. Months that an earlier load has stored are skipped, unless
+    ``reload`` asks to replace them. The folders of other months are not touched.
+    """
+    done = set()
+    if warehouse.facts.exists and not reload:
+        done = set(warehouse.facts.read().where(f"NOT {IS_STREAMED}").selectExpr("collect_set(month)").first()[0])
+    numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    months = [month for n in numbers if (month := date(n // 12, n % 12 + 1, 1)) not in done]
+    day = quoted(warehouse.star.calendar.extract_column)
+    for batch in batched(map(date_literal, months), months_per_commit):
+        in_batch = f"month IN ({', '.join(batch)})"
+        rows = warehouse.as_stored(keyed.where(f"{day} BETWEEN {batch[0]} AND last_day({batch[-1]})"))
+        warehouse.facts.replace_where(rows.where(in_batch), in_batch)
+        warehouse.publish()
+    return months

@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions.expressions import quoted
 from starloom.model import Dimension, ForeignKey, Star, StarMapping
+from starloom.operators.frames import conform_to_target, with_columns
 from starloom.operators.warehouse.calendar import DateRange, build_calendar, covering_range
 from starloom.operators.warehouse.constraints import check_constraints
-from starloom.operators.warehouse.dimensions import build_dimension
+from starloom.operators.warehouse.dimensions import build_dimension, current_rows
 from starloom.operators.warehouse.facts import extract_fact, used_columns
 from starloom.operators.warehouse.keys import lookup_surrogate_keys, validate_fact_keys
 from starloom.plans.matching import match_tables
-from starloom.runtime import Staging, concurrently
+from starloom.runtime import concurrently
 from starloom.sources.commits import Commits
 from starloom.sources.database import Database
 from starloom.sources.tables import Table, write_table
 
+REJECTS = "rejected_facts"
+IS_REJECTED = "outcome = 'rejected'"
+
+# The ids of the document that a streamed fact stems from and of the one it was paired with; null in all other facts.
+STREAMED = ["streamed_id", "streamed_with"]
+IS_STREAMED = "streamed_id IS NOT NULL"
+
 
 class Warehouse:
-    """A star's tables in one folder, beside its ``mapping``, its ``rejected_facts`` and its ``violations``.
+    """A star's tables in one folder, beside its ``mapping`` and its ``violations``.
+
+    Every extracted row is stored once, in ``facts``, in the folder of its ``outcome`` and its ``month``. The loaded
+    rows are the fact table and the others the rejects, whether a daily run, a backfill, a retry or a stream wrote them.
 
     A rebuild renumbers the dimensions before it replaces the facts. Reports therefore read ``star_tables``, which
     keeps to the last complete star until the next one is published.
@@ -31,7 +44,9 @@ class Warehouse:
         self.spark = spark
         self.path = path.rstrip("/")
         self.star = star
-        self._tables: dict[str, Table] = {}
+        # Each daily run takes a new snapshot, so no smaller write has to.
+        self.facts = Table(spark, f"{self.path}/facts", partition_by=["outcome", "month"], max_batches=math.inf)
+        self._tables = {star.fact.name: self.facts, REJECTS: self.facts}
         self._published = Commits(spark, self.path)
 
     def table(self, name: str) -> Table:
@@ -39,9 +54,12 @@ class Warehouse:
             self._tables[name] = Table(self.spark, f"{self.path}/{name}")
         return self._tables[name]
 
-    def read(self, name: str) -> DataFrame:
-        """A table's latest rows, published or not."""
-        return self.table(name).read()
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """A table's rows, by default the latest, published or not."""
+        rows = self.table(name).read(version)
+        if name == self.star.fact.name:
+            return conform_to_target(rows.where(f"NOT {IS_REJECTED}"), self.star.fact.struct)
+        return rows.where(IS_REJECTED).drop("outcome", "month") if name == REJECTS else rows
 
     def dimension_table(self, dimension: Dimension) -> Table:
         """The dimension's table, created from its declared schema unless it exists."""
@@ -49,11 +67,6 @@ class Warehouse:
         table.create(dimension.schema.struct)
         return table
 
-    def fact_table(self) -> Table:
-        table = self.table(self.star.fact.name)
-        table.create(self.star.fact.struct)
-        return table
-
     def load_dimension(
         self, dimension: Dimension, tables: Mapping[str, DataFrame], sources: Sequence[str], keys: Sequence[ForeignKey]
     ) -> Table:
@@ -66,6 +79,14 @@ class Warehouse:
         rows = build_calendar(self.spark, days, calendar.surrogate_key)
         return write_table(rows, self.dimension_table(calendar), "replace")
 
+    def source_days(
+        self, tables: Mapping[str, DataFrame], mapping: StarMapping, at_least: DateRange | None = None
+    ) -> DateRange | None:
+        """The shortest range that includes ``at_least`` and every date that the sources can give a fact."""
+        column = self.star.calendar.extract_column
+        joined = (tables[name] for name in [mapping.fact_source, *self.star.joins])
+        return covering_range(next(rows for rows in joined if column in rows.columns), column, at_least)
+
     def build_dimensions(
         self,
         tables: Mapping[str, DataFrame],
@@ -75,12 +96,9 @@ class Warehouse:
         cover_all_dates: bool = True,
     ) -> None:
         """Load all dimensions side by side. The calendar spans ``days``, widened to all source dates if asked."""
-        column = self.star.calendar.extract_column
 
         def load_calendar() -> None:
-            joined = (tables[name] for name in [mapping.fact_source, *self.star.joins])
-            dated = next(rows for rows in joined if column in rows.columns)
-            self.load_calendar(covering_range(dated, column, days) if cover_all_dates else days)
+            self.load_calendar(self.source_days(tables, mapping, days) if cover_all_dates else days)
 
         loads = [
             partial(self.load_dimension, dimension, tables, mapping.sources.get(dimension.name, ()), keys)
@@ -88,33 +106,33 @@ class Warehouse:
         ]
         concurrently(self.spark, [*loads, load_calendar])
 
-    def resolve_keys(self, extract: DataFrame, dimensions: Sequence[Dimension] | None = None) -> DataFrame:
-        """The extract with the keys of the stored dimensions and with ``missing_keys``."""
-        dimensions = dimensions or self.star.all_dimensions
+    def resolve_keys(self, extract: DataFrame) -> DataFrame:
+        """The extract with ``missing_keys`` and the keys of the stored dimensions' rows, current or not."""
+        dimensions = self.star.all_dimensions
         stored = {dimension.name: self.read(dimension.name) for dimension in dimensions}
         return validate_fact_keys(lookup_surrogate_keys(extract, dimensions, stored), dimensions)
 
     def keyed_extract(
         self, tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey], mapping: StarMapping
     ) -> DataFrame:
-        """What ``resolve_keys`` gives for the whole extract, with fewer shuffles of the fact source."""
+        """The whole extract with ``missing_keys`` and the keys of the dimensions' current rows."""
         dimensions = self.star.all_dimensions
-        stored = {dimension.name: self.read(dimension.name) for dimension in dimensions}
-        return validate_fact_keys(extract_fact(tables, self.star, mapping, keys, stored), dimensions)
-
-    def build_fact(self, keyed: DataFrame) -> Table:
+        current = {dimension.name: current_rows(self.read(dimension.name)) for dimension in dimensions}
+        return validate_fact_keys(extract_fact(tables, self.star, mapping, keys, current), dimensions)
+
+    def as_stored(self, keyed: DataFrame) -> DataFrame:
+        """Rows that have their keys, in the form in which ``facts`` holds them."""
+        return with_columns(
+            keyed,
+            **{name: "CAST(NULL AS string)" for name in STREAMED if name not in keyed.columns},
+            outcome="if(missing_keys IS NULL, 'loaded', 'rejected')",
+            month=f"trunc({quoted(self.star.calendar.extract_column)}, 'MM')",
+        )
+
+    def build_fact(self, keyed: DataFrame) -> None:
         """Replace the facts by the rows of a keyed extract that have all their keys, and the rejects by the others."""
-        with Staging(self.spark) as staging:
-            keyed = staging.keep(keyed)
-            facts, _ = concurrently(
-                self.spark,
-                [
-                    lambda: write_table(keyed.where("missing_keys IS NULL"), self.fact_table(), "replace"),
-                    lambda: self.table("rejected_facts").replace(keyed.where("missing_keys IS NOT NULL")),
-                ],
-            )
+        self.facts.replace(self.as_stored(keyed))
         self.publish()
-        return facts
 
     def load(
         self,
@@ -145,7 +163,7 @@ class Warehouse:
         versions = self._published.latest()[1]
         if not versions:
             raise FileNotFoundError(f"no star has been loaded into {self.path}")
-        return {name: self.table(name).read(versions[name]) for name in names or versions}
+        return {name: self.read(name, versions[name]) for name in names or versions}
 
     def facts_with(self, attributes: Mapping[str, Sequence[str]]) -> DataFrame:
         """One row per published fact: the given attributes of each named dimension, then the measures."""

@@ -42,8 +42,13 @@ def stream_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ShopData(spark, data_dir)
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"), SALES_STAR)
     warehouse.build_dimensions(data, SHOP.foreign_keys, SALES_MAPPING, cover_all_dates=False)
-    job = streams.NewFacts(warehouse, data, f"{warehouse.path}/intraday").run(data.stream)
-    return job.facts.read().unionByName(job.rejects.read()).drop("client_id", "product_id")
+    streams.NewFacts(warehouse, data, f"{warehouse.path}/intraday").run(data.stream)
+    return warehouse.facts.read().selectExpr(
+        "streamed_id AS line_doc_id",
+        "streamed_with AS order_doc_id",
+        *("sk_client", "sk_product", "sk_employee", "sk_office", "order_date", "price_one", "quantity"),
+        "missing_keys IS NULL AS loaded",
+    )
 
 
 def stream_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:

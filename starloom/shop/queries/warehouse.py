@@ -168,15 +168,15 @@ def backfill_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.build_dimensions(data, SHOP.foreign_keys, SALES_MAPPING, CALENDAR_RANGE)
     loadable = warehouse.keyed_extract(data, SHOP.foreign_keys, SALES_MAPPING).where("missing_keys IS NULL")
     keyed, span = measure(loadable, first="min(order_date)", last="max(order_date)")
-    monthly = incremental.MonthlyFacts(warehouse)
-    if span["first"]:
-        monthly.backfill(keyed, span["first"], span["last"].replace(day=1) - timedelta(days=1))
-        monthly.backfill(keyed, span["first"], span["last"])
-        monthly.backfill(keyed, span["first"], span["first"], reload=True)
+    warehouse.facts.create(warehouse.as_stored(keyed).schema)
+    if first := span["first"]:
+        incremental.backfill_facts(warehouse, keyed, first, span["last"].replace(day=1) - timedelta(days=1))
+        incremental.backfill_facts(warehouse, keyed, first, span["last"])
+        incremental.backfill_facts(warehouse, keyed, first, first, reload=True)
     totals = named(
         fact_rows="count(*)",
         buyers="count(DISTINCT sk_client)",
         units=sales.UNITS,
         revenue=f"CAST({sales.REVENUE} AS double)",
     )
-    return monthly.table.read().groupBy(*named(order_month="month")).agg(*totals)
+    return warehouse.facts.read().groupBy(*named(order_month="month")).agg(*totals)

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.frames import named
+from starloom.operators.frames import named, with_columns
 from starloom.operators.skew import lookup
-from starloom.plans.warehouse import Warehouse
-from starloom.runtime import Staging, concurrently
-from starloom.shop.model import ORDERDETAILS, ORDERS, PRODUCTS
+from starloom.operators.warehouse.calendar import covering_range
+from starloom.operators.warehouse.dimensions import current_rows
+from starloom.operators.warehouse.keys import lookup_surrogate_key, lookup_surrogate_keys, validate_fact_keys
+from starloom.plans.incremental import extend_calendar
+from starloom.plans.warehouse import IS_STREAMED, Warehouse
+from starloom.runtime import Staging, materialize
+from starloom.shop.model import DIM_CLIENT, DIM_EMPLOYEE, DIM_OFFICE, ORDERDETAILS, ORDERS, PRODUCTS
 from starloom.shop.sales import LINE_AMOUNT, Tables
 from starloom.streaming.pairing import PairCreations
 from starloom.streaming.row_views import RowAlerts, RunningTotals
@@ -37,54 +42,42 @@ def flat_order_lines(pairs: DataFrame) -> DataFrame:
 
 
 class NewFacts(OrderLines):
-    """Adds new sales to ``facts`` between daily builds, with the keys of the stored dimensions.
+    """Adds new sales to the warehouse's own fact table between daily runs, and publishes the star after each batch.
 
-    A sale with a missing key or date goes to ``rejects``. If a late message changes a line's pairing, the line's
-    earlier rows are replaced in both tables.
+    They get the keys of the stored dimensions, and the calendar grows to cover them. A sale with a missing key or date
+    goes to the rejects. If a late message changes a line's pairing, the line's earlier rows are replaced. Stop the job
+    for the daily run, which replaces the streamed facts by those of the landing tables.
     """
 
     def __init__(self, warehouse: Warehouse, tables: Tables, destination: str):
         super().__init__(warehouse.spark, destination)
         self.warehouse = warehouse
         self.tables = tables
-        self.facts = self.table("facts")
-        self.rejects = self.table("rejected_facts")
-
-    @property
-    def has_output(self) -> bool:
-        return self.facts.exists
+        self._keys = lru_cache(1)(self._look_up_keys)
 
     def process(self, messages: DataFrame, tag: str, staging: Staging) -> None:
         super().process(messages, tag, staging)
-        lines = flat_order_lines(self.pairs.last_written())
-        rows = staging.keep(self._with_keys(lines.where("order_doc_id IS NOT NULL")))
-        concurrently(
-            self.spark,
-            [
-                lambda: self.facts.merge(rows.where("loaded"), ["line_doc_id"], lines, tag),
-                lambda: self.rejects.merge(rows.where("NOT loaded"), ["line_doc_id"], lines, tag),
-            ],
-        )
-
-    def _with_keys(self, lines: DataFrame) -> DataFrame:
+        warehouse, star = self.warehouse, self.warehouse.star
+        ids = {"line_doc_id": "streamed_id", "order_doc_id": "streamed_with"}
+        lines = flat_order_lines(self.pairs.last_written()).withColumnsRenamed(ids)
+        sales = with_columns(lines.where("streamed_with IS NOT NULL"), order_date="CAST(order_date AS date)")
+        days = extend_calendar(warehouse, covering_range(sales, "order_date")).read()
+        by_client, by_product = self._keys(*(warehouse.table(dimension.name).version for dimension in star.dimensions))
+        sales = lookup(lookup(sales, by_client, ["client_id"]), by_product, ["product_id"])
+        keyed = validate_fact_keys(lookup_surrogate_key(sales, "order_date", star.calendar, days), star.all_dimensions)
+        warehouse.facts.merge(warehouse.as_stored(keyed), ["streamed_id"], lines, tag, within=IS_STREAMED)
+        warehouse.publish()
+
+    def _look_up_keys(self, *dimension_versions: int) -> tuple[DataFrame, DataFrame]:
+        """The keys that each client and each product give a sale. They hold for as long as the versions do."""
         clients, employees = self.tables["clients"], self.tables["employees"]
         reps = clients.groupBy("client_id").agg(*named(employee_id="min_by(sales_rep_employee_id, doc_id)"))
         offices = employees.groupBy("employee_id").agg(*named(office_id="min_by(office_id, doc_id)"))
-        extract = lookup(lookup(lines, reps, ["client_id"]), offices, ["employee_id"])
-        return self.warehouse.resolve_keys(extract, self.warehouse.star.dimensions).selectExpr(
-            "line_doc_id",
-            "order_doc_id",
-            "sk_client",
-            "sk_product",
-            "sk_employee",
-            "sk_office",
-            "CAST(order_date AS date) AS order_date",
-            "price_one",
-            "quantity",
-            "missing_keys IS NULL AND order_date IS NOT NULL AS loaded",
-            "client_id",
-            "product_id",
-        )
+        stored = {d.name: current_rows(self.warehouse.read(d.name)) for d in self.warehouse.star.dimensions}
+        served = lookup(reps, offices, ["employee_id"])
+        by_client = lookup_surrogate_keys(served, [DIM_CLIENT, DIM_EMPLOYEE, DIM_OFFICE], stored)
+        by_product = stored["dim_product"].groupBy("product_id").agg(*named(sk_product="min(sk_product)"))
+        return materialize(by_client), materialize(by_product)
 
 
 def product_totals(orderdetails: DataFrame, destination: str) -> RunningTotals:

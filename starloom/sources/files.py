@@ -20,9 +20,8 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._hadoop.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes stored at or under ``path``."""
-        return self._hadoop.getContentSummary(self._path(path)).getLength()
+    def glob(self, pattern: str) -> list[str]:
+        return [entry.getPath().toString() for entry in self._hadoop.globStatus(self._path(pattern)) or ()]
 
     def names_in(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
@@ -35,7 +34,10 @@ class FileSystem:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
-        """Create a file that readers see whole or not at all. An existing file is an error."""
+        """Create a file that readers see whole or not at all.
+
+        An existing file is an error. That catches a second writer by accident, but is no lock on an object store.
+        """
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._hadoop.create(draft, False)
         try:

@@ -1,57 +1,36 @@
-"""Parquet tables with one folder for each value of a column. As in ``tables``, writes are all or nothing."""
+"""A Parquet table that only grows, with one folder for each value of a column. Its writes are all or nothing."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starloom.functions.expressions import literal, quoted
-from starloom.operators.frames import conform_to_target, no_rows
+from starloom.functions.expressions import is_in, quoted
 from starloom.sources.commits import Commits
 from starloom.sources.tables import WRITE_ID, new_write_id
 
 
-def _is_in(value: str, texts: Iterable[str]) -> str:
-    return f"{value} IN ({', '.join(map(literal, texts))})"
-
+class PartitionedLog:
+    """Its commits list just the writes that have not finished, so it never has to be rewritten to keep them small."""
 
-class _Partitioned:
     def __init__(self, spark: SparkSession, path: str, column: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.column = column
         self._commits = Commits(spark, self.path)
 
-    @property
-    def _commit(self) -> dict[str, Any]:
-        return self._commits.latest()[1]
-
-    def _store(self, rows: DataFrame, write_id: str) -> None:
-        labelled = rows.hint("rebalance", self.column).selectExpr("*", f"'{write_id}' AS {quoted(WRITE_ID)}")
-        labelled.write.parquet(self.path, mode="append", partitionBy=[self.column, WRITE_ID])
-
-    def _scan(self, schema: T.StructType, is_live: str) -> DataFrame:
-        rows = self.spark.read.schema(T.StructType([*schema]).add(WRITE_ID, "string")).parquet(self.path)
-        return rows.where(is_live).selectExpr(*map(quoted, schema.names))
-
-
-class PartitionedLog(_Partitioned):
-    """A table that only grows. Its commits list just the writes that have not finished, so they stay small."""
-
     @property
     def exists(self) -> bool:
-        return bool(self._commit)
+        return self._commits.latest()[0] > 0
 
     def read(self) -> DataFrame:
         version, commit = self._commits.latest()
         if not commit:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        unfinished = _is_in(quoted(WRITE_ID), ["", *commit["unfinished"]])
-        is_live = f"{quoted(WRITE_ID)} < '{version + 1:010d}' AND NOT {unfinished}"
-        return self._scan(T.StructType.fromJson(commit["schema"]), is_live)
+        schema, unfinished = T.StructType.fromJson(commit["schema"]), is_in(quoted(WRITE_ID), commit["unfinished"])
+        rows = self.spark.read.schema(T.StructType([*schema]).add(WRITE_ID, "string")).parquet(self.path)
+        finished = rows.where(f"{quoted(WRITE_ID)} < '{version + 1:010d}' AND NOT {unfinished}")
+        return finished.selectExpr(*map(quoted, schema.names))
 
     def append(self, rows: DataFrame, tag: str) -> None:
         """Add the rows, unless the latest finished write had the same ``tag``."""
@@ -60,32 +39,6 @@ class PartitionedLog(_Partitioned):
             return
         commit, write_id = {"schema": rows.schema.jsonValue(), "unfinished": [], **commit}, new_write_id(version)
         self._commits.publish({**commit, "unfinished": [*commit["unfinished"], write_id]}, version)
-        self._store(rows, write_id)
+        labelled = rows.hint("rebalance", self.column).selectExpr("*", f"'{write_id}' AS {quoted(WRITE_ID)}")
+        labelled.write.parquet(self.path, mode="append", partitionBy=[self.column, WRITE_ID])
         self._commits.publish({**commit, "tag": tag}, version + 1)
-
-
-class PartitionedTable(_Partitioned):
-    """A table of the given ``schema`` whose partitions are replaced one by one. A commit names each one's write."""
-
-    def __init__(self, spark: SparkSession, path: str, column: str, schema: T.StructType):
-        super().__init__(spark, path, column)
-        self.schema = schema
-
-    @property
-    def loaded_partitions(self) -> set[str]:
-        """The values that have been loaded, with or without rows."""
-        return set(self._commit)
-
-    def read(self) -> DataFrame:
-        live = [f"{write_id}/{value}" for value, write_id in self._commit.items()]
-        if not live:
-            return no_rows(self.spark, self.schema)
-        return self._scan(self.schema, _is_in(f"concat({quoted(WRITE_ID)}, '/', {quoted(self.column)})", live))
-
-    def replace_partitions(self, rows: DataFrame, values: Sequence[str]) -> None:
-        """Load the given partitions from ``rows`` in one commit. Other partitions' files are not touched."""
-        version, commit = self._commits.latest()
-        write_id = new_write_id(version)
-        wanted = rows.where(_is_in(f"CAST({quoted(self.column)} AS string)", values))
-        self._store(conform_to_target(wanted, self.schema), write_id)
-        self._commits.publish({**commit, **dict.fromkeys(values, write_id)}, version)

@@ -1,7 +1,8 @@
 """Parquet tables whose writes are all or nothing and safe to repeat.
 
-Every write goes to a new folder and becomes visible through a commit that lists the table's live folders. Nothing is
-overwritten or deleted, so a failed job leaves the table as it was and running readers are not disturbed.
+A table is a pointer to a snapshot folder and to the batch folders written since. Every write goes to a new folder and
+becomes visible when the pointer moves. Nothing is overwritten or deleted, so a failed job leaves the table as it was
+and running readers are not disturbed.
 """
 
 from __future__ import annotations
@@ -14,19 +15,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starloom.functions.expressions import quoted
+from starloom.functions.expressions import is_in, literal, quoted
 from starloom.operators.frames import conform_to_target, named, no_rows
 from starloom.operators.key_filter import KeyFilter
 from starloom.operators.skew import join_nulls_equal
 from starloom.sources.commits import Commits
 from starloom.sources.files import FileSystem
 
-MAX_LIVE_WRITES = 24
-
 # Hyphens keep these apart from every column name that a document field can get.
 WRITE_ID = "write-id"
 _REMOVED = "is-removed"
 
+# A page is the least that a search by key reads of a file.
+_ROWS_PER_SORTED_PAGE = 1000
+
 
 def new_write_id(after_version: int) -> str:
     """Ids sort in the order of their commits, and differ between attempts at the same commit."""
@@ -34,10 +36,11 @@ def new_write_id(after_version: int) -> str:
 
 
 class _Write(NamedTuple):
-    """A folder of rows. With a ``key``, they take the place of earlier rows with the same key."""
+    """A folder of rows that replace the earlier rows with the same ``key``, or ``within`` a condition, or both."""
 
     id: str
     key: list[str]
+    within: str | None = None
 
 
 @dataclass(frozen=True)
@@ -46,32 +49,43 @@ class _State:
     schema: T.StructType | None
     writes: list[_Write]
     tag: str | None
+    partition_by: list[str]
 
-
-def _merge_key(writes: Sequence[_Write]) -> list[str]:
-    return next((write.key for write in writes if write.key), [])
-
-
-def _without_removals(rows: DataFrame) -> DataFrame:
-    return rows.where(f"{quoted(_REMOVED)} IS NULL").drop(_REMOVED, WRITE_ID)
+    @property
+    def merges(self) -> list[_Write]:
+        return [write for write in self.writes if write.key]
 
 
 class Table:
-    """A table that can be replaced, appended to, or merged into by key.
+    """A table that can be replaced, appended to, or merged into by key. It has one writer at a time.
 
-    A merge writes only the changed rows and the removed keys; reading lets the latest write of each key win.
-    A write whose ``tag`` equals that of the latest write is skipped, so a repeated micro-batch changes nothing.
+    A merge writes only the changed rows and the removed keys; reading lets the latest write of each key win. After
+    ``max_batches`` such writes, the next one first takes a new snapshot. A write whose ``tag`` equals that of the
+    latest write is skipped, so a repeated micro-batch changes nothing.
+
+    Rows are stored in one folder per value of ``partition_by``, or in the order of ``sort_by``, so that filters on
+    those columns skip most files.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        max_batches: float = 100,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.max_batches = max_batches
+        self._partition_by = list(partition_by)
+        self._sort_by = list(map(quoted, sort_by))
         self._commits = Commits(spark, self.path)
 
     @property
     def version(self) -> int:
         """The number of commits so far."""
-        return self._state().version
+        return self._commits.latest()[0]
 
     @property
     def exists(self) -> bool:
@@ -92,66 +106,91 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the latest or an earlier version. Later writes do not change what the result reads."""
-        state = self._existing(version)
-        return _without_removals(self._latest_rows(state.schema, state.writes))
+        return self._current_rows(self._existing(version))
 
     def read_matching(self, wanted: KeyFilter) -> DataFrame:
-        """The rows with some keys. They are picked out first, so that only they are compared with later merges."""
-        state = self._existing()
-        return wanted.confirm(_without_removals(self._latest_rows(state.schema, state.writes, wanted)))
+        """The rows with some keys. In a table that is sorted by them, only the pages near those keys are read."""
+        return wanted.confirm(self._current_rows(self._existing(), wanted))
 
     def last_written(self) -> DataFrame:
         """The rows that the latest write stored."""
         state = self._existing()
-        return _without_removals(self._scan(state.schema, state.writes[-1:]))
+        return _without_removals(self._scan(state, state.writes[-1:]), state)
+
+    def merged_since(self, version: int) -> KeyFilter | None:
+        """The keys whose rows changed after an earlier version, if merges alone did that; otherwise None."""
+        state, earlier = self._existing(), self._existing(version).writes
+        later = state.writes[len(earlier) :]
+        if not later or state.writes[: len(earlier)] != earlier or not all(write.key for write in later):
+            return None
+        return KeyFilter(self._scan(state, later), later[0].key)
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded and failed writes. They may be deleted once nothing reads an earlier version."""
         state = self._existing()
-        live = {self._folder(write) for write in state.writes}
-        in_progress = self._folder(_Write(f"{state.version + 1:010d}", []))
-        names = FileSystem(self.spark, self.path).names_in(self.path)
-        folders = {f"{self.path}/{name}" for name in names if name.startswith(WRITE_ID)}
-        return sorted(folder for folder in folders - live if folder < in_progress)
+        live, in_progress = {write.id for write in state.writes}, f"{state.version + 1:010d}"
+        folders = FileSystem(self.spark, self.path).glob(f"{self.path}/{'*/' * len(state.partition_by)}{WRITE_ID}=*")
+        ids = {folder: folder.rpartition("=")[2] for folder in folders}
+        return [folder for folder, write_id in ids.items() if write_id not in live and write_id < in_progress]
 
     def create(self, schema: T.StructType) -> None:
         """Create the table, empty; an existing table is left alone."""
-        if not self.exists:
-            self._publish(0, schema, [])
+        if not (state := self._state()).version:
+            self._publish(state, schema, [], None)
 
     def replace(self, rows: DataFrame, tag: str | None = None, schema: T.StructType | None = None) -> Table:
-        """Replace the table's rows and schema. ``rows`` may be computed from the table itself.
+        """Replace the table's rows and schema by a new snapshot. ``rows`` may be computed from the table itself.
 
         ``schema`` is the rows' schema with any column metadata that should be stored too.
         """
         if not self.has(tag):
-            version = self.version
-            self._publish(version, schema or rows.schema, [self._store(rows, version)], tag)
+            state = self._state()
+            self._publish(state, schema or rows.schema, [_Write(self._store(rows, state, is_snapshot=True), [])], tag)
+        return self
+
+    def compact(self) -> Table:
+        """Take a snapshot of the current rows. Its folder can be read as plain Parquet."""
+        state = self._existing()
+        self._publish(state, state.schema, [_Write(self._store(self.read(), state, is_snapshot=True), [])], state.tag)
         return self
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Table:
         """Add rows by column name, creating the table if need be. Columns without a source are null."""
         return self.merge(rows, key=(), tag=tag)
 
+    def replace_where(self, rows: DataFrame, condition: str) -> Table:
+        """Let ``rows`` take the place of the stored rows that meet a condition. No stored file is rewritten."""
+        return self.merge(rows, key=(), within=condition)
+
     def merge(
-        self, rows: DataFrame, key: Sequence[str], covering: DataFrame | None = None, tag: str | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        covering: DataFrame | None = None,
+        tag: str | None = None,
+        within: str | None = None,
     ) -> Table:
-        """Let ``rows`` take the place of all stored rows with their keys, and of those with a key in ``covering``."""
+        """Let ``rows`` take the place of all stored rows with their keys, and of those with a key in ``covering``.
+
+        If only the rows ``within`` a condition can have such keys, saying so keeps the others out of readers' joins.
+        """
         if self.has(tag):
             return self
-        self._compact_if_due()
-        state = self._state()
-        if key and _merge_key(state.writes) not in ([], list(key)):
-            raise ValueError(f"{self.path} is merged by {_merge_key(state.writes)}, not by {list(key)}")
-        schema = state.schema or rows.schema
+        if len((state := self._state()).writes) > self.max_batches:
+            state = self.compact()._state()
+        schema, key = state.schema or rows.schema, list(key)
+        if missing := set(key) - set(schema.names):
+            raise ValueError(f"{self.path} has no columns {sorted(missing)} to merge by")
+        if key and any((merge.key, merge.within) != (key, within) for merge in state.merges):
+            raise ValueError(f"{self.path} is merged by {state.merges[0].key}, not by {key}")
         if schema.simpleString() != rows.schema.simpleString():
             rows = conform_to_target(rows, schema)
         if not state.writes:
-            key = ()
-        elif covering is not None:
+            return self.replace(rows, tag, schema)
+        if covering is not None:
             removals = covering.selectExpr(*map(quoted, key), f"true AS {quoted(_REMOVED)}")
             rows = rows.unionByName(removals, allowMissingColumns=True)
-        self._publish(state.version, schema, [*state.writes, self._store(rows, state.version, key)], tag)
+        self._publish(state, schema, [*state.writes, _Write(self._store(rows, state), key, within)], tag)
         return self
 
     def add_columns(self, columns: Iterable[T.StructField]) -> None:
@@ -159,14 +198,14 @@ class Table:
         state = self._existing()
         known = {name.lower() for name in state.schema.names}
         if added := [column for column in columns if column.name.lower() not in known]:
-            self._publish(state.version, T.StructType([*state.schema, *added]), state.writes, state.tag)
+            self._publish(state, T.StructType([*state.schema, *added]), state.writes, state.tag)
 
     def _state(self, version: int | None = None) -> _State:
         version, commit = self._commits.latest() if version is None else (version, self._commits.read(version))
         if not version:
-            return _State(0, None, [], None)
-        writes = [_Write(*write) for write in commit["writes"]]
-        return _State(version, T.StructType.fromJson(commit["schema"]), writes, commit["tag"])
+            return _State(0, None, [], None, self._partition_by)
+        schema, writes = T.StructType.fromJson(commit["schema"]), [_Write(*write) for write in commit["writes"]]
+        return _State(version, schema, writes, commit["tag"], commit.get("partition_by", []))
 
     def _existing(self, version: int | None = None) -> _State:
         state = self._state(version)
@@ -174,54 +213,55 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return state
 
-    def _publish(self, after: int, schema: T.StructType, writes: Sequence[_Write], tag: str | None = None) -> None:
-        self._commits.publish({"schema": schema.jsonValue(), "writes": writes, "tag": tag}, after)
-
-    def _folder(self, write: _Write) -> str:
-        return f"{self.path}/{WRITE_ID}={write.id}"
-
-    def _store(self, rows: DataFrame, after_version: int, key: Sequence[str] = ()) -> _Write:
-        write = _Write(new_write_id(after_version), list(key))
-        rows.write.parquet(self._folder(write))
-        return write
-
-    def _scan(self, schema: T.StructType, writes: Sequence[_Write]) -> DataFrame:
-        schema = T.StructType([*schema]).add(_REMOVED, T.BooleanType()).add(WRITE_ID, T.StringType())
+    def _publish(self, after: _State, schema: T.StructType, writes: Sequence[_Write], tag: str | None) -> None:
+        commit = {"schema": schema.jsonValue(), "writes": writes, "tag": tag, "partition_by": after.partition_by}
+        self._commits.publish(commit, after.version)
+
+    def _store(self, rows: DataFrame, after: _State, is_snapshot: bool = False) -> str:
+        """Write the rows under a new id. A snapshot is sorted as a whole, a batch only within each file."""
+        write_id = new_write_id(after.version)
+        folder = f"{self.path}/{WRITE_ID}={write_id}"
+        if after.partition_by:
+            labelled = rows.hint("rebalance", *after.partition_by).selectExpr("*", f"'{write_id}' AS `{WRITE_ID}`")
+            labelled.write.parquet(self.path, mode="append", partitionBy=[*after.partition_by, WRITE_ID])
+        elif self._sort_by:
+            ordered = rows.orderBy(*self._sort_by) if is_snapshot else rows.sortWithinPartitions(*self._sort_by)
+            ordered.write.option("parquet.page.row.count.limit", _ROWS_PER_SORTED_PAGE).parquet(folder)
+        else:
+            rows.write.parquet(folder)
+        return write_id
+
+    def _scan(self, state: _State, writes: Sequence[_Write]) -> DataFrame:
+        schema = T.StructType([*state.schema]).add(_REMOVED, T.BooleanType()).add(WRITE_ID, T.StringType())
         if not writes:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, writes))
-
-    def _latest_rows(
-        self, schema: T.StructType, writes: Sequence[_Write], wanted: KeyFilter | None = None
-    ) -> DataFrame:
-        """Rows and removals that no later merge covers. Only the merged keys are aggregated, not the table."""
-        rows, key = self._scan(schema, writes), _merge_key(writes)
+        reader, ids = self.spark.read.schema(schema), [write.id for write in writes]
+        if state.partition_by:
+            return reader.parquet(self.path).where(is_in(quoted(WRITE_ID), ids))
+        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{WRITE_ID}={name}" for name in ids))
+
+    def _current_rows(self, state: _State, wanted: KeyFilter | None = None) -> DataFrame:
+        """The rows that no later write replaces. Only the merged keys are aggregated, not the table."""
+        rows = self._scan(state, state.writes)
+        for write in state.writes:
+            if write.within and not write.key:
+                rows = rows.where(f"{quoted(WRITE_ID)} >= {literal(write.id)} OR ({write.within}) IS NOT TRUE")
         if wanted:
-            rows = wanted.thin_out(rows)
-        if not key:
-            return rows
-        merges = self._scan(schema, [write for write in writes if write.key])
+            rows = wanted.thin_out(wanted.prune(rows))
+        if not state.merges:
+            return _without_removals(rows, state)
+
+        (_, key, within), merged = state.merges[0], self._scan(state, state.merges)
         if wanted and set(wanted.keys) <= set(key):
-            merges = wanted.thin_out(merges)
-        latest = merges.groupBy(*map(quoted, key)).agg(*named(**{"last-merge": f"max({quoted(WRITE_ID)})"}))
-        current = f"`last-merge` IS NULL OR {quoted(WRITE_ID)} >= `last-merge`"
-        return join_nulls_equal(rows, latest, key, "left").where(current).drop("last-merge")
-
-    def _compact_if_due(self) -> None:
-        """Fold the recent writes into one. A write larger than all later ones together is not rewritten."""
-        state = self._state()
-        if len(state.writes) < MAX_LIVE_WRITES:
-            return
-        files = FileSystem(self.spark, self.path)
-        sizes = [files.size(self._folder(write)) for write in state.writes]
-        count = 0
-        while count < len(sizes) // 2 and sizes[count] > sum(sizes[count + 1 :]):
-            count += 1
-        kept, recent = state.writes[:count], state.writes[count:]
-        rows = self._latest_rows(state.schema, recent)
-        rows, key = (rows.drop(WRITE_ID), _merge_key(recent)) if kept else (_without_removals(rows), [])
-        folded = self._store(rows.hint("rebalance"), state.version, key)
-        self._publish(state.version, state.schema, [*kept, folded], state.tag)
+            merged = wanted.thin_out(wanted.prune(merged))
+        latest = merged.groupBy(*map(quoted, key)).agg(*named(**{"last-merge": f"max({quoted(WRITE_ID)})"}))
+        compared = join_nulls_equal(rows.where(within) if within else rows, latest, key, "left")
+        current = _without_removals(compared.where(f"`last-merge` IS NULL OR `{WRITE_ID}` >= `last-merge`"), state)
+        return current.union(_without_removals(rows.where(f"({within}) IS NOT TRUE"), state)) if within else current
+
+
+def _without_removals(rows: DataFrame, state: _State) -> DataFrame:
+    return rows.where(f"{quoted(_REMOVED)} IS NULL").selectExpr(*map(quoted, state.schema.names))
 
 
 def scan_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:

@@ -49,7 +49,7 @@ def test_from_messages_to_a_database(spark, inbox, tmp_path, capsys):
 
     database = embedded_database(spark, "export")
     _run(f"export --warehouse {tmp_path}/warehouse --database {database.url}")
-    assert_same(database.scan(spark, "fact_table"), scan_table(spark, f"{tmp_path}/warehouse/fact_table"))
+    assert_same(database.scan(spark, "fact_table"), Warehouse(spark, f"{tmp_path}/warehouse", SALES_STAR).read("fact_table"))
     with pytest.raises(ValueError, match="already has rows"):
         _run(f"export --warehouse {tmp_path}/warehouse --database {database.url}")
 
@@ -64,8 +64,10 @@ def test_from_dumps_to_a_star_table_by_table(spark, tmp_path):
     _run(f"load-calendar --warehouse {tmp_path}/star --days 2022-12-01 2023-12-31")
     _run(f"load-facts {places}")
     assert_same(_sales(spark, tmp_path / "star"), SALES)
-    _run(f"backfill {places} --days 2023-01-01 2023-03-01")
-    assert [path.name for path in (tmp_path / "star/facts_by_month").glob("month=*")] == ["month=2023-01-01"]
+    _run(f"backfill {places} --days 2023-01-01 2023-03-01 --reload")
+    assert_same(_sales(spark, tmp_path / "star"), SALES)
+    writes = sorted(path.parent.name for path in (tmp_path / "star/facts/outcome=loaded").glob("*/*"))
+    assert writes == ["month=2022-12-01", "month=2023-01-01", "month=2023-01-01"]
 
 
 def test_log_commands_read_only_the_named_topics(spark, inbox, tmp_path):

@@ -9,7 +9,7 @@ from starloom.operators.changes.replay import latest_writes
 from starloom.operators.scans import Nearest, SumBefore, ordered_scan
 from starloom.operators.skew import lookup
 from starloom.operators.warehouse.dimensions import denormalize
-from starloom.operators.warehouse.facts import extract_fact
+from starloom.operators.warehouse.facts import count_extract, extract_fact
 from starloom.shop.model import SALES_MAPPING, SALES_STAR, SHOP
 from starloom.sources.tables import Table
 from tests.support.compare import assert_same
@@ -87,6 +87,21 @@ def test_the_fact_source_is_shuffled_twice_and_hot_products_and_clients_are_spli
     assert plan[: plan.index("Range (")].count("Exchange hashpartitioning") == 2
 
 
+def test_a_key_that_repeats_on_both_sides_is_salted_or_counted(spark):
+    order = "if(id % 3 = 0, 1, id) AS order_id"
+    tables = {
+        "orderdetails": _table(spark, "id", order, "'p' AS product_id", "1D AS price_one", "1L AS quantity", rows=900),
+        "orders": _table(spark, order, "0L AS client_id", "DATE '2000-01-01' AS order_date", rows=900),
+        "clients": _table(spark, "id AS client_id", "id AS sales_rep_employee_id", rows=1),
+        "employees": _table(spark, "id AS employee_id", "id AS office_id", rows=1),
+        "offices": _table(spark, "id AS office_id", rows=1),
+    }
+    extract = extract_fact(tables, SALES_STAR, SALES_MAPPING, SHOP.foreign_keys)
+    assert extract.count() == 301 * 301 + 599 and _largest_share(extract) < 0.15
+    counted = count_extract(tables, SALES_STAR, SALES_MAPPING, SHOP.foreign_keys)
+    assert_same(counted.selectExpr("count(*)", "sum(copies)"), [(600, 301 * 301 + 599)])
+
+
 def test_an_ordered_scan_equals_a_window_without_gathering_the_hot_key(spark, monkeypatch):
     monkeypatch.setattr(scans, "MAX_ROWS_PER_WINDOW", 1000)
     rows = _table(spark, "id", f"{HOT_KEY} AS key", "if(id % 4001 < 3, id, NULL) AS value")

@@ -3,6 +3,8 @@
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+from pyspark.sql import functions as F
+
 from starloom.operators.changes.monitoring import partition_volumes
 from starloom.plans.warehouse import Warehouse
 from starloom.shop import streams as jobs
@@ -102,8 +104,11 @@ def test_new_facts(spark, data_dir, log, duck, tmp_path):
         lambda: jobs.NewFacts(warehouse, data, str(tmp_path)), log.messages, tmp_path / "in", "facts"
     )
     assert_same(jobs.flat_order_lines(job.pairs.read()), _order_lines(log))
-    assert_same(job.facts.read().drop("client_id", "product_id"), [row for row in expected if row[-1]])
-    assert_same(job.rejects.read().drop("client_id", "product_id"), [row for row in expected if not row[-1]])
+    loaded = warehouse.star_tables()["fact_table"].join(warehouse.read("dim_time"), F.expr("sk_order_time = sk_time"))
+    facts = loaded.select("sk_client", "sk_product", "sk_employee", "sk_office", "date", "price_one", "quantity")
+    assert_same(facts, [row[2:-1] for row in expected if row[-1]])
+    rejects = warehouse.read("rejected_facts").select("streamed_id", "streamed_with")
+    assert_same(rejects, [row[:2] for row in expected if not row[-1]])
 
 
 def test_product_totals(spark, data_dir, log, tmp_path):

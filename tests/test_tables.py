@@ -8,10 +8,9 @@ import pytest
 from pyspark.sql.types import StructType
 
 from starloom.runtime import Staging, materialize, shared_folder
-from starloom.sources import tables
 from starloom.sources.commits import Commits
 from starloom.sources.lake import folder_name
-from starloom.sources.partitioned import PartitionedLog, PartitionedTable
+from starloom.sources.partitioned import PartitionedLog
 from starloom.sources.tables import Table, create_table, scan_table, write_table
 from tests.support.compare import assert_same, frame
 from tests.support.failures import failing_commit
@@ -49,22 +48,27 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert Commits(spark, str(tmp_path)).latest() == (1, {"by": 1})
 
 
-def test_merges_equal_a_dict_through_repeats_and_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LIVE_WRITES", 3)
+def test_merges_equal_a_dict_through_repeats_and_snapshots(spark, tmp_path):
     rng = random.Random(1)
-    for name, size in (("small", 4), ("large", 3000)):
-        expected = {key: f"{rng.random()}" for key in range(size)}
-        table = Table(spark, str(tmp_path / name)).append(frame(spark, expected.items(), PAIRS))
-        (first_file,) = table.read().inputFiles()
-        for batch in range(5):
-            *written, removed = rng.sample([None, *range(5)], 3)
-            rows = [(key, f"batch {batch}") for key in written]
-            for _ in range(2):
-                table.merge(frame(spark, rows, PAIRS), ["k"], frame(spark, [(removed,)], "k int"), tag=str(batch))
-            expected.update(rows)
-            expected.pop(removed, None)
-        assert_same(Table(spark, table.path).read(), expected.items())
-        assert (first_file in table.read().inputFiles()) == (name == "large")
+    expected = {key: f"{rng.random()}" for key in range(4)}
+    table = Table(spark, str(tmp_path), sort_by=["k"], max_batches=3).append(frame(spark, expected.items(), PAIRS))
+    for batch in range(5):
+        *written, removed = rng.sample([None, *range(5)], 3)
+        rows = [(key, f"batch {batch}") for key in written]
+        for _ in range(2):
+            table.merge(frame(spark, rows, PAIRS), ["k"], frame(spark, [(removed,)], "k int"), tag=str(batch))
+        expected.update(rows)
+        expected.pop(removed, None)
+    assert_same(Table(spark, table.path).read(), expected.items())
+    assert len(table.unused_folders()) == 4
+    assert_same(spark.read.parquet(*table.compact().read().inputFiles()), expected.items())
+
+
+def test_a_merge_by_a_column_that_the_table_lacks_is_refused(spark, tmp_path):
+    table = Table(spark, str(tmp_path)).append(frame(spark, [(1, "a")], PAIRS))
+    with pytest.raises(ValueError, match="no columns"):
+        table.merge(frame(spark, [(1, "b")], "k int, other string"), ["other"])
+    assert_same(table.read(), [(1, "a")])
 
 
 def test_a_partitioned_log_hides_unfinished_writes(spark, tmp_path):
@@ -80,10 +84,11 @@ def test_a_partitioned_log_hides_unfinished_writes(spark, tmp_path):
 
 def test_replacing_a_partition_leaves_the_others(spark, tmp_path):
     columns, (may, june, july) = "k int, month date", (date(2024, month, 1) for month in (5, 6, 7))
-    table = PartitionedTable(spark, str(tmp_path), "month", StructType.fromDDL(columns))
-    table.replace_partitions(frame(spark, [(1, may), (2, june), (3, july)], columns), [str(may), str(june), str(july)])
-    table.replace_partitions(frame(spark, [(4, may), (5, june)], columns), [str(june), str(july)])
-    assert_same(table.read(), [(1, may), (5, june)])
+    table = Table(spark, str(tmp_path), partition_by=["month"])
+    table.replace(frame(spark, [(1, may), (2, june), (3, july), (4, None)], columns))
+    table.replace_where(frame(spark, [(5, june)], columns), f"month >= DATE '{june}'")
+    table.merge(frame(spark, [(5, july)], columns), ["k"], frame(spark, [(1,)], "k int"), within="k >= 5")
+    assert_same(scan_table(spark, str(tmp_path)), [(1, may), (4, None), (5, july)])
 
 
 @pytest.mark.parametrize("name", ["..", "../up", "_hidden", "a=b", "x" * 500, "é" * 100])

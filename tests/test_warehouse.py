@@ -18,10 +18,13 @@ from starloom.shop.data import ShopData
 from starloom.shop.model import DIM_PRODUCT, SALES_MAPPING, SALES_STAR, SHOP
 from starloom.shop.queries import warehouse as queries
 from starloom.shop.queries.sql import statement
+from starloom.shop.streams import NewFacts
+from starloom.sources.messages import FileSource
 from starloom.sources.tables import Table
+from tests.support.awkward import message, write_messages
 from tests.support.compare import arrow_table, assert_same, connect, frame
 from tests.support.failures import failing_commit
-from tests.support.small_shop import small_shop
+from tests.support.small_shop import small_shop, write_small_shop
 
 SALE = {"dim_product": ["product_id"], "dim_time": ["date"]}
 
@@ -113,7 +116,7 @@ def test_joins_mean_what_they_would_in_their_written_order(spark, data_dir, duck
 def test_reports_keep_the_old_star_until_a_rebuild_has_finished(spark, tmp_path):
     old = _load(spark, tmp_path, small_shop(spark)).facts_with(SALE).collect()
     grown = small_shop(spark, products=["a", "b", "c"])
-    with failing_commit("fact_table"), pytest.raises(OSError):
+    with failing_commit("facts"), pytest.raises(OSError):
         _load(spark, tmp_path, grown)
     assert_same(Warehouse(spark, str(tmp_path), SALES_STAR).facts_with(SALE), old)
 
@@ -128,7 +131,7 @@ def test_a_retry_that_fails_midway_loads_each_row_once_and_keeps_all_keys(spark,
     for _ in range(2):
         incremental.merge_into_dimension(warehouse, DIM_PRODUCT, small_shop(spark, products=["a", "b"])["products"])
     incremental.extend_calendar(warehouse, (date(2022, 12, 31), date(2022, 12, 31)))
-    with failing_commit("rejected_facts"), pytest.raises(OSError):
+    with failing_commit("facts"), pytest.raises(OSError):
         incremental.retry_rejected_facts(warehouse)
     incremental.retry_rejected_facts(warehouse)
 
@@ -138,17 +141,46 @@ def test_a_retry_that_fails_midway_loads_each_row_once_and_keeps_all_keys(spark,
     assert warehouse.facts_with(SALE).count() == 3 and warehouse.read("rejected_facts").isEmpty()
 
 
-def test_a_stopped_backfill_resumes_and_a_month_reloads_alone(spark, tmp_path):
-    tables = small_shop(spark)
-    warehouse = _load(spark, tmp_path, tables)
+def test_a_stopped_backfill_resumes_a_month_reloads_alone_and_reports_see_both(spark, tmp_path):
+    tables, warehouse = small_shop(spark), Warehouse(spark, str(tmp_path), SALES_STAR)
+    warehouse.build_dimensions(tables, SHOP.foreign_keys, SALES_MAPPING)
     keyed = warehouse.keyed_extract(tables, SHOP.foreign_keys, SALES_MAPPING)
-    monthly = incremental.MonthlyFacts(warehouse)
     december, january = date(2022, 12, 1), date(2023, 1, 1)
-    with failing_commit("facts_by_month", after=1), pytest.raises(OSError):
-        monthly.backfill(keyed, december, january, months_per_commit=1)
-    assert monthly.backfill(keyed, december, january) == ["2023-01-01"]
-    monthly.backfill(keyed.withColumn("quantity", -keyed.quantity), december, december, reload=True)
-    assert_same(monthly.table.read().select("month", "quantity"), [(december, -2), (january, 1)])
+    with failing_commit("facts", after=1), pytest.raises(OSError):
+        incremental.backfill_facts(warehouse, keyed, december, january, months_per_commit=1)
+    assert incremental.backfill_facts(warehouse, keyed, december, january) == [january]
+    negated = keyed.withColumn("quantity", -keyed.quantity)
+    incremental.backfill_facts(warehouse, negated, december, december, reload=True)
+    expected = [("Nowhere", None, 2022, 1, -2, -4.0), ("Nowhere", None, 2023, 1, 1, 1.0)]
+    assert_same(sales.sales_by_country_line_year(warehouse), expected)
+
+
+def test_streamed_sales_join_the_stored_ones_and_can_be_retried(spark, tmp_path):
+    documents = [
+        ("orders", '{"order_id": 9, "client_id": 3, "order_date": "2024-02-28 10:00:00"}'),
+        ("orderdetails", '{"order_id": 9, "product_id": "b", "quantity": 4, "price_one": 2.5}'),
+        ("orderdetails", '{"order_id": 9, "product_id": "a", "quantity": 5, "price_one": 1}'),
+    ]
+    messages = [message(n, name, "c", f'"new{n}"', text) for n, (name, text) in enumerate(documents)]
+    write_messages(messages, tmp_path / "in" / "0.parquet")
+    tables = small_shop(spark)
+    warehouse = _load(spark, tmp_path / "star", tables)
+    NewFacts(warehouse, tables, str(tmp_path / "stream")).run(FileSource(str(tmp_path / "in")))
+    assert_same(sales.sales_by_country_line_year(warehouse).select("year", "units"), [(2022, 2), (2023, 1), (2024, 4)])
+
+    incremental.merge_into_dimension(warehouse, DIM_PRODUCT, small_shop(spark, products=["a"])["products"])
+    incremental.retry_rejected_facts(warehouse)
+    assert_same(sales.sales_by_country_line_year(warehouse).select("year", "units"), [(2022, 2), (2023, 4), (2024, 9)])
+
+
+def test_an_extract_follows_a_change_and_then_its_reversal(spark, tmp_path):
+    patches = [message(n, "orderdetails", "u", '"0"', patch=f'{{"quantity": {to}}}') for n, to in enumerate([7, 1])]
+    extract = Table(spark, str(tmp_path / "extract")).replace(sales.order_lines(small_shop(spark)))
+    for seen, expected in ((1, [(1, -1), (7, 1)]), (2, [(7, -1), (1, 1)])):
+        data = ShopData(spark, write_small_shop(tmp_path / str(seen), patches[:seen]))
+        deltas = incremental.refresh_fact_extract(extract, data, data.usable(*SHOP.tables), SHOP, SALES_STAR, SALES_MAPPING)
+        assert_same(deltas.select("quantity", "delta"), expected)
+    assert_same(extract.read(), sales.order_lines(small_shop(spark)))
 
 
 def test_broken_keys_are_reported(spark, tmp_path):
