@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.model import SourceModel, Star, StarMapping
 from starloom.operators.frames import no_rows
 from starloom.operators.warehouse.calendar import covering_range
-from starloom.plans import end_to_end, incremental, landing, matching, warehouse
+from starloom.plans import dumps, end_to_end, incremental, landing, matching, warehouse
 from starloom.session import build_session
 from starloom.shop import streams
 from starloom.shop.model import SALES_STAR, SHOP
@@ -64,6 +64,7 @@ _ARGUMENTS = {
     "--source-catalog": {"required": True, "help": "a JDBC URL, or a table of catalog columns"},
     "--target-catalog": {"required": True, "help": "a JDBC URL, or a table of catalog columns"},
     "--foreign-keys": {"required": True, "help": "a JDBC URL, or a table of key columns"},
+    "--mirror": {"help": "the JDBC URL of a database in which to keep all tables current as well"},
     "--database": {"required": True, "help": "a JDBC URL"},
     "name": {"help": "a function of starloom.shop.queries, e.g. reports.sales_rollup"},
     "--data": {"required": True, "help": "a folder of shop data"},
@@ -93,6 +94,10 @@ class Run:
         options = {"maxOffsetsPerTrigger": str(limit)} if limit else {}
         return KafkaSource(location.removeprefix("kafka://"), options=options)
 
+    @cached_property
+    def mirror(self) -> Database | None:
+        return self.options.mirror and Database.configured(self.spark, self.options.mirror)
+
     @cached_property
     def landing(self) -> dict[str, DataFrame]:
         return self.tables_at(self.options.landing, self.model.names)
@@ -138,20 +143,21 @@ def _command(*arguments: str) -> Callable:
     return register
 
 
-@_command(*_STREAM, "--every")
+@_command(*_STREAM, "--every", "--mirror")
 def ingest(run: Run) -> None:
     """Keep a table per collection and per nested object current, with no declared schema."""
-    ingestion.ingest_stream(run.spark, run.source, run.options.topics, run.options.destination, run.options.every)
+    job = ingestion.Ingestion(run.spark, run.options.destination, mirror=run.mirror)
+    job.run(run.source, run.options.topics, run.options.every)
 
 
-@_command(*_STREAM, "--collections", "--snapshots", "--every")
+@_command(*_STREAM, "--collections", "--snapshots", "--every", "--mirror")
 def ingest_declared(run: Run) -> None:
     """Keep the tables of declared collections current, quarantining changes that do not fit them."""
     options = run.options
     names = options.collections or run.model.names
     schemas, snapshots = list(map(run.model.table, names)), run.tables_at(options.snapshots, names)
     ingestion.ingest_typed_stream(
-        run.spark, run.source, options.topics, options.destination, schemas, snapshots, options.every
+        run.spark, run.source, options.topics, options.destination, schemas, snapshots, options.every, mirror=run.mirror
     )
 
 
@@ -177,7 +183,7 @@ def compact_log(run: Run) -> None:
 @_command("--dumps", "--destination")
 def load_dumps(run: Run) -> None:
     """Load JSON export files into the landing tables of the declared collections."""
-    landing.load_json_dump(run.spark, run.options.dumps, run.options.destination, run.model.tables)
+    dumps.load_json_dump(run.spark, run.options.dumps, run.options.destination, run.model.tables)
 
 
 @_command("--source-catalog", "--target-catalog", "--foreign-keys", "--destination")

@@ -1,5 +1,5 @@
 """Row-level building blocks.
 
-``expressions``, ``values`` and ``money`` take and return Spark SQL expressions, for use in ``selectExpr``, ``where``
-or ``expr``. ``documents`` has the column functions that open JSON of unknown shape.
+``expressions``, ``values``, ``flat_json`` and ``money`` take and return Spark SQL expressions, for use in
+``selectExpr`` or ``where``. ``documents`` has the column functions that open JSON of unknown shape.
 """

@@ -18,11 +18,11 @@ from pyspark.sql.types import DataType
 _RECURSION_LIMIT = 4000
 
 
-def batched(return_type: str, fusable: bool = False) -> Callable[[Callable[..., Any]], Callable[..., Column]]:
-    """Make a column function from a function of one row's texts and arrays.
+def batched(return_type: str) -> Callable[[Callable[..., Any]], Callable[..., Column]]:
+    """Make a column function from a function of one row's texts and arrays. Arrow is only the transport.
 
-    Spark copies a function into every filter on its result unless it is marked nondeterministic, so that is the
-    default. A ``fusable`` function stays unmarked and shares a Python pass with the function that takes its result.
+    The function is called once per row, except where its first argument is null, which gives null. It is marked
+    nondeterministic, because Spark would otherwise copy it into every filter on its result.
     """
 
     def decorate(function: Callable[..., Any]) -> Callable[..., Column]:
@@ -37,13 +37,12 @@ def batched(return_type: str, fusable: bool = False) -> Callable[[Callable[...,
                 # A batch builds a great many containers and no cycles, so searching for cycles is wasted work.
                 gc.disable()
                 try:
-                    return pa.array(list(map(function, *values)), arrow_type)
+                    return pa.array([None if row[0] is None else function(*row) for row in zip(*values)], arrow_type)
                 finally:
                     gc.enable()
 
             on_batch.__name__ = function.__name__
-            udf = F.arrow_udf(on_batch, spark_type)
-            return (udf if fusable else udf.asNondeterministic())(*arguments)
+            return F.arrow_udf(on_batch, spark_type).asNondeterministic()(*arguments)
 
         return column
 

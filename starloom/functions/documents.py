@@ -1,8 +1,9 @@
 """Column functions that open one JSON document of any shape.
 
-Spark's JSON functions cannot do this part: they do not descend to an unknown depth, ``variant`` sorts fields, and
-numbers are respelled. But field order decides the *link* that stands for a nested object (the value of its first
-field), and a number in a text column must read as it was written.
+Flat documents are opened in the JVM (see ``flat_json``), and only the others are sent to Python. Spark's JSON functions
+cannot do those: they do not descend to an unknown depth, ``variant`` sorts fields, and numbers are respelled. But field
+order decides the *link* that stands for a nested object (the value of its first field), and a number in a text column
+must read as it was written.
 
 The top-level ``_id`` is never a field, and a dotted name stands for nested objects.
 """
@@ -11,10 +12,14 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from json.encoder import encode_basestring
 from typing import Any
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from starloom.functions import flat_json
 from starloom.functions.arrow import batched
 
 # An escaped backslash, a surrogate pair, or (captured) half a pair, which no UTF-8 text can hold.
@@ -22,6 +27,41 @@ _ESCAPES = re.compile(r"\\\\|\\ud[89ab]..\\ud[c-f]..|(\\ud[89a-f][0-9a-f]{2})",
 _KEYWORDS = {None: "null", True: "true", False: "false"}
 
 
+def document_cells(text: str) -> Column:
+    """The JSON type and the stored text of every field, at any depth outside arrays, by its dotted path."""
+    cell = f"struct({flat_json.json_type('value')} AS json_type, {flat_json.stored_text('value')} AS text)"
+    return _opened(text, f"map_from_entries({flat_json.fields(text, cell)})", _nested_cells)
+
+
+def flat_objects(text: str) -> Column:
+    """The stored texts of the document's own fields (``path`` is null) and of each non-empty nested object's."""
+    texts = f"map_from_entries({flat_json.fields(text, flat_json.stored_text('value'))})"
+    return _opened(text, f"array(struct(CAST(NULL AS string) AS path, {texts} AS texts))", _nested_objects)
+
+
+def top_level_fields(text: str) -> Column:
+    """Each ``name`` that a document or patch sets, with its ``value`` as JSON."""
+    return _opened(text, flat_json.fields(text), _nested_fields)
+
+
+def merged_content(writes: str) -> Column:
+    """Set the ``target`` of each write to its ``value`` in turn, starting from the value of one without a target.
+
+    Without such a first write, the result is a single patch with the same effect, which leaves the rest of a stored
+    object alone.
+    """
+    start, later = f"{writes}[0].value", f"slice({writes}, 2, size({writes}))"
+    is_untouched = f"size({writes}) = 1 OR {start} IS NULL"
+    stays_flat = f"{flat_json.are_plain(f'{later}.target')} AND {flat_json.is_flat(start)}"
+    is_simple = f"{writes}[0].target IS NULL AND ({is_untouched} OR {stays_flat})"
+    simple = f"if({is_untouched}, {start}, {flat_json.patched(start, f'{later}.target', f'{later}.value')})"
+    return F.coalesce(_merged_nested(F.expr(f"if({is_simple}, NULL, {writes})")), F.expr(simple))
+
+
+def _opened(text: str, if_flat: str, otherwise: Callable[[Column], Column]) -> Column:
+    return F.coalesce(otherwise(F.expr(f"if({flat_json.is_flat(text)}, NULL, {text})")), F.expr(if_flat))
+
+
 class _Number(str):
     """A JSON number as it was written."""
 
@@ -101,9 +141,8 @@ def _outermost(fields: dict, paths: set[str], prefix: str = "") -> Iterator[tupl
 
 
 @batched("map<string, struct<json_type: string, text: string>>")
-def document_cells(text: str | None) -> list | None:
-    """The JSON type and the stored text of every field, at any depth outside arrays, by its dotted path."""
-    return text and [
+def _nested_cells(text: str) -> list:
+    return [
         (prefix + name, (_JSON_TYPES.get(type(value)), value if isinstance(value, str) else _text(value)))
         for prefix, fields in _objects(text)
         for name, value in fields.items()
@@ -111,39 +150,25 @@ def document_cells(text: str | None) -> list | None:
 
 
 @batched("array<struct<path: string, texts: map<string, string>>>")
-def flat_objects(text: str) -> list:
-    """The stored texts of the document's own fields (``path`` is null) and of each non-empty nested object's."""
+def _nested_objects(text: str) -> list:
     return [(prefix[:-1] if prefix else None, _texts(fields)) for prefix, fields in _objects(text)]
 
 
-@batched("map<string, string>")
-def top_level_texts(text: str | None) -> list | None:
-    """The stored texts of the document's own fields."""
-    return text and _texts(next(_objects(text))[1])
-
-
-@batched("array<struct<target: string, value: string>>")
-def top_level_fields(text: str | None) -> list | None:
-    """Each name that a document or patch sets, with its value as JSON."""
-    return text and [(name, _compact(value)) for name, value in _parse(text).items() if name.split(".")[0] != "_id"]
+@batched("array<struct<name: string, value: string>>")
+def _nested_fields(text: str) -> list:
+    return [(name, _compact(value)) for name, value in _parse(text).items() if name.split(".")[0] != "_id"]
 
 
-@batched("string", fusable=True)
-def merged_content(targets: Sequence[str | None], values: Sequence[str | None]) -> str | None:
-    """Set each target to its value in turn. If the first target is null, its value is the document to start from.
-
-    Otherwise the result is a single patch with the same effect, which leaves the rest of a stored object alone.
-    """
-    if targets[0] is None and (len(values) == 1 or values[0] is None):
-        return values[0]
-    writes = [(target, value and _parse(value)) for target, value in zip(targets, values)]
-    if targets[0] is None:
-        return _compact(_patched(writes[0][1], writes[1:]))
-    return _compact(dict(_outermost(_patched({}, writes), set(targets))))
+@batched("string")
+def _merged_nested(writes: Sequence[dict]) -> str:
+    fields = [(write["target"], write["value"] and _parse(write["value"])) for write in writes]
+    if fields[0][0] is None:
+        return _compact(_patched(fields[0][1], fields[1:]))
+    return _compact(dict(_outermost(_patched({}, fields), {target for target, _ in fields})))
 
 
 @batched("array<struct<name: string, entries: array<string>>>")
-def dump_members(text: str | None) -> list | None:
+def dump_members(text: str) -> list | None:
     """An export file's top-level names, each with its list's entries; null unless the file is a JSON object.
 
     An entry is a document without its old ``_id``, or null if it is no object.
@@ -153,7 +178,7 @@ def dump_members(text: str | None) -> list | None:
         return _compact({name: v for name, v in value.items() if name != "_id"}) if type(value) is dict else None
 
     try:
-        members = _DECODER.decode(_encodable(text or ""))
+        members = _DECODER.decode(_encodable(text))
         if type(members) is not dict:
             return None
         return [(name, list(map(entry, value)) if type(value) is list else None) for name, value in members.items()]

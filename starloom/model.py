@@ -59,6 +59,17 @@ class TableSchema:
     def field_of(self, column: str) -> str:
         return self.spelled.get(column, column)
 
+    def extended(self, other: TableSchema) -> TableSchema:
+        """This schema, followed by those of the other's columns that it lacks."""
+        added = {name: kind for name, kind in other.columns.items() if name not in self.columns}
+        return TableSchema(self.name, {**self.columns, **added}, {**other.spelled, **self.spelled})
+
+    @classmethod
+    def of(cls, name: str, landing: T.StructType) -> TableSchema:
+        """The columns of a stored landing table. One of a type that cannot be declared counts as text."""
+        types = {column.name: column.dataType.simpleString() for column in landing if column.name != "doc_id"}
+        return cls(name, {column: kind if kind in _SPARK_TYPES else "string" for column, kind in types.items()})
+
 
 @dataclass(frozen=True)
 class ForeignKey:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.functions.documents import document_cells, merged_content, top_level_fields
 from starloom.functions.expressions import literal, quoted
@@ -28,10 +27,10 @@ _BY_DOCUMENT = ["doc_id", "collection"]
 
 def field_writes(changes: DataFrame) -> DataFrame:
     """The writes of accepted changes: ``target``, ``position`` and the JSON ``value`` written, which a delete lacks."""
-    split = changes.withColumn("patched", top_level_fields(F.expr("if(kind = 'patch', content, NULL)")))
-    writes = "coalesce(patched, array(struct(NULL AS target, content AS value)))"
+    split = changes.withColumn("patched", top_level_fields("if(kind = 'patch', content, NULL)"))
+    writes = "coalesce(patched, array(struct(NULL AS name, content AS value)))"
     return split.selectExpr("*", f"posexplode({writes}) AS (place, write)").selectExpr(
-        *DOCUMENT_ID, "write.target", f"struct({POSITION} AS message, place) AS position", "write.value"
+        *DOCUMENT_ID, "write.name AS target", f"struct({POSITION} AS message, place) AS position", "write.value"
     )
 
 
@@ -93,8 +92,10 @@ def assemble_documents(latest: DataFrame, touches: DataFrame | None = None) -> D
             net_kind="coalesce(max(if(value IS NULL, 'delete', 'upsert')) FILTER (WHERE target IS NULL), 'patch')",
         )
     )
-    current = with_columns(histories, writes="filter(writes, write -> start IS NULL OR write.position >= start)")
-    return current.select(*DOCUMENT_ID, "net_kind", merged_content("writes.target", "writes.value").alias("content"))
+    since_start = "filter(writes, write -> start IS NULL OR write.position >= start)"
+    settings = f"transform({since_start}, write -> struct(write.target AS target, write.value AS value))"
+    current = with_columns(histories, writes=settings)
+    return current.select(*DOCUMENT_ID, "net_kind", merged_content("writes").alias("content"))
 
 
 def apply_changes(changes: DataFrame, keep_field_order: bool = False) -> DataFrame:

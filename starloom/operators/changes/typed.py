@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.documents import top_level_fields, top_level_texts
+from starloom.functions.documents import top_level_fields
 from starloom.functions.expressions import constant, listed, literal, quoted
 from starloom.functions.values import convert
 from starloom.model import TableSchema
 from starloom.operators.changes.decoding import DOCUMENT_ID, MESSAGE_ID, POSITION, accepted_changes, in_collections
+from starloom.operators.documents.inference import with_cells
 from starloom.operators.frames import compute_once, named, with_columns
 
 _VALUE_COLUMNS = {
@@ -38,12 +40,30 @@ def _misfits(schemas: Sequence[TableSchema]) -> str:
     return f"filter({declared}[collection], declared -> {text} IS NOT NULL AND CASE declared.type {fails} END).field"
 
 
+def _beside_declared_fields(schemas: Sequence[TableSchema]) -> str:
+    """The content, with a patch's dotted name under a declared field, such as ``city.code``, spelled ``city/code``."""
+
+    def pattern(schema: TableSchema) -> str:
+        fields = map(schema.field_of, schema.columns)
+        openings = {json.dumps(field, ensure_ascii=escaped)[:-1] for field in fields for escaped in (False, True)}
+        declared = "|".join(rf"\Q{opening}\E" for opening in sorted(openings))
+        return rf'([{{,]\s*(?:{declared}))\.(?=(?:[^"\\]|\\.)*+"\s*:)'
+
+    cases = (f"WHEN {literal(s.name)} THEN regexp_replace(content, {literal(pattern(s))}, '$1/')" for s in schemas)
+    return f"if(kind = 'patch', CASE collection {' '.join(cases)} ELSE content END, content)"
+
+
 def check_declared_types(changes: DataFrame, schemas: Sequence[TableSchema]) -> DataFrame:
     """Reject, as 'bad_type', every upsert or patch with a value that does not fit its declared column.
 
-    Adds ``bad_fields``, the names of those values, and ``texts``, the change's ``top_level_texts``.
+    Adds ``bad_fields``, the names of those values, the change's ``cells``, and just their ``texts``.
+
+    A declared column holds one value, which only a change that names its field exactly can set. A patch of a name
+    inside that field sets an undeclared field beside it instead. Every replay of declared collections starts from here.
     """
-    opened = changes.withColumn("texts", top_level_texts("content"))
+    renamed = compute_once(changes, renamed=_beside_declared_fields(schemas))
+    opened = with_cells(with_columns(renamed, content="renamed").drop("renamed"))
+    opened = with_columns(opened, texts="map_from_arrays(map_keys(cells), map_values(cells).text)")
     return with_columns(
         compute_once(opened, misfits=f"array_join({_misfits(schemas)}, ',')"),
         bad_fields="if(misfits != '', misfits, NULL)",
@@ -97,22 +117,27 @@ def apply_declared_schema(upserts: DataFrame, schema: TableSchema) -> DataFrame:
     )
 
 
-def declared_values(typed_rows: DataFrame, schema: TableSchema) -> DataFrame:
-    """A result of ``apply_declared_schema`` with one row per field: whether it ``fits``, and its value by type."""
+def field_values(rows: DataFrame, schema: TableSchema, keep: Sequence[str]) -> DataFrame:
+    """One row per declared column of each row: the ``keep`` columns, the ``field`` and its value by type."""
 
     def cell(column: str) -> str:
-        values = (quoted(column) if schema.types[column] == kind else "NULL" for kind in _VALUE_COLUMNS.values())
+        own = {schema.types[column]: quoted(column)}
+        values = (f"CAST({own.get(kind, 'NULL')} AS {kind})" for kind in _VALUE_COLUMNS.values())
         return ", ".join([literal(schema.field_of(column)), *values])
 
     cells = f"stack({len(schema.columns)}, {', '.join(map(cell, schema.columns))})"
-    fields = typed_rows.selectExpr(*MESSAGE_ID, "doc_id", "bad_fields", f"{cells} AS (field, {listed(_VALUE_COLUMNS)})")
-    return fields.selectExpr(
+    return rows.selectExpr(*keep, f"{cells} AS (field, {listed(_VALUE_COLUMNS)})")
+
+
+def declared_values(typed_rows: DataFrame, schema: TableSchema) -> DataFrame:
+    """A result of ``apply_declared_schema`` with one row per field: whether it ``fits``, and its value by type."""
+    return field_values(typed_rows, schema, [*MESSAGE_ID, "doc_id", "bad_fields"]).selectExpr(
         *MESSAGE_ID,
         "field",
         f"{literal(schema.name)} AS collection",
         "doc_id",
         "bad_fields IS NULL OR find_in_set(field, bad_fields) = 0 AS fits",
-        *(f"CAST({name} AS {kind})" for name, kind in _VALUE_COLUMNS.items()),
+        *_VALUE_COLUMNS,
     )
 
 

@@ -6,10 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.documents import dump_members, top_level_texts
+from starloom.functions.documents import dump_members
 from starloom.functions.expressions import constant, quoted
-from starloom.model import TableSchema
-from starloom.operators.changes.typed import typed_value
 from starloom.operators.frames import named, with_columns
 from starloom.operators.skew import lookup
 
@@ -24,30 +22,18 @@ def _open(files: DataFrame, collections: Sequence[str]) -> DataFrame:
 def dump_entries(files: DataFrame, collections: Sequence[str]) -> DataFrame:
     """One row per list entry with its ``doc_index`` and its ``document``, and at least one row per file.
 
-    ``status`` is 'document', 'not_an_object', 'unreadable_file', or 'empty' for a list or file without entries.
+    ``status`` is 'document', 'not_an_object', 'unreadable_file', or 'empty' for a list or file without entries. A
+    document has lost its old id; its new ``doc_id`` follows from its place. The files' other columns are kept.
     """
     status = """CASE WHEN unreadable THEN 'unreadable_file' WHEN doc_index IS NULL THEN 'empty'
                      WHEN document IS NULL THEN 'not_an_object' ELSE 'document' END"""
+    doc_id = "left(sha2(to_json(array(file_name, collection, CAST(doc_index AS string))), 256), 32)"
+    kept = [quoted(column) for column in files.columns if column != "content"]
     return (
         _open(files, collections)
-        .selectExpr("file_name", "lists IS NULL AS unreadable", "inline_outer(lists) AS (collection, entries)")
-        .selectExpr("file_name", "unreadable", "collection", "posexplode_outer(entries) AS (doc_index, document)")
-        .selectExpr("file_name", "collection", "doc_index", "document", f"{status} AS status")
-    )
-
-
-def dump_rows(entries: DataFrame, schema: TableSchema) -> DataFrame:
-    """One collection's documents as landing rows, each with a new id that follows from its place in its file.
-
-    Besides the declared columns, ``document`` keeps all fields but the old id, so nothing undeclared or misfit is lost.
-    """
-    documents = entries.where("status = 'document'").withColumn("texts", top_level_texts("document"))
-    return documents.selectExpr(
-        "left(sha2(to_json(array(file_name, collection, CAST(doc_index AS string))), 256), 32) AS doc_id",
-        *(f"{typed_value(schema, column)} AS {quoted(column)}" for column in schema.columns),
-        "file_name",
-        "doc_index",
-        "document",
+        .selectExpr(*kept, "lists IS NULL AS unreadable", "inline_outer(lists) AS (collection, entries)")
+        .selectExpr(*kept, "unreadable", "collection", "posexplode_outer(entries) AS (doc_index, document)")
+        .selectExpr(*kept, "collection", "doc_index", f"{doc_id} AS doc_id", "document", f"{status} AS status")
     )
 
 

@@ -17,9 +17,14 @@ _KINDS = ["boolean", "double", "long", "object", "string", "timestamp"]
 _SKETCH_SIZE_LOG2 = 14
 
 
+def with_cells(changes: DataFrame) -> DataFrame:
+    """Add the ``cells`` of each change's content, unless an earlier step has already opened it."""
+    return changes if "cells" in changes.columns else changes.withColumn("cells", document_cells("content"))
+
+
 def observed_cells(changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per upsert or patch and field that it names, at any depth: its ``json_type``, ``text`` and ``kind``."""
-    opened = changes.where("kind != 'delete'").withColumn("cells", document_cells("content"))
+    opened = with_cells(changes.where("kind != 'delete'"))
     cells = opened.selectExpr("collection", *keep, "explode(cells) AS (path, cell)")
     return cells.selectExpr(*FIELD, *keep, "cell.*", f"{kind_of('cell.json_type', 'cell.text')} AS kind")
 

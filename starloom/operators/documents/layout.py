@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -14,9 +14,6 @@ from starloom.functions.values import COLUMN_TYPES, convert
 from starloom.model import TableSchema
 from starloom.operators.frames import union_all
 
-# A schema has to fit in one process. More fields than this means that documents use data as field names.
-MAX_FIELDS = 100_000
-
 
 @dataclass(frozen=True)
 class LandingColumn:
@@ -34,6 +31,7 @@ class LandingTable:
     path: str | None
     name: str
     columns: tuple[LandingColumn, ...]
+    parent: str | None = None
 
     def path_of(self, column: LandingColumn) -> str:
         return column.field if self.path is None else f"{self.path}.{column.field}"
@@ -56,14 +54,17 @@ class LandingTable:
         return flat_rows.selectExpr("doc_id", *(f"{value(column)} AS {quoted(column.name)}" for column in self.columns))
 
 
-def _claim(name: str, taken: set[str]) -> str:
-    while name.lower() in taken:
+def _claim(name: str, taken: set[str], spelling: Callable[[str], str] = str) -> str:
+    """The name, with as many underscores appended as it takes for its ``spelling`` to be free."""
+    while spelling(name) in taken:
         name += "_"
-    taken.add(name.lower())
+    taken.add(spelling(name))
     return name
 
 
-def _columns(fields: Sequence[Row], declared: TableSchema | None) -> tuple[LandingColumn, ...]:
+def _columns(
+    fields: Sequence[Row], declared: TableSchema | None = None, text_columns: Collection[str] = ()
+) -> tuple[LandingColumn, ...]:
     """Declared columns keep their names and types; an inferred column that would clash gets underscores."""
     columns = [
         LandingColumn(name, kind, declared.field_of(name), is_declared=True)
@@ -74,8 +75,10 @@ def _columns(fields: Sequence[Row], declared: TableSchema | None) -> tuple[Landi
     taken = reserved | {field.column_name.lower() for field in fields}
     for field in fields:
         if field.name not in covered:
-            name = _claim(field.column_name, taken) if field.column_name.lower() in reserved else field.column_name
-            columns.append(LandingColumn(name, COLUMN_TYPES.get(field.data_type, "string"), field.name))
+            name = field.column_name
+            name = _claim(name, taken, str.lower) if name.lower() in reserved else name
+            kind = "string" if name in text_columns else COLUMN_TYPES.get(field.data_type, "string")
+            columns.append(LandingColumn(name, kind, field.name))
     return tuple(columns)
 
 
@@ -84,34 +87,33 @@ def declared_table(schema: TableSchema) -> LandingTable:
 
 
 def plan_tables(
-    named_fields: DataFrame, declared: Sequence[TableSchema] = (), collections: Sequence[str] = ()
+    named_fields: DataFrame,
+    declared: Sequence[TableSchema] = (),
+    collections: Sequence[str] = (),
+    text_columns: Collection[str] = (),
 ) -> list[LandingTable]:
-    """One table per collection and per object path among the fields, parents before children.
+    """One table per collection and per object path among the fields, by depth, collection and path.
 
-    ``declared`` and other named ``collections`` get a table even if none of their documents has a field.
+    A child table is named after its parent and its column, with underscores appended while an earlier table has that
+    name. ``declared`` and other named ``collections`` get a table even if none of their documents has a field.
     """
-    described = named_fields.select("collection", "parent", "name", "kinds", "data_type", "column_name")
-    fields = described.take(MAX_FIELDS + 1)
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"the documents have more than {MAX_FIELDS} distinct fields")
+    fields = named_fields.select("collection", "parent", "name", "kinds", "data_type", "column_name").collect()
     siblings = defaultdict(list)
     for field in sorted(fields, key=lambda field: field.column_name):
         siblings[field.collection, field.parent].append(field)
-
-    schemas = {schema.name: schema for schema in declared}
-    tables = []
-    for collection in sorted({*schemas, *collections, *(field.collection for field in fields)}):
-        names = {collection.lower()}
-        pending = [(None, collection, schemas.get(collection))]
-        while pending:
-            path, name, schema = pending.pop(0)
-            table = LandingTable(collection, path, name, _columns(siblings[collection, path], schema))
-            tables.append(table)
-            objects = {field.name for field in siblings[collection, path] if "object" in field.kinds}
-            pending += [
-                (table.path_of(column), _claim(f"{name}_{column.name}", names), None)
-                for column in table.columns
-                if column.field in objects
+    objects = {(field.collection, field.parent, field.name) for field in fields if "object" in field.kinds}
+
+    schemas, names, tables = {schema.name: schema for schema in declared}, set(), []
+    level = [(name, None, name, None) for name in {*schemas, *collections, *(field.collection for field in fields)}]
+    while level:
+        planned, level = sorted(level), []
+        for collection, path, name, parent in planned:
+            columns = _columns(siblings[collection, path], None if parent else schemas.get(collection), text_columns)
+            tables.append(table := LandingTable(collection, path, _claim(name, names), columns, parent))
+            level += [
+                (collection, table.path_of(column), f"{table.name}_{column.name}", table.name)
+                for column in columns
+                if (collection, path, column.field) in objects
             ]
     return tables
 

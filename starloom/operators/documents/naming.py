@@ -1,11 +1,11 @@
-"""Column and table names for fields that may be called anything."""
+"""Column names for fields that may be called anything."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from starloom.functions.expressions import literal
-from starloom.operators.frames import named, with_columns
+from starloom.operators.frames import with_columns
 
 # What becomes an underscore: anything but letters, numbers and underscores, and the gap before a leading digit.
 _UNSAFE = literal(r"[^\p{L}\p{N}_]|^(?=\p{Nd})")
@@ -37,22 +37,3 @@ def sanitize_fields(fields: DataFrame) -> DataFrame:
     return with_columns(rivals, column_name=f"if(suffix IS NULL, cleaned, {suffixed})").drop(
         "cleaned", "suffix", "taken", "queue"
     )
-
-
-def child_table_names(named_fields: DataFrame) -> DataFrame:
-    """``table_name``, ``parent_table`` and ``depth`` for every field that has held an object."""
-    objects = named_fields.where("array_contains(kinds, 'object')")
-    steps = objects.selectExpr("collection", "path", "explode(sequence(1, size(split(path, '[.]')))) AS level")
-    chains = (
-        with_columns(steps, step="substring_index(path, '.', level)")
-        .join(objects.selectExpr("collection", "path AS step", "column_name"), ["collection", "step"])
-        .groupBy("collection", "path")
-        .agg(*named(names="sort_array(collect_list(struct(level, column_name))).column_name"))
-    )
-    return with_columns(chains, names="array_prepend(names, collection)").selectExpr(
-        "collection",
-        "path",
-        "array_join(names, '_') AS table_name",
-        "array_join(slice(names, 1, size(names) - 1), '_') AS parent_table",
-        "size(names) - 1 AS depth",
-    )

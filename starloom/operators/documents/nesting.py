@@ -7,12 +7,14 @@ value of its first field. Links need not be unique, so ``doc_id`` is the reliabl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.documents import flat_objects
 from starloom.operators.changes.decoding import DOCUMENT_ID
-from starloom.operators.documents.naming import child_table_names
-from starloom.operators.frames import named
+from starloom.operators.documents.layout import LandingTable
+from starloom.operators.frames import metadata_frame, named
 from starloom.operators.skew import lookup
 
 
@@ -31,12 +33,24 @@ def extract_child_rows(documents: DataFrame) -> DataFrame:
     return split_documents(documents).where("path IS NOT NULL")
 
 
-def discover_child_tables(named_fields: DataFrame) -> DataFrame:
-    """The child tables that nested objects call for, each with its columns as ``name:type``."""
+def child_table_names(spark: SparkSession, layouts: Sequence[LandingTable]) -> DataFrame:
+    """The ``table_name``, ``parent_table`` and ``depth`` that were planned for each path that has held an object."""
+    rows = [
+        {"collection": layout.collection, "path": layout.path, "table_name": layout.name, "parent_table": layout.parent}
+        for layout in layouts
+        if layout.parent
+    ]
+    names = metadata_frame(spark, rows, "collection string, path string, table_name string, parent_table string")
+    return names.selectExpr("*", "size(split(path, '[.]')) AS depth")
+
+
+def discover_child_tables(named_fields: DataFrame, layouts: Sequence[LandingTable]) -> DataFrame:
+    """The child tables among the ``layouts`` planned for the fields, each with its columns as ``name:type``."""
     listing = "listagg(concat(column_name, ':', data_type), ',') WITHIN GROUP (ORDER BY column_name)"
     nested = named_fields.where("parent IS NOT NULL")
     columns = nested.groupBy("collection", *named(path="parent")).agg(*named(child_columns=listing))
-    return child_table_names(named_fields).join(columns, ["collection", "path"], "left").fillna("", "child_columns")
+    tables = child_table_names(named_fields.sparkSession, layouts)
+    return tables.join(columns, ["collection", "path"], "left").fillna("", "child_columns")
 
 
 def link_ambiguity(child_rows: DataFrame) -> DataFrame:

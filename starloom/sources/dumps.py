@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 
 def read_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file with its ``file_name`` and its whole ``content``, however many lines it has.
 
-    Spark does not scan files of zero bytes; they are taken from the listing, with null content.
+    Spark does not scan files of zero bytes; they are taken from the scan's listing, with null content.
     """
     texts = spark.read.text(folder, wholetext=True)
-    names = [(unquote(uri.rsplit("/", 1)[1]),) for uri in texts.inputFiles()]
-    listing = spark.createDataFrame(names, "file_name string")
-    contents = texts.selectExpr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "value AS content")
+    contents = texts.selectExpr(f"{_file_name('_metadata.file_path')} AS file_name", "value AS content")
+    listing = _listed_files(texts).selectExpr(f"{_file_name('value')} AS file_name")
     empty = listing.join(contents.select("file_name"), "file_name", "left_anti")
     return contents.unionByName(empty, allowMissingColumns=True)
+
+
+def _file_name(uri: str) -> str:
+    return f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))"
+
+
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """``scan.inputFiles()`` as a table. The JVM holds that list anyway, and it never passes through Python."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "java.util.Arrays").asList(scan._jdf.inputFiles())
+    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark)

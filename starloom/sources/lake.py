@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict
 from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.expressions import constant, literal
-from starloom.operators.documents.layout import LandingTable
+from starloom.model import ForeignKey, TableSchema
+from starloom.operators.documents.layout import LandingTable, declared_table, plan_tables, stored_cells
 from starloom.operators.frames import no_rows
 from starloom.runtime import Staging, concurrently
+from starloom.sources.commits import Commits
 from starloom.sources.files import FileSystem
 from starloom.sources.tables import Table
 
@@ -28,24 +31,58 @@ def folder_name(name: str) -> str:
 
 
 class Lake:
-    """``fields`` is the name map: every field seen so far, with its inferred type and its column name."""
+    """``fields`` is the name map: every field seen so far, with its inferred type and its column name.
+
+    The lake also records the schemas that were declared for it, so that every later job keeps to them.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self.fields = Table(spark, f"{path}/_meta/fields")
+        self._declarations = Commits(spark, f"{path}/_meta/declared")
         self._tables: dict[tuple[str, str], Table] = {}
 
+    @property
+    def declared(self) -> dict[str, TableSchema]:
+        return {name: TableSchema(**schema) for name, schema in self._declarations.latest()[1].items()}
+
+    def declare(self, schemas: Iterable[TableSchema]) -> None:
+        """Record schemas in place of any earlier ones of the same collections."""
+        version, recorded = self._declarations.latest()
+        if (updated := recorded | {schema.name: asdict(schema) for schema in schemas if schema.columns}) != recorded:
+            self._declarations.publish(updated, version)
+
     def table(self, collection: str, name: str | None = None) -> Table:
         """A collection's own table, or the child table of that ``name``."""
         key = (collection, name or collection)
         if key not in self._tables:
-            self._tables[key] = Table(self.spark, "/".join([self.path, *map(folder_name, key)]))
+            # Only declared tables can hold rows from before the stream, which a batch then has to find by id.
+            order = ["doc_id"] if key[0] == key[1] and collection in self.declared else []
+            self._tables[key] = Table(self.spark, "/".join([self.path, *map(folder_name, key)]), sort_by=order)
         return self._tables[key]
 
     def stored(self, layout: LandingTable) -> Table:
         return self.table(layout.collection, layout.name)
 
+    def layouts(self) -> list[LandingTable]:
+        """All stored tables, parents before children."""
+        declared = list(self.declared.values())
+        planned = plan_tables(self.fields.read(), declared) if self.fields.exists else map(declared_table, declared)
+        return [layout for layout in planned if self.stored(layout).exists]
+
+    def catalog(self) -> tuple[dict[str, DataFrame], list[ForeignKey]]:
+        """All tables by name, with all their columns, and the keys by which child tables refer to their parents."""
+        layouts = self.layouts()
+        keys = [ForeignKey(layout.name, ["doc_id"], layout.parent, ["doc_id"]) for layout in layouts if layout.parent]
+        return {layout.name: self.stored(layout).read() for layout in layouts}, keys
+
+    def cells(self) -> DataFrame:
+        """Every non-null cell of every table."""
+        tables = [(layout, self.stored(layout).read()) for layout in self.layouts()]
+        nothing = declared_table(TableSchema("", {}))
+        return stored_cells(tables or [(nothing, no_rows(self.spark, nothing.struct))])
+
     def ensure(self, layout: LandingTable) -> Table:
         """The stored table, created if it is missing and extended by the columns that it lacks."""
         table = self.stored(layout)
@@ -55,13 +92,10 @@ class Lake:
             table.create(layout.struct)
         return table
 
-    def needs_rewrite(self, layout: LandingTable) -> bool:
-        """Whether a stored column has to change its type or its name."""
-        table = self.stored(layout)
-        if not table.exists:
-            return False
-        wanted = {column.name: column for column in layout.struct}
-        return any(wanted.get(column.name) != column for column in table.schema)
+    def outdated_collections(self, layouts: Sequence[LandingTable]) -> list[str]:
+        """The collections in which a stored column or table has to change its type or its name."""
+        moved = {collection for collection, _ in self._abandoned_tables(layouts)}
+        return sorted(moved | {layout.collection for layout in layouts if self._is_outdated(layout)})
 
     def replace(
         self, flat_rows: DataFrame, layouts: Sequence[LandingTable], staging: Staging, tag: str | None = None
@@ -71,9 +105,9 @@ class Lake:
         def write(layout: LandingTable, rows: DataFrame) -> None:
             self.stored(layout).replace(rows, tag, layout.struct)
 
-        for collection in {layout.collection for layout in layouts}:
-            self._empty_abandoned_tables(collection, layouts)
         self._write_each(flat_rows, layouts, staging, write)
+        for _, table in self._abandoned_tables(layouts):
+            table.replace(no_rows(self.spark, table.schema[:1]))
 
     def merge(
         self, flat_rows: DataFrame, layouts: Sequence[LandingTable], touched: DataFrame, staging: Staging, tag: str
@@ -104,21 +138,27 @@ class Lake:
         for number, layout in enumerate(layouts):
             numbers.setdefault(layout.collection, {})["" if layout.path is None else f".{layout.path}"] = number
         number_of = constant(numbers, "map<string, map<string, int>>") + "[collection][concat_ws('.', '', path)]"
-        split = staging.keep(flat_rows.selectExpr("doc_id", "texts", f"{number_of} AS number"), partition_by="number")
+        numbered = flat_rows.selectExpr("doc_id", "texts", f"{number_of} AS number")
+        split = staging.keep(numbered.hint("rebalance", "number"), partition_by="number")
 
         def write_one(number: int, layout: LandingTable) -> None:
             write(layout, layout.typed_rows(split.where(f"number = {number}")))
 
         # An outdated table is what calls for a rebuild, so it stays outdated until all the others are complete.
-        outdated = {number for number, layout in enumerate(layouts) if self.needs_rewrite(layout)}
+        outdated = {number for number, layout in enumerate(layouts) if self._is_outdated(layout)}
         for wave in (set(range(len(layouts))) - outdated, outdated):
             concurrently(self.spark, [partial(write_one, number, layouts[number]) for number in wave])
 
-    def _empty_abandoned_tables(self, collection: str, layouts: Sequence[LandingTable]) -> None:
-        """A new field can take the name of an older one, whose child table then moves to another name."""
-        folder, files = f"{self.path}/{folder_name(collection)}", FileSystem(self.spark, self.path)
-        wanted = {folder_name(layout.name) for layout in layouts if layout.collection == collection}
-        for name in set(files.names_in(folder) if files.exists(folder) else ()) - wanted:
-            table = Table(self.spark, f"{folder}/{name}")
-            if table.exists:
-                table.replace(no_rows(self.spark, table.schema[:1]))
+    def _is_outdated(self, layout: LandingTable) -> bool:
+        table, wanted = self.stored(layout), {column.name: column for column in layout.struct}
+        return table.exists and any(wanted.get(column.name) != column for column in table.schema)
+
+    def _abandoned_tables(self, layouts: Sequence[LandingTable]) -> list[tuple[str, Table]]:
+        """A new field or collection can take the name of a child table, whose rows then have to move to another."""
+        files, found = FileSystem(self.spark, self.path), []
+        for collection in {layout.collection for layout in layouts}:
+            folder = f"{self.path}/{folder_name(collection)}"
+            wanted = {folder_name(layout.name) for layout in layouts if layout.collection == collection}
+            others = set(files.names_in(folder) if files.exists(folder) else ()) - wanted
+            found += [(collection, Table(self.spark, f"{folder}/{name}")) for name in others]
+        return [(collection, table) for collection, table in found if table.exists and len(table.schema) > 1]

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions.expressions import is_in
 from starloom.model import TableSchema
 from starloom.operators.changes.decoding import DOCUMENT_ID, MESSAGE_ID, in_collections, prepare_messages, read_changes
 from starloom.operators.changes.replay import (
@@ -19,15 +20,17 @@ from starloom.operators.changes.replay import (
     stored_writes,
 )
 from starloom.operators.changes.typed import check_declared_types, quarantine_changes, without_accepted_text
-from starloom.operators.documents.inference import infer_schema, observed_cells, widen_schema
-from starloom.operators.documents.layout import LandingTable, declared_table, plan_tables, stored_cells
+from starloom.operators.documents.inference import infer_schema, observed_cells, widen_schema, with_cells
+from starloom.operators.documents.layout import LandingTable, declared_table, plan_tables
 from starloom.operators.documents.naming import sanitize_fields
 from starloom.operators.documents.nesting import split_documents
-from starloom.operators.frames import no_rows, union_all, with_columns
+from starloom.operators.frames import conform_to_target, union_all, with_columns
 from starloom.operators.key_filter import KeyFilter
 from starloom.runtime import Staging, concurrently
+from starloom.sources.database import Database
 from starloom.sources.lake import Lake
 from starloom.sources.messages import MessageSource
+from starloom.sources.mirror import mirror_table
 from starloom.sources.tables import Table
 from starloom.streaming.job import StreamJob
 
@@ -40,8 +43,11 @@ class Ingestion(StreamJob):
     New fields become columns without a rewrite. If a column has to change its type or name, its collection's tables
     are rebuilt from the state, which still has every value as it was written.
 
-    ``schemas`` declare some collections' columns; a change that does not fit them is quarantined. ``collections``
-    limits the job to these collections and to the malformed messages that name none.
+    * ``schemas`` declare columns beyond those that the lake has on record; a change that does not fit is quarantined.
+    * ``collections`` limits the job to these collections and to the malformed messages that name none.
+    * ``text_columns`` are undeclared columns that keep their values as written, whatever type would be inferred.
+    * A change with more than ``max_fields`` fields is too wide for a table and is quarantined as 'too_many_fields'.
+    * With a ``mirror``, every table is also kept current in that database.
     """
 
     def __init__(
@@ -50,44 +56,66 @@ class Ingestion(StreamJob):
         destination: str,
         schemas: Sequence[TableSchema] = (),
         collections: Sequence[str] | None = None,
+        text_columns: Collection[str] = (),
+        max_fields: int = 2000,
+        mirror: Database | None = None,
     ):
         super().__init__(spark, destination)
-        self.schemas = list(schemas)
         self.collections = collections
+        self.text_columns = text_columns
+        self.max_fields = max_fields
+        self.mirror = mirror
         self.lake = Lake(spark, self.destination)
         self.quarantine = self.table("_meta/quarantine")
-        self._writes = self.table("_state/writes")
-        self._touches = self.table("_state/touches")
+        self._writes = self.table("_state/writes", sort_by=DOCUMENT_ID)
+        self._touches = self.table("_state/touches", sort_by=DOCUMENT_ID)
+        recorded = self.lake.declared
+        self.lake.declare(recorded.get(schema.name, schema).extended(schema) for schema in schemas)
 
     @property
     def has_output(self) -> bool:
         return self.lake.fields.exists
 
     def seed(self, snapshots: Mapping[str, DataFrame]) -> Ingestion:
-        """Create the declared tables, and fill those that are still empty with the rows that precede the stream."""
-
-        def create(schema: TableSchema) -> None:
-            table = self.lake.ensure(declared_table(schema))
-            if schema.name in snapshots and table.is_empty:
-                table.append(snapshots[schema.name])
-
-        concurrently(self.spark, [partial(create, schema) for schema in self.schemas])
+        """Create the declared tables, and fill those that are still empty with the rows that precede the stream.
+
+        A snapshot's further columns are declared too, with the types that they have there.
+        """
+        schemas = self.lake.declared
+        fresh = {name: snapshots[name] for name in schemas if name in snapshots and self.lake.table(name).is_empty}
+        self.lake.declare(schemas[name].extended(TableSchema.of(name, rows.schema)) for name, rows in fresh.items())
+
+        def create(layout: LandingTable) -> None:
+            table = self.lake.ensure(layout)
+            if layout.name in fresh:
+                table.append(fresh[layout.name])
+
+        layouts = list(map(declared_table, self.lake.declared.values()))
+        concurrently(self.spark, [partial(create, layout) for layout in layouts])
+        self._update_mirror(layouts)
         return self
 
     def rows(self, schema: TableSchema) -> DataFrame:
         """The declared columns of a collection's table."""
         return self.lake.table(schema.name).read().select(*schema.landing_struct.names)
 
-    def cells(self) -> DataFrame:
-        """Every non-null cell of every stored table."""
-        layouts = plan_tables(self.lake.fields.read(), self.schemas)
-        tables = [(layout, self.lake.stored(layout).read()) for layout in layouts]
-        nothing = declared_table(TableSchema("", {}))
-        return stored_cells(tables or [(nothing, no_rows(self.spark, nothing.struct))])
+    def documents(self) -> DataFrame:
+        """The ``content`` of every live document that a change has reached, with all values as they were written."""
+        return assemble_documents(self._writes.read()).where("net_kind = 'upsert'").drop("net_kind")
 
     def process(self, messages: DataFrame, tag: str, staging: Staging) -> None:
+        self.apply(self.checked_changes(messages), tag, staging)
+
+    def checked_changes(self, messages: DataFrame) -> DataFrame:
+        """The classified messages of the job's collections, in which a misfit declared value is a reject too."""
+        wanted = f"collection IS NULL OR {in_collections(self.collections)}" if self.collections else None
+        changes, schemas = read_changes(prepare_messages(messages), wanted), list(self.lake.declared.values())
+        return check_declared_types(changes, schemas).drop("texts") if schemas else changes
+
+    def apply(self, changes: DataFrame, tag: str, staging: Staging, redeclared: Collection[str] = ()) -> None:
+        """Merge classified changes from any source, and bring the ``redeclared`` collections to their new types."""
         changes, batch = staging.measure(
-            self._checked_changes(messages),
+            self._storable(changes),
             accepted="count_if(reason IS NULL)",
             collections="to_json(collect_set(if(reason IS NULL, collection, NULL)))",
             has_dotted_patches="bool_or(is_dotted_patch)",
@@ -95,42 +123,46 @@ class Ingestion(StreamJob):
         accepted, arrived = changes.where("reason IS NULL"), json.loads(batch["collections"])
         ids = KeyFilter(accepted, ["doc_id"], batch["accepted"])
         steps = [
-            lambda: self._evolve(accepted, arrived, tag),
+            lambda: self._evolve(accepted, [*arrived, *redeclared], tag),
             lambda: self._remember(accepted, arrived, ids, tag),
             lambda: self.quarantine.merge(quarantine_changes(changes), MESSAGE_ID, tag=tag),
         ]
         if batch["has_dotted_patches"]:
-            touches = nested_touches(accepted.where("is_dotted_patch"))
-            steps.append(lambda: self._touches.append(touches.hint("rebalance"), tag))
+            steps.append(lambda: self._touches.append(nested_touches(accepted.where("is_dotted_patch")), tag))
         layouts, touched, *_ = concurrently(self.spark, steps)
 
-        rebuilt = sorted({layout.collection for layout in layouts if self.lake.needs_rewrite(layout)})
-        if rebuilt:
-            self._rebuild(rebuilt, [layout for layout in layouts if layout.collection in rebuilt], tag, staging)
-        if merged := [layout for layout in layouts if layout.collection in set(arrived) - set(rebuilt)]:
+        if outdated := self.lake.outdated_collections(layouts):
+            self._rebuild(outdated, [layout for layout in layouts if layout.collection in outdated], tag, staging)
+        if merged := [layout for layout in layouts if layout.collection in set(arrived) - set(outdated)]:
             rows = _flat_rows(touched, self._touches.read_matching(ids) if self._touches.exists else None)
             self.lake.merge(rows, merged, touched, staging, tag)
+        self._update_mirror(layouts)
 
-    def _checked_changes(self, messages: DataFrame) -> DataFrame:
-        wanted = f"collection IS NULL OR {in_collections(self.collections)}" if self.collections else None
-        changes = read_changes(prepare_messages(messages), wanted)
-        if self.schemas:
-            changes = check_declared_types(changes, self.schemas).drop("texts")
+    def _storable(self, changes: DataFrame) -> DataFrame:
+        """Refuse what is too wide, before any of its fields is recorded."""
+        is_too_wide = f"reason IS NULL AND size(cells) > {self.max_fields}"
+        checked = with_columns(with_cells(changes), reason=f"if({is_too_wide}, 'too_many_fields', reason)")
         unused = ["before_doc", "after_doc", "patch_doc", "op", "source_time"]
-        return with_columns(without_accepted_text(changes).drop(*unused), is_dotted_patch=IS_DOTTED_PATCH)
+        return with_columns(without_accepted_text(checked).drop(*unused), is_dotted_patch=IS_DOTTED_PATCH)
 
     def _evolve(self, accepted: DataFrame, collections: Sequence[str], tag: str) -> list[LandingTable]:
-        """Extend the name map by the batch's fields, and return the tables that it now calls for."""
+        """Extend the name map by the batch's fields, and plan the tables that the batch can affect.
+
+        Those are the tables of its collections and of any that begin with the same word, whose names could clash.
+        """
         cells, known = observed_cells(accepted), self.lake.fields
         fields = sanitize_fields(widen_schema(known.read(), cells) if known.exists else infer_schema(cells))
-        return plan_tables(known.replace(fields, tag).read(), self.schemas, collections)
+        words = {name.split("_")[0] for name in collections}
+        affected = known.replace(fields, tag).read().where(is_in("substring_index(collection, '_', 1)", words))
+        schemas = [schema for name, schema in self.lake.declared.items() if name.split("_")[0] in words]
+        return plan_tables(affected, schemas, collections, self.text_columns)
 
     def _earlier_writes(self, collections: Sequence[str], read: Callable[[Table], DataFrame]) -> list[DataFrame]:
         """The state, and the declared tables' rows for documents that the stream has not replaced yet."""
         earlier = [
-            stored_writes(read(self.lake.table(schema.name)), schema)
-            for schema in self.schemas
-            if schema.name in collections and not self.lake.table(schema.name).is_empty
+            stored_writes(conform_to_target(read(self.lake.table(name)), schema.landing_struct), schema)
+            for name, schema in self.lake.declared.items()
+            if name in collections and not self.lake.table(name).is_empty
         ]
         if collections and self._writes.exists:
             earlier.append(read(self._writes).where(in_collections(collections)))
@@ -147,16 +179,25 @@ class Ingestion(StreamJob):
         touches = self._touches.read().where(in_collections(collections)) if self._touches.exists else None
         self.lake.replace(_flat_rows(latest, touches), layouts, staging, tag)
 
+    def _update_mirror(self, layouts: Sequence[LandingTable]) -> None:
+        for layout in layouts if self.mirror else ():
+            mirror_table(self.lake.stored(layout), self.mirror, layout.name, "doc_id")
+
 
 def _flat_rows(latest: DataFrame, touches: DataFrame | None) -> DataFrame:
     return split_documents(assemble_documents(latest, touches).where("net_kind = 'upsert'"))
 
 
 def ingest_stream(
-    spark: SparkSession, source: MessageSource, topics: Sequence[str] | None, destination: str, every: str | None = None
+    spark: SparkSession,
+    source: MessageSource,
+    topics: Sequence[str] | None,
+    destination: str,
+    every: str | None = None,
+    **options: object,
 ) -> Ingestion:
-    """Ingest every collection in the topics, with no declared schema."""
-    return Ingestion(spark, destination).run(source, topics, every)
+    """Ingest every collection in the topics, declaring no schema. ``options`` are those of ``Ingestion``."""
+    return Ingestion(spark, destination, **options).run(source, topics, every)
 
 
 def ingest_typed_stream(
@@ -167,7 +208,8 @@ def ingest_typed_stream(
     schemas: Sequence[TableSchema],
     snapshots: Mapping[str, DataFrame] | None = None,
     every: str | None = None,
+    **options: object,
 ) -> Ingestion:
     """Ingest the declared collections, starting from their ``snapshots`` on the first run."""
-    job = Ingestion(spark, destination, schemas, [schema.name for schema in schemas])
+    job = Ingestion(spark, destination, schemas, [schema.name for schema in schemas], **options)
     return job.seed(snapshots or {}).run(source, topics, every)

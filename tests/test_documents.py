@@ -2,6 +2,7 @@
 
 import json
 
+from starloom.functions import documents as opening
 from starloom.operators.changes.decoding import accepted_changes
 from starloom.operators.changes.replay import apply_changes, leaf_values
 from starloom.operators.documents.nesting import extract_child_rows, link_parent_to_child
@@ -49,3 +50,15 @@ def test_nested_fields_stand_in_the_order_that_a_sequential_replay_gives(spark,
     expected = [(doc_id, compact(document["a"])) for (_, doc_id), document in Log(messages).documents().items()]
     documents = _documents(spark, tmp_path, messages).collect()
     assert_same([(row.doc_id, compact(parse(row.content)["a"])) for row in documents], expected)
+
+
+def test_flat_documents_and_patches_are_never_opened_in_python(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(opening, "_parse", None)
+    after = """ { "_id": {"$oid": "0a"}, "price" :1.50,"note": "{a: 'b', [c]}", "": "", "stock": 3, "sold": true}\n"""
+    patches = ['{"stock": 2}', '{"new": -0, "stock": null, "_id": 5}', "{}"]
+    messages = [message(n, "products", "u", '"0a"', patch=patch) for n, patch in enumerate(patches, 1)]
+    replayed = _documents(spark, tmp_path, [message(0, "products", "c", after=after), *messages])
+    texts = {"price": "1.50", "note": "{a: 'b', [c]}", "": "", "stock": None, "sold": "true", "new": "-0"}
+    assert link_parent_to_child(replayed).selectExpr("map_entries(texts)").first()[0] == list(texts.items())
+    numbers = leaf_values(replayed).where("text_value IS NULL").select("path", "number_value")
+    assert_same(numbers, [("price", 1.5), ("new", 0.0)])

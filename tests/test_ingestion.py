@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from starloom.plans.landing import dump_problems, load_json_dump
+from starloom.plans.dumps import dump_problems, load_json_dump, seed_and_stream
 from starloom.shop.data import ShopData
 from starloom.shop.model import EMPLOYEES, OFFICES, ORDERS, SHOP
 from starloom.shop.queries import ingestion
@@ -16,9 +16,10 @@ from starloom.sources.database import embedded_database
 from starloom.sources.messages import FileSource, KafkaSource, from_kafka_records
 from starloom.streaming.ingestion import Ingestion, ingest_stream
 from tests.support.awkward import message, write_messages
-from tests.support.change_model import Log, leaves, parse_object, text_of
+from tests.support.change_model import Log, compact, leaves, parse_object, text_of
 from tests.support.compare import assert_same, read_rows
 from tests.support.failures import failing_commit
+from tests.support.metrics import rows_read_by_stage
 from tests.support.streams import run_shuffled_with_crash
 
 
@@ -49,7 +50,7 @@ def test_schemaless_ingestion_survives_disorder_and_a_crash(spark, log, tmp_path
     job = run_shuffled_with_crash(
         lambda: Ingestion(spark, str(tmp_path / "lake")), part.messages, tmp_path / "in", "reviews"
     )
-    assert_same(job.cells(), part.stored_cells())
+    assert_same(job.lake.cells(), part.stored_cells())
     assert_same(
         job.quarantine.read().select("msg_offset", "reason"), [(c.id[2], c.reason) for c in part.changes if c.reason]
     )
@@ -105,6 +106,47 @@ def test_a_child_table_that_moves_is_complete_after_a_crash(spark, tmp_path):
     assert_same(lake.table("t", "t_o_k_2").read(), [("1", 1)])
 
 
+def test_a_new_collection_takes_the_name_of_a_child_table_without_loss(spark, tmp_path):
+    for number, (collection, after) in enumerate([("t", '{"a": {"x": 1}}'), ("t_a", '{"y": 2}')]):
+        write_messages([message(number, collection, "c", "1", after)], tmp_path / "in" / f"{number}.parquet")
+        lake = ingest_stream(spark, FileSource(str(tmp_path / "in")), None, str(tmp_path / "lake")).lake
+    assert_same(lake.cells().select("path", "table_name"), [("a", "t"), ("a.x", "t_a_"), ("y", "t_a")])
+
+
+def test_a_message_too_wide_for_a_table_is_quarantined_and_the_others_land(spark, tmp_path):
+    too_wide = json.dumps({f"f{number}": number for number in range(100_001)})
+    messages = [message(1, "wide", "c", "1", too_wide), message(2, "t", "c", "2", '{"n": 2}')]
+    write_messages(messages, tmp_path / "in" / "0.parquet")
+    job = ingest_stream(spark, FileSource(str(tmp_path / "in")), None, str(tmp_path / "lake"))
+    assert_same(job.lake.cells().select("table_name", "doc_id", "number_value"), [("t", "2", 2.0)])
+    assert_same(job.quarantine.read().select("reason", "msg_value"), [("too_many_fields", messages[0]["msg_value"])])
+    assert job.lake.fields.read().count() == 1
+
+
+def test_a_batch_of_one_message_reads_a_small_share_of_what_is_stored(spark, tmp_path):
+    source, stored = FileSource(str(tmp_path / "in")), spark.range(60_000).selectExpr("string(id) AS doc_id")
+    write_messages([message(n, "orders", "c", str(n), "{}") for n in range(60_000)], tmp_path / "in" / "0.parquet")
+    job = Ingestion(spark, str(tmp_path / "lake"), [ORDERS]).seed({"orders": stored}).run(source)
+    write_messages([message(60_000, "orders", "u", "31337", patch='{"order_id": 7}')], tmp_path / "in" / "1.parquet")
+    assert 0 < sum(rows_read_by_stage(spark, lambda: job.run(source))) < 0.2 * 60_000
+    assert_same(job.rows(ORDERS).where("order_id IS NOT NULL").select("doc_id", "order_id"), [("31337", 7)])
+
+
+def test_a_database_mirrors_the_tables_through_merges_and_schema_changes(spark, tmp_path):
+    name, database = 'odd "name"', embedded_database(spark, "mirror")
+    batches = [
+        [message(1, name, "c", "1", '{"n": 1, "o": {"x": 1}}'), message(2, name, "c", "2", '{"n": 2}')],
+        [message(3, name, "d", "1"), message(4, name, "u", "2", patch='{"new": true}'), message(5, name, "c", "3", "{}")],
+        [message(6, name, "u", "3", patch='{"n": "text"}')],
+    ]
+    for number, batch in enumerate(batches):
+        write_messages(batch, tmp_path / "in" / f"{number}.parquet")
+        job = ingest_stream(spark, FileSource(str(tmp_path / "in")), None, str(tmp_path / "lake"), mirror=database)
+        for table, rows in job.lake.catalog()[0].items():
+            assert_same(database.scan(spark, database.quoted(spark, table)).select(*rows.columns), rows)
+    assert_same(job.lake.table(name).read().select("doc_id", "n", "new"), [("2", "2", True), ("3", "text", None)])
+
+
 def test_a_stream_with_a_new_checkpoint_skips_no_batch(spark, tmp_path):
     source, job = FileSource(str(tmp_path / "in")), Ingestion(spark, str(tmp_path / "lake"))
     write_messages([message(1, "t", "c", "1", after='{"n": 1}')], tmp_path / "in" / "0.parquet")
@@ -145,15 +187,50 @@ def _lists(content):
     }
 
 
-def test_load_json_dump(spark, data_dir):
-    expected = [
-        (file["file_name"], name, index, *leaf)
+def _dumped(data_dir):
+    """((file, collection, index), document) for every document in the export files."""
+    return [
+        ((file["file_name"], name, index), {field: value for field, value in entry.items() if field != "_id"})
         for file in read_rows(data_dir, "dump_files")
         for name, entries in _lists(parse_object(file["content"])).items()
         for index, entry in enumerate(entries)
         if isinstance(entry, dict)
-        for leaf in leaves({field: value for field, value in entry.items() if field != "_id"})
     ]
+
+
+def test_dumped_and_streamed_documents_share_their_tables(spark, data_dir, log):
+    dumped = {f"dumped-{number}": entry for number, entry in enumerate(_dumped(data_dir))}
+    upserts = [
+        message(number, place[1], "c", json.dumps(doc_id), compact(document), topic="dumps")
+        for number, (doc_id, (place, document)) in enumerate(dumped.items())
+    ]
+    expected = [
+        (collection, *((*dumped[doc_id][0][::2], None) if doc_id in dumped else (None, None, doc_id)), *cell)
+        for collection, doc_id, *cell in Log(log.messages + upserts).stored_cells()
+    ]
+    assert_same(ingestion.seed_and_stream(spark, data_dir), expected)
+
+
+def test_a_dump_a_stream_and_the_dump_again_lose_and_repeat_nothing(spark, tmp_path):
+    folder, source, destination = tmp_path / "dumps", FileSource(str(tmp_path / "in")), str(tmp_path / "lake")
+    first = {"office_id": "n/a", "floor": 2, "hours": {"open": 9}}
+    folder.mkdir()
+    (folder / "a.json").write_text(json.dumps({"offices": [first, {"office_id": 8}]}))
+    write_messages([message(1, "offices", "c", '"new"', '{"office_id": 9, "floor": 1.5}')], tmp_path / "in" / "0.parquet")
+    for _ in range(2):
+        lake = seed_and_stream(spark, str(folder), source, destination, [OFFICES]).lake
+        offices = lake.table("offices").read().select("office_id", "floor", "hours")
+        assert_same(offices, [(None, 2.0, "9"), (8, None, None), (9, 1.5, None)])
+        assert_same(lake.table("offices", "offices_hours").read().select("open"), [(9,)])
+
+    (folder / "a.json").write_text(json.dumps({"offices": [{"office_id": 7}]}))
+    lake = load_json_dump(spark, str(folder), destination, [OFFICES]).lake
+    assert_same(lake.table("offices").read().select("office_id"), [(7,), (9,)])
+    assert lake.table("offices", "offices_hours").read().isEmpty()
+
+
+def test_load_json_dump(spark, data_dir):
+    expected = [(*place, *leaf) for place, document in _dumped(data_dir) for leaf in leaves(document)]
     loaded = ingestion.load_json_dump(spark, data_dir).collect()
     assert_same([row[:4] + row[5:] for row in loaded], expected)
     ids = {(*row[:3], row.doc_id) for row in loaded}
@@ -171,10 +248,10 @@ def test_dump_folder_loads_once_and_reports_problems(spark, tmp_path):
         (tmp_path / "in" / name).write_text(content)
     loads = []
     for _ in range(2):
-        lake = load_json_dump(spark, str(tmp_path / "in"), str(tmp_path / "lake"), [OFFICES, ORDERS])
-        loads.append(lake.table("offices").read().select("doc_id", "office_id", "document").collect())
+        lake = load_json_dump(spark, str(tmp_path / "in"), str(tmp_path / "lake"), [OFFICES, ORDERS]).lake
+        loads.append(lake.table("offices").read().select("doc_id", "office_id", "floor").collect())
     assert loads[0] == loads[1]
-    assert [row[1:] for row in loads[1]] == [(7, '{"office_id":7,"floor":2}')]
+    assert [row[1:] for row in loads[1]] == [(7, 2)]
     assert lake.table("orders").read().count() == 0
     problems = zip(files, (1, None, None), ("not_an_object", "unreadable_file", "unreadable_file"))
     assert_same(dump_problems(lake).read().select("file_name", "doc_index", "status"), problems)

@@ -2,7 +2,10 @@
 
 from datetime import date
 
+from starloom.shop.data import ShopData
+from starloom.shop.model import CLIENTS
 from starloom.shop.queries import changes, schemas
+from starloom.streaming.ingestion import ingest_typed_stream
 from tests.support.awkward import START, message
 from tests.support.compare import assert_same
 from tests.support.small_shop import write_small_shop
@@ -51,3 +54,22 @@ def test_a_change_counts_however_far_off_its_time_is(spark, tmp_path):
     lag = changes.approx_capture_lag(spark, folder).select("changes", "max_ms")
     assert_same(lag, [(2, 1_709_078_400_000 - millis[0])])
     assert changes.documents_as_of(spark, folder).count() == 1
+
+
+def test_a_patch_inside_a_declared_field_lands_beside_it_in_every_replay(spark, tmp_path):
+    messages = [
+        message(1, "clients", "c", '"new"', '{"client_id": 8, "city": {"name": "Oslo", "code": "A"}}'),
+        message(2, "clients", "u", '"new"', patch='{"city.code": "B", "client_id.x": "n/a", "state": "city.code"}'),
+    ]
+    data = ShopData(spark, write_small_shop(tmp_path, messages))
+    lake = ingest_typed_stream(spark, data.stream, None, str(tmp_path / "lake"), [CLIENTS], data).lake
+    for rows in (lake.table("clients").read(), data.current(CLIENTS), changes.client_history(spark, data.folder)):
+        assert_same(rows.select("client_id", "city"), [(3, None), (8, "Oslo")])
+    beside = lake.table("clients").read().where("doc_id = 'new'").select("city_code", "client_id_x", "state")
+    assert_same(beside, [("B", "n/a", "city.code")])
+
+
+def test_child_tables_are_reported_under_the_names_that_they_are_stored_by(spark, tmp_path):
+    folder = write_small_shop(tmp_path, [message(1, "t", "c", "1", '{"a_b": {"x": 1}, "a": {"b": {"y": 2}}}')])
+    for query in (schemas.discover_child_tables, schemas.link_child_rows):
+        assert_same(query(spark, folder).select("path", "table_name"), [("a", "t_a"), ("a_b", "t_a_b"), ("a.b", "t_a_b_")])
