@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from argparse import ArgumentParser, Namespace
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.model import SourceModel, Star, StarMapping
 from starloom.operators.frames import no_rows
 from starloom.operators.warehouse.calendar import covering_range
-from starloom.plans import dumps, end_to_end, incremental, landing, matching, warehouse
+from starloom.plans import dumps, end_to_end, incremental, landing, matching, repair, warehouse
 from starloom.session import build_session
 from starloom.shop import streams
 from starloom.shop.model import SALES_STAR, SHOP
@@ -65,6 +67,7 @@ _ARGUMENTS = {
     "--target-catalog": {"required": True, "help": "a JDBC URL, or a table of catalog columns"},
     "--foreign-keys": {"required": True, "help": "a JDBC URL, or a table of key columns"},
     "--mirror": {"help": "the JDBC URL of a database in which to keep all tables current as well"},
+    "--widen": {"nargs": "*", "default": [], "metavar": "COLLECTION.COLUMN=TYPE"},
     "--database": {"required": True, "help": "a JDBC URL"},
     "name": {"help": "a function of starloom.shop.queries, e.g. reports.sales_rollup"},
     "--data": {"required": True, "help": "a folder of shop data"},
@@ -186,6 +189,15 @@ def load_dumps(run: Run) -> None:
     dumps.load_json_dump(run.spark, run.options.dumps, run.options.destination, run.model.tables)
 
 
+@_command("--landing", "--widen")
+def repair_quarantine(run: Run) -> None:
+    """Widen declared types in a lake, and replay the quarantined changes that fit them."""
+    types = defaultdict(dict)
+    for collection, column, kind in (re.split("[.=]", widening) for widening in run.options.widen):
+        types[collection][column] = kind
+    repair.repair_quarantined_changes(run.spark, run.options.landing, types).groupBy("repaired").count().show()
+
+
 @_command("--source-catalog", "--target-catalog", "--foreign-keys", "--destination")
 def match(run: Run) -> None:
     """Find and store the source tables that feed each target star."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom.plans.dumps import dump_problems, load_json_dump, seed_and_stream
+from starloom.plans.repair import repair_quarantined_changes
 from starloom.shop.data import ShopData
 from starloom.shop.model import EMPLOYEES, OFFICES, ORDERS, SHOP
 from starloom.shop.queries import ingestion
@@ -20,6 +21,7 @@ from tests.support.change_model import Log, compact, leaves, parse_object, text_
 from tests.support.compare import assert_same, read_rows
 from tests.support.failures import failing_commit
 from tests.support.metrics import rows_read_by_stage
+from tests.support.small_shop import small_shop, write_small_shop
 from tests.support.streams import run_shuffled_with_crash
 
 
@@ -166,6 +168,47 @@ def test_a_repaired_message_takes_effect_at_its_place_in_the_log(spark, tmp_path
     assert_same(job.run(source).rows(ORDERS).select("order_id", "status"), [(7, "sent")])
 
 
+def test_widened_types_repair_changes_at_their_place_in_the_log(spark, tmp_path):
+    def line(offset, doc_id, **content):
+        return message(offset, "orderdetails", "u", f'"{doc_id}"', **content)
+
+    messages = [
+        line(1, "new", after='{"quantity": 2.5, "order_line": "n/a"}'),
+        line(2, "new", patch='{"product_id": "late"}'),
+        line(3, "0", patch='{"quantity": 0.5}'),
+        line(4, "0", patch='{"quantity": 4, "order_line": 2}'),
+        line(5, "gone", after='{"order_id": "n/a", "quantity": 2.5}'),
+    ]
+    values = ingestion.repair_quarantined_changes(spark, write_small_shop(tmp_path, messages + messages[:1]))
+    filled = values.where("field = 'quantity' OR text_value IS NOT NULL").drop("collection", "long_value", "time_value")
+    expected = [
+        ("new", "quantity", 1, 0, True, 2.5, None),
+        ("new", "order_line", 1, 0, True, None, "n/a"),
+        ("new", "product_id", 1, 0, True, None, "late"),
+        ("0", "quantity", 1, 0, True, 4.0, None),
+        ("0", "order_line", 1, 0, True, None, "2"),
+        ("0", "product_id", 1, 0, True, None, "b"),
+        ("gone", "quantity", 0, 1, False, None, None),
+    ]
+    assert_same(filled, expected)
+
+
+def test_a_repair_keeps_other_rows_and_unrepaired_messages_and_holds_for_later_runs(spark, tmp_path):
+    patches = ['{"order_id": 1.5}', '{"order_id": 2.5, "client_id": "n/a"}', '{"order_id": 3.5}']
+    messages = [message(n, "orders", "u", '"0"', patch=patch) for n, patch in enumerate(patches)]
+    source, landing = FileSource(str(tmp_path / "in")), str(tmp_path / "lake")
+    write_messages(messages[:2], tmp_path / "in" / "0.parquet")
+    job = Ingestion(spark, landing, [ORDERS]).seed(small_shop(spark)).run(source)
+    with pytest.raises(ValueError, match="does not hold every"):
+        repair_quarantined_changes(spark, landing, {"orders": {"order_id": "int"}})
+    for _ in range(2):
+        repair_quarantined_changes(spark, landing, {"orders": {"order_id": "double"}})
+        assert_same(job.rows(ORDERS).select("doc_id", "order_id"), [("0", 1.5), ("1", 2.0)])
+        assert_same(job.quarantine.read().select("msg_offset", "bad_fields"), [(1, "client_id")])
+    write_messages(messages[2:], tmp_path / "in" / "1.parquet")
+    assert_same(Ingestion(spark, landing, [ORDERS]).run(source).rows(ORDERS).select("order_id"), [(3.5,), (2.0,)])
+
+
 def test_kafka_is_read_from_the_earliest_offset(spark):
     assert KafkaSource("broker:9092").reader_options(["a", "b"]) == {
         "kafka.bootstrap.servers": "broker:9092",
