@@ -15,8 +15,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.model import SourceModel, Star, StarMapping
+from starloom.model import ForeignKey, SourceModel, Star, StarMapping
 from starloom.operators.frames import no_rows
+from starloom.operators.matching.catalog import declared_keys
 from starloom.operators.warehouse.calendar import covering_range
 from starloom.plans import dumps, end_to_end, incremental, landing, matching, repair, warehouse
 from starloom.session import build_session
@@ -68,12 +69,14 @@ _ARGUMENTS = {
     "--foreign-keys": {"required": True, "help": "a JDBC URL, or a table of key columns"},
     "--mirror": {"help": "the JDBC URL of a database in which to keep all tables current as well"},
     "--widen": {"nargs": "*", "default": [], "metavar": "COLLECTION.COLUMN=TYPE"},
+    "--keys-from": {"help": "a JDBC URL, or a table of key columns, to use in place of the declared foreign keys"},
     "--database": {"required": True, "help": "a JDBC URL"},
     "name": {"help": "a function of starloom.shop.queries, e.g. reports.sales_rollup"},
     "--data": {"required": True, "help": "a folder of shop data"},
     "--output": {"help": "a new folder for the result; otherwise its first rows are shown"},
 }
 _STREAM = ["--source", "--topics", "--per-batch", "--destination"]
+_STAR = ["--landing", "--warehouse", "--keys-from"]
 _COMMANDS: dict[str, tuple[Callable[[Run], None], Sequence[str]]] = {}
 
 
@@ -103,7 +106,21 @@ class Run:
 
     @cached_property
     def landing(self) -> dict[str, DataFrame]:
-        return self.tables_at(self.options.landing, self.model.names)
+        """All tables of a lake, child tables included; elsewhere, those of the declared collections."""
+        return self._lake_catalog[0] or self.tables_at(self.options.landing, self.model.names)
+
+    @cached_property
+    def keys(self) -> list[ForeignKey]:
+        """The foreign keys between the landing tables."""
+        keys = self.model.foreign_keys
+        if self.options.keys_from:
+            keys = declared_keys(self.catalog_at(self.options.keys_from, InformationSchema.foreign_keys), self.landing)
+        return [*keys, *self._lake_catalog[1]]
+
+    @cached_property
+    def _lake_catalog(self) -> tuple[dict[str, DataFrame], list[ForeignKey]]:
+        location = self.options.landing
+        return ({}, []) if location.startswith("jdbc:") or "{}" in location else Lake(self.spark, location).catalog()
 
     @cached_property
     def warehouse(self) -> warehouse.Warehouse:
@@ -115,7 +132,7 @@ class Run:
         stored = self.warehouse.table("mapping")
         if stored.exists:
             return matching.read_mapping(stored.read(), self.star)
-        return matching.match_tables(self.landing, self.model.foreign_keys, self.star, stored)
+        return matching.match_tables(self.landing, self.keys, self.star, stored)
 
     def tables_at(self, location: str | None, names: Sequence[str]) -> dict[str, DataFrame]:
         if location is None:
@@ -208,11 +225,17 @@ def match(run: Run) -> None:
     matching.match_catalogs(sources, targets, keys, run.options.destination)
 
 
-@_command("--landing", "--warehouse", "--at-least")
+@_command(*_STAR, "--at-least")
 def build_warehouse(run: Run) -> None:
     """The daily run: match, load all dimensions and the facts, and check the star."""
     options = run.options
-    warehouse.build_warehouse(run.landing, run.model.foreign_keys, run.star, options.warehouse, options.at_least)
+    warehouse.build_warehouse(run.landing, run.keys, run.star, options.warehouse, options.at_least)
+
+
+@_command(*_STAR)
+def refresh_warehouse(run: Run) -> None:
+    """The daily run for a star whose keys must not change: merge into the dimensions, then replace the facts."""
+    incremental.refresh_warehouse(run.warehouse, run.landing, run.keys, run.mapping).check()
 
 
 @_command(*_STREAM, "--snapshots", "--at-least")
@@ -225,12 +248,12 @@ def changes_to_warehouse(run: Run) -> None:
     )
 
 
-@_command("--landing", "--warehouse", "--dimension")
+@_command(*_STAR, "--dimension")
 def load_dimension(run: Run) -> None:
     """Rebuild and renumber one dimension. Load the facts afterwards."""
     name = run.options.dimension
     sources = run.mapping.sources[name]
-    run.warehouse.load_dimension(run.star.dimension(name), run.landing, sources, run.model.foreign_keys)
+    run.warehouse.load_dimension(run.star.dimension(name), run.landing, sources, run.keys)
 
 
 @_command("--warehouse", "--days")
@@ -239,24 +262,24 @@ def load_calendar(run: Run) -> None:
     run.warehouse.load_calendar(run.options.days)
 
 
-@_command("--landing", "--warehouse")
+@_command(*_STAR)
 def load_facts(run: Run) -> None:
     """Rebuild the fact table and its rejects from the stored dimensions, and publish the star."""
-    run.warehouse.build_fact(run.warehouse.keyed_extract(run.landing, run.model.foreign_keys, run.mapping))
+    run.warehouse.build_fact(run.warehouse.keyed_extract(run.landing, run.keys, run.mapping))
 
 
-@_command("--landing", "--warehouse", "--days", "--reload")
+@_command(*_STAR, "--days", "--reload")
 def backfill(run: Run) -> None:
     """Load the facts of the months that the days fall in, resuming an earlier run."""
-    keyed = run.warehouse.keyed_extract(run.landing, run.model.foreign_keys, run.mapping)
+    keyed = run.warehouse.keyed_extract(run.landing, run.keys, run.mapping)
     incremental.backfill_facts(run.warehouse, keyed, *run.options.days, reload=run.options.reload)
 
 
-@_command("--landing", "--warehouse")
+@_command(*_STAR)
 def retry_rejects(run: Run) -> None:
     """Add new dimension rows and days without renumbering, then load the rejected facts that find their keys."""
     rejects = run.warehouse.read("rejected_facts")
-    incremental.refresh_dimensions(run.warehouse, run.landing, run.model.foreign_keys, run.mapping)
+    incremental.refresh_dimensions(run.warehouse, run.landing, run.keys, run.mapping)
     incremental.extend_calendar(run.warehouse, covering_range(rejects, run.star.calendar.extract_column))
     incremental.retry_rejected_facts(run.warehouse)
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starloom.functions.expressions import is_in
 from starloom.model import ForeignKey, Star
 from starloom.operators.frames import metadata_frame, named
 from starloom.operators.graphs.base import SMALL_GRAPH_EDGES, Graphs, both_ways
@@ -108,6 +109,14 @@ def join_keys(foreign_keys: DataFrame) -> DataFrame:
     return keys.selectExpr("catalog_id", "child_table", "fk_name", sides)
 
 
+def declared_keys(foreign_keys: DataFrame, tables: Collection[str]) -> list[ForeignKey]:
+    """The keys of a single catalog that connect the given tables, in the form that the loaders take."""
+    between = foreign_keys.where(f"{is_in('child_table', tables)} AND {is_in('parent_table', tables)}")
+    keys = join_keys(between).where("from_child")
+    rows = keys.orderBy("child_table", "fk_name").select("left_table", "left_columns", "right_table", "right_columns")
+    return [ForeignKey(*row) for row in rows.collect()]
+
+
 def catalog_components(columns: DataFrame, foreign_keys: DataFrame) -> DataFrame:
     """For each source table, the lowest name and the size of the group of tables that keys connect it to."""
     labels = connected_components(dependencies(foreign_keys), CATALOG).drop("size").toDF(*TABLE, "label")

@@ -6,12 +6,35 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.model import SourceModel, Star
+from starloom.model import ForeignKey, SourceModel, Star
 from starloom.operators.warehouse.calendar import DateRange
+from starloom.plans.matching import match_tables
 from starloom.plans.warehouse import Warehouse, build_warehouse
 from starloom.sources.messages import MessageSource
 from starloom.streaming.ingestion import ingest_typed_stream
 
+Tables = Mapping[str, DataFrame]
+
+
+def catch_up(
+    spark: SparkSession,
+    source: MessageSource,
+    topics: Sequence[str] | None,
+    landing: str,
+    model: SourceModel,
+    star: Star,
+    snapshots: Tables | None = None,
+) -> tuple[Tables, list[ForeignKey]]:
+    """Apply the stream, and return all landing tables, with their added columns and child tables, and all keys.
+
+    An undeclared field that is to fill a text column of the star keeps its values as written. The stream has stopped
+    at the end of a batch before the tables are read, and a read keeps to the files of one commit, so they agree.
+    """
+    texts = {name for dimension in star.dimensions for name, kind in dimension.schema.types.items() if kind == "string"}
+    job = ingest_typed_stream(spark, source, topics, landing, model.tables, snapshots, text_columns=texts)
+    tables, child_keys = job.lake.catalog()
+    return tables, [*model.foreign_keys, *child_keys]
+
 
 def changes_to_warehouse(
     spark: SparkSession,
@@ -20,14 +43,26 @@ def changes_to_warehouse(
     destination: str,
     model: SourceModel,
     star: Star,
-    snapshots: Mapping[str, DataFrame] | None = None,
+    snapshots: Tables | None = None,
     days: DateRange | None = None,
 ) -> Warehouse:
-    """Catch ``landing`` up with the stream, then rebuild ``warehouse`` from it.
+    """Catch the destination's ``landing`` up with the stream, then rebuild its ``warehouse`` from all that is there."""
+    tables, keys = catch_up(spark, source, topics, f"{destination}/landing", model, star, snapshots)
+    return build_warehouse(tables, keys, star, f"{destination}/warehouse", days)
 
-    The stream has stopped at the end of a batch before the tables are read, and a read keeps to the files of one
-    commit, so the whole star comes from one consistent landing state.
-    """
-    landing = ingest_typed_stream(spark, source, topics, f"{destination}/landing", model.tables, snapshots)
-    tables = {schema.name: landing.rows(schema) for schema in model.tables}
-    return build_warehouse(tables, model.foreign_keys, star, f"{destination}/warehouse", days)
+
+def changes_to_dimensions(
+    spark: SparkSession,
+    source: MessageSource,
+    topics: Sequence[str] | None,
+    landing: str,
+    destination: str,
+    model: SourceModel,
+    star: Star,
+    snapshots: Tables | None = None,
+) -> Warehouse:
+    """Catch ``landing`` up with the stream, match all that is there to the star, and load just the dimensions."""
+    tables, keys = catch_up(spark, source, topics, landing, model, star, snapshots)
+    warehouse = Warehouse(spark, destination, star)
+    warehouse.build_dimensions(tables, keys, match_tables(tables, keys, star, warehouse.table("mapping")))
+    return warehouse

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,13 +11,14 @@ from starloom.model import TableSchema
 from starloom.operators.changes.decoding import accepted_changes, distinct_messages, prepare_messages
 from starloom.operators.changes.typed import fitting_changes, merge_changes
 from starloom.operators.matching.catalog import COLUMNS_SCHEMA, FOREIGN_KEYS_SCHEMA
+from starloom.runtime import concurrently
 from starloom.shop.model import SHOP
 from starloom.sources.messages import FileSource, read_change_log
 from starloom.sources.tables import scan_table
 
 
 class ShopData(Mapping[str, DataFrame]):
-    """The landing tables by collection name, each opened on first use."""
+    """The declared columns of the landing tables by collection name, each opened on first use."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -38,6 +40,14 @@ class ShopData(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SHOP.tables)
 
+    def stored(self, name: str) -> DataFrame:
+        """A landing table with all the columns that its files have, declared or not."""
+        return scan_table(self.spark, self._path(f"shop_{name}"))
+
+    def landing(self) -> dict[str, DataFrame]:
+        """Every table as it is ``stored``."""
+        return dict(zip(self, concurrently(self.spark, [partial(self.stored, name) for name in self])))
+
     def log(self, collections: Sequence[str] | None = None) -> DataFrame:
         """The stored messages, repeats included; with ``collections``, only those that may belong to them."""
         return prepare_messages(read_change_log(self.spark, self.stream.path), collections)

@@ -21,12 +21,13 @@ from starloom.sources.lake import Lake
 def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of the landing tables with its exact profile."""
     inferred_names = constant({stored: inferred for inferred, stored in COLUMN_TYPES.items()}, "map<string, string>")
-    return with_columns(profiling.profile_columns(ShopData(spark, data_dir)), data_type=f"{inferred_names}[data_type]")
+    profiles = profiling.profile_columns(ShopData(spark, data_dir).landing())
+    return with_columns(profiles, data_type=f"coalesce({inferred_names}[data_type], data_type)")
 
 
 def discover_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign keys that the landing tables' values suggest."""
-    return profiling.discover_foreign_keys(ShopData(spark, data_dir))
+    return profiling.discover_foreign_keys(ShopData(spark, data_dir).landing())
 
 
 def check_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def merge_duplicate_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_landing_tables(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
     """Store a share of the clients with all their orders, lines and payments, and list the kept documents."""
     data, lake = ShopData(spark, data_dir), Lake(spark, new_folder(spark, "sample"))
-    sample = sample_with_dependants(data, SHOP.foreign_keys, "clients", "client_id", fraction)
+    sample = sample_with_dependants(data.landing(), SHOP.foreign_keys, "clients", "client_id", fraction)
     concurrently(spark, [partial(lake.table(name).replace, rows) for name, rows in sample.items()])
     return union_all(
         lake.table(name).read().selectExpr(f"{literal(name)} AS table_name", "doc_id", "sampled_for AS client_id")

@@ -7,15 +7,16 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.model import Dimension
-from starloom.operators.frames import named
+from starloom.functions.expressions import literal, quoted
+from starloom.model import Dimension, TableSchema
+from starloom.operators.frames import named, union_all
 from starloom.operators.warehouse import facts
 from starloom.operators.warehouse.calendar import covering_range
 from starloom.operators.warehouse.dimensions import denormalize
 from starloom.operators.warehouse.summary import summarize_star
 from starloom.plans import end_to_end, incremental
 from starloom.plans import warehouse as daily
-from starloom.plans.matching import match_fact_source
+from starloom.plans.matching import match_fact_source, read_mapping
 from starloom.plans.warehouse import Warehouse
 from starloom.runtime import concurrently, measure, new_folder
 from starloom.shop import sales
@@ -31,10 +32,18 @@ from starloom.shop.model import (
     SALES_STAR,
     SHOP,
 )
+from starloom.sources.lake import Lake
 from starloom.sources.tables import Table
 
 _LINE = ["order_id", "client_id", "order_date", "product_id", "price_one", "quantity"]
 
+# Fields that no collection declares, and that the dimensions are to take up as text once they arrive.
+_LATE_COLUMNS = {
+    "dim_client": ["newsletter", "tier", "points"],
+    "dim_employee": ["school", "province"],
+    "dim_product": ["größe", "width"],
+}
+
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"), SALES_STAR)
@@ -107,7 +116,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the daily run, and give each stored table's sources and control totals."""
     data, destination = ShopData(spark, data_dir), new_folder(spark, "warehouse")
-    warehouse = daily.build_warehouse(data, SHOP.foreign_keys, SALES_STAR, destination, CALENDAR_RANGE)
+    warehouse = daily.build_warehouse(data.landing(), SHOP.foreign_keys, SALES_STAR, destination, CALENDAR_RANGE)
     return summarize_star(warehouse.star_tables(), warehouse.read("mapping"), SALES_STAR)
 
 
@@ -115,7 +124,7 @@ def changes_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stream to all landing tables, rebuild the star, and read every sale back through its dimensions."""
     data = ShopData(spark, data_dir)
     warehouse = end_to_end.changes_to_warehouse(
-        spark, data.stream, None, new_folder(spark, "lakehouse"), SHOP, SALES_STAR, data, CALENDAR_RANGE
+        spark, data.stream, None, new_folder(spark, "lakehouse"), SHOP, SALES_STAR, data.landing(), CALENDAR_RANGE
     )
     attributes = {
         "dim_time": ["date"],
@@ -127,6 +136,44 @@ def changes_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.facts_with(attributes).withColumnRenamed("date", "order_date")
 
 
+def load_evolved_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load dimensions with columns that only the stream's new fields and child tables can fill, and list those."""
+
+    def extended(dimension: Dimension) -> Dimension:
+        late = TableSchema(dimension.name, dict.fromkeys(_LATE_COLUMNS.get(dimension.name, ()), "string"))
+        return replace(dimension, schema=dimension.schema.extended(late))
+
+    data, star = ShopData(spark, data_dir), replace(SALES_STAR, dimensions=list(map(extended, SALES_STAR.dimensions)))
+    landing, destination = new_folder(spark, "lake"), new_folder(spark, "warehouse")
+    warehouse = end_to_end.changes_to_dimensions(
+        spark, data.stream, None, landing, destination, SHOP, star, data.landing()
+    )
+    (tables, _), mapping = Lake(spark, landing).catalog(), read_mapping(warehouse.read("mapping"), star)
+
+    def cells(dimension: Dimension, column: str) -> DataFrame:
+        sources = (literal(name) for name in mapping.sources[dimension.name] if column in tables[name].columns)
+        return warehouse.read(dimension.name).selectExpr(
+            f"{literal(dimension.name)} AS table_name",
+            f"{dimension.surrogate_key} AS row_key",
+            f"{literal(column)} AS column_name",
+            f"CAST({dimension.natural_key} AS string) AS natural_key",
+            f"CAST({next(sources, 'NULL')} AS string) AS source_table",
+            f"{quoted(column)} AS text_value",
+        )
+
+    return union_all(cells(star.dimension(name), column) for name, late in _LATE_COLUMNS.items() for column in late)
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star, apply the stream to the landing tables, and give the facts after the next day's run."""
+    data, landing, destination = ShopData(spark, data_dir), new_folder(spark, "lake"), new_folder(spark, "warehouse")
+    first_day = data.landing()
+    warehouse = daily.build_warehouse(first_day, SHOP.foreign_keys, SALES_STAR, destination, CALENDAR_RANGE)
+    tables, keys = end_to_end.catch_up(spark, data.stream, None, landing, SHOP, SALES_STAR, first_day)
+    mapping = read_mapping(warehouse.read("mapping"), SALES_STAR)
+    return incremental.refresh_warehouse(warehouse, tables, keys, mapping).read("fact_table")
+
+
 def refresh_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension after the changed products have been merged in, with its old keys intact."""
     warehouse = _new_warehouse(spark)

@@ -1,11 +1,13 @@
 """The commands, run one after another as an operator would."""
 
 import json
+from dataclasses import asdict
 from datetime import date
 
 import pytest
 
 from starloom.cli import main
+from starloom.model import SourceModel
 from starloom.plans.warehouse import Warehouse
 from starloom.shop.model import SALES_MAPPING, SALES_STAR, SHOP
 from starloom.sources.database import embedded_database
@@ -14,7 +16,7 @@ from starloom.sources.partitioned import PartitionedLog
 from starloom.sources.tables import scan_table
 from tests.support.awkward import message, write_messages
 from tests.support.compare import assert_same, frame
-from tests.support.small_shop import small_shop_rows
+from tests.support.small_shop import small_shop_rows, write_small_shop
 
 SALES = [("b", date(2023, 1, 2), 1.0, 1), ("c", date(2022, 12, 31), 2.0, 2)]
 LATE_SALE = ("a", date(2023, 1, 2), 3.0, 3)
@@ -82,7 +84,7 @@ def test_log_commands_read_only_the_named_topics(spark, inbox, tmp_path):
     assert scan_table(spark, f"{tmp_path}/compacted").count() == 13
 
 
-def test_databases_are_matched_through_their_information_schema(spark, tmp_path):
+def test_stars_are_matched_and_built_from_an_information_schema(spark, tmp_path):
     """The embedded database has no such views, so tables of their shape are made up for the test."""
 
     def store(database, view, rows, columns):
@@ -111,6 +113,12 @@ def test_databases_are_matched_through_their_information_schema(spark, tmp_path)
     mapping = scan_table(spark, f"{tmp_path}/mapping").select("target_table", "source_table")
     assert_same(mapping, [("fact_table", "orderdetails"), *expected])
 
+    keyless = {"source": asdict(SourceModel(SHOP.tables)), "star": asdict(SALES_STAR)}
+    (tmp_path / "keyless.json").write_text(json.dumps(keyless))
+    places = f"--landing {write_small_shop(tmp_path / 'shop')}/shop_{{}}.parquet --warehouse {tmp_path}/star"
+    _run(f"--definition {tmp_path}/keyless.json build-warehouse {places} --keys-from {source.url}")
+    assert_same(_sales(spark, tmp_path / "star"), SALES)
+
 
 def test_a_query_stores_its_result(spark, data_dir, tmp_path):
     _run(f"query warehouse.load_dim_office --data {data_dir} --output {tmp_path}/result")

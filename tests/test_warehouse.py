@@ -1,6 +1,6 @@
 """Loading and refreshing the star. Full loads are also compared with SQL in ``test_sql_equivalents``."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date, datetime
 from itertools import product
@@ -22,6 +22,7 @@ from starloom.shop.streams import NewFacts
 from starloom.sources.messages import FileSource
 from starloom.sources.tables import Table
 from tests.support.awkward import message, write_messages
+from tests.support.change_model import text_of, walk
 from tests.support.compare import arrow_table, assert_same, connect, frame
 from tests.support.failures import failing_commit
 from tests.support.small_shop import small_shop, write_small_shop
@@ -57,6 +58,61 @@ def test_changes_to_warehouse(spark, data_dir, changed):
     assert_same(queries.changes_to_warehouse(spark, data_dir), expected.fetchall())
 
 
+def test_new_fields_and_child_tables_fill_the_dimensions(spark, data_dir, log):
+    start = {(name, row["doc_id"]): {} for name in SHOP.names for row in log.tables[name]}
+    cells = {key: dict(walk(document)) for key, document in log.usable_only().documents(start=start).items()}
+    checks = defaultdict(set)
+    for payment in log.final_rows("payments"):
+        checks[payment["client_id"]].add(payment["check_id"])
+    checks.pop(None, None)
+
+    expected = []
+    for name, collection, paths in [
+        ("dim_client", "clients", ["newsletter", "loyalty.tier", "loyalty.points"]),
+        ("dim_employee", "employees", ["school", "school.province"]),
+        ("dim_product", "products", ["größe", "box size.width"]),
+    ]:
+        rows = {
+            (
+                *map({**row, "check_id": check}.get, SALES_STAR.dimension(name).attributes),
+                *(text_of(cells[collection, row["doc_id"]].get(path)) for path in paths),
+            )
+            for stored in log.final_rows(collection)
+            for row in [stored | {c: str(stored[c]) for c in ("extension", "office_id") if stored.get(c) is not None}]
+            for check in checks.get(row.get("client_id"), [None])
+        }
+        for key, row in enumerate(sorted(rows, key=lambda row: [(value is None, value) for value in row]), 1):
+            for (parent, _, column), text in zip((path.rpartition(".") for path in paths), row[-len(paths) :]):
+                natural_key = None if row[0] is None else str(row[0])
+                expected.append((name, key, column, natural_key, log.table_name(collection, parent), text))
+    assert_same(queries.load_evolved_dimensions(spark, data_dir), expected)
+
+
+def test_the_next_daily_run_keeps_every_key(spark, data_dir, duck, changed):
+    def new_keys(name):
+        """From the keys of a fresh build to the lowest current ones of the merged dimension."""
+        merged, fresh, lowest = {row[1:]: row[0] for row in _rows(duck, name)}, sorted(_rows(changed, name)), {}
+        for key, row in sorted((merged.setdefault(row[1:], len(merged) + 1), row) for row in fresh):
+            lowest.setdefault(row[1], key)
+        return {row[0]: lowest[row[1]] for row in fresh}
+
+    keys = [new_keys(f"dim_{name}") for name in ("client", "product", "employee", "office", "time")]
+    expected = [(*map(dict.get, keys, fact), *fact[5:]) for fact in _rows(changed, "fact_table")]
+    assert_same(queries.refresh_warehouse(spark, data_dir), expected)
+
+
+def test_a_refresh_that_fails_leaves_valid_facts_and_a_repeated_one_changes_nothing(spark, tmp_path):
+    warehouse, grown = _load(spark, tmp_path, small_shop(spark)), small_shop(spark, products=["a", "b"])
+    old = warehouse.facts_with(SALE).collect()
+    with failing_commit("facts"), pytest.raises(OSError):
+        incremental.refresh_warehouse(warehouse, grown, SHOP.foreign_keys, SALES_MAPPING)
+    warehouse.publish()
+    assert_same(warehouse.facts_with(SALE), old)
+    incremental.refresh_warehouse(warehouse, grown, SHOP.foreign_keys, SALES_MAPPING)
+    assert_same(warehouse.read("fact_table").select("sk_product", "quantity"), [(1, 1), (3, 3)])
+    assert_same(warehouse.read("rejected_facts").select("product_id", "missing_keys"), [("c", "product")])
+
+
 def test_refresh_dim_product(spark, data_dir, duck, changed):
     stored = {row[1:]: row[0] for row in _rows(duck, "dim_product")}
     incoming = [row[1:] for row in sorted(_rows(changed, "dim_product"))]

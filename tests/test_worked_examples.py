@@ -2,9 +2,12 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
+
+from starloom.plans.end_to_end import catch_up
 from starloom.shop.data import ShopData
-from starloom.shop.model import CLIENTS
-from starloom.shop.queries import changes, schemas
+from starloom.shop.model import CLIENTS, SALES_STAR, SHOP
+from starloom.shop.queries import changes, quality, schemas
 from starloom.streaming.ingestion import ingest_typed_stream
 from tests.support.awkward import START, message
 from tests.support.compare import assert_same
@@ -73,3 +76,15 @@ def test_child_tables_are_reported_under_the_names_that_they_are_stored_by(spark
     folder = write_small_shop(tmp_path, [message(1, "t", "c", "1", '{"a_b": {"x": 1}, "a": {"b": {"y": 2}}}')])
     for query in (schemas.discover_child_tables, schemas.link_child_rows):
         assert_same(query(spark, folder).select("path", "table_name"), [("a", "t_a"), ("a_b", "t_a_b"), ("a.b", "t_a_b_")])
+
+
+def test_a_column_that_a_stored_table_has_gained_is_seen(spark, tmp_path):
+    folder = write_small_shop(tmp_path, [message(1, "orders", "c", '"new"', '{"channel": "web", "gift": true}')])
+    orders = pq.read_table(tmp_path / "shop_orders.parquet")
+    pq.write_table(orders.append_column("channel", [["shop", None]]), tmp_path / "shop_orders.parquet")
+    profile = quality.column_catalog(spark, folder).where("column_name = 'channel'")
+    assert_same(profile, [("orders", "channel", 9, "string", 2, 1, 1, 1, 4)])
+    assert_same(schemas.detect_new_fields(spark, folder).select("field"), [("gift",)])
+    data = ShopData(spark, folder)
+    tables, _ = catch_up(spark, data.stream, None, str(tmp_path / "lake"), SHOP, SALES_STAR, data.landing())
+    assert_same(tables["orders"].select("channel", "gift"), [("shop", None), (None, None), ("web", True)])
