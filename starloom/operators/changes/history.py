@@ -18,6 +18,7 @@ from starloom.operators.changes.decoding import BEFORE_LOG, DOCUMENT_ID, MESSAGE
 from starloom.operators.changes.typed import row_changes
 from starloom.operators.frames import named, union_all, with_columns
 from starloom.operators.scans import Nearest, SumBefore, ordered_scan
+from starloom.operators.skew import lookup
 from starloom.runtime import materialize
 
 OFFSETS_PER_CHUNK = 4096
@@ -95,6 +96,20 @@ def versioned_history(versions: DataFrame) -> DataFrame:
     )
 
 
+def version_on_day(events: DataFrame, history: DataFrame, key: str, day: str) -> DataFrame:
+    """Add, as the struct ``valid``, the row of a ``versioned_history`` with each event's key at the end of its day.
+
+    Of several, the lowest document and then the highest version wins; without any, the struct is null. Versions that
+    see no day's end are dropped and events reduced to their days first, so a hot key costs at most days times days.
+    """
+    since, until = "CAST(valid_from AS date)", "CAST(valid_to AS date)"
+    lasting = history.where(f"({since} >= {until}) IS NOT TRUE")
+    days = events.select(key, day).dropna().distinct()
+    valid = days.join(lasting, key).where(f"({since} > {quoted(day)} OR {until} <= {quoted(day)}) IS NOT TRUE")
+    best = f"min_by(struct({listed(history.columns)}), struct(doc_id, -version))"
+    return lookup(events, valid.groupBy(key, day).agg(*named(valid=best)), [key, day])
+
+
 def status_transitions(versions: DataFrame, column: str) -> DataFrame:
     """How often rows moved from one status to another, and how many hours they had waited on average.
 

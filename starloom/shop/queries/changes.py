@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.changes import history, monitoring, replay, typed
 from starloom.operators.changes.decoding import DOCUMENT_ID, MESSAGE_ID, distinct_messages, read_changes
 from starloom.operators.frames import union_all
+from starloom.operators.skew import lookup
 from starloom.operators.warehouse.calendar import covering_range
 from starloom.plans import landing
-from starloom.runtime import new_folder
+from starloom.runtime import concurrently, materialize, new_folder
 from starloom.shop.data import ShopData
 from starloom.shop.model import CLIENTS, ORDERDETAILS, ORDERS, PRODUCTS, SHOP
 from starloom.sources.messages import read_change_log
@@ -92,6 +93,24 @@ def client_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.versioned_history(history.follow_rows(data["clients"], data.usable(CLIENTS), CLIENTS, tracked))
 
 
+def facts_with_client_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current order line with its order, and with its client as that stood at the end of the order's day."""
+    data = ShopData(spark, data_dir)
+    order_day = "CAST(order_date AS date) AS order_date"
+    current = data.current(ORDERS).selectExpr("doc_id AS order_doc_id", "order_id", order_day, "client_id")
+    orders, clients = concurrently(spark, [lambda: materialize(current), lambda: client_history(spark, data_dir)])
+    versioned = history.version_on_day(orders, clients, "client_id", "order_date")
+    return lookup(data.current(ORDERDETAILS), versioned, ["order_id"], "inner").selectExpr(
+        "doc_id AS line_doc_id",
+        *orders.columns,
+        "product_id",
+        "quantity",
+        "price_one",
+        "valid.doc_id AS client_doc_id",
+        *(f"valid.{column}" for column in ("version", "city", "country", "sales_rep_employee_id", "credit_limit")),
+    )
+
+
 def price_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new order line with the list price that its product had when the line arrived."""
     data = ShopData(spark, data_dir)

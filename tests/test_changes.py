@@ -129,7 +129,7 @@ def test_compacted_log_has_the_same_effect_on_any_state(spark, data_dir, log, tm
     assert_same(state(compacted), state(log))
 
 
-def test_client_history(spark, data_dir, log, busy_documents_are_hot):
+def _client_versions(log):
     def tracked(row):
         return row and [row[name] for name in ("client_id", "city", "country", "sales_rep_employee_id", "credit_limit")]
 
@@ -140,8 +140,32 @@ def test_client_history(spark, data_dir, log, busy_documents_are_hot):
                 versions[change.doc_id][-1][-1] = change.time
             if after:
                 versions[change.doc_id].append([*tracked(after), change.time, None])
-    expected = [(doc_id, n, *version) for doc_id, history in versions.items() for n, version in enumerate(history, 1)]
-    assert_same(changes.client_history(spark, data_dir), expected)
+    return [(doc_id, n, *version) for doc_id, history in versions.items() for n, version in enumerate(history, 1)]
+
+
+def test_client_history(spark, data_dir, log, busy_documents_are_hot):
+    assert_same(changes.client_history(spark, data_dir), _client_versions(log))
+
+
+def test_each_sale_has_the_client_version_of_its_day(spark, data_dir, log):
+    versions, lines, expected = defaultdict(list), defaultdict(list), []
+    for version in sorted(_client_versions(log), key=lambda version: (version[0], -version[1])):
+        versions[version[2]].append(version)
+    for line in log.final_rows("orderdetails"):
+        lines[line["order_id"]].append(line)
+    versions[None] = lines[None] = []
+    for order in log.final_rows("orders"):
+        day = order["order_date"] and order["order_date"].date()
+        valid = (
+            (*version[:2], *version[3:])
+            for *version, since, until in versions[order["client_id"]]
+            if day and (since or datetime.min).date() <= day < (until or datetime.max).date()
+        )
+        of_order, of_client = (order["doc_id"], order["order_id"], day, order["client_id"]), next(valid, [None] * 6)
+        for line in lines[order["order_id"]]:
+            of_line = line["product_id"], line["quantity"], line["price_one"]
+            expected.append((line["doc_id"], *of_order, *of_line, *of_client))
+    assert_same(changes.facts_with_client_version(spark, data_dir), expected)
 
 
 def test_price_at_order_time(spark, data_dir, log, busy_documents_are_hot):
