@@ -24,7 +24,7 @@ from starloom.runtime import materialize
 OFFSETS_PER_CHUNK = 4096
 MESSAGE_COLUMNS = [f"position.{column} AS {column}" for column in MESSAGE_ID]
 
-_CHUNK = f"position.msg_offset div {OFFSETS_PER_CHUNK}"
+CHUNK = f"position.msg_offset div {OFFSETS_PER_CHUNK}"
 _SETS_EXISTENCE = "if(kind = 'patch', NULL, kind != 'delete')"
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -38,7 +38,7 @@ def merge_outcomes(stored: Mapping[str, DataFrame], usable: DataFrame) -> DataFr
     changes = materialize(usable.selectExpr(*DOCUMENT_ID, f"{POSITION} AS position", "kind"))
     relevant = union_all(starts).join(changes.select(*DOCUMENT_ID).distinct(), DOCUMENT_ID, "left_semi")
     events = changes.unionByName(relevant)
-    scanned = ordered_scan(events, DOCUMENT_ID, "position", _CHUNK, existed=Nearest(_SETS_EXISTENCE))
+    scanned = ordered_scan(events, DOCUMENT_ID, "position", CHUNK, existed=Nearest(_SETS_EXISTENCE))
     outcome = """CASE kind WHEN 'upsert' THEN if(existed, 'replaced', 'inserted')
                            WHEN 'patch' THEN if(existed, 'patched', 'patch_missed')
                            ELSE if(existed, 'deleted', 'delete_missed') END"""
@@ -61,7 +61,7 @@ def row_versions(stored: DataFrame, changes: DataFrame, columns: Sequence[str])
         changes.unionByName(starts, allowMissingColumns=True),
         ["doc_id"],
         "position",
-        _CHUNK,
+        CHUNK,
         existed=Nearest(_SETS_EXISTENCE),
         **{name: Nearest(column) for name, column in earlier.items()},
     )
@@ -87,7 +87,7 @@ def versioned_history(versions: DataFrame) -> DataFrame:
         materialize(boundaries.select("doc_id", "position", "msg_time", "begins", "after")),
         ["doc_id"],
         "position",
-        _CHUNK,
+        CHUNK,
         valid_to=Nearest("msg_time", later=True),
         earlier_versions=SumBefore("CAST(begins AS int)"),
     )
@@ -129,7 +129,7 @@ def status_transitions(versions: DataFrame, column: str) -> DataFrame:
     moves = materialize(statuses.where("msg_time IS NOT NULL AND NOT from_status <=> to_status"))
     waited = f"CAST({micros_between('since', 'msg_time')} AS decimal(28, 0))"
     return (
-        ordered_scan(moves, ["doc_id"], "position", _CHUNK, since=Nearest("msg_time"))
+        ordered_scan(moves, ["doc_id"], "position", CHUNK, since=Nearest("msg_time"))
         .where("from_status IS NOT NULL")
         .groupBy("from_status", "to_status")
         .agg(

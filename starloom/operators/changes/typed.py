@@ -159,19 +159,24 @@ def row_changes(
     )
 
 
-def net_changes(changes: DataFrame, columns: Sequence[str], earlier: DataFrame | None = None) -> DataFrame:
-    """Reduce ``row_changes`` to one row per document, together with any ``earlier`` result of this function.
+def net_changes(
+    changes: DataFrame, columns: Sequence[str], earlier: DataFrame | None = None, by: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Reduce ``row_changes`` to one row per document, or other group, together with any ``earlier`` such rows.
 
     ``whole_row`` is the last upsert or delete, and each column its last setting, all with their positions.
     """
     dated = changes.selectExpr(
-        "doc_id",
+        *by,
         "if(kind = 'patch', NULL, struct(position, kind = 'upsert' AS exists)) AS whole_row",
         *(f"if({c} IS NULL, NULL, struct(position, {c}.value AS value)) AS {c}" for c in map(quoted, columns)),
     )
-    if earlier is not None:
-        dated = dated.unionByName(earlier)
-    return dated.groupBy("doc_id").agg(*named(**{c: f"max({quoted(c)})" for c in ["whole_row", *columns]}))
+    return combine_net_changes(dated if earlier is None else dated.unionByName(earlier), columns, by)
+
+
+def combine_net_changes(net: DataFrame, columns: Sequence[str], by: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Reduce several rows of ``net_changes`` to one per group."""
+    return net.groupBy(*by).agg(*named(**{c: f"max({quoted(c)})" for c in ["whole_row", *columns]}))
 
 
 def apply_net_changes(stored: DataFrame, net: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ from starloom.operators.frames import no_rows
 from starloom.runtime import Staging
 from starloom.sources.files import FileSystem
 from starloom.sources.messages import MessageSource, read_change_stream
-from starloom.sources.partitioned import PartitionedLog
 from starloom.sources.tables import Table
 
 
@@ -40,8 +39,9 @@ class StreamJob(ABC):
     def has_output(self) -> bool:
         """Whether the job's tables exist yet."""
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.destination}/{name}")
+    def table(self, name: str, sort_by: Sequence[str] = ()) -> Table:
+        """One of the job's tables. Sort it by what a batch looks up, so that a batch reads little of it."""
+        return Table(self.spark, f"{self.destination}/{name}", sort_by=sort_by)
 
     def handle_batch(self, messages: DataFrame, batch_id: int | str) -> None:
         stream = json.loads(FileSystem(self.spark, self.checkpoint).read_text(f"{self.checkpoint}/metadata"))
@@ -64,7 +64,7 @@ class StreamJob(ABC):
         return self
 
 
-def unseen(messages: DataFrame, seen: Table | PartitionedLog) -> DataFrame:
+def unseen(messages: DataFrame, seen: Table) -> DataFrame:
     """The messages of a batch that no earlier batch has stored in ``seen``. The batch itself may still repeat them.
 
     A repeated message repeats its arrival time, so only stored files that overlap the batch's times are read.

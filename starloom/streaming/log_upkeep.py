@@ -21,13 +21,14 @@ class RouteByCollection(StreamJob):
         super().__init__(spark, destination)
         self.changes = PartitionedLog(spark, f"{self.destination}/changes", "collection")
         self.rejects = self.table("rejects")
+        self._seen = self.table("_state/seen", sort_by=["msg_time"])
 
     @property
     def has_output(self) -> bool:
         return self.changes.exists
 
     def process(self, messages: DataFrame, tag: str, staging: Staging) -> None:
-        changes = without_accepted_text(read_changes(unseen(messages, self.changes))).drop("content")
+        changes = without_accepted_text(read_changes(unseen(messages, self._seen))).drop("content")
         changes = staging.keep(distinct_messages(changes))
         accepted = changes.where("reason IS NULL").drop("reason", "msg_key", "msg_value")
         concurrently(
@@ -37,6 +38,7 @@ class RouteByCollection(StreamJob):
                 lambda: self.rejects.merge(quarantine_changes(changes), MESSAGE_ID, tag=tag),
             ],
         )
+        self._seen.append(changes.select(*MESSAGE_ID, "msg_time"), tag)
 
 
 class DropResends(StreamJob):
@@ -49,8 +51,8 @@ class DropResends(StreamJob):
 
     def __init__(self, spark: SparkSession, destination: str):
         super().__init__(spark, destination)
-        self.kept = self.table("kept")
-        self._seen = self.table("_state/seen")
+        self.kept = self.table("kept", sort_by=["digest"])
+        self._seen = self.table("_state/seen", sort_by=["msg_time"])
 
     @property
     def has_output(self) -> bool:
@@ -83,7 +85,7 @@ class ChangeRates(StreamJob):
         super().__init__(spark, destination)
         self.late_after_ms = late_after_ms
         self.hours = self.table("hours")
-        self._seen = self.table("_state/seen")
+        self._seen = self.table("_state/seen", sort_by=["msg_time"])
 
     @property
     def has_output(self) -> bool:

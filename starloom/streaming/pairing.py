@@ -40,7 +40,7 @@ class PairCreations(StreamJob):
         self.key = quoted(key)
         self.within_micros = within // timedelta(microseconds=1)
         self.pairs = self.table("pairs")
-        self._creations = self.table("_state/creations")
+        self._creations = self.table("_state/creations", sort_by=["key"])
 
     @property
     def has_output(self) -> bool:
@@ -51,7 +51,7 @@ class PairCreations(StreamJob):
         children, parents = creations.where("child IS NOT NULL"), creations.where("parent IS NOT NULL")
         if self.pairs.exists:
             children, parents = self._affected(children, parents, staging)
-        pairs = self._pair(self._first(children, "child"), self._first(parents, "parent"))
+        pairs = self._pair(self._first(children, "child"), self._first(parents, "parent"), staging)
         self.pairs.merge(pairs, ["child_doc_id"], tag=tag)
 
     def _decode(self, messages: DataFrame) -> DataFrame:
@@ -90,11 +90,17 @@ class PairCreations(StreamJob):
             f"doc_id AS {side}_doc_id", f"first.key AS {side}_key", f"first.made AS {side}_made", f"first.{side}"
         )
 
-    def _pair(self, children: DataFrame, parents: DataFrame) -> DataFrame:
-        """Join on the key and on a time slot, so that a much-used key only meets the rows near it in time."""
+    def _pair(self, children: DataFrame, parents: DataFrame, staging: Staging) -> DataFrame:
+        """Join on the key and on a time slot, so that a much-used key only meets the rows near it in time.
+
+        The join is an inner one, in which adaptive execution can split a crowded slot on either side.
+        """
         slot = max(self.within_micros, 1)
         slots = f"sequence(parent_made div {slot} - 1, parent_made div {slot} + 1)"
         slotted = parents.selectExpr("*", f"explode({slots}) AS slot")
         near = f"""child_key = parent_key AND child_made div {slot} = slot
                    AND abs(child_made - parent_made) <= {self.within_micros}"""
-        return children.join(slotted, F.expr(near), "left").select("child_doc_id", "parent_doc_id", "child", "parent")
+        joined = children.join(slotted, F.expr(near))
+        pairs = staging.keep(joined.select("child_doc_id", "parent_doc_id", "child", "parent"))
+        alone = children.join(pairs.select("child_doc_id").distinct(), "child_doc_id", "left_anti")
+        return pairs.unionByName(alone.select("child_doc_id", "child"), allowMissingColumns=True)

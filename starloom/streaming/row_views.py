@@ -9,9 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.functions.expressions import quoted
 from starloom.model import TableSchema
 from starloom.operators.changes.decoding import MESSAGE_ID, prepare_messages
-from starloom.operators.changes.history import MESSAGE_COLUMNS, row_versions
-from starloom.operators.changes.typed import apply_net_changes, net_changes, row_changes, usable_changes
-from starloom.operators.frames import named
+from starloom.operators.changes.history import CHUNK, MESSAGE_COLUMNS, row_versions
+from starloom.operators.changes.typed import (
+    apply_net_changes,
+    combine_net_changes,
+    net_changes,
+    row_changes,
+    usable_changes,
+)
+from starloom.operators.frames import named, with_columns
 from starloom.operators.key_filter import KeyFilter
 from starloom.operators.skew import lookup
 from starloom.runtime import Staging
@@ -53,8 +59,8 @@ class RunningTotals(_RowView):
         super().__init__(spark, destination, schema, snapshot, columns)
         self.group = group
         self.measures = {"rows": "1L", **measures}
-        self.totals = self.table("totals")
-        self._net = self.table("_state/net_changes")
+        self.totals = self.table("totals", sort_by=[group])
+        self._net = self.table("_state/net_changes", sort_by=["doc_id"])
 
     @property
     def has_output(self) -> bool:
@@ -78,7 +84,7 @@ class RunningTotals(_RowView):
         if not self.totals.exists:
             self.totals.replace(self._added_up(self._contributions(apply_net_changes(self.snapshot, net), "+")), tag)
         elif not self.totals.has(tag):
-            stored = staging.keep(touched(self.snapshot))
+            stored = staging.keep(touched(touched.prune(self.snapshot)))
             old = self._contributions(stored if earlier is None else apply_net_changes(stored, earlier), "-")
             new = self._contributions(apply_net_changes(stored, net), "+")
             deltas = staging.keep(self._added_up(old.unionByName(new)))
@@ -91,7 +97,8 @@ class RowAlerts(_RowView):
     """Stores in ``alerts`` every change of an existing row that meets a condition on its ``before`` and ``after``.
 
     Alerts follow log order, not arrival order. When a message arrives late, its document is replayed from that
-    message on, which can raise new alerts and withdraw ones that turn out to be wrong.
+    message's chunk of offsets on, which can raise new alerts and withdraw ones that turn out to be wrong. What came
+    before is known from one row of net changes per chunk, so even a hot document's older journal is not read again.
     """
 
     def __init__(
@@ -106,21 +113,27 @@ class RowAlerts(_RowView):
         super().__init__(spark, destination, schema, snapshot, columns)
         self.condition = condition
         self.alerts = self.table("alerts")
-        self._journal = self.table("_state/journal")
+        self._journal = self.table("_state/journal", sort_by=["doc_id", "chunk"])
+        self._chunks = self.table("_state/net_changes_by_chunk", sort_by=["doc_id"])
 
     @property
     def has_output(self) -> bool:
         return self.alerts.exists
 
     def process(self, messages: DataFrame, tag: str, staging: Staging) -> None:
-        arrived = self._journal.append(self._row_changes(messages, keep=["msg_time"]).distinct(), tag).last_written()
+        changes = with_columns(self._row_changes(messages, keep=["msg_time"]).distinct(), chunk=CHUNK)
+        arrived = self._journal.append(changes, tag).last_written()
         touched = KeyFilter(arrived, ["doc_id"])
         stored, replayed = touched(self.snapshot), arrived
-        if self.alerts.exists:
-            starts = arrived.groupBy("doc_id").agg(*named(start="min(position)"))
-            history = lookup(touched.thin_out(self._journal.read()), starts, ["doc_id"], "inner")
-            stored = apply_net_changes(stored, net_changes(history.where("position < start"), self.columns))
-            stored, replayed = map(staging.keep, (stored, history.where("position >= start").drop("start").distinct()))
+        if self._chunks.exists:
+            starts = arrived.groupBy("doc_id").agg(*named(start="min(chunk)"))
+            starts, span = staging.measure(starts, first="coalesce(min(start), 0)")
+            recent = self._journal.read_matching(touched).where(f"chunk >= {span['first']}")
+            replayed = lookup(recent, starts, ["doc_id"], "inner").where("chunk >= start").drop("start").distinct()
+            earlier = lookup(self._chunks.read_matching(touched), starts, ["doc_id"], "inner").where("chunk < start")
+            stored = apply_net_changes(touched.prune(stored), combine_net_changes(earlier, self.columns))
+            stored, replayed = map(staging.keep, (stored, replayed))
         raised = row_versions(stored, replayed, self.columns).where(f"existed AND exists AND ({self.condition})")
         alerts = raised.selectExpr(*MESSAGE_COLUMNS, "doc_id", "msg_time", "before", "after")
         self.alerts.merge(alerts, MESSAGE_ID, replayed.selectExpr(*MESSAGE_COLUMNS), tag)
+        self._chunks.merge(net_changes(replayed, self.columns, by=["doc_id", "chunk"]), ["doc_id", "chunk"], tag=tag)
