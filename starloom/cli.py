@@ -286,7 +286,7 @@ def retry_rejects(run: Run) -> None:
 
 @_command("--warehouse", "--database")
 def export(run: Run) -> None:
-    """Copy the published star into new or empty tables of a relational database."""
+    """Make the tables of a relational database hold the published star."""
     warehouse.export_star(run.warehouse, Database.configured(run.spark, run.options.database))
 
 

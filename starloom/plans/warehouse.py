@@ -195,11 +195,9 @@ def build_warehouse(
 
 
 def export_star(warehouse: Warehouse, database: Database) -> None:
-    """Copy the published star into new or empty database tables, the facts last so that their keys resolve."""
-    spark, tables = warehouse.spark, warehouse.star_tables()
-    for name, rows in tables.items():
-        database.create_table(spark, name, rows.schema)
-        if not database.scan(spark, name).isEmpty():
-            raise ValueError(f"the database table {name} already has rows")
-    for name in sorted(tables, key=lambda name: name == warehouse.star.fact.name):
-        database.append(tables[name], name)
+    """Make the database's tables hold the published star, in one transaction, however often it was exported before."""
+    star = warehouse.star
+    schemas = [*(dimension.schema for dimension in star.all_dimensions), star.fact]
+    for schema in schemas:
+        database.create_table(warehouse.spark, schema.name, schema.struct)
+    database.replace(warehouse.star_tables([schema.name for schema in schemas]))

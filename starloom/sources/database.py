@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import DataType, NumericType, StructType
 
+from starloom.functions import expressions
 from starloom.operators.frames import conform_to_target, no_rows
 
 SETTINGS = "spark.starloom.jdbc"
 ROWS_PER_BATCH = 10_000
 
 _WRITE_ATTEMPTS = 3
+# Some databases cannot compare unbounded text, so a key column gets a length.
+_KEY_TYPE = "VARCHAR(1024)"
 
 
 @dataclass(frozen=True)
@@ -37,31 +41,40 @@ class Database:
         batch = str(ROWS_PER_BATCH)
         return {"batchsize": batch, "fetchsize": batch, "preferTimestampNTZ": "true", **self.properties}
 
-    def create_table(self, spark: SparkSession, table: str, schema: StructType) -> None:
-        """Create the table unless it exists."""
-        no_rows(spark, schema).write.jdbc(self.url, table, mode="ignore", properties=self._options)
+    def create_table(self, spark: SparkSession, table: str, schema: StructType, key: str | None = None) -> None:
+        """Create the table unless it exists. ``key`` names a text column by which it will be merged."""
+        types = {"createTableColumnTypes": f"{expressions.quoted(key)} {_KEY_TYPE}"} if key else {}
+        no_rows(spark, schema).write.jdbc(self.url, table, mode="ignore", properties={**types, **self._options})
+
+    def align_columns(self, spark: SparkSession, table: str, schema: StructType, key: str) -> None:
+        """Create the table, or add the columns that it lacks. A column of another type is replaced by an empty one."""
+        self.create_table(spark, table, schema, key)
+        stored = {column.name: column.dataType for column in self._read(spark, table).schema}
+        for column in schema:
+            if stored.get(column.name) != column.dataType:
+                name = self.quoted(spark, column.name)
+                drop = [f"ALTER TABLE {table} DROP COLUMN {name}"] if column.name in stored else []
+                self.execute(spark, *drop, f"ALTER TABLE {table} ADD {name} {self._type_name(spark, column.dataType)}")
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Add rows by column name and in the table's types, all or none of them. Other columns are null.
-
-        A task that is lost just after its commit is run again and writes its rows twice. So the rows go in parallel
-        into a scratch table, and a single statement moves them over once their number there is right.
-        """
-        spark = rows.sparkSession
-        rows = conform_to_target(rows, self._read(spark, table).schema)
-        columns, expected = ", ".join(self._quoted(spark, name) for name in rows.columns), rows.count()
-        options = {"numPartitions": str(self.max_connections), **self._options}
-        for _ in range(_WRITE_ATTEMPTS):
-            scratch = f"starloom_{uuid.uuid4().hex[:20]}"
-            self.create_table(spark, scratch, rows.schema)
-            try:
-                rows.write.jdbc(self.url, scratch, mode="append", properties=options)
-                if self._read(spark, f"(SELECT COUNT(*) AS written FROM {scratch}) counted").first()[0] == expected:
-                    self._execute(spark, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {scratch}")
-                    return
-            finally:
-                self._execute(spark, f"DROP TABLE {scratch}")
-        raise RuntimeError(f"no attempt wrote exactly {expected} rows, so {table} is unchanged")
+        """Add rows by column name and in the table's types, all or none of them. Other columns are null."""
+        with self._insertion(rows, table) as insert:
+            self.execute(rows.sparkSession, insert)
+
+    def merge(self, rows: DataFrame, table: str, covering: DataFrame) -> None:
+        """In one transaction, let ``rows`` take the place of those whose key is in the one column of ``covering``."""
+        (key,) = covering.columns
+        column = self.quoted(rows.sparkSession, key)
+        with self._staged(covering.distinct(), key) as keys, self._insertion(rows, table, key) as insert:
+            delete = f"DELETE FROM {table} WHERE {column} IN (SELECT {column} FROM {keys})"
+            self.execute(rows.sparkSession, delete, insert)
+
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the rows of several tables in one transaction. List a table after those that it refers to."""
+        with ExitStack() as staged:
+            inserts = [staged.enter_context(self._insertion(rows, table)) for table, rows in tables.items()]
+            deletes = [f"DELETE FROM {table}" for table in reversed(list(tables))]
+            self.execute(next(iter(tables.values())).sparkSession, *deletes, *inserts)
 
     def scan(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table or a parenthesised query over several connections.
@@ -72,27 +85,69 @@ class Database:
         """
         whole = self._read(spark, table)
         numeric = (column.name for column in whole.schema if isinstance(column.dataType, NumericType))
-        column = split_by or next((self._quoted(spark, name) for name in numeric), None)
+        column = split_by or next((self.quoted(spark, name) for name in numeric), None)
         if column is None:
             return whole
         bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) bounds"
         low, high = self._read(spark, bounds).first()
         return whole if low == high else self._read(spark, table, _slices(column, low, high, self.max_connections))
 
+    def quoted(self, spark: SparkSession, name: str) -> str:
+        """A name as an identifier in this database's SQL, whatever characters it holds."""
+        mark = self._dialect(spark).quoteIdentifier("")[0]
+        return mark + name.replace(mark, mark * 2) + mark
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run the statements as one transaction."""
+        properties = getattr(spark._jvm, "java.util.Properties")()
+        properties.putAll(dict(self.properties))
+        with closing(getattr(spark._jvm, "java.sql.DriverManager").getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    @contextmanager
+    def _insertion(self, rows: DataFrame, table: str, key: str | None = None) -> Iterator[str]:
+        """Stage the rows in the table's columns and types, and give the statement that moves them into it."""
+        rows = conform_to_target(rows, self._read(rows.sparkSession, table).schema)
+        columns = ", ".join(self.quoted(rows.sparkSession, name) for name in rows.columns)
+        with self._staged(rows, key) as scratch:
+            yield f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {scratch}"
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, key: str | None) -> Iterator[str]:
+        """The name of a scratch table that holds exactly these rows, which go there in parallel.
+
+        A task that is lost just after its commit is run again and writes its rows twice, so they are counted.
+        """
+        spark, expected = rows.sparkSession, rows.count()
+        options = {"numPartitions": str(self.max_connections), **self._options}
+        for _ in range(_WRITE_ATTEMPTS):
+            scratch = f"starloom_{uuid.uuid4().hex[:20]}"
+            self.create_table(spark, scratch, rows.schema, key)
+            try:
+                rows.write.jdbc(self.url, scratch, mode="append", properties=options)
+                if self._read(spark, f"(SELECT COUNT(*) AS written FROM {scratch}) counted").first()[0] == expected:
+                    yield scratch
+                    return
+            finally:
+                self.execute(spark, f"DROP TABLE {scratch}")
+        raise RuntimeError(f"no attempt wrote exactly {expected} rows, so the database is unchanged")
+
     def _read(self, spark: SparkSession, table: str, slices: list[str] | None = None) -> DataFrame:
         return spark.read.jdbc(self.url, table, predicates=slices, properties=self._options)
 
-    def _quoted(self, spark: SparkSession, column: str) -> str:
-        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(column)
+    def _dialect(self, spark: SparkSession):
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
 
-    def _execute(self, spark: SparkSession, statement: str) -> None:
-        properties = getattr(spark._jvm, "java.util.Properties")()
-        properties.putAll(dict(self.properties))
-        connection = getattr(spark._jvm, "java.sql.DriverManager").getConnection(self.url, properties)
-        try:
-            connection.createStatement().executeUpdate(statement)
-        finally:
-            connection.close()
+    def _type_name(self, spark: SparkSession, data_type: DataType) -> str:
+        helpers = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils")
+        parsed = spark._jsparkSession.parseDataType(data_type.json())
+        return helpers.getJdbcType(parsed, self._dialect(spark)).databaseTypeDefinition()
 
 
 def _slices(column: str, low: float, high: float, count: int) -> list[str] | None:

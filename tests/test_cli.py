@@ -43,17 +43,17 @@ def test_from_messages_to_a_database(spark, inbox, tmp_path, capsys):
     (tmp_path / "star.json").write_text(capsys.readouterr().out)
     _run(f"--definition {tmp_path}/star.json changes-to-warehouse --source {inbox} --destination {tmp_path}")
     assert_same(_sales(spark, tmp_path / "warehouse"), SALES)
+    database = embedded_database(spark, "export")
+    _run(f"export --warehouse {tmp_path}/warehouse --database {database.url}")
 
     write_messages([message(99, "products", "c", "99", '{"product_id": "a"}')], inbox / "1.parquet")
     _run(f"ingest-declared --source {inbox} --destination {tmp_path}/landing")
     _run(f"retry-rejects --landing {tmp_path}/landing --warehouse {tmp_path}/warehouse")
     assert_same(_sales(spark, tmp_path / "warehouse"), [*SALES, LATE_SALE])
 
-    database = embedded_database(spark, "export")
     _run(f"export --warehouse {tmp_path}/warehouse --database {database.url}")
-    assert_same(database.scan(spark, "fact_table"), Warehouse(spark, f"{tmp_path}/warehouse", SALES_STAR).read("fact_table"))
-    with pytest.raises(ValueError, match="already has rows"):
-        _run(f"export --warehouse {tmp_path}/warehouse --database {database.url}")
+    for name, rows in Warehouse(spark, f"{tmp_path}/warehouse", SALES_STAR).star_tables().items():
+        assert_same(database.scan(spark, name), rows.drop("is_current"))
 
 
 def test_from_dumps_to_a_star_table_by_table(spark, tmp_path):
