@@ -1,4 +1,4 @@
-"""Graphs as tables of edges, with the text columns ``source`` and ``target``."""
+"""Graphs as tables of edges, with the columns ``source`` and ``target``."""
 
 from __future__ import annotations
 
@@ -8,25 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starloom.operators.frames import named
-from starloom.operators.skew import split_by_size
-
-SMALL_GRAPH_EDGES = 10_000
-
-
-class Graphs:
-    """Independent graphs, told apart by ``group`` columns and split by their counted size.
-
-    ``small`` has one row per small graph, with its sorted edges in the arrays ``sources`` and ``targets``, so that any
-    number of them are solved in a single stage. ``large`` has the edges of all other graphs, which are solved by
-    iterated joins, or is None if there are none. Both ways are exact.
-    """
-
-    def __init__(self, edges: DataFrame, group: Sequence[str] = (), small_graph_edges: int = SMALL_GRAPH_EDGES):
-        self.group = list(group)
-        self.small_graph_edges = small_graph_edges
-        small, self.large = split_by_size(edges, group, small_graph_edges)
-        gathered = small.groupBy(*group).agg(*named(edges="sort_array(collect_set(struct(source, target)))"))
-        self.small = gathered.selectExpr(*group, "edges.source AS sources", "edges.target AS targets")
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -35,20 +16,18 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(*others, "stack(2, source, target, target, source) AS (source, target)")
 
 
+def gather_graphs(edges: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One row per ``group`` with its sorted distinct ``edges``, so that any number of graphs are walked in one stage.
+
+    This is for graphs of schemas, which grow in number but not with the rows of their databases. Graphs of data rows
+    go to ``components`` and ``hierarchy``, which gather nothing.
+    """
+    return edges.groupBy(*group).agg(*named(edges="sort_array(collect_set(struct(source, target)))"))
+
+
 def adjacency(sources: Sequence[str], targets: Sequence[str]) -> defaultdict[str, list[str]]:
-    """One small graph as each node's successors."""
+    """One gathered graph as each node's successors."""
     successors = defaultdict(list)
     for source, target in zip(sources, targets):
         successors[source].append(target)
     return successors
-
-
-def breadth_first(successors: defaultdict[str, list[str]], start: str) -> dict[str, str | None]:
-    """The nodes of a small graph that ``start`` reaches, nearest first, each with the node it is first reached from."""
-    previous, queue = {start: None}, [start]
-    for node in queue:
-        for successor in successors[node]:
-            if successor not in previous:
-                previous[successor] = node
-                queue.append(successor)
-    return previous

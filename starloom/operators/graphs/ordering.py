@@ -8,19 +8,16 @@ from collections.abc import Iterable, Iterator, Sequence
 from pyspark.sql import DataFrame
 
 from starloom.functions.arrow import batched
-from starloom.operators.frames import named, union_all
-from starloom.operators.graphs.base import Graphs, adjacency, both_ways
-from starloom.runtime import materialize, measure
+from starloom.operators.graphs.base import adjacency, gather_graphs
 
 
-def dependency_levels(graphs: Graphs) -> DataFrame:
+def dependency_levels(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     """For every ``node`` that has an edge, its ``level`` and whether it is ``in_cycle``. There must be no self-loops.
 
     The level is the length of the longest chain of dependencies, and null if a chain runs into a cycle.
     """
-    solved = graphs.small.withColumn("levels", _levels("sources", "targets"))
-    levels = solved.selectExpr(*graphs.group, "inline(levels)")
-    return levels if graphs.large is None else levels.unionByName(_levels_by_joins(graphs.large, graphs.group))
+    solved = gather_graphs(edges, group).withColumn("levels", _levels("edges.source", "edges.target"))
+    return solved.selectExpr(*group, "inline(levels)")
 
 
 def _depth_first(successors: defaultdict[str, list[str]], roots: Iterable[str]) -> Iterator[list[str]]:
@@ -50,52 +47,3 @@ def _levels(sources: Sequence[str], targets: Sequence[str]) -> list[tuple[str, i
         if all(need in levels for need in needs[node]):
             levels[node] = max((levels[need] + 1 for need in needs[node]), default=0)
     return [(node, levels.get(node), node in cyclic) for node in order]
-
-
-def _sources(edges: DataFrame, group: list[str]) -> DataFrame:
-    return edges.selectExpr(*group, "source AS node").distinct()
-
-
-def _levels_by_joins(edges: DataFrame, group: list[str]) -> DataFrame:
-    node = [*group, "node"]
-    unmet = materialize(edges.distinct())
-    waiting = _sources(both_ways(unmet), group)
-    levels = []
-    while True:
-        ready, found = measure(waiting.join(_sources(unmet, group), node, "left_anti"), nodes="count(*)")
-        waiting = _sources(unmet, group)
-        if not found["nodes"]:
-            break
-        levels.append(ready.selectExpr("*", f"{len(levels)} AS level", "false AS in_cycle"))
-        unmet = materialize(unmet.join(ready.withColumnRenamed("node", "target"), [*group, "target"], "left_anti"))
-
-    cyclic = _sources(_edges_on_cycles(unmet, group), group).selectExpr("*", "true AS in_cycle")
-    return union_all([*levels, waiting.join(cyclic, node, "left").fillna(False, "in_cycle")], allow_missing=True)
-
-
-def _edges_on_cycles(edges: DataFrame, group: list[str]) -> DataFrame:
-    """Drop edges whose ends differ in the lowest node that they reach, or are reached from, until none do."""
-    count, previous = edges.count(), None
-    while count and count != previous:
-        for near, far in (("source", "target"), ("target", "source")):
-            lowest = _lowest_reachable(edges, group, near, far)
-            labelled = edges.join(lowest.withColumnRenamed("node", near), [*group, near])
-            agreeing = labelled.join(lowest.withColumnRenamed("node", far), [*group, far, "lowest"], "left_semi")
-            edges, left = measure(agreeing.drop("lowest"), edges="count(*)")
-        count, previous = left["edges"], count
-    return edges
-
-
-def _lowest_reachable(edges: DataFrame, group: list[str], near: str, far: str) -> DataFrame:
-    """For each node, the node with the lowest hash among itself and all that it reaches from ``near`` to ``far``."""
-    node = [*group, "node"]
-    labels = _sources(both_ways(edges), group).selectExpr(*node, "struct(xxhash64(node) AS draw, node) AS lowest")
-    progress = {"changed": 1}
-    while progress["changed"]:
-        reached = edges.join(labels.withColumnRenamed("node", far), [*group, far])
-        offers = reached.selectExpr(*group, f"{near} AS node", "lowest")
-        candidates = labels.selectExpr("*", "lowest AS held").unionByName(offers, allowMissingColumns=True)
-        relaxed = candidates.groupBy(*node).agg(*named(lowest="min(lowest)", held="min(held)"))
-        relaxed, progress = measure(relaxed, changed="count_if(lowest != held)")
-        labels = relaxed.drop("held")
-    return labels

@@ -1,87 +1,38 @@
-"""Breadth-first search in undirected graphs, whose edges are listed in both directions.
-
-``searches`` has one row per search: its ``start`` and the columns that identify it, among them the graph's group.
-"""
+"""Breadth-first search in gathered graphs, as column functions of a start and the two ends of the sorted edges."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
 from starloom.functions.arrow import batched
-from starloom.operators.frames import named, union_all, with_columns
-from starloom.operators.graphs.base import Graphs, adjacency, breadth_first
-from starloom.operators.skew import lookup
-from starloom.runtime import materialize, measure
-
-
-def distances(graphs: Graphs, searches: DataFrame) -> DataFrame:
-    """For each search, every ``node`` that it reaches and its ``depth``, the fewest hops to it."""
-    small, large = _split(graphs, searches)
-    visited = small.withColumn("visits", _distances("start", "sources", "targets"))
-    found = visited.selectExpr(*searches.columns, "inline(visits)")
-    if large is None:
-        return found
-    walked = _search_by_joins(graphs, large)
-    return found.unionByName(walked.selectExpr(*searches.columns, "node", "size(path) - 1 AS depth"))
-
-
-def shortest_paths(graphs: Graphs, searches: DataFrame) -> DataFrame:
-    """Add the ``path`` from each search's ``start`` to its ``end``, both included; without one, the row is dropped.
+from starloom.operators.graphs.base import adjacency
 
-    Of equally short paths, the one with the lowest names wins.
-    """
-    small, large = _split(graphs, searches)
-    routed = small.select(*searches.columns, _path("start", "end", "sources", "targets").alias("path"))
-    found = routed.where("path IS NOT NULL")
-    if large is None:
-        return found
-    return found.unionByName(_search_by_joins(graphs, large).where("node = `end`").drop("node"))
 
-
-def _split(graphs: Graphs, searches: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The searches in small graphs, each beside its graph, and those in large ones."""
-    large = None
-    if graphs.large is not None:
-        names = graphs.large.select(*graphs.group).distinct()
-        searches, large = (lookup(searches, names, graphs.group, how) for how in ("left_anti", "left_semi"))
-    small = lookup(searches, graphs.small, graphs.group)
-    return with_columns(small, sources="coalesce(sources, array())", targets="coalesce(targets, array())"), large
-
-
-@batched("array<struct<node: string, depth: int>>")
-def _distances(start: str, sources: Sequence[str], targets: Sequence[str]) -> list[tuple[str, int]]:
+@batched("map<string, int>")
+def distances(start: str, sources: Sequence[str], targets: Sequence[str]) -> list[tuple[str, int]]:
+    """The fewest hops to every node that ``start`` reaches."""
     depths = {}
-    for node, previous in breadth_first(adjacency(sources, targets), start).items():
+    for node, previous in _breadth_first(start, sources, targets).items():
         depths[node] = 0 if previous is None else depths[previous] + 1
     return list(depths.items())
 
 
-@batched("array<string>")
-def _path(start: str, end: str, sources: Sequence[str], targets: Sequence[str]) -> list[str] | None:
-    # The edges are sorted, so the first path that arrives at a node is the lowest.
-    previous, path = breadth_first(adjacency(sources, targets), start), [end]
-    if end not in previous:
-        return None
-    while path[-1] != start:
-        path.append(previous[path[-1]])
-    return path[::-1]
-
-
-def _search_by_joins(graphs: Graphs, searches: DataFrame) -> DataFrame:
-    search = searches.columns
-    steps = materialize(graphs.large.withColumnRenamed("source", "node").distinct())
-    frontier, found = measure(searches.selectExpr("*", "start AS node", "array(start) AS path"), nodes="count(*)")
-    levels = [frontier]
-    while found["nodes"]:
-        arrivals = (
-            frontier.join(steps, [*graphs.group, "node"])
-            .groupBy(*search, *named(node="target"))
-            .agg(*named(path="min(concat(path, array(target)))"))
-        )
-        # An undirected edge can lead back one level at most.
-        unseen = arrivals.join(union_all(levels[-2:]), [*search, "node"], "left_anti")
-        frontier, found = measure(unseen, nodes="count(*)")
-        levels.append(frontier)
-    return union_all(levels)
+@batched("array<array<string>>")
+def shortest_paths(start: str, ends: Sequence[str], sources: Sequence[str], targets: Sequence[str]) -> list[list[str]]:
+    """The path to each of the ``ends``, which must be reachable. Of equally short ones, the lowest names win."""
+    previous, paths = _breadth_first(start, sources, targets), [[end] for end in ends]
+    for path in paths:
+        while path[-1] != start:
+            path.append(previous[path[-1]])
+    return [path[::-1] for path in paths]
+
+
+def _breadth_first(start: str, sources: Sequence[str], targets: Sequence[str]) -> dict[str, str | None]:
+    """The nodes that ``start`` reaches, nearest first, each with the node it is first reached from."""
+    successors, previous, queue = adjacency(sources, targets), {start: None}, [start]
+    for node in queue:
+        for successor in successors[node]:
+            if successor not in previous:
+                previous[successor] = node
+                queue.append(successor)
+    return previous

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from starloom.functions.expressions import is_in
 from starloom.model import ForeignKey, Star
 from starloom.operators.frames import metadata_frame, named
-from starloom.operators.graphs.base import SMALL_GRAPH_EDGES, Graphs, both_ways
+from starloom.operators.graphs.base import both_ways
 from starloom.operators.graphs.components import connected_components
 from starloom.operators.graphs.ordering import dependency_levels
 from starloom.operators.skew import lookup
@@ -128,11 +128,9 @@ def catalog_components(columns: DataFrame, foreign_keys: DataFrame) -> DataFrame
     return lookup(labelled, components, ["catalog_id", "label"]).drop("label")
 
 
-def table_load_order(
-    columns: DataFrame, foreign_keys: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES
-) -> DataFrame:
+def table_load_order(columns: DataFrame, foreign_keys: DataFrame) -> DataFrame:
     """Each source table's ``load_level``, after all that it refers to; null if a cycle of keys is in the way."""
-    levels = dependency_levels(Graphs(dependencies(foreign_keys), CATALOG, small_graph_edges))
+    levels = dependency_levels(dependencies(foreign_keys), CATALOG)
     tables = source_columns(columns).select(*TABLE).distinct()
     return tables.join(levels.withColumnRenamed("node", "table_name"), TABLE, "left").selectExpr(
         *TABLE, "if(in_cycle IS NULL, 0, level) AS load_level", "coalesce(in_cycle, false) AS in_cycle"

@@ -43,7 +43,7 @@ def propose_star_definition(match: StarMatch) -> DataFrame:
     dates = match.reachable.join(columns.where(_IS_TIME), source).groupBy(*STAR).agg(*named(date=nearest))
 
     return (
-        paths.join(match.overlaps.select(*TARGET, "source_table", "shared_columns"), [*TARGET, "source_table"])
+        paths.join(match.mapping.select(*TARGET, "source_table", "shared_columns"), [*TARGET, "source_table"])
         .join(keys, source)
         .join(optional, TARGET, "left")
         .join(dates, STAR, "left")

@@ -1,19 +1,21 @@
-"""Finding the source tables that feed each star, from shared column names and foreign keys."""
+"""Finding the source tables that feed each star, from shared column names and foreign keys.
 
-from __future__ import annotations
+A catalog is the schema of one database, and no step looks beyond it. So the columns and the keys are each shuffled once,
+by catalog, and all steps run on that partitioning. From ``gather_stars`` on, they add to one row per star.
+"""
 
-from functools import cached_property
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.frames import named, union_all, with_columns
-from starloom.operators.graphs.base import SMALL_GRAPH_EDGES, Graphs
+from starloom.operators.frames import compute_once, named, with_columns
+from starloom.operators.graphs.base import gather_graphs
 from starloom.operators.graphs.paths import distances, shortest_paths
-from starloom.operators.matching.catalog import CATALOG, STAR, TABLE, TARGET, neighbours, source_columns
-from starloom.operators.skew import lookup, split_by_size
-from starloom.runtime import concurrently, materialize, measure, spread
+from starloom.operators.matching.catalog import CATALOG, STAR, TARGET, neighbours
+from starloom.operators.skew import shuffle_tasks
+from starloom.runtime import materialize
 
-_CHOICE = ["target_ord", "target_table", "preference", "source_table"]
+_FIRST_SOURCE = "struct(source_ord, source_table)"
 
 
 def target_tables(columns: DataFrame) -> DataFrame:
@@ -21,174 +23,173 @@ def target_tables(columns: DataFrame) -> DataFrame:
     return targets.selectExpr(*STAR, "table_name AS target_table", "table_role").distinct()
 
 
-def overlaps(columns: DataFrame) -> DataFrame:
-    """Every target and source table of one catalog that share column names, with the names and their ``score``."""
-    targets = columns.where("table_role != 'source'").selectExpr(
-        *STAR, "table_role", "table_name AS target_table", "table_ord AS target_ord", "column_name"
-    )
-    sources = spread(source_columns(columns), *TABLE).selectExpr(
-        "catalog_id", "table_name AS source_table", "table_ord AS source_ord", "column_name"
+def _shared_names(columns: DataFrame) -> DataFrame:
+    """The rows of ``overlaps``, and one with a null source for each target that has names which no source has."""
+    target = "struct(schema_name, table_role, table_name AS target_table, table_ord AS target_ord)"
+    source = "struct(table_name AS source_table, table_ord AS source_ord)"
+    holders = named(
+        targets=f"collect_list({target}) FILTER (WHERE table_role != 'source')",
+        sources=f"collect_list({source}) FILTER (WHERE table_role = 'source')",
     )
     return (
-        sources.join(targets, ["catalog_id", "column_name"])
+        columns.repartition(shuffle_tasks(columns), *CATALOG)
+        .groupBy(*CATALOG, "column_name")
+        .agg(*holders)
+        .selectExpr("*", "inline(targets)")
+        .selectExpr("*", "inline_outer(sources)")
         .groupBy(*TARGET, "table_role", "target_ord", "source_table", "source_ord")
         .agg(*named(shared_columns="sort_array(collect_set(column_name))"))
         .selectExpr("*", "size(shared_columns) AS score")
     )
 
 
+def overlaps(columns: DataFrame) -> DataFrame:
+    """Every target and source table of one catalog that share column names, with the names and their ``score``."""
+    return _shared_names(columns).where("source_table IS NOT NULL")
+
+
 def match_fact(overlapping: DataFrame) -> DataFrame:
     """Each star's fact source: the first table that shares any column with the fact, not the one that shares most.
 
     ``best_table`` names the latter, so that a doubtful match stands out. Stars without any overlap have no row.
     """
-    first = "struct(source_ord, source_table)"
     return (
         overlapping.where("table_role = 'fact'")
         .groupBy(*TARGET)
         .agg(
             *named(
-                source_table=f"min_by(source_table, {first})",
-                measures=f"min_by(shared_columns, {first})",
+                source_table=f"min_by(source_table, {_FIRST_SOURCE})",
+                measures=f"min_by(shared_columns, {_FIRST_SOURCE})",
                 candidates="CAST(count(*) AS int)",
-                best_table=f"min_by(source_table, struct(-score, {first}))",
+                best_table=f"min_by(source_table, struct(-score, {_FIRST_SOURCE}))",
             )
         )
     )
 
 
 def score_dimensions(overlapping: DataFrame) -> DataFrame:
-    """The overlaps of dimensions with their ``score_rank``, which comes from a histogram of each one's scores."""
-    scores = materialize(overlapping.where("table_role = 'dimension'"))
-    better = f"sum(count) OVER (PARTITION BY {', '.join(TARGET)} ORDER BY score DESC) - count"
-    histograms = scores.groupBy(*TARGET, "score").count()
-    ranks = histograms.selectExpr(*TARGET, "score", f"CAST({better} + 1 AS int) AS score_rank")
-    return lookup(scores, ranks, [*TARGET, "score"])
+    """The overlaps of dimensions with their ``score_rank``, from 1 and equal for equal scores."""
+    rank = f"rank() OVER (PARTITION BY {', '.join(TARGET)} ORDER BY score DESC)"
+    return with_columns(overlapping.where("table_role = 'dimension'"), score_rank=rank)
+
+
+def gather_stars(columns: DataFrame, foreign_keys: DataFrame) -> DataFrame:
+    """One row per star: its ``fact_table``, ``dimensions``, ``fact_source``, ``overlaps`` and its catalog's ``edges``."""
+    overlap = "struct(target_table, source_table, target_ord, score, shared_columns)"
+    is_fact, is_overlap = "table_role = 'fact'", "source_table IS NOT NULL"
+    contents = named(
+        fact_table=f"min(target_table) FILTER (WHERE {is_fact})",
+        dimensions=f"collect_set(target_table) FILTER (WHERE NOT {is_fact})",
+        fact_source=f"min_by(source_table, {_FIRST_SOURCE}) FILTER (WHERE {is_fact} AND {is_overlap})",
+        overlaps=f"collect_list({overlap}) FILTER (WHERE {is_overlap})",
+    )
+    graphs = gather_graphs(neighbours(foreign_keys), CATALOG).hint("merge")
+    stars = _shared_names(columns).groupBy(*STAR).agg(*contents).join(graphs, CATALOG, "left")
+    return with_columns(stars, edges="coalesce(edges, array())")
 
 
-def reachable_tables(facts: DataFrame, graphs: Graphs) -> DataFrame:
-    """Every ``source_table`` that its catalog's graph connects to a star's fact source, with its ``depth``."""
-    visits = distances(graphs, facts.selectExpr(*STAR, "source_table AS start"))
-    return visits.selectExpr(*STAR, "node AS source_table", "depth")
+def reachable_tables(stars: DataFrame) -> DataFrame:
+    """Add ``depths``: for every table that keys connect to the fact source, the fewest hops to it."""
+    return stars.withColumn("depths", distances("fact_source", "edges.source", "edges.target"))
 
 
-def assign_dimensions(
-    overlapping: DataFrame, reachable: DataFrame, small_star_choices: int = SMALL_GRAPH_EDGES
-) -> DataFrame:
-    """Give each dimension, in its star's order, the best reachable table that no earlier dimension has taken.
+def assign_dimensions(stars: DataFrame) -> DataFrame:
+    """Add ``mains``: each dimension, in its star's order, takes the best reachable table that no earlier one has taken.
 
-    Ties go to the table nearest the fact source, then to the lowest name.
+    Ties go to the table nearest the fact source, then to the lowest name. ``preference`` says which choice that was.
     """
-    preference = f"row_number() OVER (PARTITION BY {', '.join(TARGET)} ORDER BY score DESC, depth, source_table)"
-    candidates = overlapping.where("table_role = 'dimension'").join(reachable, [*STAR, "source_table"])
-    # Fewer than n tables are taken before the n-th table of a star chooses, so it never needs a later choice.
-    ranked = with_columns(candidates, preference=preference).where("preference <= target_ord")
-    per_star = "coalesce(max(target_ord) * CAST(max(preference) AS bigint), 0)"
-    choices, most = measure(ranked.select(*STAR, *_CHOICE), choices=per_star)
-    if most["choices"] <= small_star_choices:
-        return _choose_in_rows(choices)
-    small, large = split_by_size(choices, STAR, small_star_choices)
-    return union_all([_choose_in_rows(small), *([] if large is None else [_choose_by_joins(large)])])
-
-
-def _choose_in_rows(choices: DataFrame) -> DataFrame:
-    stars = choices.groupBy(*STAR).agg(*named(choices=f"sort_array(collect_list(struct({', '.join(_CHOICE)})))"))
+    candidates = "filter(overlaps, o -> o.target_table != fact_table AND map_contains_key(depths, o.source_table))"
+    order = """struct(o.target_ord AS target_ord, o.target_table AS target_table, -o.score, depths[o.source_table],
+                      o.source_table AS source_table)"""
+    ordered = compute_once(stars, choices=f"sort_array(transform({candidates}, o -> {order}))")
+
     is_closed = """array_contains(taken.target_table, choice.target_table)
                    OR array_contains(taken.source_table, choice.source_table)"""
-    take = f"if({is_closed}, taken, concat(taken, array(choice)))"
-    return stars.selectExpr(*STAR, f"inline(aggregate(choices, slice(choices, 1, 0), (taken, choice) -> {take}))")
-
-
-def _choose_by_joins(choices: DataFrame) -> DataFrame:
-    """Deferred acceptance: all dimensions ask for their best table, and those that lose to an earlier one move on."""
-    while True:
-        best = choices.groupBy(*TARGET).agg(*named(best=f"min(struct({', '.join(_CHOICE)}))"))
-        asked = materialize(best.select(*STAR, "best.*"))
-        winners = asked.groupBy(*STAR, "source_table").agg(*named(winner="min_by(target_table, target_ord)"))
-        losers = lookup(asked, winners, [*STAR, "source_table"]).where("target_table != winner")
-        losers, found = measure(losers, count="count(*)")
-        if not found["count"]:
-            return asked
-        choices = materialize(choices.join(losers, [*TARGET, "source_table"], "left_anti"))
-
-
-def attach_related_tables(mains: DataFrame, foreign_keys: DataFrame) -> DataFrame:
-    """The main tables, and each other direct neighbour of one as 'related' to the earliest dimension next to it."""
-    edges = neighbours(foreign_keys).withColumnRenamed("source", "source_table")
-    adjacent = mains.join(edges, ["catalog_id", "source_table"])
-    claims = mains.selectExpr(*TARGET, "target_ord", "source_table", "'main' AS role").unionByName(
-        adjacent.selectExpr(*TARGET, "target_ord", "target AS source_table", "'related' AS role")
+    taken = f"aggregate(choices, slice(choices, 1, 0), (taken, choice) -> if({is_closed}, taken, taken || array(choice)))"
+    preference = "array_position(choices, main) - array_position(choices.target_table, main.target_table) + 1"
+    main = f"struct(main.target_table, main.source_table, CAST({preference} AS int) AS preference)"
+    return compute_once(ordered, mains=f"transform({taken}, main -> {main})").drop("choices")
+
+
+def attach_related_tables(stars: DataFrame) -> DataFrame:
+    """Add ``sources``: the main tables, and each other neighbour of one as 'related' to the earliest such dimension.
+
+    The fact source feeds no dimension, and nothing takes its role.
+    """
+
+    def claim(table: str, role: str) -> str:
+        return f"struct({table} AS source_table, '{role}' AS role, turn, main.target_table AS target_table)"
+
+    mains = f"transform(mains, (main, turn) -> {claim('main.source_table', 'main')})"
+    adjacent = f"transform(filter(edges, e -> e.source = main.source_table), e -> {claim('e.target', 'related')})"
+    claimed = compute_once(stars, claims=f"sort_array({mains} || flatten(transform(mains, (main, turn) -> {adjacent})))")
+    is_strongest = "NOT claim.source_table <=> get(claims, n - 1).source_table"
+    sources = f"filter(claims, (claim, n) -> {is_strongest} AND claim.source_table != fact_source)"
+    return compute_once(claimed, sources=sources).drop("claims")
+
+
+def matched_stars(columns: DataFrame, foreign_keys: DataFrame) -> DataFrame:
+    """One row per star, with what every step adds."""
+    return attach_related_tables(assign_dimensions(reachable_tables(gather_stars(columns, foreign_keys))))
+
+
+def mapping_of(stars: DataFrame) -> DataFrame:
+    """One row per target table and source, with the source's ``role``, ``score`` and ``shared_columns``.
+
+    A target without sources has one 'unmatched' row; a star without a fact source has only that of its fact.
+    """
+    fact = "array((fact_table, fact_source, if(fact_source IS NULL, 'unmatched', 'fact')))"
+    fed = "transform(sources, s -> (s.target_table, s.source_table, s.role))"
+    left_over = "if(fact_source IS NULL, array(), array_except(dimensions, sources.target_table))"
+    unfed = f"transform({left_over}, name -> (name, NULL, 'unmatched'))"
+    row_type = "array<struct<target_table: string, source_table: string, role: string>>"
+    rows = stars.selectExpr("*", f"inline({' || '.join(f'CAST({part} AS {row_type})' for part in (fact, fed, unfed))})")
+    overlap = "get(filter(overlaps, o -> o.target_table = target_table AND o.source_table = source_table), 0)"
+    return with_columns(rows, overlap=overlap).selectExpr(
+        *TARGET,
+        "source_table",
+        "role",
+        "if(source_table IS NULL, NULL, coalesce(overlap.score, 0)) AS score",
+        "overlap.shared_columns",
+        "target_table = fact_table AS is_fact",
     )
-    strongest = claims.groupBy(*STAR, "source_table").agg(*named(claim="min(struct(role, target_ord, target_table))"))
-    return strongest.select(*STAR, "claim.target_table", "source_table", "claim.role")
+
+
+def match_star(columns: DataFrame, foreign_keys: DataFrame) -> DataFrame:
+    """The mapping of every star in the catalogs."""
+    return mapping_of(matched_stars(columns, foreign_keys))
 
 
 class StarMatch:
-    """The stages of matching, each computed at most once, for the jobs that need several of them."""
+    """All stars, matched once, for the jobs that need several views of the result."""
 
-    def __init__(self, columns: DataFrame, foreign_keys: DataFrame, small_group: int = SMALL_GRAPH_EDGES):
+    def __init__(self, columns: DataFrame, foreign_keys: DataFrame):
         self.columns = columns
         self.foreign_keys = foreign_keys
-        self._small_group = small_group
-
-    @cached_property
-    def overlaps(self) -> DataFrame:
-        return materialize(overlaps(self.columns))
+        self.stars = materialize(matched_stars(columns, foreign_keys))
 
-    @cached_property
-    def facts(self) -> DataFrame:
-        return match_fact(self.overlaps)
-
-    @cached_property
-    def graphs(self) -> Graphs:
-        return Graphs(neighbours(self.foreign_keys), CATALOG, self._small_group)
+    @property
+    def mapping(self) -> DataFrame:
+        return mapping_of(self.stars)
 
-    @cached_property
+    @property
     def reachable(self) -> DataFrame:
-        facts, graphs = concurrently(self.columns.sparkSession, [lambda: self.facts, lambda: self.graphs])
-        return materialize(reachable_tables(facts, graphs))
+        return self.stars.selectExpr(*STAR, "explode(depths) AS (source_table, depth)")
 
-    @cached_property
-    def mains(self) -> DataFrame:
-        """Each dimension's main table, which may still be the fact source."""
-        return assign_dimensions(self.overlaps, self.reachable, self._small_group)
-
-    @cached_property
-    def join_paths(self) -> DataFrame:
-        """The shortest ``path`` of tables from the fact source to each dimension's main table."""
-        starts = self.reachable.where("depth = 0").selectExpr(*STAR, "source_table AS start")
-        routes = self.mains.join(starts, STAR).selectExpr(*TARGET, "start", "source_table AS `end`")
-        paths = shortest_paths(self.graphs, routes.where("start != `end`"))
-        return paths.selectExpr(*TARGET, "`end` AS source_table", "size(path) - 1 AS depth", "path")
-
-    @cached_property
+    @property
     def dimension_sources(self) -> DataFrame:
-        """Each dimension's main and related tables. The fact source feeds no dimension, and nothing takes its role."""
-        fact_sources = self.reachable.where("depth = 0")
-        sources = attach_related_tables(self.mains, self.foreign_keys)
-        return sources.join(fact_sources, [*STAR, "source_table"], "left_anti")
+        """Each dimension's main and related tables."""
+        return self.stars.selectExpr(*STAR, "inline(sources)").select(*TARGET, "source_table", "role")
 
-    @cached_property
-    def mapping(self) -> DataFrame:
-        """One row per target table and source, with its ``role``, ``score`` and ``shared_columns``.
-
-        A target without sources has one 'unmatched' row; a star without a fact source has only that of its fact.
-        """
-        fact_sources = self.reachable.where("depth = 0").selectExpr(*STAR, "source_table AS fact_source")
-        targets = target_tables(self.columns).join(fact_sources, STAR, "left")
-        reported = targets.where("table_role = 'fact' OR fact_source IS NOT NULL")
-        paired = reported.join(self.dimension_sources, TARGET, "left")
-        sources = with_columns(paired, source_table="if(table_role = 'fact', fact_source, source_table)")
-        scores = self.overlaps.select(*TARGET, "source_table", "score", "shared_columns")
-        return sources.join(scores, [*TARGET, "source_table"], "left").selectExpr(
-            *TARGET,
-            "source_table",
-            "if(source_table IS NULL, 'unmatched', coalesce(role, 'fact')) AS role",
-            "if(source_table IS NULL, NULL, coalesce(score, 0)) AS score",
-            "shared_columns",
-        )
+    @property
+    def join_paths(self) -> DataFrame:
+        """The shortest ``path`` of tables from the fact source to each dimension's main table, and its ``depth``."""
+        return paths_to(with_columns(self.stars, ends="filter(sources, source -> source.role = 'main')"))
 
 
-def match_star(columns: DataFrame, foreign_keys: DataFrame) -> DataFrame:
-    """The mapping of every star in the catalogs."""
-    return StarMatch(columns, foreign_keys).mapping
+def paths_to(stars: DataFrame) -> DataFrame:
+    """One row for each of a star's ``ends``, a target and a reachable source table, with the ``path`` to the latter."""
+    routed = stars.withColumn("paths", shortest_paths("fact_source", "ends.source_table", "edges.source", "edges.target"))
+    return routed.selectExpr(*STAR, "inline(arrays_zip(ends, paths))").selectExpr(
+        *STAR, "ends.target_table", "ends.source_table", "size(paths) - 1 AS depth", "paths AS path"
+    )

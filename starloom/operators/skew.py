@@ -50,8 +50,6 @@ def split_by_size(rows: DataFrame, group: Sequence[str], limit: int) -> tuple[Da
 
     The first part is safe to gather into one array or window per group.
     """
-    if not group:
-        return (rows, None) if rows.count() <= limit else (rows.limit(0), rows)
     oversized = rows.groupBy(*group).count().where(f"count > {limit}").drop("count")
     if oversized.isEmpty():
         return rows, None

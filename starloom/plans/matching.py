@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from starloom.model import ForeignKey, Star, StarMapping
 from starloom.operators.matching.catalog import TARGET, column_catalog, foreign_key_catalog, source_columns
-from starloom.operators.matching.stars import match_fact, match_star, overlaps, target_tables
+from starloom.operators.matching.stars import match_fact, match_star, overlaps
 from starloom.sources.tables import Table
 
 
@@ -17,11 +17,15 @@ def match_catalogs(sources: DataFrame, targets: DataFrame, foreign_keys: DataFra
 
     Stars without a fact source do not stop the job; they are listed in ``stars_without_fact``.
     """
-    spark = sources.sparkSession
     columns = source_columns(sources).unionByName(targets.where("table_role != 'source'"))
-    mapping = Table(spark, f"{destination}/mapping").replace(match_star(columns, foreign_keys)).read()
-    facts = target_tables(columns).where("table_role = 'fact'")
-    failed = mapping.where("role = 'unmatched'").join(facts, TARGET, "left_semi").select(*TARGET)
+    return store_mapping(match_star(columns, foreign_keys), destination)
+
+
+def store_mapping(mapping: DataFrame, destination: str) -> DataFrame:
+    """Replace the destination's ``mapping`` and ``stars_without_fact``, and return the former."""
+    spark = mapping.sparkSession
+    mapping = Table(spark, f"{destination}/mapping").replace(mapping).read()
+    failed = mapping.where("is_fact AND role = 'unmatched'").select(*TARGET)
     Table(spark, f"{destination}/stars_without_fact").replace(failed)
     return mapping
 

@@ -23,7 +23,7 @@ def _catalogs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 def match_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mapping: for every star, the source of its fact and the sources of each dimension."""
     columns, foreign_keys = _catalogs(spark, data_dir)
-    return match_catalogs(columns, columns, foreign_keys, new_folder(spark, "matching")).drop("shared_columns")
+    return match_catalogs(columns, columns, foreign_keys, new_folder(spark, "matching")).drop("shared_columns", "is_fact")
 
 
 def match_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +50,13 @@ def score_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reachable_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that foreign keys connect to each star's fact source, with their distance from it."""
-    match = stars.StarMatch(*_catalogs(spark, data_dir))
-    reachable = stars.reachable_tables(stars.match_fact(stars.overlaps(match.columns)), match.graphs)
-    return reachable.selectExpr(*STAR, "source_table AS table_name", "depth")
+    reachable = stars.reachable_tables(stars.gather_stars(*_catalogs(spark, data_dir)))
+    return reachable.selectExpr(*STAR, "explode(depths) AS (table_name, depth)")
 
 
 def assign_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dimension's main table and which of its choices that was; above 1, its better ones were already taken."""
-    return stars.StarMatch(*_catalogs(spark, data_dir)).mains.select(*TARGET, "source_table", "preference")
+    return stars.matched_stars(*_catalogs(spark, data_dir)).selectExpr(*STAR, "inline(mains)")
 
 
 def fact_join_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,15 +10,15 @@ from starloom.model import Dimension, ForeignKey, Star, TableSchema
 from starloom.operators.matching import catalog
 from starloom.operators.matching.loading import load_matched_dimensions
 from starloom.operators.matching.proposals import propose_star_definition
-from starloom.operators.matching.stars import StarMatch
+from starloom.operators.matching.stars import StarMatch, match_star
 from starloom.plans.matching import match_catalogs, match_tables
 from starloom.shop.data import ShopData
 from starloom.shop.model import DIM_TIME, SALES_MAPPING, SALES_STAR, SHOP
 from starloom.shop.queries import matching
 from starloom.sources.tables import Table
-from tests.support.awkward import random_catalogs
-from tests.support.compare import assert_same, read_rows
+from tests.support.compare import assert_same, frame, read_rows
 from tests.support.matching_model import Catalogs
+from tests.support.metrics import rows_read_by_stage
 
 
 @pytest.fixture(scope="module")
@@ -75,17 +75,18 @@ def test_table_load_order(spark, data_dir, model):
     assert_same(matching.table_load_order(spark, data_dir), model.load_order())
 
 
-def test_catalogs_too_large_for_one_row_give_the_same_results(spark):
-    column_rows, key_rows = random_catalogs(11, range(25))
-    model = Catalogs(column_rows, key_rows)
-    columns = spark.createDataFrame(column_rows, catalog.COLUMNS_SCHEMA).coalesce(1).cache()
-    keys = spark.createDataFrame(key_rows, catalog.FOREIGN_KEYS_SCHEMA).coalesce(1).cache()
+def test_a_large_catalog_with_a_long_chain_takes_as_few_stages_as_any(spark):
+    tables, in_catalog = spark.range(12_000), "1L AS catalog_id"
+    keys = tables.where("id > 0").selectExpr(in_catalog, "string(id) AS child_table", "string(id - 1) AS parent_table")
+    sources = tables.selectExpr(in_catalog, "'landing'", "'source'", "string(id)", "int(id)", "string(id)", "1", "'text'")
+    targets = [(1, "star", "fact", "fact", 1, "0", 1, "text"), (1, "star", "dimension", "far", 2, "11999", 1, "text")]
+    columns = frame(spark, targets, catalog.COLUMNS_SCHEMA).union(sources)
 
-    match = StarMatch(columns, keys, small_group=6)
-    assert_same(match.mapping.drop("shared_columns"), model.mapping())
-    paths = match.join_paths.selectExpr(*catalog.TARGET, "source_table", "array_join(path, '/')")
-    assert_same(paths, [(*row, "/".join(path)) for row, path in _join_paths(model)])
-    assert_same(catalog.table_load_order(columns, keys, small_graph_edges=6), model.load_order())
+    expected = [("fact", "0", "fact"), ("far", "11999", "main"), ("far", "11998", "related")]
+    mapping = match_star(columns, keys).select("target_table", "source_table", "role")
+    assert len(rows_read_by_stage(spark, lambda: assert_same(mapping, expected))) == 3
+    assert_same(StarMatch(columns, keys).join_paths.select("depth"), [(11_999,)])
+    assert catalog.table_load_order(columns, keys).where("table_name = string(load_level)").count() == 12_000
 
 
 def test_similar_tables_are_true_and_nearly_complete(spark, data_dir, model):
