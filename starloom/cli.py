@@ -19,7 +19,7 @@ from starloom.model import ForeignKey, SourceModel, Star, StarMapping
 from starloom.operators.frames import no_rows
 from starloom.operators.matching.catalog import declared_keys
 from starloom.operators.warehouse.calendar import covering_range
-from starloom.plans import dumps, end_to_end, incremental, landing, matching, repair, warehouse
+from starloom.plans import dumps, end_to_end, incremental, landing, matched_stars, matching, repair, warehouse
 from starloom.session import build_session
 from starloom.shop import streams
 from starloom.shop.model import SALES_STAR, SHOP
@@ -70,6 +70,8 @@ _ARGUMENTS = {
     "--mirror": {"help": "the JDBC URL of a database in which to keep all tables current as well"},
     "--widen": {"nargs": "*", "default": [], "metavar": "COLLECTION.COLUMN=TYPE"},
     "--keys-from": {"help": "a JDBC URL, or a table of key columns, to use in place of the declared foreign keys"},
+    "--catalog": {"required": True, "help": "a table of the columns of source and target tables"},
+    "--rows": {"required": True, "help": "a table of the rows of all source tables"},
     "--database": {"required": True, "help": "a JDBC URL"},
     "name": {"help": "a function of starloom.shop.queries, e.g. reports.sales_rollup"},
     "--data": {"required": True, "help": "a folder of shop data"},
@@ -225,6 +227,14 @@ def match(run: Run) -> None:
     matching.match_catalogs(sources, targets, keys, run.options.destination)
 
 
+@_command("--catalog", "--foreign-keys", "--rows", "--destination")
+def load_matched_stars(run: Run) -> None:
+    """Match and load every star in a table of catalogs, by proposed definitions."""
+    columns, rows = scan_table(run.spark, run.options.catalog), scan_table(run.spark, run.options.rows)
+    keys = run.catalog_at(run.options.foreign_keys, InformationSchema.foreign_keys)
+    matched_stars.load_matched_stars(columns, keys, rows, run.options.destination)
+
+
 @_command(*_STAR, "--at-least")
 def build_warehouse(run: Run) -> None:
     """The daily run: match, load all dimensions and the facts, and check the star."""

@@ -20,6 +20,7 @@ COLUMNS_SCHEMA = """catalog_id bigint, schema_name string, table_role string, ta
                     column_name string, column_ord int, data_type string"""
 FOREIGN_KEYS_SCHEMA = """catalog_id bigint, fk_name string, key_ord int, child_table string, child_column string,
                          parent_table string, parent_column string"""
+ROWS_SCHEMA = "row_id bigint, catalog_id bigint, table_name string, cells array<string>"
 
 CATALOG = ["catalog_id"]
 TABLE = ["catalog_id", "table_name"]
@@ -109,6 +110,13 @@ def join_keys(foreign_keys: DataFrame) -> DataFrame:
     return keys.selectExpr("catalog_id", "child_table", "fk_name", sides)
 
 
+def first_join_keys(foreign_keys: DataFrame) -> DataFrame:
+    """For each ``left_table`` and ``right_table`` that keys connect, the columns of the first by table and name."""
+    first = "min(struct(child_table, fk_name, left_columns, right_columns))"
+    pairs = join_keys(foreign_keys).groupBy("catalog_id", "left_table", "right_table").agg(*named(first=first))
+    return pairs.select("catalog_id", "left_table", "right_table", "first.left_columns", "first.right_columns")
+
+
 def declared_keys(foreign_keys: DataFrame, tables: Collection[str]) -> list[ForeignKey]:
     """The keys of a single catalog that connect the given tables, in the form that the loaders take."""
     between = foreign_keys.where(f"{is_in('child_table', tables)} AND {is_in('parent_table', tables)}")

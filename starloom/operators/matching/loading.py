@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starloom.operators.frames import named, with_columns
-from starloom.operators.matching.catalog import TABLE, TARGET, join_keys
+from starloom.operators.matching.catalog import TABLE, TARGET, first_join_keys, source_columns
 from starloom.operators.matching.lineage import map_target_columns
 from starloom.operators.matching.stars import StarMatch
 from starloom.operators.skew import left_join_many, lookup
@@ -27,33 +27,44 @@ _CHECKED_TYPES = {
 }
 
 
+def name_cells(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """Replace the ``cells`` of source rows, which are listed by column number, by the map ``row``.
+
+    Missing cells are null. Surplus cells, and rows of tables that the catalog does not list, are left out.
+    """
+    places = source_columns(columns).groupBy(*TABLE).agg(*named(places="collect_list(struct(column_name, column_ord))"))
+    row = "map_from_arrays(places.column_name, transform(places, place -> get(cells, place.column_ord - 1)))"
+    return with_columns(lookup(rows, places, TABLE, "inner"), row=row).drop("cells", "places")
+
+
 def _join_plan(match: StarMatch) -> DataFrame:
     """Per dimension, its lead source as ``step`` 0, then each source that fills a column and has a key to it."""
-    sources = materialize(match.dimension_sources)
+    sources = match.dimension_sources
     fills = (
         map_target_columns(match.columns, sources)
         .groupBy(*TARGET, "source_table")
         .agg(*named(fills="collect_list(struct(column_ord, column_name, target_type))"))
     )
     leads = sources.groupBy(*TARGET).agg(*named(lead="min(struct(role, source_table)).source_table"))
-    keys = (
-        join_keys(match.foreign_keys)
-        .groupBy("catalog_id", *named(lead="left_table", source_table="right_table"))
-        .agg(*named(key="min(struct(child_table, fk_name, left_columns, right_columns))"))
-    )
+    keys = first_join_keys(match.foreign_keys).withColumnsRenamed({"left_table": "lead", "right_table": "source_table"})
     step = f"row_number() OVER (PARTITION BY {', '.join(TARGET)} ORDER BY source_table != lead, source_table) - 1"
     return (
         sources.join(leads, TARGET)
         .join(fills, [*TARGET, "source_table"], "left")
         .join(keys, ["catalog_id", "lead", "source_table"], "left")
-        .where("source_table = lead OR (fills IS NOT NULL AND key IS NOT NULL)")
+        .where("source_table = lead OR (fills IS NOT NULL AND left_columns IS NOT NULL)")
         .selectExpr(
-            *TARGET, "source_table AS table_name", "coalesce(fills, array()) AS fills", "key.*", f"{step} AS step"
+            *TARGET,
+            "source_table AS table_name",
+            "coalesce(fills, array()) AS fills",
+            "left_columns",
+            "right_columns",
+            f"{step} AS step",
         )
     )
 
 
-def _key_values(columns: str) -> str:
+def key_values(columns: str) -> str:
     """The row's values in the given columns; null if any is null, so that it matches nothing."""
     values = f"transform({columns}, name -> row[name])"
     return f"if(exists({values}, value -> value IS NULL), NULL, {values})"
@@ -70,32 +81,40 @@ def _filled_cells() -> str:
 def _join_related(rows: DataFrame, source_rows: DataFrame, joins: DataFrame) -> DataFrame:
     """Widen the ``cells`` of each dimension's rows by the one related table that ``joins`` names for it, if any."""
     related = source_rows.join(joins, TABLE).selectExpr(
-        *TARGET, f"{_key_values('right_columns')} AS key", f"{_filled_cells()} AS more"
+        *TARGET, f"{key_values('right_columns')} AS key", f"{_filled_cells()} AS more"
     )
     planned = lookup(rows, joins.select(*TARGET, "left_columns"), TARGET)
-    keyed = materialize(with_columns(planned, key=_key_values("left_columns")).drop("left_columns"))
+    keyed = materialize(with_columns(planned, key=key_values("left_columns")).drop("left_columns"))
     widened = left_join_many(keyed.where("key IS NOT NULL"), related.distinct(), [*TARGET, "key"])
     return widened.unionByName(keyed.where("key IS NULL"), allowMissingColumns=True).selectExpr(
         *TARGET, "row", "coalesce(concat(cells, more), cells) AS cells"
     )
 
 
-def load_matched_dimensions(source_rows: DataFrame, match: StarMatch) -> DataFrame:
-    """The distinct rows of every dimension, numbered from 1 in ``surrogate_key``, with their ``attributes`` as JSON.
+def widen_lead_rows(source_rows: DataFrame, match: StarMatch) -> DataFrame:
+    """Every ``row`` of each dimension's lead source, with the non-null ``cells`` that it gives the dimension.
 
-    Related tables are left-joined to the main table. Values that do not fit their column's type become null.
+    Related tables are left-joined to it. Values that do not fit their column's type become null.
     """
     plan, longest = measure(_join_plan(match), steps="max(step)")
     rows = source_rows.join(plan.where("step = 0"), TABLE).selectExpr(*TARGET, "row", f"{_filled_cells()} AS cells")
     for step in range(1, (longest["steps"] or 0) + 1):
         rows = _join_related(rows, source_rows, plan.where(f"step = {step}"))
+    return with_columns(rows.where("size(cells) > 0"), cells="sort_array(filter(cells, cell -> cell.value IS NOT NULL))")
+
 
-    filled = "sort_array(filter(cells, cell -> cell.value IS NOT NULL)) AS cells"
-    distinct = rows.where("size(cells) > 0").selectExpr(*TARGET, filled).distinct()
-    numbered = assign_surrogate_keys(distinct, "number", [*TARGET, "cells"])
+def number_dimension_rows(widened: DataFrame) -> DataFrame:
+    """The distinct ``cells`` of every dimension, numbered from 1 in ``surrogate_key``, and as JSON in ``attributes``."""
+    numbered = assign_surrogate_keys(widened.select(*TARGET, "cells").distinct(), "number", [*TARGET, "cells"])
     firsts = numbered.groupBy(*TARGET).agg(*named(first="min(number)"))
     return lookup(numbered, firsts, TARGET).selectExpr(
         *TARGET,
         "number - first + 1 AS surrogate_key",
         "to_json(map_from_arrays(cells.name, cells.value)) AS attributes",
+        "cells",
     )
+
+
+def load_matched_dimensions(source_rows: DataFrame, match: StarMatch) -> DataFrame:
+    """The distinct rows of every dimension, each with its ``surrogate_key`` and its ``attributes``."""
+    return number_dimension_rows(widen_lead_rows(source_rows, match)).drop("cells")

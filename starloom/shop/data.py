@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.model import TableSchema
 from starloom.operators.changes.decoding import accepted_changes, distinct_messages, prepare_messages
 from starloom.operators.changes.typed import fitting_changes, merge_changes
-from starloom.operators.matching.catalog import COLUMNS_SCHEMA, FOREIGN_KEYS_SCHEMA
+from starloom.operators.matching.catalog import COLUMNS_SCHEMA, FOREIGN_KEYS_SCHEMA, ROWS_SCHEMA
 from starloom.runtime import concurrently
 from starloom.shop.model import SHOP
 from starloom.sources.messages import FileSource, read_change_log
@@ -73,3 +73,6 @@ class ShopData(Mapping[str, DataFrame]):
 
     def catalog_foreign_keys(self) -> DataFrame:
         return scan_table(self.spark, self._path("catalog_foreign_keys"), FOREIGN_KEYS_SCHEMA)
+
+    def catalog_rows(self) -> DataFrame:
+        return scan_table(self.spark, self._path("catalog_rows"), ROWS_SCHEMA)

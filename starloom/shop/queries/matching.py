@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.frames import with_columns
-from starloom.operators.matching import catalog, key_prediction, lineage, proposals, similarity, stars
+from starloom.operators.matching import catalog, key_prediction, lineage, loading, proposals, similarity, stars
 from starloom.operators.matching.catalog import STAR, TARGET
+from starloom.plans.matched_stars import load_matched_stars
 from starloom.plans.matching import match_catalogs
-from starloom.runtime import new_folder
+from starloom.runtime import materialize, new_folder
 from starloom.shop.data import ShopData
 
 # One catalog in this many is kept out of training, so that predictions can be judged on unseen keys.
@@ -81,6 +82,21 @@ def propose_star_definition(spark: SparkSession, data_dir: str) -> DataFrame:
     return proposals.propose_star_definition(stars.StarMatch(*_catalogs(spark, data_dir)))
 
 
+def build_matched_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered rows of every matched dimension, made from the catalogs' source rows by the mapping alone."""
+    match = stars.StarMatch(*_catalogs(spark, data_dir))
+    source_rows = materialize(loading.name_cells(ShopData(spark, data_dir).catalog_rows(), match.columns))
+    return loading.load_matched_dimensions(source_rows, match)
+
+
+def load_matched_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every star by its proposed definition, and give the natural keys, time and measures of each source fact."""
+    rows = ShopData(spark, data_dir).catalog_rows()
+    extract = load_matched_stars(*_catalogs(spark, data_dir), rows, new_folder(spark, "stars"))
+    listed = with_columns(extract, measures="array_join(map_values(measures), ',', '')")
+    return listed.withColumnRenamed("measures", "measure_values")
+
+
 def related_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table's foreign-key neighbours in both directions."""
     return catalog.related_tables(ShopData(spark, data_dir).catalog_foreign_keys())
