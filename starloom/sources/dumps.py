@@ -24,6 +24,6 @@ def _file_name(uri: str) -> str:
 def _listed_files(scan: DataFrame) -> DataFrame:
     """``scan.inputFiles()`` as a table. The JVM holds that list anyway, and it never passes through Python."""
     spark = scan.sparkSession
-    uris = getattr(spark._jvm, "java.util.Arrays").asList(scan._jdf.inputFiles())
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
     encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark)
