@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from starloom.operators.frames import named
 from starloom.operators.skew import lookup
-from starloom.runtime import measure
+from starloom.runtime import Staging, materialize
 
 
 def flatten_hierarchy(nodes: DataFrame) -> DataFrame:
@@ -28,21 +28,14 @@ def flatten_hierarchy(nodes: DataFrame) -> DataFrame:
         "parent IS NULL AS ended",
         "node AS lowest",
     )
-    walks, left = measure(start, open="count_if(NOT ended)")
-    span, was_open = 1, None
-    # Once no further chain ends, the open walks only have to be long enough to have gone around their cycles.
-    while left["open"] and (left["open"] != was_open or span < left["open"]):
-        onward = walks.selectExpr("node AS reached", "struct(reached, steps, ended, lowest) AS onward")
-        doubled = walks.join(onward, "reached").selectExpr(
-            "node",
-            "parent",
-            "onward.reached",
-            "steps + onward.steps AS steps",
-            "onward.ended",
-            "least(lowest, onward.lowest) AS lowest",
-        )
-        span, was_open = span * 2, left["open"]
-        walks, left = measure(doubled, open="count_if(NOT ended)")
+    with Staging(nodes.sparkSession) as staging:
+        walks, left = staging.measure(start, open="count_if(NOT ended)")
+        span, was_open = 1, None
+        # Once no further chain ends, the open walks only have to be long enough to have gone around their cycles.
+        while left["open"] and (left["open"] != was_open or span < left["open"]):
+            span, was_open = span * 2, left["open"]
+            walks, left = staging.measure(_doubled(walks), open="count_if(NOT ended)")
+        walks = materialize(walks)
 
     on_cycles = walks.where("NOT ended").selectExpr("reached AS node", "true AS in_cycle").distinct()
     return walks.join(on_cycles, "node", "left").selectExpr(
@@ -54,6 +47,19 @@ def flatten_hierarchy(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _doubled(walks: DataFrame) -> DataFrame:
+    """Each walk, continued by that of the node which it has reached."""
+    onward = walks.selectExpr("node AS reached", "struct(reached, steps, ended, lowest) AS onward")
+    return walks.join(onward, "reached").selectExpr(
+        "node",
+        "parent",
+        "onward.reached",
+        "steps + onward.steps AS steps",
+        "onward.ended",
+        "least(lowest, onward.lowest) AS lowest",
+    )
+
+
 def roll_up(hierarchy: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     """For each node of a flattened hierarchy, the sums of ``measures`` over itself and everything below it.
 
@@ -64,13 +70,15 @@ def roll_up(hierarchy: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     kept = {name: f"max({name})" for name in ["cycle", "above", *own]}
     values = (f"{value} AS {prefix}{name}" for name, value in measures.items() for prefix in ("own_", ""))
     start = hierarchy.selectExpr("node", "cycle", "if(cycle IS NULL, parent, NULL) AS above", *values)
-    totals, left = measure(start, open="count(above)")
-    while left["open"]:
-        onward = totals.selectExpr("node AS above", "above AS beyond")
-        held = totals.join(onward, "above", "left").drop("above").withColumnRenamed("beyond", "above")
-        handed_up = totals.where("above IS NOT NULL").selectExpr("above AS node", *measures)
-        doubled = held.unionByName(handed_up, allowMissingColumns=True).groupBy("node").agg(*named(**kept, **sums))
-        totals, left = measure(doubled, open="count(above)")
+    with Staging(hierarchy.sparkSession) as staging:
+        totals, left = staging.measure(start, open="count(above)")
+        while left["open"]:
+            onward = totals.selectExpr("node AS above", "above AS beyond")
+            held = totals.join(onward, "above", "left").drop("above").withColumnRenamed("beyond", "above")
+            handed_up = totals.where("above IS NOT NULL").selectExpr("above AS node", *measures)
+            doubled = held.unionByName(handed_up, allowMissingColumns=True).groupBy("node").agg(*named(**kept, **sums))
+            totals, left = staging.measure(doubled, open="count(above)")
+        totals = materialize(totals)
 
     cycles = totals.where("cycle IS NOT NULL").groupBy("cycle").agg(*named(**sums))
     shared = cycles.selectExpr("cycle", f"struct({', '.join(measures)}) AS shared")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.expressions import quoted
 from starloom.operators.frames import with_columns
-from starloom.runtime import materialize
 
 
 def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,7 +52,6 @@ def split_by_size(rows: DataFrame, group: Sequence[str], limit: int) -> tuple[Da
     oversized = rows.groupBy(*group).count().where(f"count > {limit}").drop("count")
     if oversized.isEmpty():
         return rows, None
-    oversized = materialize(oversized)
     return lookup(rows, oversized, group, "left_anti"), lookup(rows, oversized, group, "left_semi")
 
 
