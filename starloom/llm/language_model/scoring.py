@@ -16,12 +16,9 @@ from pyspark.sql import DataFrame
 from starloom.llm.arrays import bounds_of, distinct, find
 from starloom.llm.language_model.corpus import Block, Corpus, pair_keys
 from starloom.llm.language_model.parcels import PARCELS, Route, from_each_row, meet, records_of, reply, unpack
-from starloom.llm.language_model.training import SINGLE, Model, Root, Settings
+from starloom.llm.language_model.training import LISTING, SHORT_KEY, Model, Root, Settings, list_pairs
 from starloom.llm.scratch import Scratch
 
-# Within its shard, a pair is known by the low 48 bits of its hash. Some four in a billion lookups meet a stranger.
-_SHORT_KEY = np.dtype([("low", "u4"), ("high", "u2")])
-_PAIR = np.dtype([*_SHORT_KEY.descr, ("mass", "f4")])
 _WORD = np.dtype("u8")
 
 
@@ -35,8 +32,7 @@ def score_documents(corpus: Corpus, model: Model, smoothing: float = 0.5) -> Dat
     The result does not depend on the model's tables, which may be given up once this returns.
     """
     scorer = _Scorer(model.settings, model.shards, model.training_tokens, model.roots, smoothing)
-    singles = from_each_row(model.singles.rows.select("singles"), scorer.list_singles)
-    pairs = singles.union(from_each_row(model.dishes.rows, scorer.list_dishes))
+    pairs = model.singles.rows.union(from_each_row(model.dishes.rows, scorer.list_dishes))
     requests = from_each_row(corpus.blocks, scorer.ask_for_pairs)
     masses = Scratch(meet(pairs, requests, "shard", model.shards, scorer.answer_pairs, PARCELS)).rows
 
@@ -63,29 +59,22 @@ class _Scorer:
     def _word_facts(self) -> np.dtype:
         return np.dtype([(name, self.settings.entry[name]) for name in ("count", "context_tables", "root_mass")])
 
-    def list_singles(self, row: pa.RecordBatch) -> pa.RecordBatch:
-        return self._list(unpack(row["singles"], SINGLE), 1 - self.settings.contexts.discount)
-
     def list_dishes(self, row: pa.RecordBatch) -> pa.RecordBatch:
         # A probability is linear in its own dish's tables, so their mean serves for all samples.
         dishes = unpack(row["dishes"], self.settings.dish)
         tables = dishes["sampled_tables"] / self.settings.samples
-        return self._list(dishes, dishes["customers"] - self.settings.contexts.discount * tables)
-
-    def _list(self, pairs: np.ndarray, mass: np.ndarray | float) -> pa.RecordBatch:
-        keys = pair_keys(pairs["context"], pairs["word"])
-        return Route(keys, self.shards).send(0, records_of(_PAIR, low=keys, high=keys >> 32, mass=mass))
+        return list_pairs(dishes, dishes["customers"] - self.settings.contexts.discount * tables, self.shards)
 
     def ask_for_pairs(self, row: pa.RecordBatch) -> pa.RecordBatch:
         block = Block(row)
         keys = pair_keys(*block.hashes(distinct(block.pair_codes())))
-        return Route(keys, self.shards).send(block.number, records_of(_SHORT_KEY, low=keys, high=keys >> 32))
+        return Route(keys, self.shards).send(block.number, records_of(SHORT_KEY, low=keys, high=keys >> 32))
 
     def answer_pairs(self, listed: pa.Table, requests: pa.Table) -> pa.Table:
-        pairs, asked = unpack(listed["records"], _PAIR), unpack(requests["records"], _SHORT_KEY)
+        pairs, asked = unpack(listed["records"], LISTING), unpack(requests["records"], SHORT_KEY)
         known, wanted = (pa.array(keys["high"].astype(np.int64) << 32 | keys["low"]) for keys in (pairs, asked))
         found = pc.index_in(wanted, known).fill_null(len(pairs)).to_numpy()
-        return reply(requests, _SHORT_KEY, np.append(pairs["mass"], np.float32(0))[found])
+        return reply(requests, SHORT_KEY, np.append(pairs["mass"], np.float32(0))[found])
 
     def ask_for_words(self, row: pa.RecordBatch) -> pa.RecordBatch:
         words = unpack(row["words"], _WORD)

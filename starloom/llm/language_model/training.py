@@ -10,6 +10,8 @@ The root's probabilities stay fixed while the dishes are reseated, as is usual i
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -21,14 +23,22 @@ from starloom.llm.language_model.corpus import Block, Corpus, pair_keys
 from starloom.llm.language_model.parcels import PARCELS, Route, from_each_row, meet, one_row, records_of, reply, unpack
 from starloom.llm.language_model.seating import Level
 from starloom.llm.scratch import Scratch
+from starloom.operators.frames import union_all
+
+# Within its shard, a pair is looked up by the low 48 bits of its hash. Some four in a billion lookups meet a stranger.
+SHORT_KEY = np.dtype([("low", "u4"), ("high", "u2")])
+LISTING = np.dtype([*SHORT_KEY.descr, ("mass", "f4")])
 
 # A dish with a single customer has one table in every seating, so it takes no part in the sweeps.
-SINGLE = np.dtype([("context", "u8"), ("word", "u8")])
-_COUNT = np.dtype([*SINGLE.descr, ("customers", "u4")])
+_SINGLE = np.dtype([("context", "u8"), ("word", "u8")])
+_COUNT = np.dtype([*_SINGLE.descr, ("customers", "u4")])
 _TALLY = np.dtype([("word", "u8"), ("count", "i8"), ("context_tables", "u4"), ("dish_tables", "u4")])
 _REPORT = np.dtype([("word", "u8"), ("context_tables", "i8"), ("dish_tables", "i8")])
 _REPLY = np.dtype([("context_rate", "f4"), ("root_mass", "f4")])
 
+# Counting pairs is the largest shuffle. Each pass takes its share of the shards, and so of the disk that this needs.
+_COUNTING_PASSES = 2
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -52,7 +62,7 @@ class Settings:
     @property
     def dish(self) -> np.dtype:
         """``sampled_tables`` is the sum of ``tables`` over the samples so far."""
-        return np.dtype([*SINGLE.descr, ("customers", "i8"), ("tables", "i8"), ("sampled_tables", "i8")])
+        return np.dtype([*_SINGLE.descr, ("customers", "i8"), ("tables", "i8"), ("sampled_tables", "i8")])
 
     @property
     def entry(self) -> np.dtype:
@@ -100,27 +110,31 @@ def fit_model(corpus: Corpus, settings: Settings = Settings()) -> Model:
     Without any such document, the model knows no word and gives each the probability 1 of the unknown word.
     """
     shards = max(1, math.ceil(corpus.training_tokens / settings.shard_tokens))
-    counts = from_each_row(corpus.blocks, partial(_count_pairs, shards)).repartition(shards, "shard")
-    merged = counts.groupBy("shard").applyInArrow(
-        lambda parcels: _merge_counts(settings, parcels), "shard bigint, singles binary, dishes binary"
-    )
-    dishes = pairs = Scratch(merged)
-    tallies = from_each_row(pairs.rows, partial(_tally_words, settings, shards)).repartition(shards, "shard")
-    entries = tallies.groupBy("shard").applyInArrow(lambda parcels: _start_vocabulary(settings, parcels), PARCELS)
-    vocabulary = Scratch(entries, bytes="coalesce(sum(length(records)), 0)")
+    with ExitStack() as passes:
+        pairs = union_all(passes.enter_context(part).rows for part in _count_in_passes(corpus, settings, shards))
+        singles = Scratch(from_each_row(pairs.select("singles"), partial(_list_singles, settings, shards)))
+        dishes = Scratch(pairs.select("shard", "dishes"))
+        tallies = from_each_row(pairs, partial(_tally_words, settings, shards)).repartition(shards, "shard")
+        entries = tallies.groupBy("shard").applyInArrow(lambda parcels: _start_vocabulary(settings, parcels), PARCELS)
+        vocabulary = Scratch(entries, bytes="coalesce(sum(length(records)), 0)")
     words = vocabulary.totals["bytes"] // settings.entry.itemsize
 
     roots = [Root(settings.root, words, customers=words, tables=words)]
     for number in range(1 + settings.burn_in + settings.samples):
         sweep = _Sweep(settings, shards, number, roots[-1])
         if number:
-            earlier, dishes = dishes, sweep.reseat_dishes(dishes, vocabulary)
-            if earlier is not pairs:
-                earlier.discard()
+            with dishes as earlier:
+                dishes = sweep.reseat_dishes(earlier, vocabulary)
         with vocabulary as earlier:
             vocabulary = sweep.reseat_root(dishes, earlier)
         roots.append(replace(roots[-1], **vocabulary.totals))
-    return Model(settings, shards, corpus.training_tokens, roots[-settings.samples :], pairs, dishes, vocabulary)
+    return Model(settings, shards, corpus.training_tokens, roots[-settings.samples :], singles, dishes, vocabulary)
+
+
+def list_pairs(pairs: np.ndarray, mass: np.ndarray | float, shards: int) -> pa.RecordBatch:
+    """Parcels with the short key of each pair and its discounted count."""
+    keys = pair_keys(pairs["context"], pairs["word"])
+    return Route(keys, shards).send(0, records_of(LISTING, low=keys, high=keys >> 32, mass=mass))
 
 
 @dataclass(frozen=True)
@@ -139,7 +153,7 @@ class _Sweep:
 
     def reseat_root(self, dishes: Scratch, vocabulary: Scratch) -> Scratch:
         """The new vocabulary, in the rows without a sender, and the replies to the dishes' reports in the others."""
-        reports = from_each_row(dishes.rows.select("shard", "dishes"), self._report)
+        reports = from_each_row(dishes.rows, self._report)
         entries, columns = vocabulary.rows.where("sender IS NULL"), f"{PARCELS}, customers bigint, tables bigint"
         reseated = meet(entries, reports, "shard", self.shards, self._reseat_root, columns)
         return Scratch(reseated, customers="coalesce(sum(customers), 0)", tables="coalesce(sum(tables), 0)")
@@ -199,6 +213,15 @@ def _distinct_words(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return encoded.dictionary.to_numpy(), *np.split(encoded.indices.to_numpy(), 2)
 
 
+def _count_in_passes(corpus: Corpus, settings: Settings, shards: int) -> Iterator[Scratch]:
+    """Tables with the ``singles`` and the other ``dishes`` of each shard."""
+    counts = from_each_row(corpus.blocks, partial(_count_pairs, shards))
+    columns = "shard bigint, singles binary, dishes binary"
+    for number in range(min(shards, _COUNTING_PASSES)):
+        by_shard = counts.where(f"shard % {_COUNTING_PASSES} = {number}").repartition(shards, "shard").groupBy("shard")
+        yield Scratch(by_shard.applyInArrow(lambda parcels: _merge_counts(settings, parcels), columns))
+
+
 def _count_pairs(shards: int, row: pa.RecordBatch) -> pa.RecordBatch:
     block = Block(row)
     codes, customers = np.unique(block.pair_codes()[block.is_training()], return_counts=True)
@@ -215,17 +238,21 @@ def _merge_counts(settings: Settings, parcels: pa.Table) -> pa.Table:
     once, often = counts.take(firsts[customers == 1]), counts.take(firsts[customers > 1])
     return one_row(
         shard=parcels["shard"][0].as_py(),
-        singles=records_of(SINGLE, context=once["context"], word=once["word"]),
+        singles=records_of(_SINGLE, context=once["context"], word=once["word"]),
         dishes=records_of(
             settings.dish, context=often["context"], word=often["word"], customers=customers[customers > 1], tables=1
         ),
     )
 
 
+def _list_singles(settings: Settings, shards: int, row: pa.RecordBatch) -> pa.RecordBatch:
+    return list_pairs(unpack(row["singles"], _SINGLE), 1 - settings.contexts.discount, shards)
+
+
 def _tally_words(settings: Settings, shards: int, row: pa.RecordBatch) -> pa.RecordBatch:
     """What no seating changes: each word's count, and the tables of single customers."""
-    singles, dishes = unpack(row["singles"], SINGLE), unpack(row["dishes"], settings.dish)
-    words, context, word = _distinct_words(np.concatenate([singles, dishes[list(SINGLE.names)].astype(SINGLE)]))
+    singles, dishes = unpack(row["singles"], _SINGLE), unpack(row["dishes"], settings.dish)
+    words, context, word = _distinct_words(np.concatenate([singles, dishes[list(_SINGLE.names)].astype(_SINGLE)]))
     context_tables, dish_tables = (np.bincount(role[: len(singles)], None, len(words)) for role in (context, word))
     count = dish_tables + np.bincount(word[len(singles) :], dishes["customers"], len(words))
     tallies = records_of(_TALLY, word=words, count=count, context_tables=context_tables, dish_tables=dish_tables)

@@ -2,7 +2,7 @@
 
 No step lists the pairs of a bucket:
 
-1. Documents with the same set are linked to the first of them, which alone goes on.
+1. Documents with the same set are linked to the first of them, which alone is compared with others.
 2. The first document of a bucket is its *pivot*, and all buckets with the same pivot form one *circle*. A text thus
    travels once per circle rather than once per band, and a bit per band records which buckets it is in.
 3. A circle is compared in *tiles* of bounded size, each of which returns only a spanning forest of its links.
@@ -33,6 +33,7 @@ from starloom.operators.graphs.components import connected_components
 from starloom.operators.key_filter import KeyFilter
 from starloom.operators.skew import lookup, shuffle_tasks
 
+_SET = "xxhash64(digest) AS set_hash"
 _TILE = ["pivot", "low", "high"]
 
 
@@ -79,32 +80,39 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     sets = sketches.groupBy("digest").agg(*named(target="min(doc_id)", holders="count(*)")).where("holders > 1")
-    copies = lookup(sketches, sets, ["digest"], "inner").where("doc_id != target")
+    later_holders = lookup(sketches, sets, ["digest"], "inner").where("doc_id != target")
     with (
-        Scratch(copies.select("doc_id", "digest", "target")) as copies,
-        _circles(sketches.join(copies.rows, ["doc_id", "digest"], "left_anti"), similarity) as members,
-        Scratch(KeyFilter(members.rows, ["doc_id"], members.totals["count"])(texts).distinct()) as member_texts,
+        Scratch(later_holders.selectExpr("doc_id", _SET, "target")) as copies,
+        _circles(sketches, copies.rows, similarity) as members,
+        _texts_of(members.rows, texts) as member_texts,
     ):
         links = [_confirm(_random_tiles(members.rows), member_texts.rows, similarity)]
         if members.totals["crowded"]:
-            tiles = _stray_tiles(members.rows.where("blocks > 1"), connected_components(links[0]))
-            links.append(_confirm(tiles, member_texts.rows, similarity))
+            crowds = members.rows.where("blocks > 1")
+            tiles = _stray_tiles(crowds, connected_components(links[0]))
+            links.append(_confirm(tiles, KeyFilter(crowds, ["doc_id"]).thin_out(member_texts.rows), similarity))
         return connected_components(union_all([copies.rows.selectExpr("doc_id AS source", "target"), *links]))
 
 
-def _circles(sketches: DataFrame, similarity: Similarity) -> Scratch:
-    """Each ``pivot``'s members, with the ``bands`` that they share with it and the ``load`` that they put on a block."""
+def _texts_of(members: DataFrame, texts: DataFrame) -> Scratch:
+    likely = KeyFilter(members, ["doc_id"]).thin_out(texts)
+    return Scratch(likely.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
+
+
+def _circles(sketches: DataFrame, copies: DataFrame, similarity: Similarity) -> Scratch:
+    """Each ``pivot``'s members, with the ``bands`` that they share with it and the ``load`` they put on a block."""
     load = f"least(1, greatest(n_shingles / {similarity.block_shingles}, 1 / {similarity.block_documents}))"
-    entries = sketches.selectExpr("doc_id", f"{load} AS load", "posexplode(buckets) AS (band, bucket)")
-    shared = entries.groupBy("bucket").agg(*named(pivot="min(doc_id)", holders="count(*)")).where("holders > 1")
+    entries = sketches.selectExpr("doc_id", _SET, "n_shingles", "posexplode(buckets) AS (band, bucket)")
+    buckets = entries.groupBy("bucket").agg(*named(pivot="min(doc_id)", is_mixed="min(set_hash) != max(set_hash)"))
     members = (
-        lookup(entries, shared, ["bucket"], "inner")
-        .groupBy("pivot", "doc_id")
-        .agg(*named(bands="bit_or(shiftleft(1L, band))", load="max(load)"))
+        lookup(entries, buckets.where("is_mixed"), ["bucket"], "inner")
+        .groupBy("pivot", "doc_id", "set_hash")
+        .agg(*named(bands="bit_or(shiftleft(1L, band))", load=f"max({load})"))
+        .join(copies, ["doc_id", "set_hash"], "left")
     )
-    with Scratch(members) as members:
+    with Scratch(members.where("target IS NULL").select("pivot", "doc_id", "bands", "load")) as members:
         sizes = members.rows.groupBy("pivot").agg(*named(blocks="ceil(sum(load))"))
-        return Scratch(lookup(members.rows, sizes, ["pivot"], "inner"), count="count(*)", crowded="any(blocks > 1)")
+        return Scratch(lookup(members.rows, sizes, ["pivot"], "inner"), crowded="any(blocks > 1)")
 
 
 def _random_tiles(members: DataFrame) -> DataFrame:

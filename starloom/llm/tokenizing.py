@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from starloom.llm.texts import binary_column, bytes_of
 
 # For each byte, whether no white-space character starts with it in UTF-8.
 _OPENS_WORD = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _WORDS_PER_CALL = 128
 
 
@@ -38,7 +40,7 @@ class Encoder:
             return self._encode_each(binary_column(data, bounds))
 
         # Most words recur, so each distinct one is encoded just once.
-        cuts = distinct(np.concatenate([_word_starts(data), bounds], dtype=np.int32))
+        cuts = distinct(np.concatenate([_word_starts(data), _word_ends(data), bounds], dtype=np.int32))
         words = binary_column(data, cuts).dictionary_encode()
         encoded = self._encode_words(words.dictionary).take(words.indices)
         ids, word_bounds = bytes_of(encoded)
@@ -64,14 +66,20 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return spaces[_OPENS_WORD[data[1:][spaces]]]
 
 
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """The commas and full stops that follow an ASCII letter. Cutting there leaves a third fewer distinct words."""
+    before_marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    return before_marks[_IS_LETTER[data[before_marks]]] + 1
+
+
 def _encodes_words_apart(definition: dict) -> bool:
-    """Whether a token always begins at the space before a word, as in byte-level BPE with the usual split pattern."""
+    """Whether no token spans the start or the end of a word, as in byte-level BPE with the usual split pattern."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_text = definition["normalizer"] or splitter.get("add_prefix_space")
     alters_tokens = any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
     adds_plain_tokens = all(
-        token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
+        re.fullmatch(r"[\w<>|/\[\]]+", token["content"], re.ASCII) and not (token["lstrip"] or token["rstrip"])
         for token in definition["added_tokens"]
     )
     return is_byte_level and adds_plain_tokens and not alters_text and not alters_tokens

@@ -19,7 +19,7 @@ from starloom.llm.tokenizing import Encoder
 from tests.llm.support import ODD_DOCUMENTS, random_words, sample_dir, table
 from tests.support.compare import assert_same, read_rows
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x1f", "a", "The", "'s", "'", "12", "é", "漢", "!"]
+FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x1f", "The", "'s", "12", *"a'é漢!,."]
 
 
 @cache
