@@ -116,24 +116,41 @@ def _suspects(distinct_lines: DataFrame, texts: DataFrame) -> Scratch:
         return Scratch(ordered.selectExpr("*", "monotonically_increasing_id() AS line"))
 
 
-def _near_repeats(lines: DataFrame, bound: EditBound) -> DataFrame:
-    """The places of the lines that are within the bound of an earlier one."""
+def _candidates(lines: DataFrame, bound: EditBound) -> DataFrame:
+    """Each ``line`` with the ``earlier`` ones that are the first to share a variant with it at fitting gaps.
+
+    Two sets of gaps fit if they have enough in common. So a variant is filed under every subset of its gaps, and meets
+    one line there for each number of further gaps, however many ways a line of one repeated word has to give it.
+    """
     variants = lines.select("line", "text").mapInArrow(
         partial(_emit_variants, bound), "line bigint, variant bigint, gaps array<int>"
     )
-    earliest = variants.groupBy("variant", *named(earlier_gaps="gaps")).agg(*named(earlier="min(line)"))
-    candidates = (
-        lookup(variants, earliest, ["variant"], "inner")
-        .where(f"earlier < line AND size(array_union(gaps, earlier_gaps)) <= {bound.max_edits}")
-        .select("line", "earlier")
-        .distinct()
+    shared = variants.groupBy("variant").agg(*named(is_shared="min(line) < max(line)")).where("is_shared")
+    filed = (
+        Scratch(lookup(variants, shared, ["variant"], "left_semi"))
+        .rows.selectExpr("*", "explode(sequence(0, shiftleft(1, size(gaps)) - 1)) AS subset")
+        .selectExpr(
+            "line",
+            "xxhash64(variant, filter(gaps, (gap, place) -> getbit(subset, place) = 1)) AS key",
+            "size(gaps) AS deleted",
+            "size(gaps) - bit_count(subset) AS further",
+        )
     )
+    earliest = filed.groupBy("key", *named(earlier_further="further")).agg(*named(earlier="min(line)"))
+    met = lookup(filed, earliest, ["key"], "inner")
+    fitting = met.where(f"earlier < line AND deleted + earlier_further <= {bound.max_edits}")
+    return fitting.select("line", "earlier").distinct()
+
+
+def _near_repeats(lines: DataFrame, bound: EditBound) -> DataFrame:
+    """The places of the lines that are within the bound of an earlier one."""
 
     @batched("boolean")
     def is_close(one: str, other: str) -> bool:
         return within_edits(bound.units(one), bound.units(other), bound.max_edits)
 
-    pairs = lookup(candidates, lines.selectExpr("line AS earlier", "text AS earlier_text"), ["earlier"], "inner")
+    earlier = lines.selectExpr("line AS earlier", "text AS earlier_text")
+    pairs = lookup(_candidates(lines, bound), earlier, ["earlier"], "inner")
     return pairs.join(lines, "line").where(is_close("text", "earlier_text")).select(*_PLACE)
 
 

@@ -81,6 +81,12 @@ def test_only_the_first_of_a_crowd_and_of_two_very_long_lines_stays(spark):
     assert_same(cleaned, [rows[0], *((n, f"own text {n}") for n in range(1, 2000)), rows[-3], (3001, ""), rows[-1]])
 
 
+def test_lines_of_one_repeated_word_are_settled_without_pairing_their_deletions(spark):
+    rows = [(1, "ha " * 100_000), (2, "ha " * 100_001), (3, "ha " * 50_000 + "ho " + "ha " * 49_999), (4, "ha " * 99_998)]
+    cleaned = remove_repeated_lines(table(spark, rows))
+    assert_same(cleaned.selectExpr("doc_id", "size(near_repeats)"), [(1, 0), (2, 1), (3, 1), (4, 0)])
+
+
 def test_an_empty_table_stays_empty_and_bad_bounds_are_refused(spark):
     assert remove_repeated_lines(table(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="half of min_length"):
