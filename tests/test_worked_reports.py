@@ -130,6 +130,8 @@ EXPECTED = [
         [
             ("client_id", "clients", "client_id"),
             ("product_line", "productlines", "product_line"),
+            ("office_id", "employees", "office_id"),
+            ("stock", "clients", "sales_rep_employee_id"),
             *((child, "orders", "order_id") for child in ("order_id", "employee_id", "sales_rep_employee_id", "stock")),
         ],
     ),
