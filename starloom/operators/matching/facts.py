@@ -26,7 +26,7 @@ def extract_matched_facts(source_rows: DataFrame, match: StarMatch, proposal: Da
     """One row per row of a fact source and dimension in its star's ``proposal``.
 
     ``key_value`` is the lowest natural key among the main table's rows that the fact reaches, and ``fact_time`` the
-    lowest date that it reaches likewise. A fact is ``loaded`` if it has all its keys, and a date where its star has one.
+    lowest date reached likewise. A fact is ``loaded`` if it has all its keys, and a date where its star has one.
     """
     dates = proposal.where("date_column IS NOT NULL").select(*STAR, "date_table", "date_column").distinct()
     # The way to the date is filed under the fact table's name.
@@ -83,7 +83,8 @@ def _lowest_reached(source_rows: DataFrame, routes: DataFrame, foreign_keys: Dat
         visits = staging.keep(visits, partition_by="hop")
         reached = with_columns(visits.where(f"hop = {longest['hops']}"), value="own")
         for hop in reversed(range(longest["hops"])):
-            handed = reached.where("back IS NOT NULL").groupBy(*TARGET, *named(key="back")).agg(*named(value="min(value)"))
+            by_key = reached.where("back IS NOT NULL").groupBy(*TARGET, *named(key="back"))
+            handed = by_key.agg(*named(value="min(value)"))
             joined = lookup(visits.where(f"hop = {hop}"), staging.keep(handed), [*TARGET, "key"])
             reached = with_columns(joined, value="coalesce(own, value)")
         return materialize(reached.select(*TARGET, "row_id", "row", "value"))

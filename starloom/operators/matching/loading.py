@@ -100,11 +100,12 @@ def widen_lead_rows(source_rows: DataFrame, match: StarMatch) -> DataFrame:
     rows = source_rows.join(plan.where("step = 0"), TABLE).selectExpr(*TARGET, "row", f"{_filled_cells()} AS cells")
     for step in range(1, (longest["steps"] or 0) + 1):
         rows = _join_related(rows, source_rows, plan.where(f"step = {step}"))
-    return with_columns(rows.where("size(cells) > 0"), cells="sort_array(filter(cells, cell -> cell.value IS NOT NULL))")
+    filled = rows.where("size(cells) > 0")
+    return with_columns(filled, cells="sort_array(filter(cells, cell -> cell.value IS NOT NULL))")
 
 
 def number_dimension_rows(widened: DataFrame) -> DataFrame:
-    """The distinct ``cells`` of every dimension, numbered from 1 in ``surrogate_key``, and as JSON in ``attributes``."""
+    """Every dimension's distinct ``cells``, numbered from 1 in ``surrogate_key``, and as JSON in ``attributes``."""
     numbered = assign_surrogate_keys(widened.select(*TARGET, "cells").distinct(), "number", [*TARGET, "cells"])
     firsts = numbered.groupBy(*TARGET).agg(*named(first="min(number)"))
     return lookup(numbered, firsts, TARGET).selectExpr(

@@ -19,7 +19,7 @@ def similar_tables(
 
     Tables with the same names are one *shape*, and a shape found in two catalogs is its own partner. The others are
     bucketed by MinHash bands, as many as it takes for a pair at the threshold to be missed no more often than
-    ``miss_rate``. More ``hashes_per_band`` mean more bands but fewer chance meetings, which pays for millions of shapes.
+    ``miss_rate``. More ``hashes_per_band`` mean more bands but fewer chance meetings, which suits very many shapes.
 
     Each shape first tries just those with the first and the last table of its buckets, which settles crowds of
     look-alikes in linear time. Only the shapes that are still alone then meet the rest of their buckets.

@@ -1,7 +1,7 @@
 """Finding the source tables that feed each star, from shared column names and foreign keys.
 
-A catalog is the schema of one database, and no step looks beyond it. So the columns and the keys are each shuffled once,
-by catalog, and all steps run on that partitioning. From ``gather_stars`` on, they add to one row per star.
+A catalog is the schema of one database, and no step looks beyond it. So the columns and the keys are each shuffled
+once, by catalog, and all steps run on that partitioning. From ``gather_stars`` on, they add to one row per star.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def score_dimensions(overlapping: DataFrame) -> DataFrame:
 
 
 def gather_stars(columns: DataFrame, foreign_keys: DataFrame) -> DataFrame:
-    """One row per star: its ``fact_table``, ``dimensions``, ``fact_source``, ``overlaps`` and its catalog's ``edges``."""
+    """One row per star: its ``fact_table``, ``dimensions``, ``fact_source``, ``overlaps`` and the keys' ``edges``."""
     overlap = "struct(target_table, source_table, target_ord, score, shared_columns)"
     is_fact, is_overlap = "table_role = 'fact'", "source_table IS NOT NULL"
     contents = named(
@@ -105,7 +105,8 @@ def assign_dimensions(stars: DataFrame) -> DataFrame:
 
     is_closed = """array_contains(taken.target_table, choice.target_table)
                    OR array_contains(taken.source_table, choice.source_table)"""
-    taken = f"aggregate(choices, slice(choices, 1, 0), (taken, choice) -> if({is_closed}, taken, taken || array(choice)))"
+    take = f"(taken, choice) -> if({is_closed}, taken, taken || array(choice))"
+    taken = f"aggregate(choices, slice(choices, 1, 0), {take})"
     preference = "array_position(choices, main) - array_position(choices.target_table, main.target_table) + 1"
     main = f"struct(main.target_table, main.source_table, CAST({preference} AS int) AS preference)"
     return compute_once(ordered, mains=f"transform({taken}, main -> {main})").drop("choices")
@@ -122,7 +123,8 @@ def attach_related_tables(stars: DataFrame) -> DataFrame:
 
     mains = f"transform(mains, (main, turn) -> {claim('main.source_table', 'main')})"
     adjacent = f"transform(filter(edges, e -> e.source = main.source_table), e -> {claim('e.target', 'related')})"
-    claimed = compute_once(stars, claims=f"sort_array({mains} || flatten(transform(mains, (main, turn) -> {adjacent})))")
+    related = f"flatten(transform(mains, (main, turn) -> {adjacent}))"
+    claimed = compute_once(stars, claims=f"sort_array({mains} || {related})")
     is_strongest = "NOT claim.source_table <=> get(claims, n - 1).source_table"
     sources = f"filter(claims, (claim, n) -> {is_strongest} AND claim.source_table != fact_source)"
     return compute_once(claimed, sources=sources).drop("claims")
@@ -189,7 +191,8 @@ class StarMatch:
 
 def paths_to(stars: DataFrame) -> DataFrame:
     """One row for each of a star's ``ends``, a target and a reachable source table, with the ``path`` to the latter."""
-    routed = stars.withColumn("paths", shortest_paths("fact_source", "ends.source_table", "edges.source", "edges.target"))
+    paths = shortest_paths("fact_source", "ends.source_table", "edges.source", "edges.target")
+    routed = stars.withColumn("paths", paths)
     return routed.selectExpr(*STAR, "inline(arrays_zip(ends, paths))").selectExpr(
         *STAR, "ends.target_table", "ends.source_table", "size(paths) - 1 AS depth", "paths AS path"
     )

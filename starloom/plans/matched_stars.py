@@ -20,7 +20,7 @@ def load_matched_stars(columns: DataFrame, foreign_keys: DataFrame, rows: DataFr
     """Match all stars and replace the destination's ``mapping``, ``dimensions`` and ``facts``. Returns the extract.
 
     A fact has its ``measures``, its ``day`` and a map of surrogate ``keys``. It is stored under the ``outcome``
-    'loaded' or, with its ``missing_keys``, 'rejected'. Stars without a fact source are listed in ``stars_without_fact``.
+    'loaded' or, with its ``missing_keys``, 'rejected'. Stars without a fact source go to ``stars_without_fact``.
     """
     spark, match = columns.sparkSession, StarMatch(columns, foreign_keys)
     source_rows, proposal, _ = concurrently(

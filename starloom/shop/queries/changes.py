@@ -50,7 +50,7 @@ def documents_as_of(spark: SparkSession, data_dir: str, moment: datetime = datet
 
 
 def apply_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored payments and the first version of each new one: a ledger that neither corrections nor deletions alter."""
+    """The stored payments and the first version of each new one: a ledger that no later change alters."""
     data = ShopData(spark, data_dir)
     payments = SHOP.table("payments")
     return typed.apply_inserts(data["payments"], data.usable(payments, distinct=False), payments)

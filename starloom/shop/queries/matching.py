@@ -24,7 +24,8 @@ def _catalogs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 def match_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mapping: for every star, the source of its fact and the sources of each dimension."""
     columns, foreign_keys = _catalogs(spark, data_dir)
-    return match_catalogs(columns, columns, foreign_keys, new_folder(spark, "matching")).drop("shared_columns", "is_fact")
+    mapping = match_catalogs(columns, columns, foreign_keys, new_folder(spark, "matching"))
+    return mapping.drop("shared_columns", "is_fact")
 
 
 def match_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,7 +138,11 @@ def test_a_database_mirrors_the_tables_through_merges_and_schema_changes(spark,
     name, database = 'odd "name"', embedded_database(spark, "mirror")
     batches = [
         [message(1, name, "c", "1", '{"n": 1, "o": {"x": 1}}'), message(2, name, "c", "2", '{"n": 2}')],
-        [message(3, name, "d", "1"), message(4, name, "u", "2", patch='{"new": true}'), message(5, name, "c", "3", "{}")],
+        [
+            message(3, name, "d", "1"),
+            message(4, name, "u", "2", patch='{"new": true}'),
+            message(5, name, "c", "3", "{}"),
+        ],
         [message(6, name, "u", "3", patch='{"n": "text"}')],
     ]
     for number, batch in enumerate(batches):
@@ -259,7 +263,8 @@ def test_a_dump_a_stream_and_the_dump_again_lose_and_repeat_nothing(spark, tmp_p
     first = {"office_id": "n/a", "floor": 2, "hours": {"open": 9}}
     folder.mkdir()
     (folder / "a.json").write_text(json.dumps({"offices": [first, {"office_id": 8}]}))
-    write_messages([message(1, "offices", "c", '"new"', '{"office_id": 9, "floor": 1.5}')], tmp_path / "in" / "0.parquet")
+    streamed = message(1, "offices", "c", '"new"', '{"office_id": 9, "floor": 1.5}')
+    write_messages([streamed], tmp_path / "in" / "0.parquet")
     for _ in range(2):
         lake = seed_and_stream(spark, str(folder), source, destination, [OFFICES]).lake
         offices = lake.table("offices").read().select("office_id", "floor", "hours")

@@ -13,6 +13,8 @@ from starloom.sources.tables import scan_table
 from tests.support.compare import assert_same, read_rows
 from tests.support.matching_model import Catalogs
 
+TEXT_TYPES = ("varchar", "text")
+
 
 class Sources(Catalogs):
     def __init__(self, folder):
@@ -20,7 +22,8 @@ class Sources(Catalogs):
         super().__init__(read_rows(folder, "catalog_columns"), self.keys)
         for row in read_rows(folder, "catalog_rows"):
             names = self.sources.get(row["catalog_id"], {}).get(row["table_name"], ())
-            self.rows[row["catalog_id"], row["table_name"]].append({**dict(zip(names, row["cells"])), None: row["row_id"]})
+            cells = dict(zip(names, row["cells"]))
+            self.rows[row["catalog_id"], row["table_name"]].append({**cells, None: row["row_id"]})
 
     def join(self, catalog, left, right):
         """A function from a row of ``left`` to its partners in ``right`` by the first key; None without a key."""
@@ -55,9 +58,9 @@ def test_every_dimension_has_the_text_of_its_joined_rows_numbered_from_one(spark
         combinations = [{lead: row} for row in sources.rows[catalog, lead]]
         for table in related:
             if table in providers.values() and (partners := sources.join(catalog, lead, table)):
-                combinations = [{**found, table: row} for found in combinations for row in partners(found[lead]) or [{}]]
+                combinations = [{**rows, table: row} for rows in combinations for row in partners(rows[lead]) or [{}]]
         for found in combinations:
-            cells = {c: found.get(table, {}).get(c) for c, table in providers.items() if columns[c] in ("varchar", "text")}
+            cells = {c: found.get(table, {}).get(c) for c, table in providers.items() if columns[c] in TEXT_TYPES}
             if found.keys() & set(providers.values()):
                 expected.add((catalog, star, name, frozenset(cell for cell in cells.items() if cell[1] is not None)))
 
@@ -65,7 +68,7 @@ def test_every_dimension_has_the_text_of_its_joined_rows_numbered_from_one(spark
     rows = matching.build_matched_stars(spark, sources.folder).collect()
     for catalog, star, name, number, attributes in rows:
         types = sources.schemas[catalog, star][name]
-        texts = (cell for cell in json.loads(attributes).items() if types[cell[0]] in ("varchar", "text"))
+        texts = (cell for cell in json.loads(attributes).items() if types[cell[0]] in TEXT_TYPES)
         found.add((catalog, star, name, frozenset(texts)))
         numbers[catalog, star, name].append(number)
     assert_same(found, expected)
@@ -91,16 +94,19 @@ def test_every_fact_has_the_lowest_keys_and_date_that_it_reaches(spark, sources)
         source, fact, dated = next(iter(sources.paths(star))), next(iter(sources.schemas[star].values())), dimensions[0]
         rows, measures = sources.rows[star[0], source], sorted(fact.keys() & sources.sources[star[0]][source].keys())
         times = lowest_by_row(star, dated.date_table, dated.date_column) if dated.date_column else [None] * len(rows)
-        for row, time, *keys in zip(rows, times, *(lowest_by_row(star, d.source_table, d.natural_key) for d in dimensions)):
+        lowest_keys = (lowest_by_row(star, d.source_table, d.natural_key) for d in dimensions)
+        for row, time, *keys in zip(rows, times, *lowest_keys):
             values = ",".join(row.get(name) or "" for name in measures)
             loaded = None not in keys and (time is not None or not dated.date_column)
-            expected += [(*star, row[None], d.target_table, key, time, values, loaded) for d, key in zip(dimensions, keys)]
+            for dimension, key in zip(dimensions, keys):
+                expected.append((*star, row[None], dimension.target_table, key, time, values, loaded))
     assert_same(matching.load_matched_facts(spark, sources.folder), expected)
 
 
 def test_stored_facts_point_at_the_dimension_rows_of_their_natural_keys(spark, tmp_path):
     data = ShopData(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
-    extract = load_matched_stars(data.catalog_columns(), data.catalog_foreign_keys(), data.catalog_rows(), str(tmp_path))
+    catalogs = data.catalog_columns(), data.catalog_foreign_keys()
+    extract = load_matched_stars(*catalogs, data.catalog_rows(), str(tmp_path))
     dimensions = {row[:4]: json.loads(row.attributes) for row in scan_table(spark, f"{tmp_path}/dimensions").collect()}
     facts = {row[:3]: row for row in scan_table(spark, f"{tmp_path}/facts").collect()}
     with_key = []
@@ -108,6 +114,7 @@ def test_stored_facts_point_at_the_dimension_rows_of_their_natural_keys(spark, t
         fact = facts[row[:3]]
         assert (fact.outcome == "loaded") == (fact.missing_keys is None) == row.loaded
         if row.key_value is not None:
-            with_key.append(row.key_value in dimensions[*row[:2], row.target_table, fact["keys"][row.target_table]].values())
+            pointed_at = dimensions[*row[:2], row.target_table, fact["keys"][row.target_table]]
+            with_key.append(row.key_value in pointed_at.values())
     # A dimension need not have its main table's key among its own columns.
     assert sum(with_key) > 0.7 * len(with_key)

@@ -78,7 +78,7 @@ def test_table_load_order(spark, data_dir, model):
 def test_a_large_catalog_with_a_long_chain_takes_a_few_stages(spark):
     tables, in_catalog = spark.range(12_000), "1L AS catalog_id"
     keys = tables.where("id > 0").selectExpr(in_catalog, "string(id) AS child_table", "string(id - 1) AS parent_table")
-    sources = tables.selectExpr(in_catalog, "'landing'", "'source'", "string(id)", "int(id)", "string(id)", "1", "'text'")
+    sources = tables.selectExpr("1L", "'landing'", "'source'", "string(id)", "int(id)", "string(id)", "1", "'text'")
     targets = [(1, "star", "fact", "fact", 1, "0", 1, "text"), (1, "star", "dimension", "far", 2, "11999", 1, "text")]
     columns = frame(spark, targets, catalog.COLUMNS_SCHEMA).union(sources)
 

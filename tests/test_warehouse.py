@@ -234,7 +234,8 @@ def test_an_extract_follows_a_change_and_then_its_reversal(spark, tmp_path):
     extract = Table(spark, str(tmp_path / "extract")).replace(sales.order_lines(small_shop(spark)))
     for seen, expected in ((1, [(1, -1), (7, 1)]), (2, [(7, -1), (1, 1)])):
         data = ShopData(spark, write_small_shop(tmp_path / str(seen), patches[:seen]))
-        deltas = incremental.refresh_fact_extract(extract, data, data.usable(*SHOP.tables), SHOP, SALES_STAR, SALES_MAPPING)
+        usable = data.usable(*SHOP.tables)
+        deltas = incremental.refresh_fact_extract(extract, data, usable, SHOP, SALES_STAR, SALES_MAPPING)
         assert_same(deltas.select("quantity", "delta"), expected)
     assert_same(extract.read(), sales.order_lines(small_shop(spark)))
 

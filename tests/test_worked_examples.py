@@ -17,7 +17,7 @@ from tests.support.small_shop import write_small_shop
 def test_a_message_without_a_payload_has_no_id_even_if_its_key_has_one(spark, tmp_path):
     texts = ["cut off {", '{"op": "c"}', '{"payload": null}', '{"payload": {}}']
     folder = write_small_shop(tmp_path, [message(n, "t", "c", '"k"', msg_value=text) for n, text in enumerate(texts)])
-    expected = [(0, None, "bad_envelope"), (1, None, "bad_envelope"), (2, None, "bad_envelope"), (3, "k", "no_collection")]
+    expected = [*((offset, None, "bad_envelope") for offset in (0, 1, 2)), (3, "k", "no_collection")]
     for query in (changes.classify_changes, changes.quarantine_changes):
         assert_same(query(spark, folder).select("msg_offset", "doc_id", "reason"), expected)
 
@@ -27,8 +27,9 @@ def test_a_field_that_only_ever_holds_objects_has_the_type_object(spark, tmp_pat
     folder = write_small_shop(tmp_path, [message(n, "employees", "c", "1", text) for n, text in enumerate(documents)])
     types = {"school": "object", "school.degree": "object", "school.degree.year": "long", "mixed": "string"}
     assert_same(schemas.infer_schema(spark, folder).select("path", "data_type"), types.items())
-    assert_same(schemas.schema_drift(spark, folder), [("employees", p, date(2024, 2, 28), None, t) for p, t in types.items()])
-    new = [("employees", "school", "school", "object", True, START), ("employees", "mixed", "mixed", "string", True, START)]
+    first_seen = [("employees", path, date(2024, 2, 28), None, kind) for path, kind in types.items()]
+    assert_same(schemas.schema_drift(spark, folder), first_seen)
+    new = [("employees", field, field, types[field], True, START) for field in ("school", "mixed")]
     assert_same(schemas.detect_new_fields(spark, folder), new)
     children = {"employees_school": "degree:object", "employees_school_degree": "year:long", "employees_mixed": ""}
     assert_same(schemas.discover_child_tables(spark, folder).select("table_name", "child_columns"), children.items())
@@ -44,7 +45,8 @@ def test_a_ledger_takes_new_payments_and_no_corrections(spark, tmp_path):
 def test_evolved_columns_are_converted_from_the_text_as_written(spark, tmp_path):
     values = [('" 12"', "10"), ('"NaN"', "1.50"), ('"1d"', "null"), ('"2.5"', "1e2")]
     documents = [f'{{"discount": {discount}, "coupon": {coupon}}}' for discount, coupon in values]
-    folder = write_small_shop(tmp_path, [message(n, "orders", "c", f'"new{n}"', text) for n, text in enumerate(documents)])
+    messages = [message(n, "orders", "c", f'"new{n}"', text) for n, text in enumerate(documents)]
+    folder = write_small_shop(tmp_path, messages)
     evolved = schemas.evolve_table(spark, folder).where("is_new").select("discount", "coupon")
     assert_same(evolved, [(None, "10"), (None, "1.50"), (None, None), (2.5, "1e2")])
 

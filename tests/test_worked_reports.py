@@ -15,14 +15,21 @@ from tests.support.small_shop import write_small_shop
 
 NEW_YEAR, EVE = date(2023, 1, 2), date(2022, 12, 31)
 TABLES = {
-    "offices": ("office_id territory country", [(70, "North", "A"), (1032, "North", "A"), (None, "Far Far South", None)]),
+    "offices": (
+        "office_id territory country",
+        [(70, "North", "A"), (1032, "North", "A"), (None, "Far Far South", None)],
+    ),
     "employees": (
         "employee_id office_id reports_to extension",
         [(1, 70, " 2", 10), (2, 1032, "1", None), (3, 5, "3", None), (1, None, "x", None)],
     ),
     "clients": (
         "client_id client_name zip_code phone sales_rep_employee_id credit_limit",
-        [(7, "Ada Ltd", "1", "123-4567", 1, 5.0), (8, " ADA LTD", "1", None, 2, None), (9, "B", "2", "(12) 34567", None, 0.0)],
+        [
+            (7, "Ada Ltd", "1", "123-4567", 1, 5.0),
+            (8, " ADA LTD", "1", None, 2, None),
+            (9, "B", "2", "(12) 34567", None, 0.0),
+        ],
     ),
     "payments": ("client_id check_id amount", [(7, "x", 1.005), (7, "x", 50.0), (7, "y", -0.5), (6, "z", 1.0)]),
     "orders": (
@@ -41,7 +48,11 @@ CATALOG = {
     ("star", "fact"): {"sales": ["amount", "units"]},
     ("star", "dimension"): {"place": ["sk_place", "name", "city"]},
 }
-KEYS = [(1, "k", 2, "a", "units", "b", "Citi"), (1, "k", 1, "a", "name", "b", "amount"), (1, "k", 1, "c", "name", "c", "name")]
+KEYS = [
+    (1, "k", 2, "a", "units", "b", "Citi"),
+    (1, "k", 1, "a", "name", "b", "amount"),
+    (1, "k", 1, "c", "name", "c", "name"),
+]
 
 # Each query, the columns that are looked at, and its rows.
 EXPECTED = [
@@ -90,7 +101,8 @@ EXPECTED = [
         [
             *(("office", 70, year, 1, 3) for year in (2023, None)),
             *(("office", 1032, year, 1, 5) for year in (2022, None)),
-            *((level, None, *sums) for level in ("country", "territory", "all") for sums in [(2022, 1, 5), (2023, 1, 3)]),
+            *((level, None, 2022, 1, 5) for level in ("country", "territory", "all")),
+            *((level, None, 2023, 1, 3) for level in ("country", "territory", "all")),
             *((level, None, None, 2, 8) for level in ("country", "territory", "all")),
         ],
     ),
@@ -147,8 +159,16 @@ EXPECTED = [
         [(2, "10", None), (1, None, None), (3, None, None), (None, None, "x")],
     ),
     (matching.match_fact, "*", [(1, "star", "sales", "b", "amount", 2, "a")]),
-    (matching.score_dimensions, "source_table score shared_columns score_rank", [("a", 1, "name", 1), ("c", 1, "name", 1)]),
-    (matching.match_star, "target_table source_table role score", [("sales", "b", "fact", 1), ("place", "a", "main", 1)]),
+    (
+        matching.score_dimensions,
+        "source_table score shared_columns score_rank",
+        [("a", 1, "name", 1), ("c", 1, "name", 1)],
+    ),
+    (
+        matching.match_star,
+        "target_table source_table role score",
+        [("sales", "b", "fact", 1), ("place", "a", "main", 1)],
+    ),
     (matching.suggest_column_matches, "column_name source_table source_column distance", [("city", "b", "Citi", 1)]),
     (
         matching.join_keys,
