@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import cached_property
 
 import numpy as np
@@ -62,6 +63,30 @@ class MinMaxHash:
         return salted.reshape(-1, self.bands, self.rows).sum(axis=2)
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """Documents are linked if their sets of ``shingle_words``-word shingles have a Jaccard index of ``threshold``.
+
+    Candidates are compared in blocks of about ``block_documents`` documents, or fewer if they have more than
+    ``block_shingles`` shingles in all. Those two bound a task's memory and have no effect on the result.
+    """
+
+    shingle_words: int = 5
+    threshold: float = 0.8
+    hashing: MinMaxHash = MinMaxHash()
+    block_documents: int = 512
+    block_shingles: int = 1 << 19
+
+    def __post_init__(self):
+        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("a shingle must have a word, and the threshold must be above 0 and at most 1")
+
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as numerator and denominator, so that no rounding decides a link."""
+        return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
+
+
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """For each text, the ascending 64-bit hashes of its distinct shingles.
 

@@ -5,17 +5,12 @@ No step lists the pairs of a bucket:
 1. Documents with the same set are linked to the first of them, which alone is compared with others.
 2. The first document of a bucket is its *pivot*, and all buckets with the same pivot form one *circle*. A text thus
    travels once per circle rather than once per band, and a bit per band records which buckets it is in.
-3. A circle is compared in *tiles* of bounded size, each of which returns only a spanning forest of its links.
-4. A circle too large for one tile is first compared in random blocks, which connects a crowd of true near copies at
-   linear cost. Only the *strays*, which that leaves outside the circle's largest component, then meet every other
-   member, again in tiles. So no candidate is ever passed over.
+3. ``tiles`` confirms the links within each circle, and the groups are the components of all links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -23,41 +18,26 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from starloom.llm.arrays import bounds_of, ranges, sum_runs
-from starloom.llm.min_max_hash import MinMaxHash, shingle_sets
+from starloom.llm.min_max_hash import Similarity, shingle_sets
 from starloom.llm.rows import unpacked
 from starloom.llm.scratch import Scratch
 from starloom.llm.texts import text_slices
-from starloom.operators.frames import named, union_all
+from starloom.llm.tiles import confirm_links
+from starloom.operators.frames import named
 from starloom.operators.graphs.components import connected_components
 from starloom.operators.key_filter import KeyFilter
-from starloom.operators.skew import lookup, shuffle_tasks
+from starloom.operators.skew import lookup
 
 _SET = "xxhash64(digest) AS set_hash"
-_TILE = ["pivot", "low", "high"]
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Documents are linked if their sets of ``shingle_words``-word shingles have a Jaccard index of ``threshold``.
-
-    A tile is one or two blocks. A block holds about ``block_documents`` documents, or fewer if they have more than
-    ``block_shingles`` shingles in all. Those two bound a task's memory and have no effect on the result.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    hashing: MinMaxHash = MinMaxHash()
-    block_documents: int = 512
-    block_shingles: int = 1 << 19
 
 
 def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id``, the lowest id that links lead to, and ``kept``.
 
-    A document is kept if it is the first of its component. A null or blank text has no shingles and is linked with
-    nothing. Neither is a row without id, which is kept with a null component. Rows that share an id are one node,
-    linked through any of their texts. Other columns are ignored.
+    A document is kept if it is the first of its component. Texts of any length are compared whole. A null or blank one
+    has no shingles and is linked with nothing. Neither is a row without id, which is kept with a null component. Rows
+    that share an id are one node, linked through any of their texts. Other columns are ignored, and an empty table
+    gives an empty one.
     """
     texts = documents.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text")
     columns = "doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>"
@@ -83,76 +63,29 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -
     later_holders = lookup(sketches, sets, ["digest"], "inner").where("doc_id != target")
     with (
         Scratch(later_holders.selectExpr("doc_id", _SET, "target")) as copies,
-        _circles(sketches, copies.rows, similarity) as members,
-        _texts_of(members.rows, texts) as member_texts,
+        _circles(sketches, copies.rows) as members,
+        _texts_of(members, texts) as member_texts,
     ):
-        links = [_confirm(_random_tiles(members.rows), member_texts.rows, similarity)]
-        if members.totals["crowded"]:
-            crowds = members.rows.where("blocks > 1")
-            tiles = _stray_tiles(crowds, connected_components(links[0]))
-            links.append(_confirm(tiles, KeyFilter(crowds, ["doc_id"]).thin_out(member_texts.rows), similarity))
-        return connected_components(union_all([copies.rows.selectExpr("doc_id AS source", "target"), *links]))
-
+        links = confirm_links(members.rows, member_texts.rows, similarity)
+        return connected_components(copies.rows.selectExpr("doc_id AS source", "target").union(links))
 
-def _texts_of(members: DataFrame, texts: DataFrame) -> Scratch:
-    likely = KeyFilter(members, ["doc_id"]).thin_out(texts)
-    return Scratch(likely.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
 
-
-def _circles(sketches: DataFrame, copies: DataFrame, similarity: Similarity) -> Scratch:
-    """Each ``pivot``'s members, with the ``bands`` that they share with it and the ``load`` they put on a block."""
-    load = f"least(1, greatest(n_shingles / {similarity.block_shingles}, 1 / {similarity.block_documents}))"
+def _circles(sketches: DataFrame, copies: DataFrame) -> Scratch:
+    """Each ``pivot``'s members, with the ``bands`` that they share with it."""
     entries = sketches.selectExpr("doc_id", _SET, "n_shingles", "posexplode(buckets) AS (band, bucket)")
     buckets = entries.groupBy("bucket").agg(*named(pivot="min(doc_id)", is_mixed="min(set_hash) != max(set_hash)"))
     members = (
         lookup(entries, buckets.where("is_mixed"), ["bucket"], "inner")
-        .groupBy("pivot", "doc_id", "set_hash")
-        .agg(*named(bands="bit_or(shiftleft(1L, band))", load=f"max({load})"))
+        .groupBy("pivot", "doc_id", "set_hash", "n_shingles")
+        .agg(*named(bands="bit_or(shiftleft(1L, band))"))
         .join(copies, ["doc_id", "set_hash"], "left")
     )
-    with Scratch(members.where("target IS NULL").select("pivot", "doc_id", "bands", "load")) as members:
-        sizes = members.rows.groupBy("pivot").agg(*named(blocks="ceil(sum(load))"))
-        return Scratch(lookup(members.rows, sizes, ["pivot"], "inner"), crowded="any(blocks > 1)")
-
-
-def _random_tiles(members: DataFrame) -> DataFrame:
-    """A small circle is one tile. A large one is cut into blocks in two ways, so that links cross from block to block."""
-    cuts = members.selectExpr("*", "explode(if(blocks > 1, array(0, 1), array(0))) AS cut")
-    placed = cuts.selectExpr("*", "cut * blocks + pmod(xxhash64(pivot, doc_id, cut), blocks) AS block")
-    return placed.selectExpr("pivot", "block AS low", "block AS high", "block", "doc_id", "bands", "doc_id AS label")
-
-
-def _stray_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """A tile for each block of a circle's strays with each of its blocks. The strays' blocks are numbered first."""
-    known = members.join(components.selectExpr("node AS doc_id", "component"), "doc_id", "left")
-    labelled = Scratch(known.selectExpr("pivot", "doc_id", "bands", "load", "coalesce(component, doc_id) AS label")).rows
-    plans = (
-        labelled.groupBy("pivot", "label")
-        .agg(*named(load="sum(load)"))
-        .groupBy("pivot")
-        .agg(
-            *named(
-                largest="max(struct(load, label)).label",
-                main_blocks="ceil(max(load))",
-                stray_blocks="ceil(sum(load) - max(load))",
-            )
-        )
-    )
-    draw = "xxhash64(pivot, doc_id)"
-    block = f"if(label = largest, stray_blocks + pmod({draw}, main_blocks), pmod({draw}, stray_blocks))"
-    partners = "sequence(0, stray_blocks - 1 + if(label = largest, 0, main_blocks))"
-    return (
-        lookup(labelled, Scratch(plans.where("stray_blocks > 0")).rows, ["pivot"], "inner")
-        .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
-        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
-        .select(*_TILE, "block", "doc_id", "bands", "label")
-    )
+    return Scratch(members.where("target IS NULL").select("pivot", "doc_id", "n_shingles", "bands"), count="count(*)")
 
 
-def _confirm(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links that the tiles find, between the labels of their members."""
-    dealt = tiles.join(texts, "doc_id").repartition(shuffle_tasks(tiles), *_TILE).groupBy(*_TILE)
-    return Scratch(dealt.applyInArrow(lambda tile: _link_tile(tile, similarity), "source bigint, target bigint")).rows
+def _texts_of(members: Scratch, texts: DataFrame) -> Scratch:
+    likely = KeyFilter(members.rows, ["doc_id"], members.totals["count"]).thin_out(texts)
+    return Scratch(likely.join(members.rows.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,31 +101,3 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
                 "buckets": list(buckets.view(np.int64)),
             }
         )
-
-
-def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Compare the members that share a band and are not yet connected; across the blocks, if the tile has two."""
-    batches = text_slices(tile.to_batches())
-    sets = [shingles for batch in batches for shingles in shingle_sets(batch["text"], similarity.shingle_words)]
-    sizes = np.array([len(shingles) for shingles in sets])
-    universe, elements = np.unique(np.concatenate(sets), return_inverse=True)
-    bounds, is_own = bounds_of(sizes), np.zeros(len(universe), bool)
-    share, whole = Fraction(str(similarity.threshold)).as_integer_ratio()
-
-    bands, known = tile["bands"].to_numpy(), tile["label"].to_numpy()
-    sides = np.arange(len(sets)) if tile["low"][0] == tile["high"][0] else tile["block"].to_numpy()
-    labels = known.copy()
-    for member in range(len(sets)):
-        sizes_fit = whole * np.minimum(sizes, sizes[member]) >= share * np.maximum(sizes, sizes[member])
-        is_open = (sides > sides[member]) & (bands & bands[member] != 0) & (labels != labels[member])
-        others = np.flatnonzero(is_open & sizes_fit)
-        if not len(others):
-            continue
-        own = elements[bounds[member] : bounds[member + 1]]
-        is_own[own] = True
-        common = sum_runs(is_own[elements[ranges(bounds[others], sizes[others])]], sizes[others]).view(np.int64)
-        is_own[own] = False
-        linked = others[whole * common >= share * (sizes[others] + sizes[member] - common)]
-        merged = labels[[member, *linked]]
-        labels[np.isin(labels, merged)] = merged.min()
-    return pa.table({"source": known, "target": labels}).filter(labels != known)

@@ -19,7 +19,8 @@ from starloom.llm.language_model.training import fit_model
 from starloom.llm.license_rules import PLAIN_PHRASES, SIGNATURES
 from starloom.llm.licenses import scan_licenses
 from starloom.llm.line_dedup import remove_repeated_lines
-from starloom.llm.near_duplicates import Similarity, group_near_duplicates
+from starloom.llm.min_max_hash import Similarity
+from starloom.llm.near_duplicates import group_near_duplicates
 from starloom.llm.neighbours import nearest_neighbours
 from starloom.llm.packing import pack_documents, token_ids
 from starloom.llm.url_filter import ALLOW, BLOCK, default_rules, judge_urls, rule_table, site_rule

@@ -6,9 +6,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from starloom.llm import near_duplicates, queries
-from starloom.llm.min_max_hash import MinMaxHash
-from starloom.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
+from starloom.llm import queries, tiles
+from starloom.llm.min_max_hash import MinMaxHash, Similarity
+from starloom.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm.support import ODD_DOCUMENTS, random_words, sample_dir, table, words_of
 from tests.support.compare import assert_same, read_rows
 
@@ -60,14 +60,21 @@ def test_components_equal_those_of_all_pairs_however_crowds_are_cut(spark, block
     assert_same(groups, expected_groups(rows, 4))
 
 
-def test_a_crowd_of_true_near_copies_costs_tiles_in_proportion_to_its_size(spark, monkeypatch):
-    rng, placements, confirm = random.Random(5), [], near_duplicates._confirm
+@pytest.fixture
+def placements(monkeypatch):
+    """For each round of comparisons, the number of times that a document is put into a tile."""
+    counts, compare = [], tiles._compare
 
-    def count_and_confirm(tiles, *others):
-        placements.append(tiles.count())
-        return confirm(tiles, *others)
+    def count_and_compare(placed, *others):
+        counts.append(placed.count())
+        return compare(placed, *others)
 
-    monkeypatch.setattr(near_duplicates, "_confirm", count_and_confirm)
+    monkeypatch.setattr(tiles, "_compare", count_and_compare)
+    return counts
+
+
+def test_a_crowd_of_true_near_copies_costs_tiles_in_proportion_to_its_size(spark, placements):
+    rng = random.Random(5)
     original = random_words(rng, 300)
     rows = [(n, " ".join(_edited(rng, original, 1))) for n in range(600)]
     groups = group_near_duplicates(table(spark, rows), Similarity(block_documents=16))
@@ -75,6 +82,17 @@ def test_a_crowd_of_true_near_copies_costs_tiles_in_proportion_to_its_size(spark
     assert sum(placements) < 12 * len(rows)
 
 
+def test_the_pages_of_one_template_do_not_meet_each_other_and_lose_no_link(spark, placements):
+    rng = random.Random(12)
+    template = random_words(rng, 104)
+    # The template has 100 shingles. With up to 25 more a page is linked with it, but with 15 more to no other page.
+    own_words = [0, *rng.choices([15, 25, 26, 40], k=599)]
+    rows = [(n, " ".join(template + [f"own{n}-{word}" for word in range(own)])) for n, own in enumerate(own_words)]
+    groups = group_near_duplicates(table(spark, rows), Similarity(block_documents=16))
+    assert_same(groups.select("doc_id", "component_id"), [(n, n if own > 25 else 0) for n, own in enumerate(own_words)])
+    assert placements[1] < len(rows)
+
+
 def test_dropping_keeps_whole_rows_and_one_per_id(spark):
     rows = [(2, "one two three four five six"), (1, "One two three four five six"), (9001, "z"), *ODD_DOCUMENTS]
     kept = drop_near_duplicates(table(spark, rows, clashing="row copy kept"))
