@@ -39,8 +39,9 @@ class Corpus:
 def encode_corpus(documents: DataFrame, held_out: str = "false", block_bytes: int = 16 << 20) -> Corpus:
     """Encode every row, in blocks of at most ``block_bytes`` of text or of one longer text.
 
-    A model learns nothing from the rows for which the expression ``held_out`` is true. A null text counts as empty.
-    Rows count each time that they occur, also if their id is null or repeated. Other columns are ignored.
+    A model learns nothing from the rows for which the expression ``held_out`` is true. A null text counts as empty
+    and has just the end mark. Rows count each time that they occur, also if their id is null or repeated. Other columns
+    are ignored, and an empty table has no blocks.
     """
     rows = documents.selectExpr("CAST(doc_id AS bigint) AS doc_id", f"({held_out}) IS TRUE AS held_out", "text")
     training = "aggregate(documents, 0L, (sum, document) -> sum + if(document.held_out, 0, document.n_tokens))"

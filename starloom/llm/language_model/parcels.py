@@ -10,10 +10,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from starloom.llm.arrays import first_of_equals
 from starloom.llm.texts import binary_column, bytes_of
+from starloom.operators.skew import shuffle_tasks
 
 PARCELS = "shard bigint, sender bigint, records binary"
 
@@ -54,7 +55,8 @@ def unpack(parcels: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
 def reply(requests: pa.Table, asked: np.dtype, answers: np.ndarray) -> pa.Table:
     """Parcels that take one answer back for each record of the ``requests``."""
     _, bounds = bytes_of(requests["records"].combine_chunks())
-    return requests.select(["shard", "sender"]).append_column("records", binary_column(answers, bounds // asked.itemsize))
+    parcels = binary_column(answers, bounds // asked.itemsize)
+    return requests.select(["shard", "sender"]).append_column("records", parcels)
 
 
 def one_row(**cells: int | np.ndarray) -> pa.Table:
@@ -71,9 +73,14 @@ def from_each_row(rows: DataFrame, send: Callable[[pa.RecordBatch], pa.RecordBat
     return rows.mapInArrow(send_all, PARCELS)
 
 
+def grouped(rows: DataFrame, key: str, values: int) -> GroupedData:
+    """The rows by a ``key`` with so many ``values``. If the session has fewer tasks, each takes several."""
+    return rows.repartition(max(1, min(values, shuffle_tasks(rows))), key).groupBy(key)
+
+
 def meet(
-    left: DataFrame, right: DataFrame, key: str, tasks: int, combine: Callable[..., pa.Table], columns: str
+    left: DataFrame, right: DataFrame, key: str, values: int, combine: Callable[..., pa.Table], columns: str
 ) -> DataFrame:
-    """What ``combine`` makes of the rows that two tables have for each value of ``key``."""
-    left, right = (rows.repartition(tasks, key).groupBy(key) for rows in (left, right))
+    """What ``combine`` makes of the rows that two tables have for each of the ``values`` of ``key``."""
+    left, right = grouped(left, key, values), grouped(right, key, values)
     return left.cogroup(right).applyInArrow(lambda one, other: combine(one, other), columns)

@@ -42,8 +42,8 @@ def score_documents(corpus: Corpus, model: Model, smoothing: float = 0.5) -> Dat
 
     replies = masses.selectExpr("*", "true AS is_pair").union(words.selectExpr("*", "false"))
     columns = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
-    tasks = max(1, corpus.block_count)
-    scores = meet(corpus.blocks, replies.withColumnRenamed("sender", "block"), "block", tasks, scorer.score, columns)
+    by_block = replies.withColumnRenamed("sender", "block")
+    scores = meet(corpus.blocks, by_block, "block", corpus.block_count, scorer.score, columns)
     return scores.selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")
 
 

@@ -37,7 +37,9 @@ class Level:
         if not (0 < self.discount < 1 and self.strength > 0):
             raise ValueError("the discount must lie between 0 and 1, and the strength must be positive")
 
-    def probability(self, mass: np.ndarray, customers: np.ndarray, tables: np.ndarray, parent: np.ndarray) -> np.ndarray:
+    def probability(
+        self, mass: np.ndarray, customers: np.ndarray, tables: np.ndarray, parent: np.ndarray
+    ) -> np.ndarray:
         """That of a dish with a discounted count ``mass``, in a restaurant with so many customers and tables."""
         return (mass + (self.strength + self.discount * tables) * parent) / (self.strength + customers)
 

@@ -20,7 +20,17 @@ import pyarrow as pa
 
 from starloom.llm.arrays import first_of_equals
 from starloom.llm.language_model.corpus import Block, Corpus, pair_keys
-from starloom.llm.language_model.parcels import PARCELS, Route, from_each_row, meet, one_row, records_of, reply, unpack
+from starloom.llm.language_model.parcels import (
+    PARCELS,
+    Route,
+    from_each_row,
+    grouped,
+    meet,
+    one_row,
+    records_of,
+    reply,
+    unpack,
+)
 from starloom.llm.language_model.seating import Level
 from starloom.llm.scratch import Scratch
 from starloom.operators.frames import union_all
@@ -114,8 +124,8 @@ def fit_model(corpus: Corpus, settings: Settings = Settings()) -> Model:
         pairs = union_all(passes.enter_context(part).rows for part in _count_in_passes(corpus, settings, shards))
         singles = Scratch(from_each_row(pairs.select("singles"), partial(_list_singles, settings, shards)))
         dishes = Scratch(pairs.select("shard", "dishes"))
-        tallies = from_each_row(pairs, partial(_tally_words, settings, shards)).repartition(shards, "shard")
-        entries = tallies.groupBy("shard").applyInArrow(lambda parcels: _start_vocabulary(settings, parcels), PARCELS)
+        tallies = grouped(from_each_row(pairs, partial(_tally_words, settings, shards)), "shard", shards)
+        entries = tallies.applyInArrow(lambda parcels: _start_vocabulary(settings, parcels), PARCELS)
         vocabulary = Scratch(entries, bytes="coalesce(sum(length(records)), 0)")
     words = vocabulary.totals["bytes"] // settings.entry.itemsize
 
@@ -148,8 +158,8 @@ class _Sweep:
 
     def reseat_dishes(self, dishes: Scratch, vocabulary: Scratch) -> Scratch:
         senders = dishes.rows.selectExpr("shard AS sender", "dishes")
-        replies = vocabulary.rows.where("sender IS NOT NULL")
-        return Scratch(meet(senders, replies, "sender", self.shards, self._reseat_dishes, "shard bigint, dishes binary"))
+        replies, columns = vocabulary.rows.where("sender IS NOT NULL"), "shard bigint, dishes binary"
+        return Scratch(meet(senders, replies, "sender", self.shards, self._reseat_dishes, columns))
 
     def reseat_root(self, dishes: Scratch, vocabulary: Scratch) -> Scratch:
         """The new vocabulary, in the rows without a sender, and the replies to the dishes' reports in the others."""
@@ -218,7 +228,7 @@ def _count_in_passes(corpus: Corpus, settings: Settings, shards: int) -> Iterato
     counts = from_each_row(corpus.blocks, partial(_count_pairs, shards))
     columns = "shard bigint, singles binary, dishes binary"
     for number in range(min(shards, _COUNTING_PASSES)):
-        by_shard = counts.where(f"shard % {_COUNTING_PASSES} = {number}").repartition(shards, "shard").groupBy("shard")
+        by_shard = grouped(counts.where(f"shard % {_COUNTING_PASSES} = {number}"), "shard", shards)
         yield Scratch(by_shard.applyInArrow(lambda parcels: _merge_counts(settings, parcels), columns))
 
 

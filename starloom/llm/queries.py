@@ -144,5 +144,5 @@ def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = encode_corpus(read_table(spark, data_dir, "documents"), held_out=_in_fold(1, 5))
     with fit_model(corpus) as model:
         scores = score_documents(corpus, model)
-    train_tokens = f"{corpus.training_tokens}L AS train_tokens"
-    return scores.selectExpr("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")
+    counts = ["n_tokens", "n_known", f"{corpus.training_tokens}L AS train_tokens"]
+    return scores.selectExpr("doc_id", "held_out", *counts, "base_score", "score", "perplexity")
