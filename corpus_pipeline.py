@@ -1,11 +1,14 @@
 """From raw documents to training sequences, in five stages.
 
-Each stage takes the documents that the one before it kept. All but the last return those documents' own columns, extra
-ones included. An empty table passes through all stages as an empty table.
+Each stage takes all the documents that the one before it kept, with their whole texts. All but the last return those
+documents' own columns; extra ones pass through unchanged whatever their names, as do nulls in any column that a stage
+does not judge by. An empty table passes through all stages as an empty table.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm.decontamination import drop_contaminated
@@ -15,20 +18,26 @@ from starloom.llm.near_duplicates import drop_near_duplicates
 from starloom.llm.packing import pack_documents
 from starloom.llm.queries import END_OF_DOCUMENT, read_table, read_tokenizer
 from starloom.llm.rows import unpacked
-from starloom.runtime import new_folder
+from starloom.llm.scratch import Scratch
+from starloom.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or resemble none of the languages that ``lang`` has examples of.
 
-    If no row has a ``lang``, there is nothing to resemble, and every text with a letter stays.
+    Every row is judged by its text alone, so repeated rows stay or go together and a null ``lang`` does no harm. If no
+    row has a ``lang``, there is nothing to resemble, and every text with a letter stays.
     """
     profiles = learn_profiles(docs)
     return keep_known_languages(docs, profiles) if profiles.languages else docs.where(r"text RLIKE '\\p{L}'")
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines and update ``n_chars``. A document of which that leaves only white space is dropped."""
+    """Remove the lines that are within one word of an earlier line, and update ``n_chars``.
+
+    A document of which that leaves only white space is dropped. One that loses no line stays as it is, even if its text
+    is null or blank. Rows equal in id and text get the same result, and rows without id count as the latest.
+    """
     cleaned = remove_repeated_lines(docs.selectExpr("struct(*) AS row", "doc_id", "text"))
     changed = "size(exact_repeats) + size(near_repeats) > 0"
     remaining = cleaned.where(rf"NOT {changed} OR text RLIKE '\\S'")
@@ -36,17 +45,26 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near duplicates, and one row per id. Rows without id all stay."""
+    """Of each group of near duplicates, by five-word shingles and a similarity of 0.8, keep that with the lowest id.
+
+    One row per id stays. Null and blank texts are copies of nothing, and rows without id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's ``benchmark`` table."""
+    """Drop the documents in which ten of thirteen consecutive words are those of an item of the folder's ``benchmark``.
+
+    Every row is judged by its text alone. Null and empty texts stay, and so does every row if the benchmark is empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and cut it into sequences whose lengths are powers of two, up to 1024."""
+    """Tokenize every row and cut it into sequences whose lengths are powers of two, up to 1024.
+
+    A null or empty text gives just the end token. Repeated rows are each packed, and only ``doc_id`` is carried along.
+    """
     return pack_documents(docs, read_tokenizer(), END_OF_DOCUMENT)
 
 
@@ -60,9 +78,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's ``documents`` through all stages, each stored as Parquet in the shared folder and read back."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    """Take the folder's ``documents`` through all stages, each stored as Parquet in the shared folder and read back.
+
+    A stage's files are given up once the next has its own, so at most two copies of the corpus exist at a time.
+    """
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
+    for _, stage in STAGES:
+        stored = Scratch(stage(spark, docs, sf_dir))
+        if earlier:
+            earlier.discard()
+        docs, earlier = stored.rows, stored
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", required=True, help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder, which gets a subfolder per sequence length")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output, partitionBy="length")

@@ -2,12 +2,13 @@
 
 import random
 
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starloom.llm.packing import token_ids
 from starloom.llm.queries import read_tokenizer
-from tests.llm.support import table
+from tests.llm.support import ODD_DOCUMENTS, table
 from tests.support.compare import assert_same
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -48,7 +49,8 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
         docs = spark.read.parquet(f"{tmp_path}/{name}")
         assert docs.dtypes == first.dtypes
-        assert_same(docs.selectExpr("doc_id", "n_chars = length(text)", "score"), [(n, True, "extra") for n in expected])
+        found = docs.selectExpr("doc_id", "n_chars = length(text)", "score")
+        assert_same(found, [(doc_id, True, "extra") for doc_id in expected])
 
     tokenizer, ids = Tokenizer.from_str(read_tokenizer()), {}
     for piece in corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect():
@@ -57,6 +59,13 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert decoded == {1: texts[1], 2: own, 10: texts[10], None: texts[None]}
 
 
+@pytest.mark.parametrize(("name", "copies"), [("line_dedup", 2), ("near_dedup", 1), ("decontamination", 2)])
+def test_a_later_stage_keeps_odd_rows_that_the_first_would_have_dropped(spark, tmp_path, name, copies):
+    rows = [(doc_id, text, None, None, None) for doc_id, text in ODD_DOCUMENTS]
+    kept = dict(corpus_pipeline.STAGES)[name](spark, _store(spark, tmp_path, rows, [None, ""]), str(tmp_path))
+    assert_same(kept, [(*row, "extra", "extra", "extra") for row in rows[:-2] + rows[-1:] * copies])
+
+
 def test_without_language_labels_every_text_with_a_letter_stays(spark):
     rows = [(1, "é", None, None, 1), (2, "1", None, None, 1), (3, None, None, None, None)]
     assert_same(corpus_pipeline.filter_languages(spark, table(spark, rows, COLUMNS), ""), rows[:1])
