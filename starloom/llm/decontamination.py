@@ -73,8 +73,8 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, design: SeedDe
 
     An item of fewer than ``min_matches`` words must occur whole and unchanged; one that is shorter than every mask is
     no evidence of copying and matches nothing. Neither does a null or empty text. Items with the same text are reported
-    under their lowest id. Every row is kept and judged by its own text, whether or not its id is null or repeated;
-    columns named like the results are replaced.
+    under their lowest id, and an empty benchmark flags nothing. Every row is kept and judged by all of its own text,
+    whether or not its id is null or repeated; columns named like the results are replaced.
     """
     return unpacked(
         beside(documents, _find_overlaps(documents, benchmark, design)),

@@ -81,9 +81,9 @@ def learn_profiles(documents: DataFrame, size: int = 1000) -> LanguageProfiles:
 def identify_languages(documents: DataFrame, profiles: LanguageProfiles, text_profile_size: int = 300) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, from 0 (no n-gram in common) to 1 (the same ranks), without a shuffle.
 
-    Only the whole ``text`` decides. One that is null or has no letter is 'und' with score 0, as is every text if no
-    language was learned. Ties go to the first language by name. Every row is kept; columns named like the results are
-    replaced.
+    Only the ``text`` decides, all of it however long. One that is null or has no letter is 'und' with score 0, as is
+    every text if no language was learned. Ties go to the first language by name. Every row is kept, repeated or not,
+    so an empty table stays empty; columns named like the results are replaced.
     """
 
     @F.arrow_udf("lang string, score double")

@@ -30,8 +30,9 @@ def scan_licenses(documents: DataFrame, signatures: Sequence[Signature] = SIGNAT
     That it is if it overlaps a detection of higher priority or lies inside one of equal priority; of two over the same
     words, the earlier rule stands.
 
-    A null text counts as empty. Without a detection, the lists are empty and the score is 0. Rows equal in id and text
-    give one result, also if the id is null. Other columns are ignored.
+    Texts of any length are scanned whole, and a null one counts as empty. Without a detection, the lists are empty and
+    the score is 0. Rows equal in id and text give one result, also if the id is null. Other columns are ignored, and
+    an empty table gives an empty one.
     """
     matches = _locate(_match(documents, signatures))
     described = with_columns(

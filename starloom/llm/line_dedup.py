@@ -65,9 +65,10 @@ def remove_repeated_lines(documents: DataFrame, bound: EditBound = EditBound())
     counted before the removal, and the numbers from 0 of the lines that went: ``exact_repeats`` have an equal earlier
     line, ``near_repeats`` only a similar one.
 
-    Blank lines always stay. A null text stays null and has no lines; a text that loses all its lines becomes empty.
-    Rows equal in id and text are one document and get the same result; different texts under one id are ordered by
-    their hashes, and rows without id come last. Every row is kept; columns named like the results are replaced.
+    Lines of any length are compared whole, and blank ones always stay. A null text stays null and has no lines; a text
+    that loses all its lines becomes empty. Rows equal in id and text are one document and get the same result;
+    different texts under one id are ordered by their hashes, and rows without id come last. Every row is kept, so an
+    empty table stays empty; columns named like the results are replaced.
     """
     repeats = _find_repeats(identified(documents, "text"), bound)
     rows = compute_once(
@@ -105,7 +106,7 @@ def _find_repeats(texts: DataFrame, bound: EditBound) -> DataFrame:
 
 
 def _suspects(distinct_lines: DataFrame, texts: DataFrame) -> Scratch:
-    """The lines that share a segment with another, each with its ``text`` and a number ``line`` that keeps their order."""
+    """The lines that share a segment with another, each with its ``text`` and a number ``line`` in their order."""
     segments = distinct_lines.selectExpr(*_PLACE, "explode(segments) AS segment")
     shared = lookup(segments, segments.groupBy("segment").count().where("count > 1"), ["segment"], "left_semi")
     with Scratch(shared.groupBy(*DOCUMENT).agg(*named(numbers="collect_set(line_no)")), count="count(*)") as wanted:

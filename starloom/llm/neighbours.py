@@ -34,16 +34,19 @@ _ROWS_PER_BATCH = 10_000
 _ROUNDING_MARGIN = 1e-6
 
 
-def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 10, block_values: int = 1 << 19) -> DataFrame:
+def nearest_neighbours(
+    queries: DataFrame, candidates: DataFrame, k: int = 10, block_values: int = 1 << 19
+) -> DataFrame:
     """Each query's ``k`` nearest candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and the Euclidean ``score``.
 
     Both tables have an integer ``vec_id`` and an ``embedding``; other columns are ignored. A block holds about
-    ``block_values`` vector components, which bounds a task's memory and has no effect on the result.
+    ``block_values`` vector components. That bounds a task's memory and has no effect on the result; each side is
+    shuffled once per block of the other, so large joins want blocks as large as memory allows.
 
     A query never finds its own id, and gets all candidates if there are fewer than ``k``. Ties go to the lower id.
     Vectors are only compared with those of the same length. A row takes no part if its id is null or its vector is
     null, empty, all zeros, or has a null or non-finite component. Rows that share an id count once, with the vector
-    that has the lowest hash.
+    that has the lowest hash. If either table is empty, so is the result.
     """
     queries, candidates = _usable(queries), _usable(candidates)
     query_blocks, candidate_blocks = (_block_count(vectors, block_values) for vectors in (queries, candidates))

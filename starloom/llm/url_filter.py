@@ -84,8 +84,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     The host follows the first '://' and has A to Z lower-cased; the path ends at '?' or '#'. Both are empty if the URL
     is null or has no '://'. Where no rule matches, the verdict is ``default`` and name and pattern are null. Rules
-    without pattern or action are ignored, and repeated ones change nothing. Every row is kept; columns named like the
-    results are replaced.
+    without pattern or action are ignored, and repeated ones change nothing. URLs of any length are matched whole. Every
+    row is kept, repeated or not, so an empty table stays empty; columns named like the results are replaced.
     """
     subjects = pages.selectExpr(f"{_SUBJECT} AS subject")
     tokens = subjects.selectExpr("subject", f"explode({_tokens('subject', _URL_TOKEN)}) AS token")

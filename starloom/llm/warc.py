@@ -48,11 +48,14 @@ _READ_BYTES = 4 << 20
 def write_records(pages: DataFrame, folder: str, captured_at: datetime, file_bytes: int = 256 << 20) -> DataFrame:
     """Write a record per row to files of about ``file_bytes`` at most, and return the captures.
 
-    The payload is the ``html`` in UTF-8, and empty if that is null. Of the pages with one payload, that with the lowest
-    ``page_id`` is a response and the others are revisits of it. A null id comes last; rows that tie for the lowest are
-    all responses. A null ``url`` is written as 'about:blank'. Other columns are ignored.
+    The payload is the whole ``html`` in UTF-8, and empty if that is null. Of the pages with one payload, that with the
+    lowest ``page_id`` is a response and the others are revisits of it. A null id comes last; rows that tie for the
+    lowest are all responses. A null ``url`` is written as 'about:blank'. Other columns are ignored, and an empty table
+    gives no file.
+
+    The captures say which files belong to the archive. A task that is lost and run again can leave others beside them.
     """
-    rows = pages.selectExpr("CAST(page_id AS bigint) AS page_id", "url", "CAST(coalesce(html, '') AS binary) AS payload")
+    rows = pages.selectExpr("CAST(page_id AS bigint) AS page_id", "url", "binary(coalesce(html, '')) AS payload")
     rows = rows.selectExpr("*", "unhex(sha1(payload)) AS digest", f"coalesce(page_id, {2**63 - 1}L) AS page_order")
     digests = rows.drop("payload")
     shared = digests.groupBy("digest").agg(*named(original="min(struct(page_order, page_id, url))", pages="count(*)"))

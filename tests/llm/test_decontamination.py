@@ -18,7 +18,8 @@ def _words(text):
 
 def _overlaps(words, item):
     for shift in range(-len(item), len(words)) if len(item) >= 7 else ():
-        equal = [place for place, word in enumerate(item) if 0 <= place + shift < len(words) and words[place + shift] == word]
+        aligned = range(max(0, -shift), min(len(item), len(words) - shift))
+        equal = [place for place in aligned if words[place + shift] == item[place]]
         windows = ([place for place in equal if start <= place < start + 13] for start in equal)
         if covered := [place for window in windows if len(window) >= min(10, len(item)) for place in window]:
             stretch = range(min(covered), max(covered) + 1)

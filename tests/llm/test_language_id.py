@@ -26,7 +26,7 @@ EXAMPLES = [
 
 def _grams(text):
     padded = " " + " ".join("".join(c if c.isalpha() else " " for c in (text or "").lower()).split()) + " "
-    return Counter(gram for n in (1, 2, 3) for at in range(len(padded) - n + 1) if (gram := padded[at : at + n]).strip())
+    return Counter(filter(str.strip, (padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1))))
 
 
 def _ranked(counts, size):
@@ -48,7 +48,8 @@ def test_distances_equal_those_between_lists_of_strings(spark):
     for lang, text in EXAMPLES:
         counts[lang] += _grams(text)
     profiles = {lang: _ranked(grams, 40) for lang, grams in counts.items() if lang and grams}
-    texts = [None, "", "42 !", "a", "THE NORTH", "der Stadt", "гроза", "漢字", "der Stadt", "wetter " * 9 + "гроза " * 50_000]
+    texts = [None, "", "42 !", "a", "THE NORTH", "der Stadt", "гроза", "漢字", "der Stadt"]
+    texts.append("wetter " * 9 + "гроза " * 50_000)
 
     learned = learn_profiles(table(spark, EXAMPLES, LABELLED, clashing="gram count"), size=40)
     unlabelled = table(spark, zip(texts), "text string", clashing="row found score")

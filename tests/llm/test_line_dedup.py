@@ -65,7 +65,8 @@ def test_removals_equal_those_by_all_pairs(spark, bound):
     rng = random.Random(6)
 
     def line():
-        return rng.choice([" ", " ", "  "]).join(random_words(rng, rng.choice([0, 4, 5, 6, 7]), 4)) + rng.choice(["", "\r"])
+        space, length = rng.choice([" ", " ", "  "]), rng.choice([0, 4, 5, 6, 7])
+        return space.join(random_words(rng, length, 4)) + rng.choice(["", "\r"])
 
     rows = [(doc_id, "\n".join(line() for _ in range(6))) for doc_id in rng.sample(range(500), 50)] + ODD_DOCUMENTS
     cleaned = remove_repeated_lines(table(spark, rows, clashing="lines exact near doc_order row n_lines"), bound)
@@ -82,8 +83,8 @@ def test_only_the_first_of_a_crowd_and_of_two_very_long_lines_stays(spark):
 
 
 def test_lines_of_one_repeated_word_are_settled_without_pairing_their_deletions(spark):
-    rows = [(1, "ha " * 100_000), (2, "ha " * 100_001), (3, "ha " * 50_000 + "ho " + "ha " * 49_999), (4, "ha " * 99_998)]
-    cleaned = remove_repeated_lines(table(spark, rows))
+    texts = ["ha " * 100_000, "ha " * 100_001, "ha " * 50_000 + "ho " + "ha " * 49_999, "ha " * 99_998]
+    cleaned = remove_repeated_lines(table(spark, enumerate(texts, 1)))
     assert_same(cleaned.selectExpr("doc_id", "size(near_repeats)"), [(1, 0), (2, 1), (3, 1), (4, 0)])
 
 
