@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import bounds_of
-from starloom.llm.scratch import Scratch
-from starloom.llm.texts import binary_column, text_slices
+from starloom.llm.scratch import Scratch, setting
+from starloom.llm.texts import binary_column
 from starloom.llm.tokenizing import Encoder
 
-# The more text is encoded at once, the more of its words are repeats.
-_ENCODING_BYTES = 32 << 20
+# Encoding takes many times the text's size in memory, so Spark is asked to hand over no more than this at once.
+_ENCODING_BYTES = 8 << 20
 _MAX_BROADCAST_COUNTS = 10_000_000
 
 
@@ -35,19 +35,22 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, max_length
     * ``sequence_id``, from 0 without gaps: bucket after bucket from the longest, and in a bucket in the order read;
     * ``bucket_index``, the place in its bucket, so that ``bucket_index div n`` forms batches of n equal lengths.
 
-    Each bucket is stored in a folder of its own, and no token is shuffled. A null text counts as empty and gives just
-    the end token. Every row is packed, also if its id is null or repeated. Other columns are ignored.
+    Each bucket is stored in a folder of its own, and no token is shuffled. Texts of any length are packed whole; a null
+    one counts as empty and gives just the end token. Every row is packed, also if its id is null or repeated. Other
+    columns are ignored, and an empty table has no sequences.
     """
     if max_length.bit_count() != 1 or max_length < 0:
         raise ValueError("max_length must be a power of two")
     if not 0 <= end_id < Encoder(tokenizer).vocabulary_size:
         raise ValueError("end_id is not in the vocabulary")
     lengths = [1 << power for power in reversed(range(max_length.bit_length()))]
-    cut = partial(_cut, documents.sparkSession.sparkContext.broadcast(tokenizer), end_id, np.array(lengths))
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": tokenizer})
+    cut = partial(_cut, shared, end_id, np.array(lengths))
     columns = "doc_id bigint, doc_tokens bigint, start bigint, tokens binary, task int, rank bigint, length bigint"
     texts = documents.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text")
     sizes = {f"longer_than_{length}": f"count_if(length > {length})" for length in lengths}
-    buckets = Scratch(texts.mapInArrow(cut, columns), "length", tasks="coalesce(max(task), 0) + 1", **sizes)
+    with setting(documents.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _ENCODING_BYTES):
+        buckets = Scratch(texts.mapInArrow(cut, columns), "length", tasks="coalesce(max(task), 0) + 1", **sizes)
 
     # Each task has ranked its own pieces. What precedes them follows from one count per task and bucket.
     earlier = "sum(count) OVER (PARTITION BY length ORDER BY task) - count AS earlier"
@@ -67,15 +70,22 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, max_length
 
 
 def token_ids(tokens: bytes, length: int) -> np.ndarray:
-    """The ids of a sequence. They are stored little-endian, in two bytes each where the vocabulary allows, else four."""
+    """The ids of a sequence, stored little-endian in two bytes each where the vocabulary allows, else in four."""
     return np.frombuffer(tokens, f"<u{len(tokens) // length}")
 
 
+def _worker_encoder(shared: Broadcast) -> Encoder:
+    """A worker keeps its copy of a broadcast from task to task, and with it the words that its encoder has seen."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    return shared.value["encoder"]
+
+
 def _cut(
-    tokenizer: Broadcast, end_id: int, lengths: np.ndarray, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, end_id: int, lengths: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, bucket_sizes = Encoder(tokenizer.value), np.zeros(len(lengths), np.int64)
-    for batch in text_slices(batches, _ENCODING_BYTES):
+    encoder, bucket_sizes = _worker_encoder(shared), np.zeros(len(lengths), np.int64)
+    for batch in batches:
         ids, bounds = encoder.encode(batch["text"])
         ids, doc_tokens = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
 

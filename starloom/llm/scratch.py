@@ -13,6 +13,7 @@ from starloom.sources.files import FileSystem
 
 # Rows may hold megabytes. Small row groups, checked after every row, bound what writers and readers keep in memory.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+# Frees a query's shuffle files when it ends, not whenever its plan is garbage-collected.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -28,7 +29,7 @@ class Scratch:
         self._folder = new_folder(spark, "scratch")
         self._files = FileSystem(spark, self._folder)
         observed = rows.observe(observation, *named(**aggregates)) if aggregates else rows
-        with _releasing_shuffles(spark):
+        with setting(spark, _SHUFFLE_CLEANUP, True):
             observed.write.options(**_PARQUET_OPTIONS).parquet(self._folder, partitionBy=partition_by)
         self._files.remove_on_exit(self._folder)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder)
@@ -45,11 +46,11 @@ class Scratch:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not whenever its plan is garbage-collected."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def setting(spark: SparkSession, name: str, value: bool | int) -> Iterator[None]:
+    """Change a setting of the session for one ``with`` block. Other threads see it too, so it must alter no result."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+        spark.conf.set(name, earlier)

@@ -19,9 +19,13 @@ _WORDS_PER_CALL = 128
 
 
 class Encoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, in the narrowest type that holds them."""
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, in the narrowest type that holds them.
 
-    def __init__(self, definition: str):
+    Most words recur. Where no token can span two words, each distinct word of a call is encoded just once, and the ids
+    of the first ``remembered_words`` serve all later calls too.
+    """
+
+    def __init__(self, definition: str, remembered_words: int = 500_000):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -32,6 +36,8 @@ class Encoder:
         # A byte-level vocabulary spells each byte as one character.
         self._token_bytes = np.zeros(self.vocabulary_size, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._remembered_words = remembered_words
+        self._known_words = self._known_ids = pa.array([b""])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and the bounds of each. Null counts as empty."""
@@ -39,15 +45,19 @@ class Encoder:
         if not self._by_word:
             return self._encode_each(binary_column(data, bounds))
 
-        # Most words recur, so each distinct one is encoded just once.
         cuts = distinct(np.concatenate([_word_starts(data), _word_ends(data), bounds], dtype=np.int32))
-        words = binary_column(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
-        ids, word_bounds = bytes_of(encoded)
+        ids, word_bounds = bytes_of(self._look_up(binary_column(data, cuts)))
         return ids.view(self.id_type), word_bounds[np.searchsorted(cuts, bounds)] // self.id_type.itemsize
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes. Words are numbered as they first occur, so the known ones keep theirs."""
+        known, numbered = len(self._known_words), pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(numbered.dictionary[known:])])
+        self._known_words, self._known_ids = (column[: self._remembered_words] for column in (numbered.dictionary, ids))
+        return ids.take(numbered.indices[known:])
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """The ids of each word, as bytes. Many words share a call, and the ids are cut apart by the bytes they spell."""
+        """Many words share a call to the tokenizer, and their ids are cut apart by the bytes that they spell."""
         data, bounds = bytes_of(words)
         can_follow = np.isin(bounds, _word_starts(data)) & (np.arange(len(bounds)) % _WORDS_PER_CALL != 0)
         ids, _ = self._encode_each(binary_column(data, bounds[~can_follow]))

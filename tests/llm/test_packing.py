@@ -24,7 +24,7 @@ FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x1f", "
 
 @cache
 def _both(definition: str) -> tuple[Encoder, Tokenizer]:
-    return Encoder(definition), Tokenizer.from_str(definition)
+    return Encoder(definition, remembered_words=50), Tokenizer.from_str(definition)
 
 
 @pytest.fixture(scope="module")
