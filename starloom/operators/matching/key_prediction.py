@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.expressions import literal
 from starloom.operators.analytics.models import predict_probability, train_classifier
-from starloom.operators.frames import compute_once
+from starloom.operators.frames import named, with_columns
 from starloom.operators.matching.catalog import TABLE, source_columns
 from starloom.operators.skew import fan_out_join, shuffle_tasks
+from starloom.runtime import materialize
 
-CANDIDATE = ["catalog_id", "child_table", "child_column", "parent_table"]
+_CHILD = ["catalog_id", "child_table", "child_column"]
+CANDIDATE = [*_CHILD, "parent_table"]
 
 _LOOKS_LIKE_KEY = "try_element_at(column_words, -1) IN ('id', 'no', 'ref', 'key', 'fk', 'code', 'number')"
 _NAMES_PARENT = "array_contains(parent_words, try_element_at(column_words, -2))"
@@ -35,10 +37,12 @@ def _words(name: str) -> str:
 
 def key_candidates(columns: DataFrame, foreign_keys: DataFrame) -> DataFrame:
     """Each later column of a table with each other table whose first column has its type, and if ``declared``."""
-    sources = compute_once(
-        source_columns(columns).repartition(shuffle_tasks(columns), *TABLE),
-        table_words=_words("table_name"),
-        column_words=_words("column_name"),
+    sources = materialize(
+        with_columns(
+            source_columns(columns).repartition(shuffle_tasks(columns), *TABLE),
+            table_words=_words("table_name"),
+            column_words=_words("column_name"),
+        )
     )
     same = ["catalog_id", "data_type"]
     children = sources.where("column_ord > 1").selectExpr(
@@ -47,9 +51,11 @@ def key_candidates(columns: DataFrame, foreign_keys: DataFrame) -> DataFrame:
     parents = sources.where("column_ord = 1").selectExpr(
         *same, "table_name AS parent_table", "table_words AS parent_words", "column_words AS key_words"
     )
-    declared = foreign_keys.where("key_ord = 1").selectExpr(*CANDIDATE, "true AS declared").distinct()
-    candidates = fan_out_join(children, parents, same).where("child_table != parent_table")
-    return candidates.join(declared, CANDIDATE, "left").fillna(False, "declared")
+    # Keys are looked up before the columns are paired, so that the far more numerous pairs are never shuffled.
+    declared = foreign_keys.where("key_ord = 1").groupBy(*_CHILD).agg(*named(referenced="collect_set(parent_table)"))
+    labelled = children.join(declared.hint("merge"), _CHILD, "left")
+    candidates = fan_out_join(labelled, parents, same).where("child_table != parent_table")
+    return with_columns(candidates, declared="array_contains(referenced, parent_table) IS TRUE").drop("referenced")
 
 
 def predict_foreign_keys(

@@ -7,13 +7,23 @@ from collections.abc import Callable
 
 def rows_read_by_stage(spark, action: Callable[[], object]) -> list[int]:
     """For each stage that the action runs, the rows that it reads from files."""
+    return _by_stage(spark, action, "inputRecords")
+
+
+def rows_shuffled_by_stage(spark, action: Callable[[], object]) -> list[int]:
+    """For each stage that the action runs, the rows that it writes to a shuffle."""
+    return _by_stage(spark, action, "shuffleWriteRecords")
+
+
+def _by_stage(spark, action: Callable[[], object], metric: str) -> list[int]:
     context = spark.sparkContext._jsc.sc()
     no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
 
     def latest_stages() -> dict[int, int]:
         context.listenerBus().waitUntilEmpty()
         stages = context.statusStore().stageList(None, False, False, no_quantiles, []).take(200)
-        return {s.stageId(): s.inputRecords() for s in map(stages.apply, range(stages.size())) if s.numCompleteTasks()}
+        listed = map(stages.apply, range(stages.size()))
+        return {s.stageId(): getattr(s, metric)() for s in listed if s.numCompleteTasks()}
 
     before = max(latest_stages(), default=-1)
     action()

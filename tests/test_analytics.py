@@ -9,9 +9,12 @@ import numpy as np
 from starloom.operators.analytics.duplicates import group_duplicates
 from starloom.operators.analytics.models import cluster, predict_probability, train_classifier
 from starloom.operators.graphs.hierarchy import flatten_hierarchy, roll_up
+from starloom.operators.matching.catalog import COLUMNS_SCHEMA, FOREIGN_KEYS_SCHEMA
+from starloom.operators.matching.key_prediction import key_candidates
 from starloom.shop.queries import matching, quality, reports
 from starloom.shop.queries.sql import statement
 from tests.support.compare import assert_estimates, assert_same, connect, frame, read_rows
+from tests.support.metrics import rows_shuffled_by_stage
 
 
 def test_buyer_estimates(spark, data_dir, duck):
@@ -70,6 +73,25 @@ def test_foreign_keys_of_held_out_catalogs_are_predicted(spark, large_data_dir):
     assert f1 >= 0.6
 
 
+def test_key_candidates_are_not_shuffled_and_small_catalogs_not_repeated(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sizes = {0: 150} | dict.fromkeys(range(1, 101), 5)
+    rows = [
+        (catalog, "landing", "source", f"t{n}", n + 1, name, place, "bigint")
+        for catalog, size in sizes.items()
+        for n in range(size)
+        for place, name in enumerate(["id", "ref"], 1)
+    ]
+    declared = [("a", 1, "t1"), ("b", 1, "t1"), ("c", 1, "t2"), ("d", 2, "t3"), ("e", 1, None)]
+    keys = [(0, name, place, "t0", "ref", parent, "id") for name, place, parent in declared]
+
+    def count_labels():
+        candidates = key_candidates(frame(spark, rows, COLUMNS_SCHEMA), frame(spark, keys, FOREIGN_KEYS_SCHEMA))
+        assert_same(candidates.groupBy("declared").count(), [(True, 2), (False, 150 * 149 + 100 * 5 * 4 - 2)])
+
+    assert max(rows_shuffled_by_stage(spark, count_labels)) < 5000
+
+
 def test_models_cope_with_nothing_to_learn(spark, tmp_path):
     rows = frame(spark, [(1.0, True)] * 3, "x double, label boolean")
     model = train_classifier(rows, ["x"], "label", str(tmp_path))
