@@ -1,8 +1,10 @@
 """Documents at the edges of what JSON allows. All are made up for the tests."""
 
 import json
+import tracemalloc
 
 from starloom.functions import documents as opening
+from starloom.functions.arrow import batched
 from starloom.operators.changes.decoding import accepted_changes
 from starloom.operators.changes.replay import apply_changes, leaf_values
 from starloom.operators.documents.nesting import extract_child_rows, link_parent_to_child
@@ -62,3 +64,22 @@ def test_flat_documents_and_patches_are_never_opened_in_python(spark, tmp_path,
     assert link_parent_to_child(replayed).selectExpr("map_entries(texts)").first()[0] == list(texts.items())
     numbers = leaf_values(replayed).where("text_value IS NULL").select("path", "number_value")
     assert_same(numbers, [("price", 1.5), ("new", 0.0)])
+
+
+def test_long_texts_do_not_become_python_objects_all_at_once(spark):
+    @batched("struct<text: string, held: bigint>")
+    def echo(text, number):
+        # Not from the first row on, as the worker still imports modules then.
+        if number == 100:
+            tracemalloc.start()
+        held = tracemalloc.get_traced_memory()[0]
+        if number == 999:
+            tracemalloc.stop()
+        return text.upper(), held
+
+    text = "if(id % 7 = 3, NULL, concat(id, repeat('x', if(id = 500, 300000, 20000)))) AS text"
+    texts = spark.range(1000, numPartitions=1).selectExpr("id", text)
+    echoed = texts.withColumn("echo", echo("text", "id"))
+    right, held = echoed.selectExpr("count_if(echo.text <=> upper(text))", "max(echo.held)").first()
+    assert right == 1000
+    assert held < 2_000_000
