@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 
 from starloom.operators.frames import compute_once, named, union_all
 from starloom.operators.matching.catalog import TABLE, source_columns
-from starloom.operators.skew import lookup
+from starloom.operators.skew import fan_out_join, lookup, shuffle_tasks
 from starloom.runtime import materialize, spread
 
+_SKETCH_WORDS = 4
+_BUCKET_ROWS_PER_TASK = 500_000
+
 
 def similar_tables(
     columns: DataFrame, threshold: float = 0.7, miss_rate: float = 0.005, hashes_per_band: int = 5
@@ -23,6 +26,9 @@ def similar_tables(
 
     Each shape first tries just those with the first and the last table of its buckets, which settles crowds of
     look-alikes in linear time. Only the shapes that are still alone then meet the rest of their buckets.
+
+    Common names make most meetings chance ones, and their number grows with the square of the shapes. A sketch of
+    the names rules those out as they are met, so they are never stored. It rules out no pair that is similar enough.
     """
     names = "sort_array(collect_set(lower(column_name)))"
     tables = spread(source_columns(columns), *TABLE).groupBy(*TABLE).agg(*named(names=names))
@@ -33,15 +39,19 @@ def similar_tables(
     twins = shapes.where(is_shared).selectExpr("first", "names", "struct(1D AS similarity, first, last) AS partner")
 
     bands = 1 if threshold >= 1 else math.ceil(math.log(miss_rate) / math.log(1 - threshold**hashes_per_band))
-    bucketed = materialize(_in_buckets(spread(shapes, "first"), bands, hashes_per_band))
-    seekers, offers = bucketed.where(f"NOT {is_shared}"), bucketed.selectExpr("bucket", "struct(first, last) AS other")
+    tasks = max(shuffle_tasks(shapes), math.ceil(shapes.count() * bands / _BUCKET_ROWS_PER_TASK))
+    signed = materialize(_signatures(spread(shapes, "first"), bands, hashes_per_band))
+    seekers = signed.where(f"NOT {is_shared}")
+    offers = _in_buckets(signed, tasks).selectExpr("bucket", "struct(first, last, sketch) AS other")
     ends = offers.groupBy("bucket").agg(*named(ends="array(min(other), max_by(other, other.last))"))
-    samples = ends.selectExpr("bucket", "explode(array_distinct(ends)) AS other")
-    quick = materialize(_best_partner(seekers, samples, shapes, threshold))
-    thorough = _best_partner(seekers.join(quick, "first", "left_anti"), offers, shapes, threshold)
+    samples = ends.selectExpr("bucket", "explode(array_distinct(ends)) AS other").hint("merge")
+    sampled = lookup(_in_buckets(seekers, tasks), samples, ["bucket"], "inner")
+    quick = materialize(_best_partner(sampled, shapes, threshold))
+    alone = _in_buckets(seekers.join(quick, "first", "left_anti"), tasks)
+    thorough = _best_partner(fan_out_join(alone, offers, ["bucket"]), shapes, threshold)
 
     partner = "if(partner.first.catalog_id = catalog_id, partner.last, partner.first)"
-    return lookup(tables, union_all([twins, quick, thorough]), ["names"], "inner").selectExpr(
+    return lookup(tables, union_all([twins, quick, thorough]).hint("merge"), ["names"], "inner").selectExpr(
         *TABLE,
         f"{partner}.catalog_id AS partner_catalog_id",
         f"{partner}.table_name AS partner_table",
@@ -49,21 +59,41 @@ def similar_tables(
     )
 
 
-def _in_buckets(shapes: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
-    """Each shape's buckets. Its first table stands for it there, without the names."""
+def _signatures(shapes: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
+    """Each shape's ``buckets`` and its ``sketch``: the number of its names, and bits of which every name flips one."""
     minima = (f"array_min(transform(names, name -> xxhash64(band, {n}, name)))" for n in range(hashes_per_band))
-    banded = shapes.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-    return banded.selectExpr("first", "last", f"xxhash64({', '.join(minima)}) AS bucket")
+    buckets = f"transform(sequence(1, {bands}), band -> xxhash64({', '.join(minima)}))"
+    word, bit = f"pmod(shiftright(hash(name), 6), {_SKETCH_WORDS})", "shiftleft(1L, pmod(hash(name), 64))"
+    words = (
+        f"aggregate(names, 0L, (bits, name) -> bits ^ if({word} = {n}, {bit}, 0L)) AS bits_{n}"
+        for n in range(_SKETCH_WORDS)
+    )
+    sketch = f"struct(size(names) AS width, {', '.join(words)})"
+    return shapes.selectExpr("first", "last", f"{sketch} AS sketch", f"{buckets} AS buckets")
+
+
+def _in_buckets(signed: DataFrame, tasks: int) -> DataFrame:
+    """A row for each bucket of each shape. Its first table stands for it there, without the names."""
+    return signed.repartition(tasks, "first").selectExpr("first", "last", "sketch", "explode(buckets) AS bucket")
+
+
+def _may_reach(threshold: float, one: str, other: str) -> str:
+    """Whether two sketches allow this similarity. Each bit in which they differ takes a name that only one side has."""
+    unshared = " + ".join(f"bit_count({one}.bits_{n} ^ {other}.bits_{n})" for n in range(_SKETCH_WORDS))
+    return f"{unshared} <= ({one}.width + {other}.width) * {(1 - threshold) / (1 + threshold)}D + 1e-6D"
 
 
-def _best_partner(seekers: DataFrame, offers: DataFrame, shapes: DataFrame, threshold: float) -> DataFrame:
-    """Compare each pair once, however many buckets it shares."""
+def _best_partner(meetings: DataFrame, shapes: DataFrame, threshold: float) -> DataFrame:
+    """Compare the names of each promising pair once, however many buckets it shares."""
     is_foreign = "other.first.catalog_id != first.catalog_id OR other.last.catalog_id != first.catalog_id"
-    pairs = lookup(seekers, offers, ["bucket"], "inner").where(is_foreign).select("first", "other").distinct()
-    others = shapes.selectExpr("struct(first, last) AS other", "names AS other_names")
+    promising = meetings.where(f"{_may_reach(threshold, 'sketch', 'other.sketch')} AND ({is_foreign})")
+    pairs = promising.selectExpr("first", "struct(other.first, other.last) AS other").distinct()
+    # Lists of names are far larger in memory than in their files, so they are never broadcast.
+    others = shapes.selectExpr("struct(first, last) AS other", "names AS other_names").hint("merge")
+    compared = lookup(pairs, others, ["other"], "inner").join(shapes.hint("merge"), "first")
     similarity = "size(array_intersect(names, other_names)) / size(array_union(names, other_names))"
     return (
-        compute_once(lookup(pairs, others, ["other"], "inner").join(shapes, "first"), similarity=similarity)
+        compute_once(compared, similarity=similarity)
         .where(f"similarity >= {threshold}D")
         .groupBy("first", "names")
         .agg(*named(partner="max(struct(similarity, other.first, other.last))"))

@@ -10,6 +10,7 @@ from starloom.model import Dimension, ForeignKey, Star, TableSchema
 from starloom.operators.matching import catalog
 from starloom.operators.matching.loading import load_matched_dimensions
 from starloom.operators.matching.proposals import propose_star_definition
+from starloom.operators.matching.similarity import similar_tables
 from starloom.operators.matching.stars import StarMatch, match_star
 from starloom.plans.matching import match_catalogs, match_tables
 from starloom.shop.data import ShopData
@@ -18,7 +19,7 @@ from starloom.shop.queries import matching
 from starloom.sources.tables import Table
 from tests.support.compare import assert_same, frame, read_rows
 from tests.support.matching_model import Catalogs
-from tests.support.metrics import rows_read_by_stage
+from tests.support.metrics import rows_read_by_stage, rows_shuffled_by_stage
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +105,20 @@ def test_similar_tables_are_true_and_nearly_complete(spark, data_dir, model):
     assert with_partner - len(rows) <= math.ceil(0.01 * with_partner)
 
 
+def test_tables_that_only_share_common_names_are_not_stored_as_pairs(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    common = [f"common_{n}" for n in range(6)]
+    tables = {n: [*common, f"a_{n}", f"b_{n}"] for n in range(1000)}
+    # Two tables exactly at the threshold, and two with more names than a sketch has bits.
+    tables |= {1000: list("abcdefg"), 1001: list("abcdefghij")}
+    tables |= {1002: [f"w_{n}" for n in range(800)], 1003: [f"w_{n}" for n in range(1000)]}
+    rows = [(c, "landing", "source", "t", 1, name, 1, "int") for c, names in tables.items() for name in names]
+    columns = frame(spark, rows, catalog.COLUMNS_SCHEMA)
+    partners = [(1000, 1001, 0.7), (1001, 1000, 0.7), (1002, 1003, 0.8), (1003, 1002, 0.8)]
+    expected = [(one, "t", other, "t", similarity) for one, other, similarity in partners]
+    assert max(rows_shuffled_by_stage(spark, lambda: assert_same(similar_tables(columns), expected))) < 300_000
+
+
 def test_the_shop_matches_its_known_mapping(spark, data_dir, tmp_path):
     data, stored = ShopData(spark, data_dir), Table(spark, str(tmp_path))
     assert match_tables(data, SHOP.foreign_keys, SALES_STAR, stored) == SALES_MAPPING
