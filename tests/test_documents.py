@@ -6,13 +6,14 @@ import tracemalloc
 from starloom.functions import documents as opening
 from starloom.functions.arrow import batched
 from starloom.operators.changes.decoding import accepted_changes
-from starloom.operators.changes.replay import apply_changes, leaf_values
+from starloom.operators.changes.replay import apply_changes, assemble_documents, leaf_values
 from starloom.operators.documents.nesting import extract_child_rows, link_parent_to_child
 from starloom.runtime import materialize
 from starloom.sources.messages import read_change_log
 from tests.support.awkward import message, random_log, write_messages
 from tests.support.change_model import Log, compact, parse
 from tests.support.compare import assert_same
+from tests.support.metrics import rows_shuffled_by_stage
 
 
 def _documents(spark, tmp_path, messages):
@@ -83,3 +84,14 @@ def test_long_texts_do_not_become_python_objects_all_at_once(spark):
     right, held = echoed.selectExpr("count_if(echo.text <=> upper(text))", "max(echo.held)").first()
     assert right == 1000
     assert held < 2_000_000
+
+
+def test_one_dotted_patch_does_not_gather_every_document_twice(spark):
+    def writes(documents, target, position, value):
+        ids = spark.range(documents).selectExpr("'c' AS collection", "string(id) AS doc_id")
+        return ids.selectExpr("*", f"string({target}) AS target", f"{position} AS position", f"'{value}' AS value")
+
+    latest = materialize(writes(5000, "NULL", 0, "{}").union(writes(1, "'a.b'", 2, "1")))
+    contents = assemble_documents(latest, writes(1, "'a.b'", 1, "").drop("value")).groupBy("content").count()
+    expected = [("{}", 4999), ('{"a":{"b":1}}', 1)]
+    assert sum(rows_shuffled_by_stage(spark, lambda: assert_same(contents, expected))) < 6000
